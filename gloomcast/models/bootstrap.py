@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -85,19 +84,22 @@ def _resampled_ratios(
     for measure, block, size in blocked.groupBy("measure", "block").count().collect():
         sizes[measure][block] = size
 
+    def resample(block: pd.DataFrame) -> pd.DataFrame:
+        return _resample_block(block, sizes, resamples, seed)
+
     columns = "measure string, resample long, " + ", ".join(f"{name} double" for name in _SUMS)
     return (
         # A block is little data but much work, so the tasks are counted by blocks, not by bytes.
         blocked.repartition(blocks * len(measures), "measure", "block")
         .groupBy("measure", "block")
-        .applyInPandas(partial(_resample_block, sizes, resamples, seed), columns)
+        .applyInPandas(resample, columns)
         .groupBy("measure", "resample")
         .agg(F.expr(_RATIO).alias("ratio"))
     )
 
 
 def _resample_block(
-    sizes: dict[str, np.ndarray], resamples: int, seed: int, regions: pd.DataFrame
+    regions: pd.DataFrame, sizes: dict[str, np.ndarray], resamples: int, seed: int
 ) -> pd.DataFrame:
     """What one block of regions adds to the four sums of every resample."""
     measure, block = regions["measure"].iloc[0], int(regions["block"].iloc[0])

@@ -18,8 +18,10 @@ from gloomcast.operators.documents import to_documents, to_serving_rows, with_do
 from gloomcast.operators.relational import distinct_dates, last_date
 from gloomcast.runtime import materialize
 from gloomcast.schemas import INDEX
-from gloomcast.sources.bulk_files import DEFAULT_INDEX, export_bulk_ndjson
+from gloomcast.sources.bulk_files import DEFAULT_INDEX, export_bulk_ndjson, read_bulk_ndjson
 from gloomcast.sources.lake import Lake
+from gloomcast.sources.search_index import SearchIndex
+from gloomcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,25 @@ def publish_history(lake: Lake, combined: DataFrame, index: str = DEFAULT_INDEX)
     return exported
 
 
+def load_search_index(
+    lake: Lake,
+    index: SearchIndex,
+    tables: Tables,
+    day: date,
+    export: str = HISTORY_EXPORT,
+    afresh: bool = False,
+) -> DataFrame:
+    """Post an export to the search index, and land the answers in ``bulk_responses`` under ``day``.
+
+    Returns those answers, which say for each document whether it was taken.
+    """
+    documents = read_bulk_ndjson(lake, export)
+    index.create(afresh)
+    answers = tables.land("bulk_responses", index.post(documents), day)
+    index.refresh()
+    return answers
+
+
 def retry_failed_documents(
     lake: Lake, responses: DataFrame, combined: DataFrame, index: str = DEFAULT_INDEX
 ) -> DataFrame:

@@ -22,6 +22,11 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A schema with further fields at its end."""
+    return T.StructType([*schema, *record(**fields)])
+
+
 _PLACE = dict(city=STRING, country=STRING, region=STRING, lat=DOUBLE, lon=DOUBLE)
 PLACE = tuple(_PLACE)
 

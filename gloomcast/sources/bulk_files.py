@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gloomcast.sources.lake import Lake
@@ -17,6 +17,12 @@ def _folder(lake: Lake, export: str) -> str:
     return str(lake.root / "exports" / export)
 
 
+def bulk_lines(index: str) -> Column:
+    """The two lines that load a row's ``doc`` into an index under its ``doc_id``."""
+    target = F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id"))
+    return F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), "doc")
+
+
 def export_bulk_ndjson(
     lake: Lake,
     documents: DataFrame,
@@ -28,12 +34,10 @@ def export_bulk_ndjson(
 
     An action and its document are written as one record, so no file boundary can part them.
     """
-    target = F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id"))
-    pairs = documents.select(F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), "doc"))
     written = Observation()
-    writer = pairs.observe(written, F.count("*").alias("documents")).write
+    writer = documents.select(bulk_lines(index)).observe(written, F.count("*").alias("pairs")).write
     writer.save(_folder(lake, export), "text", "overwrite", maxRecordsPerFile=documents_per_file)
-    return written.get["documents"]
+    return written.get["pairs"]
 
 
 def read_bulk_ndjson(lake: Lake, export: str) -> DataFrame:

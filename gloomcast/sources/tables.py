@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gloomcast import schemas
+from gloomcast.runtime import materialize
+from gloomcast.sources.paths import StorePath
 
 TABLE_SCHEMAS = {
     "sites": schemas.SITES,
@@ -38,6 +42,19 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def land(self, name: str, answers: DataFrame, day: date) -> DataFrame:
+        """Append answers to a response table, with ids above all earlier ones, and return them.
+
+        The answers are computed just once, since computing them means calling a service.
+        """
+        folder = StorePath(self.spark, self.path(name))
+        last_id = self[name].agg(F.max("response_id")).first()[0] if folder.exists() else None
+        response_id = F.monotonically_increasing_id() + (last_id or 0) + 1
+        numbered = answers.withColumns({"response_id": response_id, "fetch_date": F.lit(day)})
+        landed = materialize(numbered.select(*TABLE_SCHEMAS[name].names))
+        landed.write.parquet(str(folder), mode="append")
+        return landed
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""

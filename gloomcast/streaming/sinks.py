@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gloomcast.schemas import LONG, record
+from gloomcast.schemas import LONG, extended
 from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.paths import StorePath
@@ -29,7 +29,7 @@ def job_folder(lake: Lake, job: str) -> StorePath:
 
 def numbered_batches(schema: StructType) -> StructType:
     """A schema plus ``batch``. Partitioning by it lets a replayed batch overwrite its own files."""
-    return record(**{field.name: field.dataType for field in schema}, batch=LONG)
+    return extended(schema, batch=LONG)
 
 
 def drain(
