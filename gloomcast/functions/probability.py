@@ -9,6 +9,9 @@ NEGLIGIBLE_P = 1e-9
 # Conventional significance levels and their marks.
 SIGNIFICANCE_LEVELS = ((0.001, "***"), (0.01, "**"), (0.05, "*"))
 
+# More degrees of freedom no longer change the distribution, and only cost precision.
+_AS_GOOD_AS_NORMAL = 1e9
+
 
 def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
     method = F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")
@@ -21,6 +24,7 @@ def student_t_p_value(t: Column, freedom: Column) -> Column:
     A small t on very many rows puts the beta function's argument too close to 1 to be
     represented, so that case goes through the complement.
     """
+    freedom = F.least(freedom, F.lit(_AS_GOOD_AS_NORMAL))
     square, shape, half = t * t, freedom / 2.0, F.lit(0.5)
     total = square + freedom
     near_zero = 1.0 - _regularized_beta(square / total, half, shape)

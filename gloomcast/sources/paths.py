@@ -72,6 +72,9 @@ class StorePath:
         finally:
             stream.close()
 
+    def ensure_folder(self) -> None:
+        self._store.mkdirs(self._path)
+
     def claim_file(self) -> OwnedPath | None:
         """Create this as an empty file; ``None`` if someone else already has."""
         return OwnedPath(self.spark, self.uri) if self._store.createNewFile(self._path) else None
@@ -79,7 +82,7 @@ class StorePath:
     def new_folder(self, label: str) -> OwnedPath:
         """Create a folder with a fresh name inside this one."""
         folder = OwnedPath(self.spark, str(self / f"{label}-{uuid.uuid4().hex}"))
-        self._store.mkdirs(folder._path)
+        folder.ensure_folder()
         return folder
 
 

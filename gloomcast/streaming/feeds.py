@@ -24,8 +24,10 @@ def watch(dataset: Dataset, files_per_batch: int = FILES_PER_BATCH) -> DataFrame
         reader = reader.options(**JSON_READ_OPTIONS)
     if not dataset.partition_by:
         return reader.load(str(dataset.path))
+    dataset.path.ensure_folder()
     folders = dataset.path / f"{dataset.partition_by[0]}=*"
-    return reader.load(str(folders), basePath=str(dataset.path))
+    # A rerun replaces a partition's files with new ones, which the stream then picks up instead.
+    return reader.load(str(folders), basePath=str(dataset.path), ignoreMissingFiles=True)
 
 
 def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing results, whatever the order of their rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -55,3 +56,8 @@ def _differ(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return not math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-10)
     return found != wanted or type(found) is not type(wanted)
+
+
+def files_under(folder: object) -> dict[str, int]:
+    """The data files below a local folder, with the time at which each was written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(str(folder)).rglob("part-*")}
