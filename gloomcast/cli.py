@@ -14,7 +14,7 @@ from gloomcast.functions.dates import date_range
 from gloomcast.operators.bulk_results import bulk_result_summary
 from gloomcast.operators.dashboard import dashboard_filter, gloomiest_days
 from gloomcast.operators.documents import published_documents
-from gloomcast.plans import backfill, fetch, ingest, publish, reports, runs, upkeep
+from gloomcast.plans import backfill, fetch, publish, reports, runs, upkeep
 from gloomcast.queries.catalogue import all_queries
 from gloomcast.runtime import build_session
 from gloomcast.schemas import LISTENER_SOURCE, PLAYLIST_SOURCE
@@ -74,11 +74,10 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Request the past weather from --start to --date, and add it to the raw layer."""
+    """Request the weather from --start to --date, and score those days with catalogue charts."""
     tables, days = Tables(spark, args.tables), _days(args)
-    sites = tables["sites"]
-    landed = fetch.fetch_archive(tables, Providers(Credentials()), sites, days[0], days[-1])
-    ingest.ingest_archive_weather(Lake(spark, args.lake), landed, sites)
+    fetch.fetch_archive(tables, Providers(Credentials()), tables["sites"], days[0], days[-1])
+    backfill.backfill_from_archive(Lake(spark, args.lake), tables)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Missing values, clamping and the three ways in which figures are rounded."""
+"""Missing values, clamping and the ways in which figures are rounded."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ def round_to_tenth(name: str) -> Column:
     return F.expr(f"rint({scaled} + IF(abs({scaled} % 1) = 0.5D, sign({error}) / 4, 0)) / 10")
 
 
-def for_ranking(value: Column) -> Column:
-    """A mean or median at nine decimals, so that the order of summation cannot break a tie."""
-    return F.rint(value * 1e9)
+def at_nine_decimals(value: Column) -> Column:
+    """A computed value without the binary noise that would otherwise decide ties and edges."""
+    shifted = value * 1e9 + F.signum(value) / 2
+    return (shifted - shifted % 1) / 1e9

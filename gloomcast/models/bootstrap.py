@@ -45,9 +45,10 @@ def bootstrap_rain_ratio(
 
     The result depends on the seed, but not on the order or the partitioning of the rows.
     """
-    values = nan_to_null(history).unpivot(["region", "is_rainy"], list(measures), "measure", "value")
     regions = materialize(
-        values.where("is_rainy IS NOT NULL AND value IS NOT NULL")
+        nan_to_null(history)
+        .unpivot(["region", "is_rainy"], list(measures), "measure", "value")
+        .where("is_rainy IS NOT NULL AND value IS NOT NULL")
         .groupBy("measure", "region")
         .agg(*[F.expr(total).alias(name) for name, total in _SUMS.items()])
     )

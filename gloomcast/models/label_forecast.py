@@ -20,7 +20,7 @@ from gloomcast.operators.relational import lookup_join, nan_to_null
 from gloomcast.runtime import materialize
 from gloomcast.schemas import INDEX, WEATHER_PREDICTORS
 
-_PREDICTORS = (*WEATHER_PREDICTORS, "rain_flag")
+_PREDICTORS = ("temp_avg", "humidity_avg", "clouds_avg", "total_rain_3h", "rain_flag")
 
 # Labels are learned on steps of 0.01 from 0 to 2, which covers every index and bounds the table.
 _STEPS_PER_UNIT = 100
@@ -29,7 +29,7 @@ _MIDDLING_VALENCE = 0.5
 
 
 def mood_label_classifier(history: DataFrame, test_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Train on all but the last ``test_days``, and give those their ``actual`` and ``predicted``."""
+    """Train on all but the last ``test_days``, and predict the labels of those."""
     training, test = (
         part.where("mood_category IS NOT NULL") for part in split_by_date(history, test_days)
     )
@@ -77,8 +77,10 @@ def learn_scale(training: DataFrame) -> MoodScale | None:
     step = F.ceil(clamp(F.col(INDEX), 0.0, _HIGHEST_INDEX) * _STEPS_PER_UNIT)
     commonest = dict(
         training.where("mood_category IS NOT NULL")
-        .groupBy(F.when(F.col(INDEX).isNotNull(), step))
-        .agg(F.mode("mood_category", deterministic=True))
+        .groupBy(F.when(F.col(INDEX).isNotNull(), step).alias("step"), "mood_category")
+        .count()
+        .groupBy("step")
+        .agg(F.min_by("mood_category", F.struct(-F.col("count"), "mood_category")))
         .collect()
     )
     without_index = commonest.pop(None, None)

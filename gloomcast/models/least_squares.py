@@ -12,6 +12,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gloomcast.runtime import materialize
+
 INTERCEPT = "intercept"
 
 # A feature is redundant if the ones before it leave less than this share of its variance.
@@ -24,7 +26,7 @@ def coefficient(feature: str) -> str:
 
 
 def ols(rows: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Fit the target with an intercept: per group ``n``, ``intercept``, the coefficients and ``r2``.
+    """Fit the target in each group: ``n``, ``intercept``, the coefficients and ``r2``.
 
     The rows must be free of nulls. A constant feature gets a null coefficient, and one that the
     earlier features already determine gets 0.
@@ -39,7 +41,7 @@ def ols_with_levels(rows: DataFrame, target: str, features: Sequence[str], by: s
     The coefficients come from the variation within groups, and ``r2`` is the share of it explained.
     """
     size = len(features)
-    groups = _moments(rows, [*features, target], [by])
+    groups = materialize(_moments(rows, [*features, target], [by]))
     cells = [_cell(*pair) for pair in _upper_triangle(size + 1)]
     within = groups.agg(*[F.expr(f"sum(n * {cell}) / sum(n) AS {cell}") for cell in cells])
     shared = _solve(within, size).select(F.struct("*")).scalar()
@@ -70,8 +72,13 @@ def _upper_triangle(size: int) -> list[tuple[int, int]]:
 
 
 def _moments(rows: DataFrame, variables: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Count, means and covariances. A constant variable has a variance of exactly 0."""
-    figures = ["count(*) AS n"] + [f"avg({x}) AS mean_{i}" for i, x in enumerate(variables)]
+    """Count, means and covariances. A constant variable has a variance of exactly 0.
+
+    Sharing one count keeps the state of five features and a target under the 100 fields up to
+    which Spark compiles an aggregation as a whole, and that makes it several times faster.
+    """
+    means = [f"try_divide(sum({x}), count(*)) AS mean_{i}" for i, x in enumerate(variables)]
+    figures = ["count(*) AS n", *means]
     for i, j in _upper_triangle(len(variables)):
         x, y = variables[i], variables[j]
         moment = f"IF(min({x}) < max({x}), var_pop({x}), 0)" if i == j else f"covar_pop({x}, {y})"
@@ -94,9 +101,7 @@ def _solve(moments: DataFrame, size: int) -> DataFrame:
             if j > k:
                 step = f"{_cell(k, j)} * {inverse}"
                 updates[_cell(i, j)] = step if i == k else f"{_cell(i, j)} - {_cell(i, k)} * {step}"
-        system = system.selectExpr(
-            f"* EXCEPT ({', '.join(updates)})", *[f"{new} AS {cell}" for cell, new in updates.items()]
-        )
+        system = system.withColumns({cell: F.expr(new) for cell, new in updates.items()})
     return system
 
 

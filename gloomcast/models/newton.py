@@ -71,10 +71,13 @@ def huber_loss(target: str, delta: float) -> Loss:
     def inside(z: Column) -> Column:
         return F.least(F.abs(error(z)), F.lit(delta))
 
+    def trace(z: Column) -> Column:
+        return 1e-4 * delta / F.abs(error(z))
+
     return Loss(
         value=lambda z: inside(z) * (F.abs(error(z)) - inside(z) / 2),
         slope=lambda z: F.signum(error(z)) * inside(z),
-        curvature=lambda z: F.when(inside(z) < delta, 1.0).otherwise(1e-4 * delta / F.abs(error(z))),
+        curvature=lambda z: F.when(inside(z) < delta, 1.0).otherwise(trace(z)),
     )
 
 

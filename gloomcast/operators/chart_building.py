@@ -35,7 +35,9 @@ def chart_top_n(entries: DataFrame, n: int = CHART_SIZE) -> DataFrame:
 
 def position_id(prefix: str, place: Column, pos: Column) -> Column:
     """A track id for charts that have none of their own. It names a position, not a song."""
-    return F.format_string("%s_%s_%04d", F.lit(prefix), place, pos)
+    digits = pos.cast("string")
+    padded = F.when(pos < 1000, F.lpad(digits, 4, "0")).otherwise(digits)
+    return F.concat_ws("_", F.lit(prefix), place, padded)
 
 
 def position_in_id(track_id: Column | str) -> Column:
@@ -189,10 +191,27 @@ def sample_per_group(
     return seeded.withColumn("drawn", drawn).drop("_draw")
 
 
+def catalog_tracks(lists: DataFrame, song_features: DataFrame | None = None) -> DataFrame:
+    """Turn each catalogue list's ``songs`` into tracks that remember their ``entry`` in the list.
+
+    Given measurements, the tracks carry them, and songs that were never measured are left out.
+    """
+    key = ("week_start", "catalog_key")
+    entries = lists.selectExpr(*key, "posexplode_outer(songs) AS (entry, song)").selectExpr(
+        *key, "entry", "get(song, 0) AS name", "get(song, 1) AS artist"
+    )
+    fields, needed = ["name", F.array("artist").alias("artists"), "entry"], "entry"
+    if song_features is not None:
+        entries = attach_audio_features(entries, song_features)
+        fields, needed = [*fields, *AUDIO_FEATURES], "feature_id"
+    track = F.when(F.col(needed).isNotNull(), F.struct(*fields))
+    return entries.groupBy(*key).agg(collect_in_order(track, "entry").alias("songs"))
+
+
 def catalog_snapshots(
     lists: DataFrame, sites: DataFrame, size: int = CHART_SIZE, seed: int = 0
 ) -> DataFrame:
-    """Draw a chart for every region on each day of each catalogue's week.
+    """Draw a chart for every region on each day of each week of ``catalog_tracks``.
 
     A country that a catalogue does not list borrows the fallback list; one that it lists without
     songs gets no chart. Where weeks overlap, the later catalogue has the greater snapshot id.
@@ -208,14 +227,8 @@ def catalog_snapshots(
     week = F.array(*[F.date_add("week_start", day) for day in range(CATALOG_DAYS)])
     days = site_date_grid(weeks.where("size(songs) > 0"), week, "fetch_date")
 
-    def track(entry: Column, pos: Column) -> Column:
-        song = F.get("songs", entry)
-        return F.struct(
-            position_id("chart", F.col("code"), pos).alias("track_id"),
-            F.get(song, 0).alias("name"),
-            F.array(F.get(song, 1)).alias("artists"),
-            entry.alias("entry"),
-        )
+    def track(drawn: Column, pos: Column) -> Column:
+        return F.get("songs", drawn).withField("track_id", position_id("chart", F.col("code"), pos))
 
     return sample_per_group(days, "songs", ["week_start", *REGION_DAY], size, seed).select(
         F.unix_date("week_start").cast("long").alias("snapshot_id"),

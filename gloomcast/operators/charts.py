@@ -33,14 +33,14 @@ def listener_charts(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_charts(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
-    """The newest snapshot of each chart: whole, or only ``columns``, computed before the shuffle."""
+    """The newest snapshot of each chart: whole, or reduced to ``columns`` beforehand."""
     if columns:
         snapshots = snapshots.select(*CHART_KEY, "snapshot_id", *columns)
     return latest_per_key(snapshots, CHART_KEY, ["snapshot_id"])
 
 
 def chart_length(field: str = "valence") -> Column:
-    """A snapshot's number of tracks, counted on one ``field`` so that the others need no reading."""
+    """A snapshot's number of tracks, counted on one ``field`` so that no other is read."""
     return F.expr(f"coalesce(array_size(tracks.{field}), 0)")
 
 
@@ -126,7 +126,8 @@ def chart_with_fallback(
     uncovered = lookup_join(
         site_date_grid(places, periods, period), charts, [key, period], "left_anti"
     )
-    borrowed = lookup_join(spread(uncovered.drop(key)), stand_ins, [period])
+    # There is one stand-in per date at most, however many places and charts there are.
+    borrowed = spread(uncovered.drop(key)).join(F.broadcast(stand_ins), period)
     return own.unionByName(borrowed.withColumn("is_fallback", F.lit(True)))
 
 

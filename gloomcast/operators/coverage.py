@@ -22,7 +22,9 @@ def pending_partitions(charts: DataFrame, weather: DataFrame, combined: DataFram
     charts = charts.selectExpr("source", "region", "fetch_date AS date")
     weather = weather.selectExpr("city", "fetch_date AS date")
     calendar = calendar_of(charts.select("date").union(weather.select("date")))
-    regions = charts.groupBy("source", "date").agg(F.count_distinct("region").alias("chart_regions"))
+    regions = charts.groupBy("source", "date").agg(
+        F.count_distinct("region").alias("chart_regions")
+    )
     cities = weather.groupBy("date").agg(F.count_distinct("city").alias("weather_cities"))
     outputs = combined.groupBy("date").agg(F.count("*").alias("combined_rows"))
     counts = ["chart_regions", "weather_cities", "combined_rows"]

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.functions.dates import in_range, week_start
-from gloomcast.functions.numeric import clamp, for_ranking, is_present
+from gloomcast.functions.numeric import at_nine_decimals, clamp, is_present
 from gloomcast.operators.calendars import calendar_of, fill_calendar
-from gloomcast.operators.medians import aggregate_with_median
+from gloomcast.operators.medians import exact_medians
 from gloomcast.operators.relational import (
     first_per_group,
     nan_to_null,
@@ -64,7 +64,7 @@ def _mean_index() -> Column:
 
 def drill_down(scored: DataFrame, n: int = 5) -> DataFrame:
     """The rows of the ``n`` cities with the highest median index."""
-    selection = top_keys(scored, "city", for_ranking(F.median(INDEX)), n)
+    selection = top_keys(scored, "city", at_nine_decimals(F.median(INDEX)), n)
     return scored.join(selection, "city", "left_semi")
 
 
@@ -89,13 +89,14 @@ def map_points(scored: DataFrame, viewport: Viewport = Viewport(), sigma: float
 
 def top_cities_by_median(scored: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` cities with the highest median index, and all others together."""
-    bucketed = top_n_with_other(scored, "city", for_ranking(F.median(INDEX)), n)
-    return aggregate_with_median(bucketed, BUCKET, INDEX, "median_index", _row_count())
+    bucketed = top_n_with_other(scored, "city", at_nine_decimals(F.median(INDEX)), n)
+    medians = exact_medians(bucketed, BUCKET, INDEX)
+    return medians.withColumnsRenamed({"median": "median_index", "count": "row_count"})
 
 
 def city_daily_series(scored: DataFrame, n: int = 10) -> DataFrame:
     """The daily mean index of the ``n`` gloomiest cities and of all others, empty days included."""
-    bucketed = top_n_with_other(scored, "city", for_ranking(F.avg(INDEX)), n)
+    bucketed = top_n_with_other(scored, "city", at_nine_decimals(F.avg(INDEX)), n)
     daily = bucketed.groupBy(*BUCKET, "date").agg(_mean_index(), _row_count())
     return (
         fill_calendar(daily, BUCKET, calendar_of(scored))
@@ -111,13 +112,12 @@ def index_extremes(scored: DataFrame) -> DataFrame:
 
 def rain_vs_index_trend(scored: DataFrame) -> DataFrame:
     """Mean index and median rainfall per day across all cities, empty days included."""
-    daily = aggregate_with_median(
-        scored, ["date"], "total_rain_3h", "median_rain", _mean_index(), _row_count()
-    )
+    means = scored.groupBy("date").agg(_mean_index(), _row_count())
     return (
-        fill_calendar(daily, [], calendar_of(scored))
+        fill_calendar(means, [], calendar_of(scored))
+        .join(exact_medians(scored, ["date"], "total_rain_3h"), "date", "left")
         .fillna(0, "row_count")
-        .select("date", "mean_index", "median_rain", "row_count")
+        .selectExpr("date", "mean_index", "median AS median_rain", "row_count")
     )
 
 
@@ -136,7 +136,7 @@ def mood_distribution(scored: DataFrame, n: int = 5) -> DataFrame:
 
 def city_summary(scored: DataFrame, n: int = 10) -> DataFrame:
     """Mean index, temperature and rain of the ``n`` gloomiest cities and of all others."""
-    bucketed = top_n_with_other(scored, "city", for_ranking(F.avg(INDEX)), n)
+    bucketed = top_n_with_other(scored, "city", at_nine_decimals(F.avg(INDEX)), n)
     return bucketed.groupBy(*BUCKET).agg(
         _mean_index(),
         F.avg("temp_avg").alias("mean_temp"),

@@ -1,6 +1,6 @@
 """Combined rows as search documents and as rows of the serving table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.operators.relational import nan_to_null
@@ -14,6 +14,11 @@ def with_doc_id(combined: DataFrame) -> DataFrame:
     )
 
 
+def date_of_doc_id() -> Column:
+    """The date that a ``doc_id`` ends in; null for an id of another form."""
+    return F.substring_index("doc_id", "_", -1).try_cast("date")
+
+
 def to_documents(combined: DataFrame) -> DataFrame:
     """``doc_id`` and ``doc``: one line of JSON with the row's known values and its location."""
     content = F.to_json(F.struct(*COMBINED.names, "location"), {"ignoreNullFields": "true"})
@@ -23,9 +28,7 @@ def to_documents(combined: DataFrame) -> DataFrame:
 def to_serving_rows(combined: DataFrame) -> DataFrame:
     """Combined rows in the serving table's columns and types."""
     rows = with_doc_id(combined).withColumn("exact", F.struct(*MEASURES))
-    return rows.selectExpr(
-        *[f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in SERVING]
-    )
+    return rows.to(SERVING)
 
 
 def published_documents(serving: DataFrame) -> DataFrame:

@@ -4,31 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gloomcast.functions.numeric import clamp
 from gloomcast.operators.relational import lookup_join
 
 
-def aggregate_with_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    *others: Column,
-    accuracy: int = 10_000,
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, bins_per_unit: int = 1024
 ) -> DataFrame:
-    """Group by ``keys`` into the exact median of ``value``, called ``name``, and ``others``.
+    """The ``median`` and ``count`` of ``value`` in each group that has one.
 
-    Spark's median brings every distinct value of a group into one task. So a sketch first finds a
-    narrow band that is certain to hold the middle, and values outside it are moved to its ends.
-    That leaves the median where it is, and leaves about ``8 / accuracy`` of the values distinct.
+    Spark's median brings every distinct value of a group into one task. Here, values are counted
+    first, and the counts show which narrow bins hold the middle. All values beyond those bins are
+    moved to their edge, which leaves the median where it is and very few values distinct.
     """
-    margin = 3 / accuracy
-    band = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    # Below this size the margin would be under three rows, and there is nothing to gain.
-    bands = rows.groupBy(*keys).agg(F.when(F.count(value) >= accuracy, band).alias("_band"))
-    narrowed = clamp(F.col(value), F.get("_band", 0), F.get("_band", 1))
-    median = F.median(F.when(F.col(value).isNotNull(), narrowed))
-    return lookup_join(rows, bands, keys).groupBy(*keys).agg(median.alias(name), *others)
+    x = F.col(value)
+    histogram = rows.where(x.isNotNull()).groupBy(*keys, value).count()
+    # On a logarithmic scale the number of bins is bounded, whatever the range of the values.
+    bin_number = F.floor(F.signum(x) * F.log1p(F.abs(x)) * bins_per_unit)
+    bins = histogram.groupBy(*keys, bin_number).agg(
+        F.sum("count").alias("size"), F.min(x).alias("low"), F.max(x).alias("high")
+    )
+    group = Window.partitionBy(*keys)
+    middles = (
+        bins.withColumn("reached", F.sum("size").over(group.orderBy("low")))
+        .withColumn("total", F.sum("size").over(group))
+        .where("total BETWEEN 2 * (reached - size) AND 2 * reached")
+        .groupBy(*keys)
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    median = F.percentile(clamp(x, F.col("low"), F.col("high")), 0.5, F.col("count"))
+    return (
+        lookup_join(histogram, middles, keys)
+        .groupBy(*keys)
+        .agg(median.alias("median"), F.sum("count").alias("count"))
+    )

@@ -53,17 +53,25 @@ def song_key(name: Column, artist: Column) -> Column:
 def split_song_key(key: Column) -> tuple[Column, Column]:
     name_start = F.instr(key, ":") + 1
     name_length = F.substring_index(key, ":", 1).cast("int")
-    return F.substr(key, name_start, name_length), F.substr(key, name_start + name_length)
+    name, artist = F.substr(key, name_start, name_length), F.substr(key, name_start + name_length)
+    return name.alias("name"), artist.alias("artist")
+
+
+def distinct_song_keys() -> Column:
+    """The ``song_key`` of each different song in a snapshot."""
+    keys = F.zip_with(
+        "tracks.name", "tracks.artists", lambda name, artists: song_key(name, F.get(artists, 0))
+    )
+    return F.array_except(keys, F.array(F.lit(None)))
 
 
 def source_agreement(snapshots: DataFrame) -> DataFrame:
     """Compare the two sources' charts of the same region and day, by songs and by mean valence."""
-    keys = F.zip_with("tracks.name", "tracks.artists", lambda name, by: song_key(name, F.get(by, 0)))
 
     def charts_of(source: str) -> DataFrame:
         newest = latest_charts(
             of_sources(snapshots, [source]),
-            F.array_compact(F.array_distinct(keys)).alias(source),
+            distinct_song_keys().alias(source),
             feature_mean("valence").alias(f"{source}_valence"),
         )
         return newest.where(f"{source}_valence IS NOT NULL").drop("source", "snapshot_id")
@@ -121,16 +129,19 @@ def rainy_day_songs(charts: DataFrame, weather: DataFrame) -> DataFrame:
     rainy_share = F.try_divide(F.sum("rainy"), F.sum("rainy") + F.sum("dry"))
     usual_share = with_chart.agg(rainy_share).scalar()
 
-    listed = latest_charts(charts, *track_lists("name", "artists")).drop("source", "snapshot_id")
-    return (
-        unnest_songs(listed.join(city_days, list(REGION_DAY)))
-        .distinct()
-        .groupBy("name", "artist")
-        .agg(F.sum("rainy").alias("rainy_days"), F.sum("dry").alias("dry_days"))
-        .withColumn(
-            "lift", F.try_divide(F.expr("rainy_days / (rainy_days + dry_days)"), usual_share)
+    listed = latest_charts(charts, distinct_song_keys().alias("songs"))
+    counts = (
+        listed.join(city_days, list(REGION_DAY))
+        .select("rainy", "dry", F.explode("songs").alias("song"))
+        .groupBy("song")
+        .agg(
+            F.sum("rainy").alias("rainy_days"),
+            F.sum("dry").alias("dry_days"),
+            rainy_share.alias("share"),
         )
     )
+    lift = F.try_divide("share", usual_share).alias("lift")
+    return counts.select(*split_song_key(F.col("song")), "rainy_days", "dry_days", lift)
 
 
 def top_artists_with_other(snapshots: DataFrame, n: int = 10) -> DataFrame:
@@ -200,15 +211,8 @@ def approx_dominant_songs(
             F.count("*").alias("total_entries"),
         )
     )
-    name, artist = split_song_key(F.col("item"))
     return (
-        sketches.select("source", "total_entries", F.inline("frequent"))
-        .where(F.col("count") >= F.col("total_entries") * (share - error))
-        .select(
-            "source",
-            name.alias("name"),
-            artist.alias("artist"),
-            F.col("count").alias("entries"),
-            "total_entries",
-        )
+        sketches.select("source", "total_entries", F.inline("frequent").alias("song", "entries"))
+        .where(F.col("entries") >= F.col("total_entries") * (share - error))
+        .select("source", *split_song_key(F.col("song")), "entries", "total_entries")
     )

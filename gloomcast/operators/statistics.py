@@ -5,9 +5,11 @@ NaN counts as missing, and a figure that is undefined is null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from itertools import accumulate, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gloomcast.functions.numeric import is_present
@@ -16,9 +18,9 @@ from gloomcast.functions.probability import (
     significance_marks,
     student_t_p_value,
 )
-from gloomcast.operators.relational import lookup_join, nan_to_null, union_by_name
-from gloomcast.runtime import materialize
-from gloomcast.schemas import INDEX, WEATHER_PREDICTORS
+from gloomcast.operators.relational import lookup_join, nan_to_null
+from gloomcast.runtime import materialize, small_frame
+from gloomcast.schemas import DOUBLE, INDEX, INT, LONG, STRING, WEATHER_PREDICTORS, record
 
 SCREENED_VARIABLES = (*WEATHER_PREDICTORS, "avg_valence", "avg_energy", "avg_danceability")
 
@@ -31,13 +33,15 @@ def correlations(
     ``r`` is null for fewer than three pairs and where either side is constant.
     """
 
+    def deviation(name: str, partner: str) -> str:
+        # Merging partial moments can leave a constant column a trace of spread in the last digits.
+        spread = f"stddev_pop(IF({partner} IS NULL, NULL, {name}))"
+        return f"IF({spread} > 1e-13 * max(abs({name})), {spread}, NULL)"
+
     def correlation(name: str) -> str:
-        x, y = f"IF({target} IS NULL, NULL, {name})", f"IF({name} IS NULL, NULL, {target})"
-        return f"""named_struct(
-            'variable', '{name}',
-            'n', count({x}),
-            'r', IF(count({x}) >= 3 AND min({x}) < max({x}) AND min({y}) < max({y}),
-                    try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL))"""
+        n = f"count({name}, {target})"
+        r = f"covar_pop({name}, {target}) / {deviation(name, target)} / {deviation(target, name)}"
+        return f"named_struct('variable', '{name}', 'n', {n}, 'r', IF({n} >= 3, {r}, NULL))"
 
     results = F.expr(f"array({', '.join(map(correlation, variables))})")
     return (
@@ -74,23 +78,20 @@ def lagged_weather_correlation(
     one window replaces a self-join per lag.
     """
     city = Window.partitionBy("city").orderBy("date")
-    following = [
-        F.struct(
-            F.datediff(F.lead("date", step).over(city), "date").alias("lag_days"),
-            F.lead(target, step).over(city).alias("later"),
-        )
-        for step in range(max_lag + 1)
-    ]
+    reading = F.struct(F.col("date").alias("later_date"), F.col(target).alias("later"))
+    following = [F.lead("reading", step).over(city) for step in range(1, max_lag + 1)]
     pairs = (
         nan_to_null(history)
-        .withColumn("following", F.array(*following))
-        .select(*variables, F.inline("following"))
+        .withColumn("reading", reading)
+        .withColumn("readings", F.array("reading", *following))
+        .select("date", *variables, F.inline("readings"))
+        .withColumn("lag_days", F.datediff("later_date", "date"))
         .where(F.col("lag_days") <= max_lag)
     )
-    # A row without values per lag keeps lags without any pair in the result.
-    every_lag = history.sparkSession.range(0, max_lag + 1, 1, 1).selectExpr("int(id) AS lag_days")
-    results = correlations(union_by_name([pairs, every_lag]), "later", variables, ["lag_days"])
-    return results.select("variable", "lag_days", "n", "r")
+    found = correlations(pairs, "later", variables, ["lag_days"])
+    schema = record(variable=STRING, lag_days=INT)
+    wanted = small_frame(history.sparkSession, product(variables, range(max_lag + 1)), schema)
+    return wanted.join(F.broadcast(found), schema.names, "left").fillna(0, "n")
 
 
 def cohort_summary(
@@ -115,9 +116,8 @@ def cohort_summary(
 
 def two_sample_ttest(cohorts: DataFrame) -> DataFrame:
     """Add Student's pooled-variance ``t`` and its two-sided ``p_value`` to a ``cohort_summary``."""
-    squares = " + ".join(
-        f"coalesce((n_{cohort} - 1) * std_{cohort} * std_{cohort}, 0)" for cohort in ("rainy", "dry")
-    )
+    squares = """coalesce((n_rainy - 1) * std_rainy * std_rainy, 0)
+                 + coalesce((n_dry - 1) * std_dry * std_dry, 0)"""
     pooled = f"try_divide({squares}, n_rainy + n_dry - 2)"
     error = f"sqrt({pooled} * (try_divide(1, n_rainy) + try_divide(1, n_dry)))"
     return (
@@ -153,21 +153,24 @@ def with_q_values(tests: DataFrame, bands: int = 4096) -> DataFrame:
     in_band = Window.partitionBy("band")
     levels = tests.groupBy("p_value").count().withColumn("band", band)
 
-    below = _across_bands(levels, F.sum, "count", F.asc("band"))
-    rank = F.sum("count").over(in_band.orderBy("p_value")) + F.coalesce("carried", F.lit(0))
-    total = tests.agg(F.count("*")).scalar()
-    scaled = levels.join(below, "band").select(
+    sizes = sorted(levels.groupBy("band").sum("count").collect())
+    rank = F.col("carried") + F.sum("count").over(in_band.orderBy("p_value"))
+    total = sum(size for _, size in sizes)
+    scaled = _carry(levels, sizes, operator.add, 0.0).select(
         "band", "p_value", (F.col("p_value") * total / rank).alias("scaled")
     )
 
-    above = _across_bands(scaled, F.min, "scaled", F.desc("band"))
+    least = sorted(scaled.groupBy("band").min("scaled").collect(), reverse=True)
     q_value = F.least(F.min("scaled").over(in_band.orderBy(F.desc("p_value"))), "carried")
-    adjusted = scaled.join(above, "band").select("p_value", q_value.alias("q_value"))
+    adjusted = _carry(scaled, least, min, 1.0).select("p_value", q_value.alias("q_value"))
     return lookup_join(tests, adjusted, ["p_value"]).select(*tests.columns, "q_value")
 
 
-def _across_bands(levels: DataFrame, combine, column: str, order: Column) -> DataFrame:
-    """Per band, ``column`` combined over all bands before it. There is only one row per band."""
-    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    per_band = levels.groupBy("band").agg(combine(column).alias(column))
-    return F.broadcast(per_band.select("band", combine(column).over(before).alias("carried")))
+def _carry(
+    levels: DataFrame, per_band: list[Row], combine: Callable[[float, float], float], start: float
+) -> DataFrame:
+    """Add ``carried``: the figures of all bands that are listed before the row's own, combined."""
+    before = accumulate((figure for _, figure in per_band), combine, initial=start)
+    carried = zip((band for band, _ in per_band), before)
+    by_band = small_frame(levels.sparkSession, carried, record(band=LONG, carried=DOUBLE))
+    return levels.join(F.broadcast(by_band), "band")

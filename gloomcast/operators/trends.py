@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gloomcast.functions.dates import week_start
-from gloomcast.functions.numeric import for_ranking
+from gloomcast.functions.numeric import at_nine_decimals
 from gloomcast.schemas import INDEX
 
 
@@ -26,7 +26,7 @@ def worst_week_per_city(scored: DataFrame, days: int = 7, min_scored: int = 4) -
             "week_mean": F.avg(INDEX).over(stretch),
         }
     )
-    merit = F.struct(for_ranking(F.col("week_mean")), -F.col("day"))
+    merit = F.struct(at_nine_decimals(F.col("week_mean")), -F.col("day"))
     worst = F.max_by(
         F.struct("week_end", "days_scored", "week_mean"),
         F.when(F.col("days_scored") >= min_scored, merit),

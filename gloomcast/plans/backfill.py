@@ -16,10 +16,13 @@ from gloomcast.operators.documents import to_serving_rows
 from gloomcast.operators.relational import distinct_dates, latest_per_key
 from gloomcast.operators.weather import flatten_weather, latest_weather
 from gloomcast.plans.combine import combine_formatted
+from gloomcast.plans.ingest import ingest_archive_weather, ingest_catalog_charts
 from gloomcast.runtime import run_together
-from gloomcast.schemas import PLAYLIST_SOURCE
+from gloomcast.schemas import CATALOG_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.lake import Lake
+from gloomcast.sources.raw import scan_raw_charts, scan_raw_weather
+from gloomcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +55,18 @@ def backfill(
     return pending
 
 
+def backfill_from_archive(lake: Lake, tables: Tables) -> list[date]:
+    """Score the days before any chart was collected, from archived weather and catalogue charts."""
+    sites, catalogs = tables["sites"], tables["chart_catalogs"]
+    run_together(
+        lake.spark,
+        lambda: ingest_archive_weather(lake, tables["weather_responses"], sites),
+        lambda: ingest_catalog_charts(lake, catalogs, sites, tables["song_features"]),
+    )
+    charts = scan_raw_charts(lake, [CATALOG_SOURCE])
+    return backfill(lake, charts, scan_raw_weather(lake), CATALOG_SOURCE)
+
+
 def pending_dates(inputs: Collection[DataFrame], done: Collection[date]) -> list[date]:
     """The fetch dates that every input has and that are not done. Done dates are never read."""
     first, *others = (
@@ -70,7 +85,8 @@ def read_history(lake: Lake, preferred_source: str) -> DataFrame:
     if not contested:
         return history
     preference = [F.col("source") == preferred_source, "source"]
-    return history.union(latest_per_key(lake.combined.read(contested), ["city", "date"], preference))
+    settled = latest_per_key(lake.combined.read(contested), ["city", "date"], preference)
+    return history.union(settled)
 
 
 def _fill_in(target: Dataset, rows: DataFrame, dates: Collection[date], **scope) -> None:

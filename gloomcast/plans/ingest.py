@@ -18,7 +18,7 @@ from gloomcast.operators import chart_building, weather
 from gloomcast.operators.charts import CHART_KEY
 from gloomcast.operators.relational import latest_per_key, lookup_join, union_by_name
 from gloomcast.operators.sites import enrich_with_site, representative_sites
-from gloomcast.runtime import cached, run_together
+from gloomcast.runtime import cached, materialize, run_together
 from gloomcast.schemas import CATALOG_SOURCE, LISTENER_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources import decoders, payloads
 from gloomcast.sources.dataset import Dates
@@ -61,8 +61,12 @@ def ingest_weather(
 
 
 def same_day_forecasts(responses: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each city's weather on the day of its forecast, for tagging charts without a raw layer."""
-    forecasts, _ = payloads.quarantine(_check_weather(responses, sites, FORECAST), FORECAST)
+    """The weather that charts are tagged with, straight from responses instead of the raw layer.
+
+    Only the forecasts of the cities that stand for their region are parsed.
+    """
+    relevant = lookup_join(responses, representative_sites(sites), ["city"], "left_semi")
+    forecasts, _ = payloads.quarantine(payloads.validate(relevant, FORECAST), FORECAST)
     days = _forecast_days(_newest_per_city(forecasts)).where("date = fetch_date")
     return days.withColumnRenamed("response_id", "snapshot_id")
 
@@ -123,13 +127,21 @@ def ingest_playlist_charts(
         return _write(lake, write, rejected, [PLAYLIST, FEATURES], dates)
 
 
-def ingest_catalog_charts(lake: Lake, catalogs: DataFrame, sites: DataFrame, seed: int = 0) -> int:
+def ingest_catalog_charts(
+    lake: Lake,
+    catalogs: DataFrame,
+    sites: DataFrame,
+    song_features: DataFrame | None = None,
+    seed: int = 0,
+) -> int:
     """Fill each catalogue's week with sampled charts, and return their number.
 
-    They have no audio features, so they are filed under a source of their own.
+    Nobody listened to these charts, so they are filed under a source of their own. They have audio
+    features only if ``song_features`` supplies measured ones.
     """
     lists = decoders.decode_catalog_lists(payloads.parse(catalogs, payloads.CATALOG))
-    snapshots = chart_building.catalog_snapshots(lists, sites, seed=seed)
+    tracks = materialize(chart_building.catalog_tracks(lists, song_features))
+    snapshots = chart_building.catalog_snapshots(tracks, sites, seed=seed)
     written = _chart_writer(lake, snapshots, CATALOG_SOURCE)()
     log.info("sampled %d charts from the catalogues", written)
     return written

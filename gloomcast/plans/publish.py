@@ -10,13 +10,12 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gloomcast.functions.dates import on_dates
 from gloomcast.operators.bulk_results import failed_documents
-from gloomcast.operators.documents import to_documents, to_serving_rows, with_doc_id
+from gloomcast.operators.documents import date_of_doc_id, to_documents, to_serving_rows, with_doc_id
 from gloomcast.operators.relational import distinct_dates, last_date
-from gloomcast.runtime import materialize
+from gloomcast.runtime import broadcast_if_small, materialize
 from gloomcast.schemas import INDEX
 from gloomcast.sources.bulk_files import DEFAULT_INDEX, export_bulk_ndjson, read_bulk_ndjson
 from gloomcast.sources.lake import Lake
@@ -35,7 +34,7 @@ def publish_day(lake: Lake, combined: DataFrame, day: date | None = None) -> int
     A date without rows leaves the table as it was. Returns the number of documents published.
     """
     rows = combined.where(on_dates("date", [day or last_date(combined, "date")]))
-    published = 0 if rows.isEmpty() else lake.serving.overwrite(to_serving_rows(rows))
+    published = 0 if rows.isEmpty() else lake.serving.unshuffled().overwrite(to_serving_rows(rows))
     log.info("published %d documents", published)
     return published
 
@@ -95,8 +94,11 @@ def retry_failed_documents(
 
     A failed id without a combined row is listed, but cannot be exported.
     """
-    failed = failed_documents(responses)
-    matched = materialize(failed.join(with_doc_id(combined), "doc_id", "left"))
-    documents = to_documents(matched.where(F.col("city").isNotNull()))
-    log.info("exported %d retries", export_bulk_ndjson(lake, documents, RETRY_EXPORT, index))
-    return matched.select(*failed.columns, "city", "date", INDEX)
+    failed = materialize(failed_documents(responses))
+    ids = broadcast_if_small(failed.select("doc_id"))
+    dates = distinct_dates(failed.select(date_of_doc_id().alias("date")).dropna(), "date")
+    candidates = with_doc_id(combined.where(on_dates("date", dates)))
+    matched = materialize(candidates.join(ids, "doc_id", "left_semi"))
+    exported = export_bulk_ndjson(lake, to_documents(matched), RETRY_EXPORT, index)
+    log.info("exported %d documents to be loaded again", exported)
+    return failed.join(matched.select("doc_id", "city", "date", INDEX), "doc_id", "left")

@@ -65,8 +65,8 @@ class DayRun:
             ingest.ingest_playlist_charts(lake, pages, batches, dates)
         else:
             weather = observed_weather(scan_raw_weather(lake, dates))
-            responses, features = tables["chart_responses"], tables["song_features"]
-            ingest.ingest_listener_charts(lake, responses, tables["sites"], features, weather, dates)
+            inputs = tables["chart_responses"], tables["sites"], tables["song_features"]
+            ingest.ingest_listener_charts(lake, *inputs, weather, dates)
 
     def format_weather(self) -> None:
         formatting.format_weather(self.lake, [self.day])

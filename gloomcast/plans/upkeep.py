@@ -15,7 +15,7 @@ from gloomcast.operators.relational import nan_to_null, union_by_name
 from gloomcast.runtime import run_together
 from gloomcast.schemas import STRING, record
 from gloomcast.sources import payloads, raw
-from gloomcast.sources.dataset import Dataset, Dates
+from gloomcast.sources.dataset import TEXT_LINES, Dataset, Dates
 from gloomcast.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def _copy(original: Dataset, replica: Dataset, dates: Dates) -> int:
 def _as_lines(dataset: Dataset) -> Dataset:
     """JSON Lines as plain text, which copies exactly and without being parsed."""
     keys = {name: dataset.schema[name].dataType for name in dataset.partition_by}
-    return dataclasses.replace(dataset, schema=record(value=STRING, **keys), format="text")
+    return dataclasses.replace(dataset, schema=record(value=STRING, **keys), format=TEXT_LINES)
 
 
 def compact_chart_snapshots(lake: Lake, snapshots: DataFrame) -> DataFrame:
@@ -62,12 +62,12 @@ def compact_chart_snapshots(lake: Lake, snapshots: DataFrame) -> DataFrame:
 
 def screen_responses(lake: Lake, feeds: Mapping[payloads.Feed, DataFrame]) -> DataFrame:
     """File every response, unchanged, as ``accepted`` or in ``quarantine``; return the latter."""
-    judged = []
+    checked = []
     for feed, responses in feeds.items():
         distinct = payloads.distinct_responses(feed.select(responses))
-        judged.append(payloads.verdicts(payloads.validate(distinct, feed), feed))
+        checked.append(payloads.verdicts(payloads.validate(distinct, feed), feed))
     verdict = F.expr("IF(reason IS NULL, 'accepted', 'quarantine')")
-    screened = lake.screened.overwrite(union_by_name(judged).withColumn("verdict", verdict))
+    screened = lake.screened.overwrite(union_by_name(checked).withColumn("verdict", verdict))
     log.info("screened %d responses", screened)
     return lake.screened.read(verdict=["quarantine"])
 

@@ -83,3 +83,8 @@ def heatmap_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten gloomiest cities of each day."""
     return dashboard.leaderboard(_scored(spark, data_dir))
+
+
+def gloomiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest city-days of the whole history."""
+    return dashboard.gloomiest_days(_scored(spark, data_dir))

@@ -49,7 +49,8 @@ def decode_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last complete observation of each site and date."""
     responses = read_table(spark, data_dir, "weather_responses")
     complete = payloads.validate(responses, payloads.CURRENT).where("reason IS NULL")
-    newest = latest_per_key(decoders.decode_current_weather(complete), SNAPSHOT_KEY, ["response_id"])
+    observations = decoders.decode_current_weather(complete)
+    newest = latest_per_key(observations, SNAPSHOT_KEY, ["response_id"])
     readings = ("temp", "feels_like", "pressure", "humidity", "wind_speed", "wind_deg", "clouds")
     return sites.enrich_with_site(newest, read_table(spark, data_dir, "sites")).select(
         *SNAPSHOT_KEY, "lat", "lon", "timezone", "dt", *readings, "rain", "conditions"
@@ -70,7 +71,7 @@ def decode_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_chart_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the catalogues as files, and read them into rows of country, position and song."""
     lake = Lake(spark, root)
-    catalog.land_chart_catalogs(lake, read_table(spark, data_dir, "chart_catalogs"))
+    lake.catalogs.replace(read_table(spark, data_dir, "chart_catalogs"))
     return catalog.scan_chart_catalog(lake)
 
 

@@ -12,7 +12,7 @@ from gloomcast.operators.documents import published_documents, to_serving_rows
 from gloomcast.operators.relational import distinct_dates, last_date, nan_to_null
 from gloomcast.operators.scoring import city_day_index
 from gloomcast.plans import backfill, publish, runs
-from gloomcast.schemas import INDEX
+from gloomcast.schemas import CATALOG_SOURCE, INDEX
 from gloomcast.sources.bulk_files import read_bulk_ndjson
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables, read_table
@@ -45,6 +45,13 @@ def backfill_history(spark: SparkSession, data_dir: str, root: str | None = None
     return nan_to_null(lake.combined.read()).withColumn("backfilled", on_dates("date", pending))
 
 
+def backfill_from_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Scores for the weeks before collection began, from archived weather and catalogue charts."""
+    lake = Lake(spark, root)
+    backfill.backfill_from_archive(lake, Tables(spark, data_dir))
+    return lake.combined.read(source=[CATALOG_SOURCE])
+
+
 def publish_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the typed serving table from the history's last date."""
     lake = Lake(spark, root)

@@ -11,6 +11,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Narrow, materialized rows, marked for broadcast only if they number at most ``limit``.
+
+    Adaptive execution would notice as well, but only after shuffling the join's large side.
+    """
+    return broadcast(rows) if rows.count() <= limit else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block of several actions; lost blocks are simply recomputed."""

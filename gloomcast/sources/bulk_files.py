@@ -45,8 +45,8 @@ def read_bulk_ndjson(lake: Lake, export: str) -> DataFrame:
 
     Files are cut where an action starts, so they split between tasks like any text.
     """
-    records = lake.spark.read.text(_folder(lake, export), lineSep=_ACTION_START).where("value <> ''")
-    lines = records.select(F.split("value", "\n").alias("lines"))
+    records = lake.spark.read.text(_folder(lake, export), lineSep=_ACTION_START)
+    lines = records.where("value <> ''").select(F.split("value", "\n").alias("lines"))
     pairs = lines.select(
         F.concat(F.lit(_ACTION_START), F.get("lines", 0)).alias("action"),
         F.get("lines", 1).alias("doc"),

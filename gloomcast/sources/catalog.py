@@ -2,28 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from gloomcast.schemas import CHART_CATALOGS
 from gloomcast.sources.decoders import decode_catalog_lists
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.payloads import CATALOG, parse
 
-_FOLDER = "catalogs"
-
-
-def land_chart_catalogs(lake: Lake, catalogs: DataFrame) -> None:
-    """Write each week's catalogue as a file of its own, in place of that week's earlier one."""
-    writer = catalogs.select(*CHART_CATALOGS.names).write.partitionBy("week_start")
-    writer.save(str(lake.root / _FOLDER), "text", "overwrite", partitionOverwriteMode="dynamic")
-
-
-def read_chart_catalogs(lake: Lake) -> DataFrame:
-    """The catalogue files, each whole, as ``week_start`` and ``payload``."""
-    return lake.spark.read.schema(CHART_CATALOGS).text(str(lake.root / _FOLDER), wholetext=True)
-
 
 def scan_chart_catalog(lake: Lake) -> DataFrame:
     """Every catalogue entry with its week, country and position."""
-    lists = decode_catalog_lists(parse(read_chart_catalogs(lake), CATALOG))
+    lists = decode_catalog_lists(parse(lake.catalogs.read(), CATALOG))
     return lists.selectExpr("*", "posexplode(songs) AS (pos, song)").selectExpr(
         "week_start",
         "catalog_key AS country",

@@ -1,4 +1,4 @@
-"""A folder of Parquet or JSON Lines files with a declared schema and ``column=value`` partitions.
+"""A folder of data files with a declared schema and ``column=value`` partitions.
 
 The layout is Spark's own, so any other tool can read it. One writer at a time is assumed.
 """
@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
 
@@ -24,8 +24,22 @@ Dates = Collection[date] | None
 Values = Collection[object] | None
 Partition = tuple[str, ...]
 
-JSON_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
-JSON_WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+@dataclass(frozen=True)
+class FileFormat:
+    name: str
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+
+
+PARQUET = FileFormat("parquet")
+JSON_LINES = FileFormat(
+    "json",
+    read_options={"timeZone": "UTC", "mode": "FAILFAST"},
+    write_options={"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+)
+TEXT_LINES = FileFormat("text")
+WHOLE_TEXTS = FileFormat("text", read_options={"wholetext": "true"})
 
 
 @dataclass(frozen=True)
@@ -40,7 +54,7 @@ class Dataset:
     path: StorePath
     schema: StructType
     partition_by: tuple[str, ...] = ()
-    format: str = "parquet"
+    format: FileFormat = PARQUET
     rebalance: bool = True
 
     def unshuffled(self) -> Dataset:
@@ -76,10 +90,8 @@ class Dataset:
         folders = [str(folder) for folder in self.partitions(dates, **scope).values()]
         if not folders:
             return self._no_rows()
-        reader = self.path.spark.read.format(self.format).schema(self.schema)
-        if self.format == "json":
-            reader = reader.options(**JSON_READ_OPTIONS)
-        return reader.load(folders, basePath=str(self.path)).select(*self.schema.names)
+        reader = self.path.spark.read.options(basePath=str(self.path), **self.format.read_options)
+        return reader.load(folders, self.format.name, self.schema).selectExpr(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the dataset's whole content, and return their number."""
@@ -91,12 +103,14 @@ class Dataset:
         Naming the ``dates`` that were recomputed also empties those that no longer have rows.
         """
         self.recover()
-        return self._replace(rows, [] if dates is None else self.partitions(dates, **scope))
+        stale = [] if dates is None else self.partitions(dates, **scope)
+        return self._for_dates(dates)._replace(rows, stale)
 
     def replace_partitions(self, rows: DataFrame, recomputed: Collection[Partition]) -> int:
         """``replace``, with the recomputed partitions named one by one."""
         self.recover()
-        return self._replace(rows, self.partitions(self._dates_of(recomputed)).keys() & recomputed)
+        dates = self._dates_of(recomputed)
+        return self._for_dates(dates)._replace(rows, self.partitions(dates).keys() & recomputed)
 
     def add_partitions(self, rows: DataFrame) -> list[date]:
         """Write the partitions that ``rows`` fall in, and return their dates."""
@@ -113,7 +127,7 @@ class Dataset:
         """
         self.recover()
         if not self.partitions(dates, **scope):
-            return self._replace(rows, [])
+            return self._for_dates(dates)._replace(rows, [])
         with cached(rows):
             counts = dict(rows.groupBy(self.date_column).count().collect())
             kept = self.read(counts, **scope).join(rows.select(*key), list(key), "left_anti")
@@ -149,6 +163,9 @@ class Dataset:
     def _note(self) -> StorePath:
         return self.path / "_rewrite" / "unfinished.json"
 
+    def _for_dates(self, dates: Dates) -> Dataset:
+        return self.unshuffled() if dates is not None and len(dates) == 1 else self
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.path.spark, [], self.schema)
 
@@ -161,7 +178,7 @@ class Dataset:
         emptied = set(stale) - set(written.get("partitions", ()))
         if emptied:
             # A dynamic overwrite skips partitions without rows, so each gets its empty result here.
-            writer = self._no_rows().write.format(self.format).partitionBy(self.date_column)
+            writer = self._no_rows().write.format(self.format.name).partitionBy(self.date_column)
             for key, folder in self.partitions(self._dates_of(emptied)).items():
                 if key in emptied and not folder.is_empty():
                     writer.save(str(folder), mode="overwrite", partitionOverwriteMode="static")
@@ -169,7 +186,7 @@ class Dataset:
 
     def _save(self, rows: DataFrame, overwrite_mode: str, track_partitions: bool = False) -> dict:
         present = set(rows.columns)
-        rows = rows.select(*[name for name in self.schema.names if name in present])
+        rows = rows.selectExpr([name for name in self.schema.names if name in present])
         if self.partition_by and self.rebalance:
             # Gives few, full files per folder, and splits a large date over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -178,12 +195,9 @@ class Dataset:
             key = F.struct(*[F.col(name).cast("string") for name in self.partition_by])
             metrics.append(F.collect_set(key).alias("partitions"))
         written = Observation()
-        writer = rows.observe(written, *metrics).write.format(self.format)
-        if self.format == "json":
-            writer = writer.options(**JSON_WRITE_OPTIONS)
-        writer.partitionBy(*self.partition_by).save(
-            str(self.path), mode="overwrite", partitionOverwriteMode=overwrite_mode
-        )
+        writer = rows.observe(written, *metrics).write.partitionBy(*self.partition_by)
+        writer = writer.options(partitionOverwriteMode=overwrite_mode, **self.format.write_options)
+        writer.save(str(self.path), self.format.name, mode="overwrite")
         return written.get
 
 

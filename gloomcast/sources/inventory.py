@@ -17,9 +17,9 @@ def list_files(lake: Lake, prefix: str = "") -> DataFrame:
 
     As in an object store, the prefix is plain text and may end in the middle of a name.
     """
-    folder, _, start_of_name = prefix.rpartition("/")
+    folder, _, stem = prefix.rpartition("/")
     parent = lake.root / folder
-    matches = [str(parent / name) for name in parent.child_names() if name.startswith(start_of_name)]
+    matches = [str(parent / name) for name in parent.child_names() if name.startswith(stem)]
     if not matches:
         return small_frame(lake.spark, [], record(path=STRING, bytes=LONG))
     files = lake.spark.read.format("binaryFile").load(matches, recursiveFileLookup=True)

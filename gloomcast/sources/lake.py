@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gloomcast import schemas
 from gloomcast.runtime import scratch_folder
-from gloomcast.sources.dataset import Dataset
+from gloomcast.sources.dataset import JSON_LINES, PARQUET, WHOLE_TEXTS, Dataset
 from gloomcast.sources.paths import StorePath
 
 
@@ -20,13 +20,13 @@ class Lake:
         self.spark = spark
         self.root = StorePath(spark, str(root)) if root else scratch_folder(spark, "lake")
 
-        def dataset(folder, schema, *partition_by, format="parquet"):
+        def dataset(folder, schema, *partition_by, format=PARQUET):
             return Dataset(self.root / folder, schema, partition_by, format)
 
         by_chart = "source", "fetch_date"
-        self.raw_charts = dataset("raw/charts", schemas.RAW_CHARTS, *by_chart, format="json")
+        self.raw_charts = dataset("raw/charts", schemas.RAW_CHARTS, *by_chart, format=JSON_LINES)
         self.raw_weather = dataset(
-            "raw/weather", schemas.WEATHER_SNAPSHOTS, "fetch_date", format="json"
+            "raw/weather", schemas.WEATHER_SNAPSHOTS, "fetch_date", format=JSON_LINES
         )
         self.tracks = dataset("formatted/tracks", schemas.TRACKS, *by_chart)
         self.weather = dataset("formatted/weather", schemas.WEATHER_DAYS, "fetch_date")
@@ -36,6 +36,9 @@ class Lake:
         self.neutral_tracks = dataset("formatted_neutral/tracks", schemas.NEUTRAL_TRACKS, *by_chart)
         self.neutral_combined = dataset("combined_neutral", schemas.COMBINED, "source", "date")
 
+        self.catalogs = dataset(
+            "catalogs", schemas.CHART_CATALOGS, "week_start", format=WHOLE_TEXTS
+        )
         self.compacted_charts = dataset("compacted/charts", schemas.RAW_CHARTS, *by_chart)
         self.quarantine = dataset("quarantine", schemas.QUARANTINE, "feed", "fetch_date")
         self.screened = dataset("screened", schemas.SCREENED, "verdict", "feed", "fetch_date")

@@ -123,7 +123,7 @@ class Providers:
     def fetch(self, requests: DataFrame, paged: bool = False) -> DataFrame:
         """Send every request, and put ``fetched_at`` and ``payload`` in place of its ``url``.
 
-        Refusals are kept as they came, for the ingest jobs to judge. With ``paged``, a request is
+        Refusals are kept as they came, for the ingest jobs to check. With ``paged``, a request is
         followed through its ``next`` links and gives one row per ``page``.
         """
         keys = extended(requests.drop("url").schema, **({"page": INT} if paged else {}))
@@ -135,7 +135,7 @@ class Providers:
             for batch in batches:
                 for start in range(0, batch.num_rows, _REQUESTS_PER_ARROW_BATCH):
                     chunk = batch.slice(start, _REQUESTS_PER_ARROW_BATCH).to_pylist()
-                    answers = [row for request in chunk for row in connection.answer(request, paged)]
+                    answers = [row for asked in chunk for row in connection.answer(asked, paged)]
                     yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
         return requests.repartition(self.client.connections).mapInArrow(send_all, schema)

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from gloomcast.runtime import scratch_folder
-from gloomcast.sources.dataset import JSON_READ_OPTIONS, Dataset
+from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.paths import StorePath
 from gloomcast.sources.tables import TABLE_SCHEMAS, Tables
 
@@ -16,12 +16,10 @@ FILES_PER_BATCH = 10_000
 
 def watch(dataset: Dataset, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of every file that lands in a dataset. A file changed in place is not noticed."""
-    reader = dataset.path.spark.readStream.format(dataset.format).schema(dataset.schema)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = dataset.path.spark.readStream.format(dataset.format.name).schema(dataset.schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, **dataset.format.read_options)
     # By default Spark skips files that are dated a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if dataset.format == "json":
-        reader = reader.options(**JSON_READ_OPTIONS)
     if not dataset.partition_by:
         return reader.load(str(dataset.path))
     dataset.path.ensure_folder()
@@ -41,5 +39,5 @@ def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
         folder = scratch_folder(tables.spark, "replay") / name
         rows.write.save(str(folder), "parquet", maxRecordsPerFile=math.ceil(rows.count() / batches))
         files = len(list(folder.child_names()))
-    files_per_batch = min(max(files // batches, 1), FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(files / batches), FILES_PER_BATCH)
     return watch(Dataset(folder, TABLE_SCHEMAS[name]), files_per_batch)

@@ -29,8 +29,8 @@ def incremental_refresh(lake: Lake, charts: DataFrame, weather: DataFrame) -> Da
             current_weather(landings.where("source IS NULL").select(*weather_columns)),
         )
 
-    folder = job_folder(lake, "incremental_refresh")
-    return keep_by_date(union_by_name([charts, weather]), "fetch_date", score, folder, lake.combined)
+    both, folder = union_by_name([charts, weather]), job_folder(lake, "incremental_refresh")
+    return keep_by_date(both, "fetch_date", score, folder, lake.combined)
 
 
 def log_tracks(lake: Lake, snapshots: DataFrame) -> Dataset:

@@ -62,7 +62,8 @@ def keep_playlist_features(lake: Lake, pages: DataFrame, batches: DataFrame) ->
             features.selectExpr(*common, "struct(valence, energy, tempo) AS features"),
         ]
     )
-    return keep_by_date(events, "fetch_date", _matched_tracks, job_folder(lake, "playlist_features"))
+    folder = job_folder(lake, "playlist_features")
+    return keep_by_date(events, "fetch_date", _matched_tracks, folder)
 
 
 def _matched_tracks(events: DataFrame) -> DataFrame:

@@ -38,11 +38,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """The same columns and rows; floating-point values may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows for {expected.num_rows}"
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     for found, wanted in zip(_ordered(actual, exact), _ordered(expected, exact), strict=True):
-        wrong = {name: (found[name], wanted[name]) for name in found if _differ(found[name], wanted[name])}
-        assert not wrong, f"{wrong} in {found}"
+        missed = {name: value for name, value in wanted.items() if _differ(found[name], value)}
+        assert not missed, f"expected {missed} in {found}"
 
 
 def _ordered(table: pa.Table, keys: list[str]) -> list[dict]:

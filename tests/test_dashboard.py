@@ -71,7 +71,8 @@ def test_other_has_the_median_of_its_rows(spark):
 
 def test_noise_in_the_last_digit_does_not_decide_a_ranking(spark):
     days = [city_day("Brea", 1, 0.1 + 0.2), city_day("Alby", 1, 0.3)]
-    assert column(dashboard.city_summary(scored(spark, *days)), "bucket", "rank") == ["Alby", "Brea"]
+    found = dashboard.city_summary(scored(spark, *days))
+    assert column(found, "bucket", "rank") == ["Alby", "Brea"]
 
 
 def test_label_shares_leave_out_unlabelled_rows(spark):

@@ -121,7 +121,8 @@ def test_a_chart_rerun_replaces_its_own_regions_and_leaves_the_others(spark, lak
     ingest_listeners(spark, lake, *both)
     again = [response(3, listener_body("unmeasured")), response(4, ERROR_PAGE, region="south")]
     assert ingest_listeners(spark, lake, *again) == IngestReport(1, 1)
-    assert rows(lake.raw_charts.read(), "region", "tracks.name") == [("north", []), ("south", ["a"])]
+    found = rows(lake.raw_charts.read(), "region", "tracks.name")
+    assert found == [("north", []), ("south", ["a"])]
 
 
 def test_playlists_need_all_their_pages_and_follow_the_order_of_the_features(spark, lake):
@@ -155,11 +156,13 @@ def test_playlists_need_all_their_pages_and_follow_the_order_of_the_features(spa
 
 def test_catalogue_charts_draw_distinct_entries_of_the_right_list(spark, data_dir):
     lists = defaultdict(dict)
-    for week, key, pos, *song in map(dict.values, sql_result("scan_chart_catalog", data_dir).to_pylist()):
+    for entry in sql_result("scan_chart_catalog", data_dir).to_pylist():
+        week, key, pos, *song = entry.values()
         lists[week, key][pos] = tuple(song)
     keys = run_sql(
         """SELECT week_start, region, code, if(code IN json_keys(payload), code, 'us') AS key
-           FROM chart_catalogs, (SELECT region, lower(max(country)) AS code FROM sites GROUP BY ALL)""",
+           FROM chart_catalogs,
+                (SELECT region, lower(max(country)) AS code FROM sites GROUP BY ALL)""",
         data_dir,
     )
     found = defaultdict(list)

@@ -34,7 +34,8 @@ def land(lake, *days):
 
 
 def test_a_rerun_replaces_only_its_own_date_and_source(spark, lake):
-    lake.combined.replace(history(spark, city_day(), city_day(on=2), city_day(on=2, source="a/b c")))
+    stored = history(spark, city_day(), city_day(on=2), city_day(on=2, source="a/b c"))
+    lake.combined.replace(stored)
     lake.combined.replace(history(spark, city_day("Brea", 2)), [day(2)], source=["lastfm"])
     assert rows(lake.combined.read(), "date", "source", "city") == [
         (day(1), "lastfm", "Alby"),
@@ -115,8 +116,9 @@ def test_formatting_touches_only_dates_that_have_raw_files(spark, lake):
 
 
 def test_many_dates_at_once_equal_one_date_at_a_time(spark, lake, tmp_path):
-    music = frame(spark, "chart_snapshots", [chart(n, [track(valence=n / 9)], on=n) for n in (1, 2)])
-    overlapping = [forecast(n, [daily(d, clouds_avg=n * 9.0) for d in (1, 2)], on=n) for n in (1, 2)]
+    both = (1, 2)
+    music = frame(spark, "chart_snapshots", [chart(n, [track(valence=n / 9)], on=n) for n in both])
+    overlapping = [forecast(n, [daily(d, clouds_avg=n * 9.0) for d in both], on=n) for n in both]
     weather = frame(spark, "weather_snapshots", overlapping)
     stepwise = Lake(spark, tmp_path / "stepwise").combined
     for number in (2, 1):

@@ -130,7 +130,7 @@ def test_catalogue_files_keep_their_text_and_skip_what_is_unreadable(spark, lake
     # The second catalogue is cut off on purpose.
     whole = '{\r\n "us": [["A \\"b\\"", "日本"], ["Only"], null],\n "xa": [], "xb": null\n}'
     weeks = [(day(1), whole), (day(8), whole[:20]), (day(15), None), (day(22), "")]
-    catalog.land_chart_catalogs(lake, frame(spark, "chart_catalogs", weeks))
+    lake.catalogs.replace(frame(spark, "chart_catalogs", weeks))
     assert rows(catalog.scan_chart_catalog(lake)) == [
         (day(1), "us", 0, 'A "b"', "日本"),
         (day(1), "us", 1, "Only", None),

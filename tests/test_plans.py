@@ -66,7 +66,11 @@ def test_scoring_reads_only_the_track_fields_it_averages(spark, tiny_dir, capsys
 
 @pytest.mark.parametrize(
     "query",
-    [decoding.decode_current_weather, decoding.decode_playlist_pages, decoding.decode_forecast_slots],
+    [
+        decoding.decode_current_weather,
+        decoding.decode_playlist_pages,
+        decoding.decode_forecast_slots,
+    ],
 )
 def test_a_payload_is_parsed_once(spark, tiny_dir, capsys, query):
     assert plan_of(query(spark, tiny_dir), capsys).count("from_json(") == 1
@@ -86,11 +90,12 @@ def test_reading_a_date_lists_no_other_folder(spark, lake):
 
 def test_superseded_rows_are_dropped_before_the_shuffle(spark, capsys):
     writes = spark.range(100).selectExpr("id", "id DIV 50 AS key")
-    assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_per_key(writes, ["key"], ["id"]), capsys))
+    assert "row_number(), 1, Partial" in plan_of(latest_per_key(writes, ["key"], ["id"]), capsys)
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(crowded, capsys):
-    facts = crowded.range(0, 200_000, 1, 8).selectExpr("IF(id < 2000, id, -1) AS key", "rand(1) AS x")
+    numbers = crowded.range(0, 200_000, 1, 8)
+    facts = numbers.selectExpr("IF(id < 2000, id, -1) AS key", "rand(1) AS x")
     joined = lookup_join(facts, facts.groupBy("key").agg(F.max("x")), ["key"])
     assert joined.toArrow().num_rows == 200_000
     assert "skew=true" in plan_of(joined, capsys)

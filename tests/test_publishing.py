@@ -63,7 +63,8 @@ def test_a_merge_replaces_whole_rows_and_touches_only_their_dates(spark, lake):
     publish.publish_dates(lake, stored, [day(1), day(2)])
     untouched = files_under(lake.serving.path / "date=2024-05-01")
 
-    fresh = history(spark, city_day(on=2, index=None, source="spotify"), city_day("alby", 2, 0.1234))
+    unscored = city_day(on=2, index=None, source="spotify")
+    fresh = history(spark, unscored, city_day("alby", 2, 0.1234))
     changes = publish.upsert_serving_table(lake, fresh)
     assert rows(changes) == [("Alby_2024-05-02", "updated"), ("alby_2024-05-02", "inserted")]
     merged = published_documents(lake.serving.read())
@@ -94,9 +95,8 @@ def test_only_documents_whose_last_attempt_failed_are_exported_again(spark, lake
         response(1, bulk_body(**{healed: "busy", broken: None})),
         response(2, bulk_body(**{healed: None, broken: "mapping", "stray": "busy"})),
     ]
-    found = publish.retry_failed_documents(
-        lake, frame(spark, "bulk_responses", answers), history(spark, city_day(), city_day("Port_2"))
-    )
+    days = history(spark, city_day(), city_day("Port_2"))
+    found = publish.retry_failed_documents(lake, frame(spark, "bulk_responses", answers), days)
     assert rows(found, "doc_id", "attempts", "error_type", "city") == [
         (broken, 2, "mapping", "Port_2"),
         ("stray", 1, "busy", None),

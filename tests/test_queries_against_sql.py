@@ -1,14 +1,38 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gloomcast.queries import has_sql
 from gloomcast.queries.catalogue import all_queries
 from tests.comparing import assert_same_rows, sql_result
+from tests.odd_tables import OddTables
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, data_dir, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries, started a few at a time since each alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(lambda query: query(spark, tables).toArrow(), QUERIES[name])
+        for name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_result(name, data_dir))
+def test_query_matches_its_sql(results, tables, name):
+    expected = sql_result(name, tables)
+    assert_same_rows(results[name].result(), expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gloomcast.operators import relational
 from gloomcast.operators.calendars import calendar_of, fill_calendar
 from gloomcast.operators.graph import connected_components
-from gloomcast.operators.medians import aggregate_with_median
+from gloomcast.operators.medians import exact_medians
 from gloomcast.operators.sites import site_dimension
 from tests.building import day, frame, site
 from tests.comparing import rows
@@ -20,7 +20,8 @@ def test_latest_per_key_keeps_one_of_several_copies(spark):
 
 def test_other_is_aggregated_from_rows_not_from_per_key_results(spark):
     values = [("A", 9), ("B", 1), ("B", 1), ("B", 1), ("C", 5), (None, 100)]
-    bucketed = relational.top_n_with_other(frame(spark, "k string, x int", values), "k", F.avg("x"), 1)
+    table = frame(spark, "k string, x int", values)
+    bucketed = relational.top_n_with_other(table, "k", F.avg("x"), 1)
     found = bucketed.groupBy("rank", "bucket", "is_other").avg("x")
     assert rows(found) == [(1, "A", False, 9.0), (2, "Other", True, 2.0)]
 
@@ -49,18 +50,19 @@ def test_fill_calendar_adds_only_the_missing_days(spark):
     ]
 
 
-@pytest.mark.parametrize("accuracy", [10, 50, 10_000])
-def test_the_narrowed_median_is_exact(spark, accuracy):
-    draw = random.Random(accuracy)
+@pytest.mark.parametrize("bins_per_unit", [1, 20, 1024])
+def test_the_narrowed_median_is_exact(spark, bins_per_unit):
+    draw = random.Random(bins_per_unit)
     groups = {f"size {n}": [draw.gauss(0, 1) for _ in range(n)] for n in (1, 2, 10, 11, 50, 4000)}
     groups["mostly zero"] = [0.0] * 900 + [draw.random() for _ in range(700)]
     groups["two values"] = [0.0] * 500 + [1e9] * 500
     values = [(key, x) for key, xs in groups.items() for x in [*xs, None]] + [("void", None)]
     draw.shuffle(values)
     spread = frame(spark, "k string, x double", values).repartition(5)
-    found = dict(rows(aggregate_with_median(spread, ["k"], "x", "median", accuracy=accuracy)))
-    expected = {key: statistics.median(xs) for key, xs in groups.items()} | {"void": None}
-    assert found == pytest.approx(expected, abs=1e-15)
+    assert rows(exact_medians(spread, ["k"], "x", bins_per_unit)) == [
+        (key, pytest.approx(statistics.median(xs), abs=1e-15), len(xs))
+        for key, xs in sorted(groups.items())
+    ]
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

@@ -1,3 +1,4 @@
+import json
 import os
 import time
 from datetime import timedelta
@@ -7,13 +8,15 @@ import pytest
 from gloomcast import cli
 from gloomcast.plans import backfill, runs
 from gloomcast.plans.lease import RunInProgress, exclusive_run
+from gloomcast.queries.publishing import backfill_from_archive
 from gloomcast.sources.lake import Lake
+from gloomcast.sources.payloads import ARCHIVE_LISTS
 from gloomcast.sources.tables import Tables
 from tests import building
 from tests.building import chart, city_day, daily, day, forecast, frame, response, slot, track
 from tests.comparing import column, files_under, rows
 
-STAGES = ["ingest_charts", "ingest_weather", "format_tracks", "format_weather", "combine", "publish"]
+STAGES = "ingest_charts ingest_weather format_tracks format_weather combine publish".split()
 
 
 @pytest.fixture
@@ -55,7 +58,8 @@ def test_a_daily_run_can_be_repeated_and_copies_its_layers(spark, lake, tables,
     replica = Lake(spark, tmp_path / "replica")
     runs.daily_run(lake, tables, day(1))
     runs.daily_run(lake, tables, day(1), replica=replica)
-    assert rows(lake.serving.read(), "doc_id", "exact.depression_index") == [("Alby_2024-05-01", 1.09)]
+    published = rows(lake.serving.read(), "doc_id", "exact.depression_index")
+    assert published == [("Alby_2024-05-01", 1.09)]
     for store in (lake, replica):
         layers = (store.raw_charts, store.raw_weather, store.tracks, store.weather, store.combined)
         assert [layer.read().count() for layer in layers] == [1] * 5
@@ -136,6 +140,29 @@ def test_backfill_does_only_what_is_missing(spark, lake, monkeypatch):
     assert column(lake.serving.read(), "doc_id") == ["Alby_2024-05-03", "Old_2024-05-02"]
 
 
+def test_past_days_are_scored_from_the_archive_and_measured_catalogue_songs(spark, tmp_path):
+    songs = [[name, "Band"] for name in ("sad", "glad", "unmeasured")]
+    catalogue = json.dumps({"us": songs, "xb": songs[2:]})
+    folder = building.write_tables(
+        tmp_path,
+        sites=[building.site(), building.site("Crea", "south", "XB")],
+        chart_catalogs=[dict(week_start=day(1), payload=catalogue)],
+        song_features=[
+            dict(feature_id=n, name=name, artist="Band", valence=valence)
+            for n, (name, valence) in enumerate([("sad", 0.2), ("glad", 0.8)])
+        ],
+        weather_responses=[
+            response(n, {"daily": dict.fromkeys(ARCHIVE_LISTS, [50, 50])}, 7, endpoint="archive")
+            | dict(city=city)
+            for n, city in enumerate(["Alby", "Crea"])
+        ],
+    )
+    found = backfill_from_archive(spark, folder)
+    assert rows(found, "city", "date", "track_count", "depression_index", "source") == [
+        ("Alby", day(7), 2, 0.725, "catalog")
+    ]
+
+
 def test_the_history_has_one_row_where_two_sources_scored_a_city(spark, lake):
     days = [city_day(on=2), city_day(), *[city_day(c, source="spotify") for c in ("Alby", "Brea")]]
     lake.combined.replace(frame(spark, "mood_history", days))

@@ -50,7 +50,8 @@ def test_the_t_test_pools_the_variances(spark):
 )
 def test_the_t_test_is_null_without_two_cohorts_and_some_spread(spark, rainy, dry):
     found = cohorts(spark, rainy, dry)
-    assert (found.n_rainy, found.n_dry, found.t, found.p_value) == (len(rainy), len(dry), None, None)
+    assert (found.n_rainy, found.n_dry) == (len(rainy), len(dry))
+    assert found.t is None and found.p_value is None
 
 
 def test_one_rainy_day_can_be_tested_against_varying_dry_days(spark):
@@ -79,7 +80,8 @@ def test_lags_count_calendar_days_and_every_lag_is_reported(spark):
 def test_the_report_holds_the_figures_of_the_three_studies(spark, data_dir):
     expected = {}
     for row in sql_result("pearson_screen", data_dir).to_pylist():
-        expected |= {("pearson", row["variable"], name): row[name] for name in ("n", "r", "p_value")}
+        for name in ("n", "r", "p_value"):
+            expected["pearson", row["variable"], name] = row[name]
     (test,) = sql_result("rain_cohort_ttest", data_dir).to_pylist()
     for cohort, name in product(("rainy", "dry"), ("n", "mean", "std")):
         expected["cohort", cohort, name] = test[f"{name}_{cohort}"]

@@ -1,4 +1,4 @@
-"""Every call of a job here is a restart: it resumes from its checkpoint and drains the new files."""
+"""Every call of a job here is a restart: it resumes from its checkpoint and reads what is new."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
