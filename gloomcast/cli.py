@@ -10,11 +10,12 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gloomcast.functions.dates import date_range
+from gloomcast.functions.dates import BackwardRange, date_range
 from gloomcast.operators.bulk_results import bulk_result_summary
 from gloomcast.operators.dashboard import dashboard_filter, gloomiest_days
 from gloomcast.operators.documents import published_documents
 from gloomcast.plans import backfill, fetch, publish, reports, runs, upkeep
+from gloomcast.plans.lease import RunInProgress
 from gloomcast.queries.catalogue import all_queries
 from gloomcast.runtime import build_session
 from gloomcast.schemas import LISTENER_SOURCE, PLAYLIST_SOURCE
@@ -181,4 +182,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gloomcast").setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    try:
+        args.run(spark or build_session(), args)
+    except (BackwardRange, RunInProgress) as refusal:
+        raise SystemExit(f"gloomcast: {refusal}") from None

@@ -10,6 +10,10 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
+class BackwardRange(ValueError):
+    """A date range starts after its end."""
+
+
 def utc_day(epoch_seconds: Column) -> Column:
     """The UTC day of an instant given in epoch seconds."""
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).try_cast("int"))
@@ -50,4 +54,4 @@ def date_range(start: date, end: date) -> list[date]:
 
 def _check_range(start: date | None, end: date | None) -> None:
     if start is not None and end is not None and start > end:
-        raise ValueError(f"the range starts on {start}, after its end on {end}")
+        raise BackwardRange(f"the range starts on {start}, after its end on {end}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gloomcast.runtime import cached
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # The lengths tried, all in one scan, when a full step overshoots.
 _SHORTER_STEPS = 0.5 ** np.arange(1, 25)
@@ -112,7 +112,7 @@ def fit_linear(
                 break
             here = there
         else:
-            log.warning("the fit has not converged after %d steps", max_steps)
+            logger.warning("the fit has not converged after %d steps", max_steps)
     return LinearFit(features, here.coefficients, here.n, here.mean_loss)
 
 

@@ -19,6 +19,7 @@ from gloomcast.operators.relational import (
     top_keys,
     top_n_with_other,
 )
+from gloomcast.runtime import materialize
 from gloomcast.schemas import DOUBLE, INDEX
 
 BUCKET = ("rank", "bucket", "is_other")
@@ -97,9 +98,9 @@ def top_cities_by_median(scored: DataFrame, n: int = 5) -> DataFrame:
 def city_daily_series(scored: DataFrame, n: int = 10) -> DataFrame:
     """The daily mean index of the ``n`` gloomiest cities and of all others, empty days included."""
     bucketed = top_n_with_other(scored, "city", at_nine_decimals(F.avg(INDEX)), n)
-    daily = bucketed.groupBy(*BUCKET, "date").agg(_mean_index(), _row_count())
+    daily = materialize(bucketed.groupBy(*BUCKET, "date").agg(_mean_index(), _row_count()))
     return (
-        fill_calendar(daily, BUCKET, calendar_of(scored))
+        fill_calendar(daily, BUCKET, calendar_of(daily))
         .fillna(0, "row_count")
         .select("rank", "date", "bucket", "is_other", "mean_index", "row_count")
     )
@@ -112,9 +113,9 @@ def index_extremes(scored: DataFrame) -> DataFrame:
 
 def rain_vs_index_trend(scored: DataFrame) -> DataFrame:
     """Mean index and median rainfall per day across all cities, empty days included."""
-    means = scored.groupBy("date").agg(_mean_index(), _row_count())
+    means = materialize(scored.groupBy("date").agg(_mean_index(), _row_count()))
     return (
-        fill_calendar(means, [], calendar_of(scored))
+        fill_calendar(means, [], calendar_of(means))
         .join(exact_medians(scored, ["date"], "total_rain_3h"), "date", "left")
         .fillna(0, "row_count")
         .selectExpr("date", "mean_index", "median AS median_rain", "row_count")

@@ -95,32 +95,44 @@ def latest_weather(snapshots: DataFrame) -> DataFrame:
     return latest_per_key(snapshots, SNAPSHOT_KEY, ["snapshot_id"])
 
 
-def flatten_weather(snapshots: DataFrame, first_per_date: bool = False) -> DataFrame:
-    """One row per day of each snapshot, under both its ``fetch_date`` and its ``weather_date``.
-
-    With ``first_per_date``, undated days and later repeats of a date are left out.
-    """
-    days = snapshots.selectExpr(
-        *PLACE,
-        "fetch_date",
-        "forecast_daily.date AS dates",
-        "posexplode(forecast_daily) AS (pos, day)",
-    )
-    if first_per_date:
-        days = days.where("array_position(dates, day.date) = pos + 1")
+def flatten_weather(snapshots: DataFrame) -> DataFrame:
+    """One row per day of each snapshot, under both its ``fetch_date`` and its ``weather_date``."""
+    days = snapshots.selectExpr(*PLACE, "fetch_date", "posexplode(forecast_daily) AS (pos, day)")
     measures = [f"day.{name}" for name in DAILY_WEATHER]
     return days.selectExpr(*PLACE, "fetch_date", "pos", "day.date AS weather_date", *measures)
 
 
+def _daily_lists(snapshots: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The days as parallel lists, which unlike whole days read only their own columns."""
+    lists = [f"forecast_daily.{name}" for name in measures]
+    return snapshots.selectExpr(
+        *PLACE, "fetch_date", "snapshot_id", "forecast_daily.date AS dates", *lists
+    )
+
+
+def forecast_days(snapshots: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Some measures of the newest snapshots: each date's first entry, with its ``lead_days``."""
+    entries = f"posexplode(arrays_zip(dates, {', '.join(measures)})) AS (pos, day)"
+    return (
+        latest_weather(_daily_lists(snapshots, measures))
+        .selectExpr(*PLACE, "fetch_date", "dates", entries)
+        .where("array_position(dates, day.dates) = pos + 1")
+        .select(*PLACE, "fetch_date", "day.*")
+        .withColumnRenamed("dates", "weather_date")
+        .withColumn("lead_days", F.datediff("weather_date", "fetch_date"))
+    )
+
+
 def summarize_weather(snapshots: DataFrame) -> DataFrame:
     """Reduce every snapshot to the first entry for its own day, row by row. Works on streams."""
-    own_day = F.expr("int(array_position(forecast_daily.date, fetch_date)) - 1")
-    return snapshots.withColumn("own_day", own_day).selectExpr(
+    own_day = F.expr("int(array_position(dates, fetch_date)) - 1")
+    lists = _daily_lists(snapshots, DAILY_WEATHER).withColumn("own_day", own_day)
+    return lists.selectExpr(
         *PLACE,
         "fetch_date",
         "snapshot_id",
         "own_day >= 0 AS has_own_day",
-        *[f"get(forecast_daily.{name}, own_day) AS {name}" for name in DAILY_WEATHER],
+        *[f"get({name}, own_day) AS {name}" for name in DAILY_WEATHER],
     )
 
 
@@ -149,13 +161,12 @@ def _absolute_error(measure: str) -> Column:
 
 def forecast_error_by_lead(snapshots: DataFrame) -> DataFrame:
     """How far forecasts were from the same-day figures, by country and days of lead."""
-    days = flatten_weather(latest_weather(snapshots), first_per_date=True)
-    days = days.withColumn("lead_days", F.datediff("weather_date", "fetch_date"))
-    compared = F.struct("temp_avg", "humidity_avg", "clouds_avg", "total_rain_3h", "is_rainy")
-    versions_of_day = Window.partitionBy("city", "weather_date")
-    actual = F.first(F.when(F.col("lead_days") == 0, compared), True).over(versions_of_day)
+    compared = ("temp_avg", "humidity_avg", "clouds_avg", "total_rain_3h", "is_rainy")
+    same_day = F.when(F.col("lead_days") == 0, F.struct(*compared))
+    actual = F.first(same_day, ignorenulls=True).over(Window.partitionBy("city", "weather_date"))
     return (
-        days.where("lead_days >= 0")
+        forecast_days(snapshots, compared)
+        .where("lead_days >= 0")
         .withColumn("actual", actual)
         .where("lead_days > 0 AND actual IS NOT NULL")
         .groupBy("country", "lead_days")

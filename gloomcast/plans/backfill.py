@@ -24,7 +24,7 @@ from gloomcast.sources.lake import Lake
 from gloomcast.sources.raw import scan_raw_charts, scan_raw_weather
 from gloomcast.sources.tables import Tables
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def backfill(
@@ -51,7 +51,7 @@ def backfill(
         )
         combine_formatted(lake, [source], pending)
     published = lake.serving.unshuffled().overwrite(to_serving_rows(read_history(lake, source)))
-    log.info("backfilled %d dates and published %d documents", len(pending), published)
+    logger.info("backfilled %d dates and published %d documents", len(pending), published)
     return pending
 
 

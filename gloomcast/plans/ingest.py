@@ -1,7 +1,8 @@
 """From landed provider responses to the raw layer.
 
 A bad response never stops a job: it goes to the quarantine with a reason and costs only its own
-city or region. Each job takes any number of dates, and handles all that it finds by default.
+city or region. Each job takes any number of dates, and handles all that it finds by default. A
+date without any usable response keeps the snapshots that it has.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from gloomcast.sources.dataset import Dates
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.payloads import ARCHIVE, CHART, CURRENT, FEATURES, FORECAST, PLAYLIST, Feed
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,12 @@ def ingest_weather(
         forecasts = _newest_per_city(forecasts)
         snapshots = weather.nest_weather_snapshot(
             forecasts,
-            weather.at_one_decimal(_forecast_days(forecasts)),
+            weather.at_one_decimal(_daily_figures(forecasts)),
             _newest_per_city(decoders.decode_current_weather(readings)),
         )
         return _write(
             lake,
-            lambda: lake.raw_weather.replace(snapshots, dates),
+            lambda: lake.raw_weather.for_dates(dates).replace(snapshots),
             [bad_forecasts, bad_readings],
             [FORECAST, CURRENT],
             dates,
@@ -67,7 +68,7 @@ def same_day_forecasts(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """
     relevant = lookup_join(responses, representative_sites(sites), ["city"], "left_semi")
     forecasts, _ = payloads.quarantine(payloads.validate(relevant, FORECAST), FORECAST)
-    days = _forecast_days(_newest_per_city(forecasts)).where("date = fetch_date")
+    days = _daily_figures(_newest_per_city(forecasts)).where("date = fetch_date")
     return days.withColumnRenamed("response_id", "snapshot_id")
 
 
@@ -143,7 +144,7 @@ def ingest_catalog_charts(
     tracks = materialize(chart_building.catalog_tracks(lists, song_features))
     snapshots = chart_building.catalog_snapshots(tracks, sites, seed=seed)
     written = _chart_writer(lake, snapshots, CATALOG_SOURCE)()
-    log.info("sampled %d charts from the catalogues", written)
+    logger.info("sampled %d charts from the catalogues", written)
     return written
 
 
@@ -165,7 +166,7 @@ def _newest_per_city(responses: DataFrame) -> DataFrame:
     return latest_per_key(responses, weather.SNAPSHOT_KEY, ["response_id"])
 
 
-def _forecast_days(forecasts: DataFrame) -> DataFrame:
+def _daily_figures(forecasts: DataFrame) -> DataFrame:
     slots = decoders.decode_forecast_slots(forecasts).withColumnRenamed("slot_date", "date")
     return weather.daily_weather(slots, [*weather.SNAPSHOT_KEY, "response_id", "date"])
 
@@ -186,10 +187,9 @@ def _write(
 ) -> IngestReport:
     names = [feed.name for feed in feeds]
     records = union_by_name(rejected).dropDuplicates(["feed", "response_id"])
-    report = IngestReport(
-        *run_together(
-            lake.spark, write_snapshots, lambda: lake.quarantine.replace(records, dates, feed=names)
-        )
-    )
-    log.info("ingested %s: %s", " and ".join(names), report)
+    quarantine = lake.quarantine.for_dates(dates)
+    earlier = quarantine.partitions(dates or (), feed=names)
+    counts = run_together(lake.spark, write_snapshots, lambda: quarantine.replace(records, earlier))
+    report = IngestReport(*counts)
+    logger.info("ingested %s: %s", " and ".join(names), report)
     return report

@@ -27,7 +27,7 @@ def exclusive_run(folder: StorePath, expiry: timedelta = timedelta(minutes=10))
     held = last > 0 and time.time() - (folder / last).modified_at() < expiry.total_seconds()
     lease = None if held else (folder / (last + 1)).claim_file()
     if lease is None:
-        raise RunInProgress(f"another run holds the lease in {folder}")
+        raise RunInProgress(f"another run holds {folder}; a killed run frees it after {expiry}")
 
     finished = threading.Event()
 

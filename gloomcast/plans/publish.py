@@ -22,7 +22,7 @@ from gloomcast.sources.lake import Lake
 from gloomcast.sources.search_index import SearchIndex
 from gloomcast.sources.tables import Tables
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 HISTORY_EXPORT = "history"
 RETRY_EXPORT = "retries"
@@ -35,15 +35,15 @@ def publish_day(lake: Lake, combined: DataFrame, day: date | None = None) -> int
     """
     rows = combined.where(on_dates("date", [day or last_date(combined, "date")]))
     published = 0 if rows.isEmpty() else lake.serving.unshuffled().overwrite(to_serving_rows(rows))
-    log.info("published %d documents", published)
+    logger.info("published %d documents", published)
     return published
 
 
 def publish_dates(lake: Lake, combined: DataFrame, dates: Collection[date]) -> int:
-    """Replace the documents of some dates, and keep all other dates."""
+    """Replace the documents of some dates. Other dates, and dates without rows, are kept."""
     rows = to_serving_rows(combined.where(on_dates("date", dates)))
-    published = lake.serving.replace(rows, dates)
-    log.info("published %d documents", published)
+    published = lake.serving.for_dates(dates).replace(rows)
+    logger.info("published %d documents", published)
     return published
 
 
@@ -57,14 +57,14 @@ def upsert_serving_table(lake: Lake, combined: DataFrame) -> DataFrame:
     dates = distinct_dates(incoming, "date")
     stored = lake.serving.read(dates).selectExpr("doc_id", "'updated' AS change")
     changes = materialize(incoming.select("doc_id").join(stored, "doc_id", "left"))
-    log.info("merged %d documents", lake.serving.upsert(incoming, ["doc_id"], dates))
+    logger.info("merged %d documents", lake.serving.upsert(incoming, ["doc_id"], dates))
     return changes.fillna("inserted", "change")
 
 
 def publish_history(lake: Lake, combined: DataFrame, index: str = DEFAULT_INDEX) -> int:
     """Export every row as a search document in bulk files, and return their number."""
     exported = export_bulk_ndjson(lake, to_documents(combined), HISTORY_EXPORT, index)
-    log.info("exported %d documents", exported)
+    logger.info("exported %d documents", exported)
     return exported
 
 
@@ -100,5 +100,5 @@ def retry_failed_documents(
     candidates = with_doc_id(combined.where(on_dates("date", dates)))
     matched = materialize(candidates.join(ids, "doc_id", "left_semi"))
     exported = export_bulk_ndjson(lake, to_documents(matched), RETRY_EXPORT, index)
-    log.info("exported %d documents to be loaded again", exported)
+    logger.info("exported %d documents to be loaded again", exported)
     return failed.join(matched.select("doc_id", "city", "date", INDEX), "doc_id", "left")

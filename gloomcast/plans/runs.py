@@ -21,7 +21,7 @@ from gloomcast.sources.paths import StorePath
 from gloomcast.sources.raw import scan_raw_weather
 from gloomcast.sources.tables import Tables
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 Stage = Callable[[], None]
 StageRunner = Callable[[Stage], None]
@@ -114,7 +114,7 @@ class _ResumableRunner:
             except Exception:
                 if not retries_left:
                     raise
-                log.warning("%s failed; retrying in %s", stage.__name__, self.delay, exc_info=True)
+                logger.exception("%s failed; retrying in %s", stage.__name__, self.delay)
                 time.sleep(self.delay.total_seconds())
         mark.write_text("")
 

@@ -18,7 +18,7 @@ from gloomcast.sources import payloads, raw
 from gloomcast.sources.dataset import TEXT_LINES, Dataset, Dates
 from gloomcast.sources.lake import Lake
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def replicate_partitions(source: Lake, target: Lake, dates: Dates = None) -> int:
@@ -40,7 +40,7 @@ def replicate_partitions(source: Lake, target: Lake, dates: Dates = None) -> int
     pairs = zip(source.derived_layers, target.derived_layers, strict=True)
     copies += [partial(_copy, original, replica, dates) for original, replica in pairs]
     copied = sum(run_together(source.spark, *copies))
-    log.info("copied %d records to %s", copied, target.root)
+    logger.info("copied %d records to %s", copied, target.root)
     return copied
 
 
@@ -56,7 +56,7 @@ def _as_lines(dataset: Dataset) -> Dataset:
 
 def compact_chart_snapshots(lake: Lake, snapshots: DataFrame) -> DataFrame:
     """Store only the last write of each chart, and describe what it replaced."""
-    log.info("kept %d snapshots", lake.compacted_charts.replace(latest_charts(snapshots)))
+    logger.info("kept %d snapshots", lake.compacted_charts.replace(latest_charts(snapshots)))
     return landing_history(snapshots, lake.compacted_charts.read())
 
 
@@ -68,7 +68,7 @@ def screen_responses(lake: Lake, feeds: Mapping[payloads.Feed, DataFrame]) -> Da
         checked.append(payloads.verdicts(payloads.validate(distinct, feed), feed))
     verdict = F.expr("IF(reason IS NULL, 'accepted', 'quarantine')")
     screened = lake.screened.overwrite(union_by_name(checked).withColumn("verdict", verdict))
-    log.info("screened %d responses", screened)
+    logger.info("screened %d responses", screened)
     return lake.screened.read(verdict=["quarantine"])
 
 

@@ -61,6 +61,10 @@ class Dataset:
         """The same dataset for rows that already arrive date by date, and need no regrouping."""
         return dataclasses.replace(self, rebalance=False)
 
+    def for_dates(self, dates: Dates) -> Dataset:
+        """The same dataset for rows of some known dates, ``unshuffled`` if that is a single one."""
+        return self.unshuffled() if dates is not None and len(dates) == 1 else self
+
     @property
     def date_column(self) -> str:
         return next(name for name in self.partition_by if self.schema[name].dataType == DATE)
@@ -97,20 +101,13 @@ class Dataset:
         """Make ``rows`` the dataset's whole content, and return their number."""
         return self._save(rows, "static")["rows"]
 
-    def replace(self, rows: DataFrame, dates: Dates = None, **scope: Values) -> int:
+    def replace(self, rows: DataFrame, recomputed: Collection[Partition] = ()) -> int:
         """Replace the partitions that ``rows`` fall in, and return the number of rows.
 
-        Naming the ``dates`` that were recomputed also empties those that no longer have rows.
+        Partitions named as ``recomputed`` are replaced even if they no longer have any rows.
         """
         self.recover()
-        stale = [] if dates is None else self.partitions(dates, **scope)
-        return self._for_dates(dates)._replace(rows, stale)
-
-    def replace_partitions(self, rows: DataFrame, recomputed: Collection[Partition]) -> int:
-        """``replace``, with the recomputed partitions named one by one."""
-        self.recover()
-        dates = self._dates_of(recomputed)
-        return self._for_dates(dates)._replace(rows, self.partitions(dates).keys() & recomputed)
+        return self._replace(rows, recomputed)
 
     def add_partitions(self, rows: DataFrame) -> list[date]:
         """Write the partitions that ``rows`` fall in, and return their dates."""
@@ -127,7 +124,7 @@ class Dataset:
         """
         self.recover()
         if not self.partitions(dates, **scope):
-            return self._for_dates(dates)._replace(rows, [])
+            return self.for_dates(dates)._replace(rows)
         with cached(rows):
             counts = dict(rows.groupBy(self.date_column).count().collect())
             kept = self.read(counts, **scope).join(rows.select(*key), list(key), "left_anti")
@@ -142,11 +139,11 @@ class Dataset:
         """
         stale = self.partitions(dates, **scope)
         if not stale:
-            self._replace(rows, [])
+            self._replace(rows)
             return
         copy = (self.path / "_rewrite").new_folder("rows")
-        dataclasses.replace(self, path=copy).overwrite(rows)
-        self._note.write_text(json.dumps({"copy": copy.uri.rpartition("/")[2], "stale": [*stale]}))
+        self._copy_at(copy).overwrite(rows)
+        self._note.write_text(json.dumps({"copy": copy.name, "stale": [*stale]}))
         self.recover()
         copy.remove()
 
@@ -155,7 +152,7 @@ class Dataset:
         note = self._note.read_text() if self._note.exists() else ""
         if note:
             unfinished = json.loads(note)
-            copy = dataclasses.replace(self, path=self.path / "_rewrite" / unfinished["copy"])
+            copy = self._copy_at(self.path / "_rewrite" / unfinished["copy"])
             self.unshuffled()._replace(copy.read(), [tuple(key) for key in unfinished["stale"]])
             self._note.write_text("")
 
@@ -163,8 +160,8 @@ class Dataset:
     def _note(self) -> StorePath:
         return self.path / "_rewrite" / "unfinished.json"
 
-    def _for_dates(self, dates: Dates) -> Dataset:
-        return self.unshuffled() if dates is not None and len(dates) == 1 else self
+    def _copy_at(self, path: StorePath) -> Dataset:
+        return dataclasses.replace(self, path=path)
 
     def _no_rows(self) -> DataFrame:
         return small_frame(self.path.spark, [], self.schema)
@@ -173,15 +170,14 @@ class Dataset:
         position = self.partition_by.index(self.date_column)
         return sorted({date.fromisoformat(key[position]) for key in partitions})
 
-    def _replace(self, rows: DataFrame, stale: Collection[Partition]) -> int:
+    def _replace(self, rows: DataFrame, recomputed: Collection[Partition] = ()) -> int:
+        stored = self.partitions(self._dates_of(recomputed)) if recomputed else {}
+        stale = stored.keys() & recomputed
         written = self._save(rows, "dynamic", track_partitions=bool(stale))
-        emptied = set(stale) - set(written.get("partitions", ()))
-        if emptied:
-            # A dynamic overwrite skips partitions without rows, so each gets its empty result here.
-            writer = self._no_rows().write.format(self.format.name).partitionBy(self.date_column)
-            for key, folder in self.partitions(self._dates_of(emptied)).items():
-                if key in emptied and not folder.is_empty():
-                    writer.save(str(folder), mode="overwrite", partitionOverwriteMode="static")
+        for key in stale - set(written.get("partitions", ())):
+            # A dynamic overwrite skips a partition without rows, so it gets its empty result here.
+            writer = self._no_rows().write.partitionBy(self.date_column).format(self.format.name)
+            writer.save(str(stored[key]), mode="overwrite", partitionOverwriteMode="static")
         return written["rows"]
 
     def _save(self, rows: DataFrame, overwrite_mode: str, track_partitions: bool = False) -> dict:

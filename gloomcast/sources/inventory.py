@@ -32,16 +32,16 @@ def list_files(lake: Lake, prefix: str = "") -> DataFrame:
 def lake_inventory(lake: Lake, prefix: str = "") -> DataFrame:
     """Number and size of the data files per layer, dataset and date.
 
-    The dataset is the music source where a layer is split by source, and else the folder's name.
+    The dataset is the source or feed where a layer is split by one, and else the folder's name.
     """
-    source = F.nullif(F.regexp_extract("path", "/source=([^/]+)/", 1), F.lit(""))
+    source = F.nullif(F.regexp_extract("path", "/(?:source|feed)=([^/]+)/", 1), F.lit(""))
+    folder = F.regexp_extract("path", "^(?:[^/=]+/)?([^/=]+)/", 1)
     day = F.regexp_extract("path", r"[/=](\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    segments = F.split("path", "/")
     return (
         list_files(lake, prefix)
         .groupBy(
-            F.get(segments, 0).alias("layer"),
-            F.coalesce(unescape_path(source), F.get(segments, 1)).alias("dataset"),
+            F.substring_index("path", "/", 1).alias("layer"),
+            F.coalesce(unescape_path(source), folder).alias("dataset"),
             day.alias("date"),
         )
         .agg(

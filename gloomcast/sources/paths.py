@@ -26,6 +26,10 @@ class StorePath:
     def __truediv__(self, name: object) -> StorePath:
         return StorePath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

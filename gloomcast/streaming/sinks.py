@@ -10,6 +10,7 @@ halfway, and all writes here can be repeated, so nothing is lost or doubled.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.paths import StorePath
 
+logger = logging.getLogger(__name__)
+
 
 def job_folder(lake: Lake, job: str) -> StorePath:
     """The folder with a streaming job's checkpoint, state and table, which belong together."""
@@ -45,6 +48,8 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    arrived = sum(progress.numInputRows for progress in query.recentProgress)
+    logger.info("%s has caught up, with %d rows in its latest batches", folder, arrived)
 
 
 def keep_aggregate(totals: DataFrame, folder: StorePath) -> Dataset:
@@ -70,7 +75,7 @@ def keep_by_date(
 
     def refresh(batch: DataFrame, number: int) -> None:
         if dates := log.add_partitions(batch.withColumn("batch", F.lit(number))):
-            table.replace(derive(log.read(dates)), dates)
+            table.for_dates(dates).replace(derive(log.read(dates)), table.partitions(dates))
 
     drain(events, folder, refresh)
     return table

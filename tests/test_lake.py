@@ -7,6 +7,7 @@ import pytest
 
 from gloomcast.plans import formatting, upkeep
 from gloomcast.plans.combine import CombineReport, combine_formatted, combine_snapshots
+from gloomcast.plans.publish import publish_day
 from gloomcast.runtime import run_together, shared_folder
 from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.inventory import lake_inventory
@@ -36,7 +37,7 @@ def land(lake, *days):
 def test_a_rerun_replaces_only_its_own_date_and_source(spark, lake):
     stored = history(spark, city_day(), city_day(on=2), city_day(on=2, source="a/b c"))
     lake.combined.replace(stored)
-    lake.combined.replace(history(spark, city_day("Brea", 2)), [day(2)], source=["lastfm"])
+    lake.combined.replace(history(spark, city_day("Brea", 2)), [("lastfm", "2024-05-02")])
     assert rows(lake.combined.read(), "date", "source", "city") == [
         (day(1), "lastfm", "Alby"),
         (day(2), "a/b c", "Alby"),
@@ -47,7 +48,8 @@ def test_a_rerun_replaces_only_its_own_date_and_source(spark, lake):
 
 def test_a_date_that_no_longer_has_rows_is_emptied(spark, lake):
     lake.combined.replace(history(spark, *[city_day(on=n) for n in (1, 2, 3)]))
-    assert lake.combined.replace(history(spark, city_day(on=3)), [day(2), day(3)]) == 1
+    recomputed = lake.combined.partitions([day(2), day(3)])
+    assert lake.combined.replace(history(spark, city_day(on=3)), recomputed) == 1
     assert lake.combined.dates() == column(lake.combined.read(), "date") == [day(1), day(3)]
 
 
@@ -127,10 +129,19 @@ def test_many_dates_at_once_equal_one_date_at_a_time(spark, lake, tmp_path):
     assert_same_rows(stepwise.read(), lake.combined.read())
 
 
+def test_scores_are_withdrawn_only_where_both_inputs_exist(spark, lake):
+    lake.combined.replace(history(spark, *[city_day(on=n) for n in (1, 2, 3)]))
+    music = frame(spark, "chart_snapshots", [chart(n, [], on=n) for n in (1, 2)])
+    weather = frame(spark, "weather_snapshots", [forecast(n, [daily(n)], on=n) for n in (2, 3)])
+    combine_snapshots(lake.combined, music, weather)
+    assert lake.combined.dates() == [day(1), day(3)]
+
+
 def test_the_inventory_counts_data_files_only(spark, tmp_path):
     lake = Lake(spark, tmp_path / "a lake 2020-01-01")
     land(lake, 1)
     lake.combined.replace(history(spark, city_day(on=2, source="spotify")))
+    publish_day(lake, lake.combined.read())
     for name in ("east.json", "west.json", "west.json.tmp", "_SUCCESS", ".west.json.swp"):
         drop_document(lake, f"raw/lastfm/2024-05-03/{name}", {})
 
@@ -140,6 +151,7 @@ def test_the_inventory_counts_data_files_only(spark, tmp_path):
         ("raw", "lastfm", day(1), 1),
         ("raw", "lastfm", day(3), 2),
         ("raw", "weather", day(1), 1),
+        ("serving", "serving", day(2), 1),
     ]
     assert found[2][4:] == (4, "raw/lastfm/2024-05-03/east.json")
     assert column(lake_inventory(lake, "raw/wea"), "dataset") == ["weather"]

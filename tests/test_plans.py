@@ -64,6 +64,12 @@ def test_scoring_reads_only_the_track_fields_it_averages(spark, tiny_dir, capsys
     assert shuffled and not re.search(r"\b(tracks|forecast_daily)#", shuffled)
 
 
+@pytest.mark.parametrize("query", [charts.tag_weather_context, trends.index_outlook])
+def test_only_the_weather_fields_in_use_are_read(spark, tiny_dir, capsys, query):
+    read = " ".join(re.findall("ReadSchema: .*", plan_of(query(spark, tiny_dir), capsys)))
+    assert "is_rainy" in read and "temp_" not in read
+
+
 @pytest.mark.parametrize(
     "query",
     [

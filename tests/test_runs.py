@@ -8,6 +8,7 @@ import pytest
 from gloomcast import cli
 from gloomcast.plans import backfill, runs
 from gloomcast.plans.lease import RunInProgress, exclusive_run
+from gloomcast.plans.publish import publish_dates
 from gloomcast.queries.publishing import backfill_from_archive
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.payloads import ARCHIVE_LISTS
@@ -65,6 +66,17 @@ def test_a_daily_run_can_be_repeated_and_copies_its_layers(spark, lake, tables,
         assert [layer.read().count() for layer in layers] == [1] * 5
 
 
+def test_a_run_for_a_date_without_responses_keeps_what_the_date_has(spark, lake, tables):
+    scored = frame(spark, "mood_history", [city_day(on=9)])
+    lake.raw_weather.replace(frame(spark, "weather_snapshots", [forecast(1, [daily(9)], on=9)]))
+    lake.combined.replace(scored)
+    publish_dates(lake, scored, [day(9)])
+    stored = files_under(lake.raw_weather.path) | files_under(lake.combined.path)
+    runs.daily_run(lake, tables, day(9))
+    assert stored.items() <= files_under(lake.root).items()
+    assert column(lake.serving.read(), "doc_id") == ["Alby_2024-05-09"]
+
+
 def test_the_command_line_runs_a_day_under_the_neutral_policy(spark, lake, tables, capsys):
     places = ["--tables", tables.folder, "--lake", str(lake.root)]
     cli.main(["daily", *places, "--date", "2024-05-01", "--neutral"], spark)
