@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gloomcast.functions.dates import BackwardRange, date_range
+from gloomcast.functions.dates import BackwardRange, date_range, in_range
 from gloomcast.operators.bulk_results import bulk_result_summary
 from gloomcast.operators.dashboard import dashboard_filter, gloomiest_days
 from gloomcast.operators.documents import published_documents
@@ -42,10 +42,11 @@ _OPTIONS = {
     "--neutral": dict(action="store_true", help="clean and label under the neutral policy"),
     "--city": dict(action="append", dest="cities", help="only this city; may be repeated"),
     "--index": dict(default=DEFAULT_INDEX, help="name of the search index"),
-    "--host": dict(help="address of the search engine; without it only the files are written"),
+    "--host": dict(required=True, help="address of the search engine"),
     "--afresh": dict(action="store_true", help="drop the search index before loading it"),
     "--prefix": dict(default="", help="only files whose path starts with this"),
     "--output": dict(help="a new folder for the result as Parquet, instead of showing it"),
+    "stage": dict(choices=runs.STAGES),
     "target": dict(help="root of the second store"),
     "name": dict(choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"),
 }
@@ -89,6 +90,12 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     _show(gloomiest_days(dashboard_filter(published_documents(lake.serving.read([day])))))
 
 
+def _stage(spark: SparkSession, args: Namespace) -> None:
+    """Run a single stage of the daily run again."""
+    lake, tables = Lake(spark, args.lake), Tables(spark, args.tables)
+    getattr(runs.DayRun(lake, tables, _day(args), args.source, args.neutral), args.stage)()
+
+
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the unfinished stages from --start to --date, with retries and one run at a time."""
     runs.scheduled_run(Lake(spark, args.lake), Tables(spark, args.tables), _days(args), args.source)
@@ -108,13 +115,18 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the history as bulk files, and load them if a search engine is named."""
+    """Export the history, or a range of it, as bulk files."""
     lake = Lake(spark, args.lake)
-    publish.publish_history(lake, backfill.read_history(lake, args.source), args.index)
-    if args.host:
-        index, tables = SearchIndex(args.host, args.index), Tables(spark, args.tables)
-        answers = publish.load_search_index(lake, index, tables, _day(args), afresh=args.afresh)
-        _show(bulk_result_summary(answers))
+    history = backfill.read_history(lake, args.source).where(in_range("date", args.start, args.end))
+    publish.publish_history(lake, history, args.index)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Post the last export to the search index, and land the answers."""
+    lake, tables = Lake(spark, args.lake), Tables(spark, args.tables)
+    index = SearchIndex(args.host, args.index)
+    answers = publish.load_search_index(lake, index, tables, _day(args), afresh=args.afresh)
+    _show(bulk_result_summary(answers))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -155,10 +167,12 @@ _COMMANDS = {
     "fetch": (_fetch, "--tables --source --date"),
     "archive": (_archive, "--tables --lake --start --date"),
     "daily": (_daily, "--tables --lake --source --date --replica --neutral"),
+    "stage": (_stage, "--tables --lake --source --date --neutral stage"),
     "nightly": (_nightly, "--tables --lake --source --start --date"),
     "backfill": (_backfill, "--lake --source --start --end"),
     "refresh": (_refresh, "--lake"),
-    "export": (_export, "--tables --lake --source --date --index --host --afresh"),
+    "export": (_export, "--lake --source --start --end --index"),
+    "load": (_load, "--tables --lake --host --index --afresh --date"),
     "dashboard": (_dashboard, "--lake --source --start --end --city"),
     "analyse": (_analyse, "--lake --source --start --end"),
     "replicate": (_replicate, "--lake --start --date target"),

@@ -16,7 +16,7 @@ def with_doc_id(combined: DataFrame) -> DataFrame:
 
 def date_of_doc_id() -> Column:
     """The date that a ``doc_id`` ends in; null for an id of another form."""
-    return F.substring_index("doc_id", "_", -1).try_cast("date")
+    return F.regexp_extract("doc_id", r"_(?!0000)(\d{4}-\d{2}-\d{2})$", 1).try_cast("date")
 
 
 def to_documents(combined: DataFrame) -> DataFrame:

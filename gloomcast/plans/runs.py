@@ -23,6 +23,15 @@ from gloomcast.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+STAGES = (
+    "ingest_charts",
+    "ingest_weather",
+    "format_tracks",
+    "format_weather",
+    "combine",
+    "publish",
+)
+
 Stage = Callable[[], None]
 StageRunner = Callable[[Stage], None]
 

@@ -1,10 +1,13 @@
 """Formatting and combining: from raw snapshots to scored city-days."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gloomcast.operators import charts
 from gloomcast.plans import combine, formatting
 from gloomcast.schemas import MUSIC_MEANS
+from gloomcast.sources.dataset import Dates
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables, read_table
 
@@ -41,11 +44,18 @@ def region_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def city_day_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def city_day_index(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    sources: Collection[str] | None = None,
+    dates: Dates = None,
+) -> DataFrame:
     """The main job: a gloom index and a mood label for each music source, city and day."""
-    tables, lake = Tables(spark, data_dir), Lake(spark, root)
-    combine.combine_snapshots(lake.combined, tables["chart_snapshots"], tables["weather_snapshots"])
-    return lake.combined.read()
+    tables, combined = Tables(spark, data_dir), Lake(spark, root).combined
+    snapshots = tables["chart_snapshots"], tables["weather_snapshots"]
+    combine.combine_snapshots(combined, *snapshots, sources, dates)
+    return combined.read(dates, source=sources)
 
 
 def city_day_index_neutral(

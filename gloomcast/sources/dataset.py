@@ -20,7 +20,7 @@ from gloomcast.runtime import cached, small_frame
 from gloomcast.schemas import DATE
 from gloomcast.sources.paths import StorePath
 
-Dates = Collection[date] | None
+Dates = Collection[date | str] | None
 Values = Collection[object] | None
 Partition = tuple[str, ...]
 
@@ -87,7 +87,8 @@ class Dataset:
     def dates(self, **scope: Values) -> list[date]:
         """The dates that hold data, found by listing alone."""
         stored = self.partitions(**scope)
-        return self._dates_of([key for key, folder in stored.items() if not folder.is_empty()])
+        filled = [key for key, folder in stored.items() if not folder.is_empty()]
+        return sorted(map(date.fromisoformat, self._dates_of(filled)))
 
     def read(self, dates: Dates = None, **scope: Values) -> DataFrame:
         """The rows in scope. Missing folders are skipped, and missing columns read as null."""
@@ -109,8 +110,8 @@ class Dataset:
         self.recover()
         return self._replace(rows, recomputed)
 
-    def add_partitions(self, rows: DataFrame) -> list[date]:
-        """Write the partitions that ``rows`` fall in, and return their dates."""
+    def add_partitions(self, rows: DataFrame) -> set[str]:
+        """Write the partitions that ``rows`` fall in, and return their dates as text."""
         written = self._save(rows, "dynamic", track_partitions=True)
         return self._dates_of(written["partitions"])
 
@@ -166,9 +167,9 @@ class Dataset:
     def _no_rows(self) -> DataFrame:
         return small_frame(self.path.spark, [], self.schema)
 
-    def _dates_of(self, partitions: Collection[Partition]) -> list[date]:
+    def _dates_of(self, partitions: Collection[Partition]) -> set[str]:
         position = self.partition_by.index(self.date_column)
-        return sorted({date.fromisoformat(key[position]) for key in partitions})
+        return {key[position] for key in partitions}
 
     def _replace(self, rows: DataFrame, recomputed: Collection[Partition] = ()) -> int:
         stored = self.partitions(self._dates_of(recomputed)) if recomputed else {}

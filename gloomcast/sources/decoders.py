@@ -91,7 +91,7 @@ def decode_forecast_slots(parsed: DataFrame) -> DataFrame:
         "get(item.weather, 0).id AS condition",
     )
     return slots.withColumns(
-        {"slot_time": F.timestamp_seconds("dt"), "slot_date": utc_day(F.col("dt"))}
+        {"slot_time": F.col("dt").try_cast("timestamp"), "slot_date": utc_day(F.col("dt"))}
     )
 
 

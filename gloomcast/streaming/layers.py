@@ -44,10 +44,10 @@ def log_tracks(lake: Lake, snapshots: DataFrame) -> Dataset:
 
     def append(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            stored = log.read(distinct_dates(batch, "fetch_date"))
-            logged = stored.where((F.col("batch") != number) & (F.col("pos") == 0))
+            dates = distinct_dates(batch, "fetch_date")
+            logged = log.read(dates).where((F.col("batch") != number) & (F.col("pos") == 0))
             fresh = batch.dropDuplicates(["snapshot_id"]).join(logged, "snapshot_id", "left_anti")
-            log.replace(flatten_tracks(fresh).withColumn("batch", F.lit(number)))
+            log.for_dates(dates).replace(flatten_tracks(fresh).withColumn("batch", F.lit(number)))
 
     drain(snapshots, folder, append)
     return log

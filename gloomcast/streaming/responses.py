@@ -40,7 +40,7 @@ def keep_latest_conditions(lake: Lake, responses: DataFrame) -> Dataset:
     """Each city's most recent observation by its own clock; a stale reading never displaces it."""
     readings = decoders.decode_current_weather(parse(responses, CURRENT))
     observation = F.expr(
-        """struct(response_id, timestamp_seconds(dt) AS observed_at, temp, humidity, clouds,
+        """struct(response_id, try_cast(dt AS timestamp) AS observed_at, temp, humidity, clouds,
                   rain AS rain_1h, get(conditions, 0) AS condition)"""
     )
     latest = (

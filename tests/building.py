@@ -1,6 +1,7 @@
 """Small inputs for tests. All places, songs, readings and payloads here are made up."""
 
 import json
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ def day(number: int) -> date:
     return date(2024, 4, 30) + timedelta(days=number)
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
     """Rows given as tuples, or as dicts in which missing fields are null."""
     if isinstance(schema, str):
         schema = TABLE_SCHEMAS.get(schema) or StructType.fromDDL(schema)
@@ -107,3 +108,15 @@ def bulk_body(**errors: str | None) -> dict:
         for id_, error in errors.items()
     ]
     return {"errors": False, "items": [{"index": item} for item in items]}
+
+
+def history(spark: SparkSession, *days: dict) -> DataFrame:
+    return frame(spark, "mood_history", days)
+
+
+def snapshots(spark: SparkSession, *charts: dict) -> DataFrame:
+    return frame(spark, "chart_snapshots", charts)
+
+
+def forecasts(spark: SparkSession, *cities: dict) -> DataFrame:
+    return frame(spark, "weather_snapshots", cities)

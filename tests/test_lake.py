@@ -13,14 +13,20 @@ from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.inventory import lake_inventory
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.raw import scan_raw_charts
-from tests.building import AWKWARD_TEXT, chart, city_day, daily, day, forecast, frame, track
+from tests.building import (
+    AWKWARD_TEXT,
+    chart,
+    city_day,
+    daily,
+    day,
+    forecast,
+    frame,
+    history,
+    track,
+)
 from tests.comparing import assert_same_rows, column, files_under, rows
 
 
-def history(spark, *days):
-    return frame(spark, "mood_history", list(days))
-
-
 def drop_document(lake, path, content):
     file = Path(str(lake.root / path))
     file.parent.mkdir(parents=True, exist_ok=True)

@@ -15,7 +15,7 @@ from gloomcast.plans.reports import regression_holdout
 from gloomcast.queries import models as queries
 from gloomcast.schemas import INDEX, MUSIC_MEANS, WEATHER_PREDICTORS
 from gloomcast.sources.tables import read_table
-from tests.building import city_day, frame
+from tests.building import city_day, frame, history
 from tests.comparing import assert_same_rows, column, rows, sql_result
 
 NAN = float("nan")
@@ -27,10 +27,6 @@ def table(data_dir):
     return sql_result("history_without_nan", data_dir).to_pandas().sort_values(["city", "date"])
 
 
-def history(spark, days):
-    return frame(spark, "mood_history", days)
-
-
 def design(table, features=WEATHER_PREDICTORS):
     return np.column_stack([table[list(features)].fillna(0), np.ones(len(table))])
 
@@ -70,10 +66,10 @@ def test_weather_regression(spark, data_dir, table):
 
 
 def test_regressions_without_rows_or_without_variation(spark):
-    unscored = history(spark, [city_day(index=NAN)])
+    unscored = history(spark, city_day(index=NAN))
     for model in (weather_models.weather_regression, weather_models.robust_weather_regression):
         assert rows(model(unscored)) == [(term, None, 0, None) for term in sorted(TERMS)]
-    flat = history(spark, [city_day(on=n, index=0.7, temp_avg=float(n)) for n in range(9)])
+    flat = history(spark, *[city_day(on=n, index=0.7, temp_avg=float(n)) for n in range(9)])
     found = weather_models.weather_regression(flat)
     assert set(column(found, "r2")) == {None}
     assert column(found, "coefficient") == pytest.approx([0, 0, 0, 0, 0, 0.7])
@@ -102,7 +98,7 @@ def test_holdout_scores_the_last_two_weeks_with_the_earlier_model(spark, data_di
 
 
 def test_holdout_without_training_rows_predicts_nothing(spark, lake):
-    found = regression_holdout(lake, history(spark, [city_day(), city_day(on=14, index=NAN)]))
+    found = regression_holdout(lake, history(spark, city_day(), city_day(on=14, index=NAN)))
     assert rows(found, "actual", "predicted") == [(0.5, None), (None, None)]
 
 
@@ -134,7 +130,7 @@ def test_robust_regression_converges_when_almost_every_row_is_an_outlier(spark):
         city_day(on=n, index=draw.standard_cauchy() * 5, temp_avg=draw.normal(), wind_speed_avg=n)
         for n in range(60)
     ]
-    found = weather_models.robust_weather_regression(history(spark, days))
+    found = weather_models.robust_weather_regression(history(spark, *days))
     assert_least_huber_loss(found, pd.DataFrame(days))
 
 
@@ -152,7 +148,7 @@ def test_rain_probabilities_stay_valid_without_a_finite_optimum(spark, flags):
         city_day(on=n, is_rainy=flag, **dict.fromkeys(MUSIC_MEANS, float(n)))
         for n, flag in enumerate(flags)
     ]
-    found = weather_models.rain_from_music(history(spark, days))
+    found = weather_models.rain_from_music(history(spark, *days))
     assert column(found, "rain_probability", "date") == pytest.approx(flags * np.ones(1), abs=0.01)
 
 
@@ -177,7 +173,7 @@ def test_two_way_effect_on_a_staircase_of_barely_overlapping_cities(spark):
         for start in [*range(0, 40, 2), 100, 101]
         for n in range(start, start + 4)
     ]
-    found = rain_effect_two_way(history(spark, days)).first()
+    found = rain_effect_two_way(history(spark, *days)).first()
     assert tuple(found) == pytest.approx(two_way_by_indicators(pd.DataFrame(days)), rel=1e-8)
 
 
@@ -188,9 +184,9 @@ def test_no_two_way_effect_when_rain_falls_everywhere_at_once(spark):
         for n in range(5)
         if (city, n) != ("Crea", 2)
     ]
-    found = rain_effect_two_way(history(spark, days)).first()
+    found = rain_effect_two_way(history(spark, *days)).first()
     assert tuple(found) == pytest.approx((14, 3, 5, None, 0.0), abs=1e-7)
-    assert rows(rain_effect_two_way(history(spark, []))) == [(0, 0, 0, None, None)]
+    assert rows(rain_effect_two_way(history(spark))) == [(0, 0, 0, None, None)]
 
 
 def test_predicted_labels_beat_each_citys_commonest_label(spark, data_dir, table):
@@ -216,8 +212,8 @@ def test_predicted_labels_ignore_the_test_rows_own_music_and_score(spark, tiny_d
 def test_a_new_place_without_weather_still_gets_a_known_label(spark):
     stranger = city_day("New", 40, region="far", clouds_avg=NAN, humidity_avg=None, is_rainy=None)
     seen = city_day(index=None, avg_valence=None, mood_category="Only")
-    assert rows(mood_label_classifier(history(spark, [seen, stranger])), "predicted") == [("Only",)]
-    assert mood_label_classifier(history(spark, [stranger])).isEmpty()
+    assert rows(mood_label_classifier(history(spark, seen, stranger)), "predicted") == [("Only",)]
+    assert mood_label_classifier(history(spark, stranger)).isEmpty()
 
 
 def test_vibes_are_a_settled_split_that_beats_thirds_by_valence(spark, data_dir):

@@ -6,16 +6,12 @@ from gloomcast.operators.documents import published_documents, to_documents
 from gloomcast.plans import publish
 from gloomcast.queries import publishing as queries
 from gloomcast.sources.bulk_files import export_bulk_ndjson, read_bulk_ndjson
-from tests.building import AWKWARD_TEXT, bulk_body, city_day, day, frame, response
+from tests.building import AWKWARD_TEXT, bulk_body, city_day, day, frame, history, response
 from tests.comparing import assert_same_rows, column, files_under, rows, sql_result
 
 NAN = float("nan")
 
 
-def history(spark, *days):
-    return frame(spark, "mood_history", list(days))
-
-
 def test_every_history_row_becomes_a_document_of_its_known_values(spark, data_dir):
     expected = {}
     for row in sql_result("history_without_nan", data_dir).to_pylist():
@@ -93,12 +89,12 @@ def test_only_documents_whose_last_attempt_failed_are_exported_again(spark, lake
     healed, broken = "Alby_2024-05-01", "Port_2_2024-05-01"
     answers = [
         response(1, bulk_body(**{healed: "busy", broken: None})),
-        response(2, bulk_body(**{healed: None, broken: "mapping", "stray": "busy"})),
+        response(2, bulk_body(**{healed: None, broken: "mapping", "stray_12345": "busy"})),
     ]
     days = history(spark, city_day(), city_day("Port_2"))
     found = publish.retry_failed_documents(lake, frame(spark, "bulk_responses", answers), days)
     assert rows(found, "doc_id", "attempts", "error_type", "city") == [
         (broken, 2, "mapping", "Port_2"),
-        ("stray", 1, "busy", None),
+        ("stray_12345", 1, "busy", None),
     ]
     assert column(read_bulk_ndjson(lake, publish.RETRY_EXPORT), "doc_id") == [broken]

@@ -9,6 +9,7 @@ from gloomcast import cli
 from gloomcast.plans import backfill, runs
 from gloomcast.plans.lease import RunInProgress, exclusive_run
 from gloomcast.plans.publish import publish_dates
+from gloomcast.plans.runs import STAGES
 from gloomcast.queries.publishing import backfill_from_archive
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.payloads import ARCHIVE_LISTS
@@ -17,8 +18,6 @@ from tests import building
 from tests.building import chart, city_day, daily, day, forecast, frame, response, slot, track
 from tests.comparing import column, files_under, rows
 
-STAGES = "ingest_charts ingest_weather format_tracks format_weather combine publish".split()
-
 
 @pytest.fixture
 def tables(spark, tmp_path):

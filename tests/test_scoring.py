@@ -3,18 +3,10 @@ import pytest
 from gloomcast.functions.mood import NEUTRAL, STANDARD, MoodScale, Weights
 from gloomcast.operators import charts, scoring, weather
 from gloomcast.sources.tables import read_table
-from tests.building import chart, city_day, daily, day, forecast, frame, track
+from tests.building import chart, city_day, daily, day, forecast, forecasts, frame, snapshots, track
 from tests.comparing import assert_same_rows, column, rows
 
 
-def snapshots(spark, *landed):
-    return frame(spark, "chart_snapshots", list(landed))
-
-
-def forecasts(spark, *landed):
-    return frame(spark, "weather_snapshots", list(landed))
-
-
 def test_the_two_cleaning_policies(spark):
     tracks = [
         track(valence=None, artists=["A", None, "B"]),

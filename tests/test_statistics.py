@@ -9,20 +9,16 @@ from gloomcast.operators import statistics
 from gloomcast.queries import models as model_queries
 from gloomcast.queries import statistics as queries
 from gloomcast.sources.tables import read_table
-from tests.building import city_day, frame
+from tests.building import city_day, frame, history
 from tests.comparing import assert_same_rows, rows, sql_result
 
 NAN = float("nan")
 
 
-def history(spark, days):
-    return frame(spark, "mood_history", days)
-
-
 def cohorts(spark, rainy, dry):
     flagged = [(x, True) for x in rainy] + [(x, False) for x in dry] + [(5.0, None), (NAN, True)]
     days = [city_day(on=n, index=x, is_rainy=flag) for n, (x, flag) in enumerate(flagged)]
-    summary = statistics.cohort_summary(history(spark, days).repartition(3))
+    summary = statistics.cohort_summary(history(spark, *days).repartition(3))
     return statistics.two_sample_ttest(summary).first()
 
 
@@ -71,7 +67,7 @@ def test_q_values_equal_the_textbook_procedure(spark, bands):
 
 def test_lags_count_calendar_days_and_every_lag_is_reported(spark):
     days = [city_day(on=n, temp_avg=float(n * n), avg_valence=(n - 2.0) ** 2) for n in (1, 3, 5, 7)]
-    found = statistics.lagged_weather_correlation(history(spark, [*days, city_day("Brea", 30)]))
+    found = statistics.lagged_weather_correlation(history(spark, *days, city_day("Brea", 30)))
     by_lag = {lag: (n, r) for _, lag, n, r in rows(found.where("variable = 'temp_avg'"))}
     assert found.count() == 40
     assert (by_lag[1], by_lag[2], by_lag[4]) == ((0, None), (3, pytest.approx(1.0)), (2, None))
@@ -128,7 +124,7 @@ def test_the_interval_does_not_depend_on_row_order(spark, tiny_dir):
 
 
 def test_an_undefined_ratio_has_no_interval(spark):
-    found = bootstrap_rain_ratio(history(spark, [city_day(avg_valence=NAN)]))
+    found = bootstrap_rain_ratio(history(spark, city_day(avg_valence=NAN)))
     assert rows(found) == [
         ("avg_valence", 0, None, None, None),
         ("depression_index", 1, None, None, None),

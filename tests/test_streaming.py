@@ -105,6 +105,14 @@ def test_newer_forecasts_revise_single_slots(lake, inbox, monkeypatch):
     assert rows(table.read(), "slots", "temp_avg", "temp_max", "is_rainy") == [(3, 0.0, 0.2, False)]
 
 
+def test_a_reading_with_an_absurd_clock_does_not_block_the_stream(lake, inbox):
+    # The second and third clocks are wrong on purpose: milliseconds, and nonsense.
+    slots = [slot(), slot(dt=building.MIDNIGHT * 1000), slot(dt=2**62)]
+    stream = inbox("weather_responses").land(response(1, {"list": slots}))
+    table = responses.keep_daily_weather(lake, stream)
+    assert column(table.read([day(1)]), "slots") == [1]
+
+
 def test_a_stale_reading_never_replaces_a_fresher_one(lake, inbox):
     landed = inbox("weather_responses")
     fresh = [response(n, slot(9, temp=float(n)), endpoint="current") for n in (2, 1)]
