@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from gloomcast.functions.dates import on_dates
 from gloomcast.operators import chart_building, weather
 from gloomcast.operators.charts import CHART_KEY
-from gloomcast.operators.relational import latest_per_key, lookup_join, union_by_name
+from gloomcast.operators.relational import (
+    distinct_dates,
+    latest_per_key,
+    lookup_join,
+    union_by_name,
+)
 from gloomcast.operators.sites import enrich_with_site, representative_sites
 from gloomcast.runtime import cached, materialize, run_together
 from gloomcast.schemas import CATALOG_SOURCE, LISTENER_SOURCE, PLAYLIST_SOURCE
@@ -39,7 +44,8 @@ def ingest_weather(
     lake: Lake, responses: DataFrame, sites: DataFrame, dates: Dates = None
 ) -> IngestReport:
     """Write one snapshot per city and date, from its newest usable forecast and observation."""
-    responses = responses.where(on_dates("fetch_date", dates))
+    live = responses.where(F.col("endpoint").isin(FORECAST.name, CURRENT.name))
+    responses, dates = _on_dates(live, dates)
     with (
         cached(_check_weather(responses, sites, FORECAST)) as checked_forecasts,
         cached(_check_weather(responses, sites, CURRENT)) as checked_readings,
@@ -96,7 +102,7 @@ def ingest_listener_charts(
     dates: Dates = None,
 ) -> IngestReport:
     """Write each tracked region's top chart, with measured features and that day's weather tag."""
-    responses = responses.where(on_dates("fetch_date", dates))
+    responses, dates = _on_dates(responses, dates)
     located = lookup_join(responses, representative_sites(sites), ["region"], "left")
     with cached(_check(located, CHART, "IF(city IS NULL, 'unknown_region', NULL)")) as checked:
         accepted, rejected = payloads.quarantine(checked, CHART)
@@ -109,10 +115,12 @@ def ingest_playlist_charts(
     lake: Lake, pages: DataFrame, batches: DataFrame, dates: Dates = None
 ) -> IngestReport:
     """Write a snapshot for each region and date whose pages and features have all landed."""
-    wanted = on_dates("fetch_date", dates)
+    pages, page_dates = _on_dates(pages, dates)
+    batches, batch_dates = _on_dates(batches, dates)
+    dates = {*page_dates, *batch_dates}
     with (
-        cached(_check(pages.where(wanted), PLAYLIST)) as checked_pages,
-        cached(_check(batches.where(wanted), FEATURES)) as checked_batches,
+        cached(_check(pages, PLAYLIST)) as checked_pages,
+        cached(_check(batches, FEATURES)) as checked_batches,
     ):
         pages, bad_pages = payloads.quarantine(checked_pages, PLAYLIST)
         batches, bad_batches = payloads.quarantine(checked_batches, FEATURES)
@@ -148,6 +156,13 @@ def ingest_catalog_charts(
     return written
 
 
+def _on_dates(responses: DataFrame, dates: Dates) -> tuple[DataFrame, Dates]:
+    """The responses to ingest and their dates, which by default are all that occur."""
+    if dates is None:
+        return responses, distinct_dates(responses, "fetch_date")
+    return responses.where(on_dates("fetch_date", dates)), dates
+
+
 def _check(responses: DataFrame, feed: Feed, further_reason: str = "NULL") -> DataFrame:
     """Validated responses, small enough to cache: only rejected ones keep their payload."""
     return (

@@ -24,6 +24,8 @@ Dates = Collection[date | str] | None
 Values = Collection[object] | None
 Partition = tuple[str, ...]
 
+_FEW_DATES = 3
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -62,8 +64,11 @@ class Dataset:
         return dataclasses.replace(self, rebalance=False)
 
     def for_dates(self, dates: Dates) -> Dataset:
-        """The same dataset for rows of some known dates, ``unshuffled`` if that is a single one."""
-        return self.unshuffled() if dates is not None and len(dates) == 1 else self
+        """The same dataset for rows of some known dates.
+
+        If they are few, each task can write its own file for each, which saves a shuffle.
+        """
+        return self.unshuffled() if dates is not None and len(dates) <= _FEW_DATES else self
 
     @property
     def date_column(self) -> str:

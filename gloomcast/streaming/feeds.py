@@ -13,6 +13,9 @@ from gloomcast.sources.tables import TABLE_SCHEMAS, Tables
 
 FILES_PER_BATCH = 10_000
 
+# Small row groups let all cores share a batch that consists of a single file.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def watch(dataset: Dataset, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of every file that lands in a dataset. A file changed in place is not noticed."""
@@ -37,7 +40,8 @@ def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         folder = scratch_folder(tables.spark, "replay") / name
-        rows.write.save(str(folder), "parquet", maxRecordsPerFile=math.ceil(rows.count() / batches))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(folder))
         files = len(list(folder.child_names()))
     files_per_batch = min(math.ceil(files / batches), FILES_PER_BATCH)
     return watch(Dataset(folder, TABLE_SCHEMAS[name]), files_per_batch)
