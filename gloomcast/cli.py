@@ -56,8 +56,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _today() -> date:
+    return datetime.now(UTC).date()
+
+
 def _day(args: Namespace) -> date:
-    return args.date or datetime.now(UTC).date()
+    return args.date or _today()
 
 
 def _days(args: Namespace) -> list[date]:
@@ -67,7 +71,7 @@ def _days(args: Namespace) -> list[date]:
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Request the current weather and charts of every site, and land the responses."""
     tables, providers = Tables(spark, args.tables), Providers(Credentials.from_environment())
-    sites, day = tables["sites"], _day(args)
+    sites, day = tables["sites"], _today()
     fetch.fetch_weather(tables, providers, sites, day)
     if args.source == LISTENER_SOURCE:
         fetch.fetch_listener_charts(tables, providers, sites, tables["country_names"], day)
@@ -164,7 +168,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "fetch": (_fetch, "--tables --source --date"),
+    "fetch": (_fetch, "--tables --source"),
     "archive": (_archive, "--tables --lake --start --date"),
     "daily": (_daily, "--tables --lake --source --date --replica --neutral"),
     "stage": (_stage, "--tables --lake --source --date --neutral stage"),

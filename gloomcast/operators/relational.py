@@ -24,7 +24,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, in order. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 def last_date(rows: DataFrame, column: str) -> date | None:

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from gloomcast.functions.dates import in_range, on_dates
 from gloomcast.operators.charts import flatten_tracks, latest_charts, of_sources
-from gloomcast.operators.documents import to_serving_rows
 from gloomcast.operators.relational import distinct_dates, latest_per_key
 from gloomcast.operators.weather import flatten_weather, latest_weather
 from gloomcast.plans.combine import combine_formatted
 from gloomcast.plans.ingest import ingest_archive_weather, ingest_catalog_charts
+from gloomcast.plans.publish import publish_serving_table
 from gloomcast.runtime import run_together
 from gloomcast.schemas import CATALOG_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources.dataset import Dataset
+from gloomcast.sources.decoders import KMH_PER_METRE_PER_SECOND
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.raw import scan_raw_charts, scan_raw_weather
 from gloomcast.sources.tables import Tables
@@ -50,17 +51,23 @@ def backfill(
             lambda: _fill_in(lake.weather, flatten_weather(latest_weather(weather)), pending),
         )
         combine_formatted(lake, [source], pending)
-    published = lake.serving.unshuffled().overwrite(to_serving_rows(read_history(lake, source)))
-    logger.info("backfilled %d dates and published %d documents", len(pending), published)
+    logger.info("backfilled %d dates", len(pending))
+    publish_serving_table(lake, read_history(lake, source))
     return pending
 
 
 def backfill_from_archive(lake: Lake, tables: Tables) -> list[date]:
-    """Score the days before any chart was collected, from archived weather and catalogue charts."""
-    sites, catalogs = tables["sites"], tables["chart_catalogs"]
+    """Score the days before any chart was collected, from archived weather and catalogue charts.
+
+    True zeros are kept and wind is converted, so that these days compare with live ones.
+    """
+    responses, sites = tables["weather_responses"], tables["sites"]
+    catalogs = tables["chart_catalogs"]
     run_together(
         lake.spark,
-        lambda: ingest_archive_weather(lake, tables["weather_responses"], sites),
+        lambda: ingest_archive_weather(
+            lake, responses, sites, zero_is_missing=False, wind_divisor=KMH_PER_METRE_PER_SECOND
+        ),
         lambda: ingest_catalog_charts(lake, catalogs, sites, tables["song_features"]),
     )
     charts = scan_raw_charts(lake, [CATALOG_SOURCE])

@@ -1,8 +1,9 @@
 """From landed provider responses to the raw layer.
 
 A bad response never stops a job: it goes to the quarantine with a reason and costs only its own
-city or region. Each job takes any number of dates, and handles all that it finds by default. A
-date without any usable response keeps the snapshots that it has.
+city or region. Each job takes any number of dates, and handles all that it finds by default.
+
+Snapshots are merged into their dates, so a place that fails today keeps what it landed earlier.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,13 +60,8 @@ def ingest_weather(
             weather.at_one_decimal(_daily_figures(forecasts)),
             _newest_per_city(decoders.decode_current_weather(readings)),
         )
-        return _write(
-            lake,
-            lambda: lake.raw_weather.for_dates(dates).replace(snapshots),
-            [bad_forecasts, bad_readings],
-            [FORECAST, CURRENT],
-            dates,
-        )
+        write = partial(lake.raw_weather.upsert, snapshots, weather.SNAPSHOT_KEY, dates)
+        return _write(lake, write, [bad_forecasts, bad_readings], [FORECAST, CURRENT], dates)
 
 
 def same_day_forecasts(responses: DataFrame, sites: DataFrame) -> DataFrame:
@@ -90,7 +87,9 @@ def ingest_archive_weather(
         accepted, rejected = payloads.quarantine(checked, ARCHIVE)
         days = decoders.decode_archive_daily(accepted, zero_is_missing, wind_divisor)
         snapshots = weather.archive_snapshots(days)
-        return _write(lake, lambda: lake.raw_weather.replace(snapshots), [rejected], [ARCHIVE])
+        # With the source in the key, a live snapshot of the same city and day is not overwritten.
+        write = partial(lake.raw_weather.upsert, snapshots, [*weather.SNAPSHOT_KEY, "source"])
+        return _write(lake, write, [rejected], [ARCHIVE])
 
 
 def ingest_listener_charts(
@@ -189,8 +188,7 @@ def _daily_figures(forecasts: DataFrame) -> DataFrame:
 def _chart_writer(
     lake: Lake, snapshots: DataFrame, source: str, dates: Dates = None
 ) -> Callable[[], int]:
-    """Charts are merged in, so that a region which fails today keeps what it landed earlier."""
-    return lambda: lake.raw_charts.upsert(snapshots, CHART_KEY, dates, source=[source])
+    return partial(lake.raw_charts.upsert, snapshots, CHART_KEY, dates, source=[source])
 
 
 def _write(

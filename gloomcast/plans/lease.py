@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from datetime import timedelta
 
 from gloomcast.sources.paths import StorePath
 
+logger = logging.getLogger(__name__)
+
 
 class RunInProgress(RuntimeError):
     """Another run holds the lease."""
@@ -33,7 +36,10 @@ def exclusive_run(folder: StorePath, expiry: timedelta = timedelta(minutes=10))
 
     def renew() -> None:
         while not finished.wait(expiry.total_seconds() / 4):
-            lease.write_text("")
+            try:
+                lease.write_text("")
+            except Exception:
+                logger.exception("could not renew %s; will try again", lease)
 
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()

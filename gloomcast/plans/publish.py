@@ -28,17 +28,23 @@ HISTORY_EXPORT = "history"
 RETRY_EXPORT = "retries"
 
 
-def publish_day(lake: Lake, combined: DataFrame, day: date | None = None) -> int:
-    """Make one date, by default the last, the serving table's whole content.
+def publish_serving_table(lake: Lake, combined: DataFrame) -> int:
+    """Make rows of the combined layer the serving table's whole content, and return their number.
 
-    A date without rows leaves the table as it was. Returns the number of documents published.
+    Without any rows, the table is left as it was.
     """
-    rows = combined.where(on_dates("date", [day or last_date(combined, "date")]))
-    published = 0 if rows.isEmpty() else lake.serving.unshuffled().overwrite(to_serving_rows(rows))
+    rows = to_serving_rows(combined)
+    published = 0 if rows.isEmpty() else lake.serving.unshuffled().overwrite(rows)
     logger.info("published %d documents", published)
     return published
 
 
+def publish_day(lake: Lake, combined: DataFrame, day: date | None = None) -> int:
+    """``publish_serving_table`` for a single date, by default the last."""
+    day = day or last_date(combined, "date")
+    return publish_serving_table(lake, combined.where(on_dates("date", [day])))
+
+
 def publish_dates(lake: Lake, combined: DataFrame, dates: Collection[date]) -> int:
     """Replace the documents of some dates. Other dates, and dates without rows, are kept."""
     rows = to_serving_rows(combined.where(on_dates("date", dates)))
@@ -96,7 +102,7 @@ def retry_failed_documents(
     """
     failed = materialize(failed_documents(responses))
     ids = broadcast_if_small(failed.select("doc_id"))
-    dates = distinct_dates(failed.select(date_of_doc_id().alias("date")).dropna(), "date")
+    dates = distinct_dates(failed.select(date_of_doc_id().alias("date")), "date")
     candidates = with_doc_id(combined.where(on_dates("date", dates)))
     matched = materialize(candidates.join(ids, "doc_id", "left_semi"))
     exported = export_bulk_ndjson(lake, to_documents(matched), RETRY_EXPORT, index)

@@ -32,13 +32,13 @@ STAGES = (
     "publish",
 )
 
-Stage = Callable[[], None]
+Stage = Callable[[], int]
 StageRunner = Callable[[Stage], None]
 
 
 @dataclass(frozen=True)
 class DayRun:
-    """The stages of one date. Each replaces its own output, and so can be run again safely."""
+    """The stages of one date. Each replaces its own output and returns how many rows it wrote."""
 
     lake: Lake
     tables: Tables
@@ -63,36 +63,35 @@ class DayRun:
         run(self.combine)
         run(self.publish)
 
-    def ingest_weather(self) -> None:
-        responses = self.tables["weather_responses"]
-        ingest.ingest_weather(self.lake, responses, self.tables["sites"], [self.day])
+    def ingest_weather(self) -> int:
+        inputs = self.tables["weather_responses"], self.tables["sites"]
+        return ingest.ingest_weather(self.lake, *inputs, [self.day]).snapshots
 
-    def ingest_charts(self) -> None:
+    def ingest_charts(self) -> int:
         lake, tables, dates = self.lake, self.tables, [self.day]
         if self.source == PLAYLIST_SOURCE:
-            pages, batches = tables["playlist_pages"], tables["feature_batches"]
-            ingest.ingest_playlist_charts(lake, pages, batches, dates)
-        else:
-            weather = observed_weather(scan_raw_weather(lake, dates))
-            inputs = tables["chart_responses"], tables["sites"], tables["song_features"]
-            ingest.ingest_listener_charts(lake, *inputs, weather, dates)
+            inputs = tables["playlist_pages"], tables["feature_batches"]
+            return ingest.ingest_playlist_charts(lake, *inputs, dates).snapshots
+        inputs = tables["chart_responses"], tables["sites"], tables["song_features"]
+        weather = observed_weather(scan_raw_weather(lake, dates))
+        return ingest.ingest_listener_charts(lake, *inputs, weather, dates).snapshots
 
-    def format_weather(self) -> None:
-        formatting.format_weather(self.lake, [self.day])
+    def format_weather(self) -> int:
+        return formatting.format_weather(self.lake, [self.day])
 
-    def format_tracks(self) -> None:
+    def format_tracks(self) -> int:
         job = formatting.format_tracks_neutral if self.neutral else formatting.format_tracks
-        job(self.lake, [self.source], [self.day])
+        return job(self.lake, [self.source], [self.day])
 
-    def combine(self) -> None:
-        combine_formatted(self.lake, [self.source], [self.day], self.neutral)
+    def combine(self) -> int:
+        return combine_formatted(self.lake, [self.source], [self.day], self.neutral).rows_written
 
-    def publish(self) -> None:
+    def publish(self) -> int:
         layer = self.lake.neutral_combined if self.neutral else self.lake.combined
-        publish_dates(self.lake, layer.read([self.day], source=[self.source]), [self.day])
+        return publish_dates(self.lake, layer.read([self.day], source=[self.source]), [self.day])
 
 
-def _in_turn(run: StageRunner, stages: list[Stage]) -> Stage:
+def _in_turn(run: StageRunner, stages: list[Stage]) -> Callable[[], None]:
     def branch() -> None:
         for stage in stages:
             run(stage)
@@ -104,28 +103,35 @@ def _run_once(stage: Stage) -> None:
     stage()
 
 
-@dataclass(frozen=True)
+@dataclass
 class _ResumableRunner:
-    """Retries a failing stage, and marks a stage done only once it has returned."""
+    """Skips the stages that are marked done, and marks a stage only once it has returned.
+
+    A stage that wrote nothing may just be early for its input, so from there on none is marked.
+    """
 
     marks: StorePath
     retries: int
     delay: timedelta
+    lacks_input: bool = False
 
     def __call__(self, stage: Stage) -> None:
         mark = self.marks / f"{stage.__name__}.done"
         if mark.exists():
             return
-        for retries_left in range(self.retries, -1, -1):
+        if not self._with_retries(stage):
+            self.lacks_input = True
+        if not self.lacks_input:
+            mark.write_text("")
+
+    def _with_retries(self, stage: Stage) -> int:
+        for _ in range(self.retries):
             try:
-                stage()
-                break
+                return stage()
             except Exception:
-                if not retries_left:
-                    raise
                 logger.exception("%s failed; retrying in %s", stage.__name__, self.delay)
                 time.sleep(self.delay.total_seconds())
-        mark.write_text("")
+        return stage()
 
 
 def daily_run(

@@ -9,10 +9,11 @@ from gloomcast.operators.charts import current_mood, flatten_tracks, summarize_c
 from gloomcast.operators.relational import distinct_dates, union_by_name
 from gloomcast.operators.scoring import score_city_days
 from gloomcast.operators.weather import current_weather, summarize_weather
+from gloomcast.plans.combine import superseded_partitions
 from gloomcast.runtime import cached
-from gloomcast.sources.dataset import Dataset
+from gloomcast.sources.dataset import Dataset, Dates
 from gloomcast.sources.lake import Lake
-from gloomcast.streaming.sinks import drain, job_folder, keep_by_date, numbered_batches
+from gloomcast.streaming.sinks import drain, follow_dates, job_folder, numbered_batches
 
 
 def incremental_refresh(lake: Lake, charts: DataFrame, weather: DataFrame) -> Dataset:
@@ -23,14 +24,19 @@ def incremental_refresh(lake: Lake, charts: DataFrame, weather: DataFrame) -> Da
     charts, weather = summarize_charts(charts), summarize_weather(weather)
     chart_columns, weather_columns = charts.columns, weather.columns
 
-    def score(landings: DataFrame) -> DataFrame:
-        return score_city_days(
-            current_mood(landings.where("source IS NOT NULL").select(*chart_columns)),
-            current_weather(landings.where("source IS NULL").select(*weather_columns)),
+    def rescore(landings: DataFrame, dates: Dates) -> None:
+        # Ingesting a response again can change its snapshot but not its id; the later one wins.
+        landings = landings.withColumn("snapshot_id", F.struct("snapshot_id", "batch"))
+        music = landings.where("source IS NOT NULL").select(*chart_columns)
+        cities = landings.where("source IS NULL").select(*weather_columns)
+        lake.combined.for_dates(dates).replace(
+            score_city_days(current_mood(music), current_weather(cities)),
+            superseded_partitions(lake.combined, music, cities),
         )
 
-    both, folder = union_by_name([charts, weather]), job_folder(lake, "incremental_refresh")
-    return keep_by_date(both, "fetch_date", score, folder, lake.combined)
+    folder = job_folder(lake, "incremental_refresh")
+    follow_dates(union_by_name([charts, weather]), "fetch_date", folder, rescore)
+    return lake.combined
 
 
 def log_tracks(lake: Lake, snapshots: DataFrame) -> Dataset:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gloomcast.runtime import small_frame
 from gloomcast.schemas import LONG, extended
-from gloomcast.sources.dataset import Dataset
+from gloomcast.sources.dataset import Dataset, Dates
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.paths import StorePath
 
@@ -59,23 +60,28 @@ def keep_aggregate(totals: DataFrame, folder: StorePath) -> Dataset:
     return table
 
 
-def keep_by_date(
-    events: DataFrame,
-    day: str,
-    derive: Callable[[DataFrame], DataFrame],
-    folder: StorePath,
-    table: Dataset | None = None,
-) -> Dataset:
-    """Log each batch of events by ``day``, and ``derive`` the table afresh for just those days.
-
-    Unless another is given, the table lies in ``folder`` and is partitioned by ``day`` too.
-    """
+def follow_dates(
+    events: DataFrame, day: str, folder: StorePath, refresh: Callable[[DataFrame, Dates], object]
+) -> None:
+    """Log each batch of events by ``day``, then ``refresh`` those days from all their events."""
     log = Dataset(folder / "log", numbered_batches(events.schema), (day, "batch"))
-    table = table or Dataset(folder / "table", derive(log.read(dates=[])).schema, (day,))
 
-    def refresh(batch: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, number: int) -> None:
         if dates := log.add_partitions(batch.withColumn("batch", F.lit(number))):
-            table.for_dates(dates).replace(derive(log.read(dates)), table.partitions(dates))
+            refresh(log.read(dates), dates)
+
+    drain(events, folder, append)
+
+
+def keep_by_date(
+    events: DataFrame, day: str, derive: Callable[[DataFrame], DataFrame], folder: StorePath
+) -> Dataset:
+    """Store what ``derive`` makes of each ``day``'s events, in a table partitioned by that day."""
+    schema = derive(small_frame(events.sparkSession, [], events.schema)).schema
+    table = Dataset(folder / "table", schema, (day,))
+
+    def refresh(logged: DataFrame, dates: Dates) -> None:
+        table.for_dates(dates).replace(derive(logged))
 
-    drain(events, folder, refresh)
+    follow_dates(events, day, folder, refresh)
     return table

@@ -8,6 +8,7 @@ from gloomcast.operators.weather import flatten_weather
 from gloomcast.plans import ingest
 from gloomcast.plans.ingest import IngestReport
 from gloomcast.queries import ingestion as queries
+from gloomcast.sources.payloads import ARCHIVE_LISTS
 from tests.building import (
     day,
     features_body,
@@ -81,6 +82,21 @@ def test_the_newest_archive_response_supplies_each_whole_day(spark, lake):
     ]
 
 
+def test_live_and_archived_weather_of_one_date_do_not_erase_each_other(spark, lake):
+    archive = {"daily": dict.fromkeys(ARCHIVE_LISTS, [1.0])}
+    inputs = weather_inputs(
+        spark,
+        response(1, {"list": [slot()]}),
+        response(2, archive, endpoint="archive"),
+        response(3, archive, endpoint="archive", city="Brea"),
+    )
+    for job in (ingest.ingest_archive_weather, ingest.ingest_weather):
+        job(lake, *inputs)
+    assert rows(lake.raw_weather.read(), "city", "source") == [("Alby", None), ("Brea", "archive")]
+    ingest.ingest_archive_weather(lake, *inputs)
+    assert column(lake.raw_weather.read(), "snapshot_id") == [1, 2, 3]
+
+
 def ingest_listeners(spark, lake, *responses):
     sites = frame(spark, "sites", [site("Alby"), site("Zeal"), site("Crea", "south")])
     measured = [("a", 0.1), ("a", 0.9), ("c", 0.3)]

@@ -41,6 +41,7 @@ def stages(monkeypatch):
             calls.append(name)
             if calls.count(name) <= failures.get(name, 0):
                 raise OSError(f"{name} failed")
+            return 1
 
         stage.__name__ = name
         return stage
@@ -108,7 +109,18 @@ def test_a_run_stopped_after_formatting_finishes_once(lake, tables, stages):
     assert sorted(calls) == sorted(STAGES[:4])
     nightly(lake, tables)
     nightly(lake, tables)
-    assert calls[4:] == STAGES[4:]
+    assert calls[4:] == ["combine", "publish"]
+
+
+def test_a_run_that_came_before_its_responses_is_not_taken_for_done(lake, tables, tmp_path):
+    nightly(lake, tables)
+    for name, body in {
+        "playlist_pages": building.playlist_body("a"),
+        "feature_batches": building.features_body("a"),
+    }.items():
+        building.write_file(tmp_path / "tables" / f"{name}.parquet", name, [response(1, body)])
+    nightly(lake, tables)
+    assert column(lake.serving.read(), "doc_id") == ["Alby_2024-05-01"]
 
 
 def test_only_one_scheduled_run_is_active(lake, tables, stages):

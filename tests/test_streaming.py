@@ -81,12 +81,20 @@ def test_the_refresh_follows_a_raw_layer_that_starts_empty(spark, lake):
 
     lake.raw_weather.replace(frame(spark, "weather_snapshots", [forecast(1, [daily()])]))
     assert refreshed() == []
-    for number in (1, 2):
-        landed = [chart(number, [track(valence=number / 10)])]
+    for number, snapshot_id in enumerate([1, 2, 2]):
+        landed = [chart(snapshot_id, [track(valence=number / 10)])]
         lake.raw_charts.replace(frame(spark, "chart_snapshots", landed))
         assert refreshed() == [number / 10]
 
 
+def test_the_refresh_keeps_scores_whose_inputs_it_never_saw(spark, lake, inbox):
+    lake.combined.replace(building.history(spark, city_day(source="spotify")))
+    music = inbox("chart_snapshots").land(chart(1, [track()]))
+    weather = inbox("weather_snapshots").land(forecast(1, [daily()]))
+    combined = layers.incremental_refresh(lake, music, weather)
+    assert column(combined.read(), "source") == ["lastfm", "spotify"]
+
+
 def test_the_track_log_takes_each_snapshot_once(lake, inbox, monkeypatch):
     music, first = inbox("chart_snapshots"), chart(1, [track(), track()])
     stream = music.land(first, first)
