@@ -36,8 +36,13 @@ def _best_known_days(slots: DataFrame) -> DataFrame:
     return days.withColumns(means)
 
 
-def keep_latest_conditions(lake: Lake, responses: DataFrame) -> Dataset:
-    """Each city's most recent observation by its own clock; a stale reading never displaces it."""
+def keep_latest_conditions(
+    lake: Lake, responses: DataFrame, state_partitions: int | None = None
+) -> Dataset:
+    """Each city's most recent observation by its own clock; a stale reading never displaces it.
+
+    By default the cities are spread over as many state stores as the cluster has cores.
+    """
     readings = decoders.decode_current_weather(parse(responses, CURRENT))
     observation = F.expr(
         """struct(response_id, try_cast(dt AS timestamp) AS observed_at, temp, humidity, clouds,
@@ -48,7 +53,11 @@ def keep_latest_conditions(lake: Lake, responses: DataFrame) -> Dataset:
         .groupBy("city")
         .agg(F.max_by(observation, F.struct("dt", "response_id")).alias("latest"))
     )
-    return keep_aggregate(latest.select("city", "latest.*"), job_folder(lake, "latest_conditions"))
+    return keep_aggregate(
+        latest.select("city", "latest.*"),
+        job_folder(lake, "latest_conditions"),
+        state_partitions or lake.spark.sparkContext.defaultParallelism,
+    )
 
 
 def keep_playlist_features(lake: Lake, pages: DataFrame, batches: DataFrame) -> Dataset:

@@ -35,7 +35,7 @@ def keep_dashboard_totals(lake: Lake, city_days: DataFrame) -> Dataset:
             F.min(INDEX).alias("lowest"),
         )
     )
-    return keep_aggregate(totals, job_folder(lake, "dashboard_totals"))
+    return keep_aggregate(totals, job_folder(lake, "dashboard_totals"), state_partitions=2)
 
 
 def keep_gloomy_runs(lake: Lake, city_days: DataFrame, above: float = GLOOMY_ABOVE) -> Dataset:

@@ -11,10 +11,13 @@ halfway, and all writes here can be repeated, so nothing is lost or doubled.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gloomcast.runtime import small_frame
@@ -25,6 +28,10 @@ from gloomcast.sources.paths import StorePath
 
 logger = logging.getLogger(__name__)
 
+BatchWriter = Callable[[DataFrame, int], object]
+
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def job_folder(lake: Lake, job: str) -> StorePath:
     """The folder with a streaming job's checkpoint, state and table, which belong together."""
@@ -36,27 +43,21 @@ def numbered_batches(schema: StructType) -> StructType:
     return extended(schema, batch=LONG)
 
 
-def drain(
-    stream: DataFrame,
-    folder: StorePath,
-    write_batch: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, folder: StorePath, write_batch: BatchWriter) -> None:
     """Hand each batch that has not been processed yet to ``write_batch``, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=str(folder / "checkpoint"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    arrived = sum(progress.numInputRows for progress in query.recentProgress)
-    logger.info("%s has caught up, with %d rows in its latest batches", folder, arrived)
+    _wait_for(_start(stream, folder, write_batch, "append"), folder)
+
 
+def keep_aggregate(totals: DataFrame, folder: StorePath, state_partitions: int) -> Dataset:
+    """Store a streaming aggregate of bounded size anew after every batch.
 
-def keep_aggregate(totals: DataFrame, folder: StorePath) -> Dataset:
-    """Store a streaming aggregate of bounded size anew after every batch."""
+    Spark would give it one state store per shuffle partition, however little it holds. The first
+    run fixes ``state_partitions`` in the checkpoint instead.
+    """
     table = Dataset(folder / "table", totals.schema)
-    drain(totals, folder, lambda rows, _: table.overwrite(rows), "complete")
+    with _shuffle_partitions(totals.sparkSession, state_partitions):
+        query = _start(totals, folder, lambda rows, _: table.overwrite(rows), "complete")
+    _wait_for(query, folder)
     return table
 
 
@@ -85,3 +86,29 @@ def keep_by_date(
 
     follow_dates(events, day, folder, refresh)
     return table
+
+
+def _start(stream: DataFrame, folder: StorePath, write: BatchWriter, mode: str) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
+    return writer.start(checkpointLocation=str(folder / "checkpoint"))
+
+
+def _wait_for(query: StreamingQuery, folder: StorePath) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    logger.info("the stream in %s has caught up", folder)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the change can be undone at once."""
+    setting = "spark.sql.shuffle.partitions"
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

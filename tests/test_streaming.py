@@ -160,6 +160,8 @@ def test_totals_survive_a_stop_without_doubling(lake, inbox, monkeypatch):
     stop_after(monkeypatch, "overwrite", lambda: scores.keep_dashboard_totals(lake, stream))
     table = scores.keep_dashboard_totals(lake, scored.land(city_day("Brea", index=0.75)))
     assert rows(table.read()) == [(day(1), "Calm", 2, 1, 0.5, 0.75, 0.25)]
+    assert len(list((lake.root / "streams/dashboard_totals/checkpoint/state/0").child_names())) == 2
+    assert lake.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_late_day_joins_two_spells_across_a_month(lake, inbox, monkeypatch):
