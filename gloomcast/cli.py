@@ -16,7 +16,7 @@ from gloomcast.operators.dashboard import dashboard_filter, gloomiest_days
 from gloomcast.operators.documents import published_documents
 from gloomcast.plans import backfill, fetch, publish, reports, runs, upkeep
 from gloomcast.plans.lease import RunInProgress
-from gloomcast.queries.catalogue import all_queries
+from gloomcast.queries.registry import all_queries
 from gloomcast.runtime import build_session
 from gloomcast.schemas import LISTENER_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources.bulk_files import DEFAULT_INDEX

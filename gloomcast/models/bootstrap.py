@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gloomcast.operators.relational import nan_to_null
 from gloomcast.runtime import materialize, small_frame
-from gloomcast.schemas import STRING, record
+from gloomcast.schemas import INDEX, STRING, record
 
 _SUMS = {
     "rainy_sum": "sum(IF(is_rainy, value, 0))",
@@ -35,7 +35,7 @@ _MAX_BLOCKS = 65_536
 
 def bootstrap_rain_ratio(
     history: DataFrame,
-    measures: Sequence[str] = ("depression_index", "avg_valence"),
+    measures: Sequence[str] = (INDEX, "avg_valence"),
     resamples: int = 2000,
     confidence: float = 0.95,
     seed: int = 0,

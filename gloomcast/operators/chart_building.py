@@ -11,7 +11,7 @@ from gloomcast.functions.lists import collect_in_order, sample_positions
 from gloomcast.operators.calendars import site_date_grid
 from gloomcast.operators.charts import chart_with_fallback
 from gloomcast.operators.relational import latest_per_key, lookup_join
-from gloomcast.operators.scoring import REGION_DAY
+from gloomcast.operators.songs import SONG, measured_songs
 from gloomcast.runtime import spread
 from gloomcast.schemas import (
     AUDIO_FEATURES,
@@ -19,6 +19,7 @@ from gloomcast.schemas import (
     GLOBAL_CHART,
     LISTENER_SOURCE,
     PLAYLIST_SOURCE,
+    REGION_DAY,
 )
 from gloomcast.sources import decoders
 from gloomcast.sources.payloads import Feed
@@ -51,8 +52,7 @@ def assign_track_ids(entries: DataFrame, prefix: str, place: Column) -> DataFram
 
 def attach_audio_features(entries: DataFrame, song_features: DataFrame) -> DataFrame:
     """Add each song's newest measurement; ``feature_id`` is null for songs never measured."""
-    newest = latest_per_key(song_features, ["name", "artist"], ["feature_id"])
-    return lookup_join(entries, newest, ["name", "artist"], "left")
+    return lookup_join(entries, measured_songs(song_features), SONG, "left")
 
 
 def current_audio_features(elements: DataFrame) -> DataFrame:

@@ -8,9 +8,7 @@ from gloomcast.operators.calendars import calendar_of, fill_calendar, site_date_
 from gloomcast.operators.charts import chart_length, latest_charts
 from gloomcast.operators.relational import union_by_name
 from gloomcast.operators.weather import SNAPSHOT_KEY, latest_weather
-from gloomcast.schemas import INDEX
-
-ALL_DAYS = "all"
+from gloomcast.schemas import ALL_DAYS, INDEX
 
 
 def pending_partitions(charts: DataFrame, weather: DataFrame, combined: DataFrame) -> DataFrame:

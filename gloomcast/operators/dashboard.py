@@ -14,6 +14,7 @@ from gloomcast.functions.numeric import at_nine_decimals, clamp, is_present
 from gloomcast.operators.calendars import calendar_of, fill_calendar
 from gloomcast.operators.medians import exact_medians
 from gloomcast.operators.relational import (
+    BUCKET,
     first_per_group,
     nan_to_null,
     top_keys,
@@ -22,7 +23,6 @@ from gloomcast.operators.relational import (
 from gloomcast.runtime import materialize
 from gloomcast.schemas import DOUBLE, INDEX
 
-BUCKET = ("rank", "bucket", "is_other")
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 LEADERBOARD_COLUMNS = ("city", "avg_valence", "is_rainy", "clouds_avg", INDEX, "mood_category")
 

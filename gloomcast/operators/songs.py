@@ -12,14 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.functions.mood import STANDARD
-from gloomcast.operators.charts import chart_length, feature_mean, latest_charts, of_sources
-from gloomcast.operators.coverage import ALL_DAYS
-from gloomcast.operators.dashboard import BUCKET
-from gloomcast.operators.relational import lookup_join, top_n_with_other
-from gloomcast.operators.scoring import REGION_DAY
+from gloomcast.operators.charts import (
+    chart_length,
+    chart_with_fallback,
+    feature_mean,
+    latest_charts,
+    of_sources,
+)
+from gloomcast.operators.relational import BUCKET, latest_per_key, lookup_join, top_n_with_other
 from gloomcast.operators.weather import observed_weather
 from gloomcast.runtime import materialize
-from gloomcast.schemas import LISTENER_SOURCE, PLAYLIST_SOURCE
+from gloomcast.schemas import ALL_DAYS, GLOBAL_CHART, LISTENER_SOURCE, PLAYLIST_SOURCE, REGION_DAY
+
+SONG = ("name", "artist")
 
 
 def track_lists(*fields: str) -> list[Column]:
@@ -45,6 +50,11 @@ def charted_songs(snapshots: DataFrame) -> DataFrame:
     return unnest_songs(latest_charts(snapshots, *track_lists("name", "artists")))
 
 
+def measured_songs(song_features: DataFrame) -> DataFrame:
+    """The newest measurement of each song."""
+    return latest_per_key(song_features.dropna(subset=SONG), SONG, ["feature_id"])
+
+
 def song_key(name: Column, artist: Column) -> Column:
     """A song as one string, null unless both parts are present. ``split_song_key`` reverses it."""
     return F.concat(F.length(name), F.lit(":"), name, artist)
@@ -65,6 +75,27 @@ def distinct_song_keys() -> Column:
     return F.array_except(keys, F.array(F.lit(None)))
 
 
+def playlists_with_fallback(snapshots: DataFrame, sites: DataFrame) -> DataFrame:
+    """The tracks of every tracked region's playlist on each date, or else of the global one."""
+    fields = ("track_id", "name", "artists", "valence")
+    playlists = latest_charts(of_sources(snapshots, [PLAYLIST_SOURCE]), *track_lists(*fields))
+    chosen = chart_with_fallback(
+        sites.selectExpr("region", "region AS chart").distinct(),
+        playlists.where("size(valence) > 0").withColumnRenamed("region", "chart"),
+        key="chart",
+        period="fetch_date",
+        fallback=GLOBAL_CHART,
+    )
+    entries = F.posexplode(F.arrays_zip(*fields)).alias("pos", "track")
+    return chosen.select(*REGION_DAY, entries, "is_fallback").selectExpr(
+        "* EXCEPT (track)",
+        "track.track_id",
+        "track.name",
+        "get(track.artists, 0) AS artist",
+        "track.valence",
+    )
+
+
 def source_agreement(snapshots: DataFrame) -> DataFrame:
     """Compare the two sources' charts of the same region and day, by songs and by mean valence."""
 

@@ -54,6 +54,25 @@ def _as_lines(dataset: Dataset) -> Dataset:
     return dataclasses.replace(dataset, schema=record(value=STRING, **keys), format=TEXT_LINES)
 
 
+def count_records(lake: Lake) -> DataFrame:
+    """Records and distinct places per layer, dataset and date, for checking a copy."""
+    of_charts = ("source AS dataset", "fetch_date AS date", "region AS place")
+    of_weather = ("'weather' AS dataset", "fetch_date AS date", "city AS place")
+    of_scores = ("source AS dataset", "date", "city AS place")
+    records = [
+        lake.raw_charts.read().selectExpr("'raw' AS layer", *of_charts),
+        lake.raw_weather.read().selectExpr("'raw' AS layer", *of_weather),
+        lake.tracks.read().selectExpr("'formatted' AS layer", *of_charts),
+        lake.weather.read().selectExpr("'formatted' AS layer", *of_weather),
+        lake.combined.read().selectExpr("'combined' AS layer", *of_scores),
+    ]
+    return (
+        union_by_name(records)
+        .groupBy("layer", "dataset", "date")
+        .agg(F.count("*").alias("record_count"), F.count_distinct("place").alias("place_count"))
+    )
+
+
 def compact_chart_snapshots(lake: Lake, snapshots: DataFrame) -> DataFrame:
     """Store only the last write of each chart, and describe what it replaced."""
     logger.info("kept %d snapshots", lake.compacted_charts.replace(latest_charts(snapshots)))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gloomcast.operators import chart_building, charts, markets, songs
 from gloomcast.operators.weather import observed_weather
-from gloomcast.schemas import GLOBAL_CHART, PLAYLIST_SOURCE
 from gloomcast.sources.tables import read_table
 
 
@@ -25,25 +24,8 @@ def tag_weather_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A playlist for every tracked region and date: its own, or else the global one."""
-    playlists = charts.of_sources(_snapshots(spark, data_dir), [PLAYLIST_SOURCE])
-    lists = songs.track_lists("track_id", "name", "artists", "valence")
-    newest = charts.latest_charts(playlists, *lists).where("size(valence) > 0")
-    regions = read_table(spark, data_dir, "sites").selectExpr("region", "region AS chart")
-    chosen = charts.chart_with_fallback(
-        regions.distinct(),
-        newest.withColumnRenamed("region", "chart"),
-        key="chart",
-        period="fetch_date",
-        fallback=GLOBAL_CHART,
-    )
-    tracks = "posexplode(arrays_zip(track_id, name, artists, valence)) AS (pos, track)"
-    return chosen.selectExpr("region", "fetch_date", tracks, "is_fallback").selectExpr(
-        "* EXCEPT (track)",
-        "track.track_id",
-        "track.name",
-        "get(track.artists, 0) AS artist",
-        "track.valence",
-    )
+    sites = read_table(spark, data_dir, "sites")
+    return songs.playlists_with_fallback(_snapshots(spark, data_dir), sites)
 
 
 def track_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

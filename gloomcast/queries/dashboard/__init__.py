@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gloomcast.operators import dashboard
 from gloomcast.operators.relational import union_by_name
 from gloomcast.plans import reports
+from gloomcast.queries.inputs import history, scored_history
 from gloomcast.schemas import INDEX
 from gloomcast.sources.lake import Lake
-from gloomcast.sources.tables import read_table
 
 # The time range that the dashboard opens on.
 DEFAULT_START, DEFAULT_END = date(2024, 2, 1), date(2024, 2, 29)
 
 
-def _scored(spark: SparkSession, data_dir: str, *dates: date) -> DataFrame:
-    return dashboard.dashboard_filter(read_table(spark, data_dir, "mood_history"), *dates)
-
-
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -27,8 +23,7 @@ def dashboard_refresh(
     end: date = DEFAULT_END,
 ) -> DataFrame:
     """Recompute and store all panels for one time range, and list every figure on them."""
-    history = read_table(spark, data_dir, "mood_history")
-    panels = reports.dashboard_refresh(Lake(spark, root), history, start, end)
+    panels = reports.dashboard_refresh(Lake(spark, root), history(spark, data_dir), start, end)
     return union_by_name(dashboard.panel_values(name, panel) for name, panel in panels.items())
 
 
@@ -37,54 +32,55 @@ def dashboard_drilldown(
 ) -> DataFrame:
     """The days of the five cities with the highest median index in a time range."""
     shown = ("temp_avg", "total_rain_3h", "is_rainy", "avg_valence", INDEX, "mood_category")
-    return dashboard.drill_down(_scored(spark, data_dir, start, end)).select("city", "date", *shown)
+    selected = dashboard.drill_down(scored_history(spark, data_dir, start, end))
+    return selected.select("city", "date", *shown)
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map: the scored city-days in the viewport, with a colour value."""
-    return dashboard.map_points(_scored(spark, data_dir))
+    return dashboard.map_points(scored_history(spark, data_dir))
 
 
 def top_cities_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars: the five cities with the highest median index, and all others together."""
-    return dashboard.top_cities_by_median(_scored(spark, data_dir))
+    return dashboard.top_cities_by_median(scored_history(spark, data_dir))
 
 
 def city_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines: the daily index of the ten gloomiest cities and of all others."""
-    return dashboard.city_daily_series(_scored(spark, data_dir))
+    return dashboard.city_daily_series(scored_history(spark, data_dir))
 
 
 def index_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics: the highest and the lowest index."""
-    return dashboard.index_extremes(_scored(spark, data_dir))
+    return dashboard.index_extremes(scored_history(spark, data_dir))
 
 
 def rain_vs_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend: mean index and median rainfall per day."""
-    return dashboard.rain_vs_index_trend(_scored(spark, data_dir))
+    return dashboard.rain_vs_index_trend(scored_history(spark, data_dir))
 
 
 def mood_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pie: the share of city-days under each mood label."""
-    return dashboard.mood_distribution(_scored(spark, data_dir))
+    return dashboard.mood_distribution(scored_history(spark, data_dir))
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table: mean index, temperature and rain of the ten gloomiest cities and of all others."""
-    return dashboard.city_summary(_scored(spark, data_dir))
+    return dashboard.city_summary(scored_history(spark, data_dir))
 
 
 def heatmap_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar: each city's index by week and weekday."""
-    return dashboard.heatmap_calendar(_scored(spark, data_dir))
+    return dashboard.heatmap_calendar(scored_history(spark, data_dir))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten gloomiest cities of each day."""
-    return dashboard.leaderboard(_scored(spark, data_dir))
+    return dashboard.leaderboard(scored_history(spark, data_dir))
 
 
 def gloomiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest city-days of the whole history."""
-    return dashboard.gloomiest_days(_scored(spark, data_dir))
+    return dashboard.gloomiest_days(scored_history(spark, data_dir))

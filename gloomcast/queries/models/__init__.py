@@ -4,47 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gloomcast.models import fixed_effects, label_forecast, vibes, weather_models
 from gloomcast.plans import reports
+from gloomcast.queries.inputs import history
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import read_table
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mood_history")
-
-
 def weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index fitted on five weather measures by least squares."""
-    return weather_models.weather_regression(_history(spark, data_dir))
+    return weather_models.weather_regression(history(spark, data_dir))
 
 
 def city_weather_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather model fitted for every city on its own."""
-    return weather_models.city_weather_regressions(_history(spark, data_dir))
+    return weather_models.city_weather_regressions(history(spark, data_dir))
 
 
 def robust_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather model refitted so that storms and extreme scores weigh less."""
-    return weather_models.robust_weather_regression(_history(spark, data_dir))
+    return weather_models.robust_weather_regression(history(spark, data_dir))
 
 
 def regression_holdout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train and save the weather model on earlier dates, and score the last two weeks with it."""
-    return reports.regression_holdout(Lake(spark, root), _history(spark, data_dir))
+    return reports.regression_holdout(Lake(spark, root), history(spark, data_dir))
 
 
 def rain_effect_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of rain on valence, net of each city's taste and each date's common mood."""
-    return fixed_effects.rain_effect_two_way(_history(spark, data_dir))
+    return fixed_effects.rain_effect_two_way(history(spark, data_dir))
 
 
 def rain_from_music(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a chart's sound alone tells whether it rained."""
-    return weather_models.rain_from_music(_history(spark, data_dir))
+    return weather_models.rain_from_music(history(spark, data_dir))
 
 
 def mood_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks' labels, predicted from the weather and each region's past."""
-    return label_forecast.mood_label_classifier(_history(spark, data_dir))
+    return label_forecast.mood_label_classifier(history(spark, data_dir))
 
 
 def song_vibe_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

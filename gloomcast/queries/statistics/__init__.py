@@ -5,41 +5,37 @@ from pyspark.sql import DataFrame, SparkSession
 from gloomcast.models import bootstrap
 from gloomcast.operators import statistics
 from gloomcast.plans import reports
+from gloomcast.queries.inputs import history
 from gloomcast.sources.lake import Lake
-from gloomcast.sources.tables import read_table
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mood_history")
 
 
 def pearson_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index correlated with five weather and three music measures."""
-    return statistics.pearson_screen(_history(spark, data_dir))
+    return statistics.pearson_screen(history(spark, data_dir))
 
 
 def rain_cohort_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index on rainy against dry city-days: means, deviations, ratio and t-test."""
-    return statistics.two_sample_ttest(statistics.cohort_summary(_history(spark, data_dir)))
+    return statistics.two_sample_ttest(statistics.cohort_summary(history(spark, data_dir)))
 
 
 def city_rain_valence_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city's music is sadder on rainy days, with false-discovery control."""
-    return statistics.city_rain_valence_test(_history(spark, data_dir))
+    return statistics.city_rain_valence_test(history(spark, data_dir))
 
 
 def lagged_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long weather lingers: its correlation with valence zero to seven days later."""
-    return statistics.lagged_weather_correlation(_history(spark, data_dir))
+    return statistics.lagged_weather_correlation(history(spark, data_dir))
 
 
 def bootstrap_rain_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95 percent interval for the rainy-to-dry ratios, from resampling whole regions."""
-    return bootstrap.bootstrap_rain_ratio(_history(spark, data_dir))
+    return bootstrap.bootstrap_rain_ratio(history(spark, data_dir))
 
 
 def analysis_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Lay out the history by date, and store the whole statistical study as one table."""
     lake = Lake(spark, root)
-    lake.combined.replace(_history(spark, data_dir))
+    lake.combined.replace(history(spark, data_dir))
     return reports.analysis_report(lake, lake.combined.read())

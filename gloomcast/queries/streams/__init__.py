@@ -1,7 +1,10 @@
 """Streaming jobs, fed by replaying whole tables; each returns its table once it has caught up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gloomcast.runtime import run_together
 from gloomcast.schemas import AVERAGED_FEATURES
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables
@@ -10,7 +13,7 @@ from gloomcast.streaming.feeds import replay
 
 
 def _replay(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [replay(Tables(spark, data_dir), name) for name in names]
+    return run_together(spark, *[partial(replay, Tables(spark, data_dir), name) for name in names])
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,37 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gloomcast.operators import scoring, trends, weather
 from gloomcast.operators.charts import listener_charts
-from gloomcast.operators.dashboard import dashboard_filter
+from gloomcast.queries.inputs import history, scored_history
 from gloomcast.sources.tables import Tables, read_table
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard_filter(read_table(spark, data_dir, "mood_history"))
-
-
 def worst_week_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's gloomiest seven days, beside its usual level."""
-    return trends.worst_week_per_city(_scored(spark, data_dir))
+    return trends.worst_week_per_city(scored_history(spark, data_dir))
 
 
 def weekly_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index per week for regions, countries and the world."""
-    return trends.weekly_geo_rollup(_scored(spark, data_dir))
+    return trends.weekly_geo_rollup(scored_history(spark, data_dir))
 
 
 def map_heat_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index in map cells at three zoom levels."""
-    return trends.map_heat_cells(_scored(spark, data_dir))
+    return trends.map_heat_cells(scored_history(spark, data_dir))
 
 
 def approx_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily medians and outer bands of the index and of rainfall."""
-    return trends.approx_daily_percentiles(_scored(spark, data_dir))
+    return trends.approx_daily_percentiles(scored_history(spark, data_dir))
 
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the labels move when each weather term of the index is switched off."""
-    return scoring.weight_sensitivity(read_table(spark, data_dir, "mood_history"))
+    return scoring.weight_sensitivity(history(spark, data_dir))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Looking after the lake: what it holds, what it lacks, and copies of it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gloomcast.operators import coverage
 from gloomcast.operators.charts import flatten_tracks, latest_charts
-from gloomcast.operators.relational import union_by_name
 from gloomcast.operators.scoring import city_day_index
 from gloomcast.operators.weather import flatten_weather, latest_weather
 from gloomcast.plans import upkeep
@@ -64,22 +62,7 @@ def replicate_lake(
         lambda: lake.combined.replace(tables["mood_history"]),
     )
     upkeep.replicate_partitions(lake, replica)
-
-    of_charts = ("source AS dataset", "fetch_date AS date", "region AS place")
-    of_weather = ("'weather' AS dataset", "fetch_date AS date", "city AS place")
-    records = union_by_name(
-        dataset.read().selectExpr(f"'{layer}' AS layer", *columns)
-        for layer, dataset, columns in [
-            ("raw", replica.raw_charts, of_charts),
-            ("raw", replica.raw_weather, of_weather),
-            ("formatted", replica.tracks, of_charts),
-            ("formatted", replica.weather, of_weather),
-            ("combined", replica.combined, ("source AS dataset", "date", "city AS place")),
-        ]
-    )
-    return records.groupBy("layer", "dataset", "date").agg(
-        F.count("*").alias("record_count"), F.count_distinct("place").alias("place_count")
-    )
+    return upkeep.count_records(replica)
 
 
 def union_history(spark: SparkSession, data_dir: str) -> DataFrame:

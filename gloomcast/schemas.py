@@ -7,6 +7,11 @@ PLAYLIST_SOURCE = "spotify"
 CATALOG_SOURCE = "catalog"
 GLOBAL_CHART = "global"
 
+REGION_DAY = ("region", "fetch_date")
+
+# In a report by day, the row that covers all dates together.
+ALL_DAYS = "all"
+
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gloomcast.functions.dates import utc_day
-from gloomcast.schemas import AUDIO_FEATURES
+from gloomcast.schemas import AUDIO_FEATURES, REGION_DAY
 from gloomcast.sources.payloads import ARCHIVE_LISTS, ARCHIVE_SERIES
 
 KMH_PER_METRE_PER_SECOND = 3.6
@@ -61,7 +61,7 @@ def decode_playlist_pages(pages: DataFrame) -> DataFrame:
     The running total is taken over pages, before they are unnested. Batch only.
     """
     earlier_pages = (
-        Window.partitionBy("region", "fetch_date")
+        Window.partitionBy(*REGION_DAY)
         .orderBy("page")
         .rowsBetween(Window.unboundedPreceding, -1)
     )

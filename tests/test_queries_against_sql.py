@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from gloomcast.queries import has_sql
-from gloomcast.queries.catalogue import all_queries
+from gloomcast.queries.registry import all_queries
 from tests.comparing import assert_same_rows, sql_result
 from tests.odd_tables import OddTables
 
