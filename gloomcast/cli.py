@@ -20,6 +20,7 @@ from gloomcast.queries.registry import all_queries
 from gloomcast.runtime import build_session
 from gloomcast.schemas import LISTENER_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources.bulk_files import DEFAULT_INDEX
+from gloomcast.sources.http import HttpClient
 from gloomcast.sources.inventory import lake_inventory
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.providers import Credentials, Providers
@@ -44,6 +45,7 @@ _OPTIONS = {
     "--index": dict(default=DEFAULT_INDEX, help="name of the search index"),
     "--host": dict(required=True, help="address of the search engine"),
     "--afresh": dict(action="store_true", help="drop the search index before loading it"),
+    "--connections": dict(type=int, default=HttpClient.connections, help="tasks calling at once"),
     "--prefix": dict(default="", help="only files whose path starts with this"),
     "--output": dict(help="a new folder for the result as Parquet, instead of showing it"),
     "stage": dict(choices=runs.STAGES),
@@ -68,9 +70,13 @@ def _days(args: Namespace) -> list[date]:
     return date_range(args.start or _day(args), _day(args))
 
 
+def _providers(args: Namespace) -> Providers:
+    return Providers(Credentials.from_environment(), HttpClient(connections=args.connections))
+
+
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Request the current weather and charts of every site, and land the responses."""
-    tables, providers = Tables(spark, args.tables), Providers(Credentials.from_environment())
+    tables, providers = Tables(spark, args.tables), _providers(args)
     sites, day = tables["sites"], _today()
     fetch.fetch_weather(tables, providers, sites, day)
     if args.source == LISTENER_SOURCE:
@@ -82,7 +88,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Request the weather from --start to --date, and score those days with catalogue charts."""
     tables, days = Tables(spark, args.tables), _days(args)
-    fetch.fetch_archive(tables, Providers(Credentials()), tables["sites"], days[0], days[-1])
+    fetch.fetch_archive(tables, _providers(args), tables["sites"], days[0], days[-1])
     backfill.backfill_from_archive(Lake(spark, args.lake), tables)
 
 
@@ -128,7 +134,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Post the last export to the search index, and land the answers."""
     lake, tables = Lake(spark, args.lake), Tables(spark, args.tables)
-    index = SearchIndex(args.host, args.index)
+    index = SearchIndex(args.host, args.index, HttpClient(connections=args.connections))
     answers = publish.load_search_index(lake, index, tables, _day(args), afresh=args.afresh)
     _show(bulk_result_summary(answers))
 
@@ -168,15 +174,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "fetch": (_fetch, "--tables --source"),
-    "archive": (_archive, "--tables --lake --start --date"),
+    "fetch": (_fetch, "--tables --source --connections"),
+    "archive": (_archive, "--tables --lake --start --date --connections"),
     "daily": (_daily, "--tables --lake --source --date --replica --neutral"),
     "stage": (_stage, "--tables --lake --source --date --neutral stage"),
     "nightly": (_nightly, "--tables --lake --source --start --date"),
     "backfill": (_backfill, "--lake --source --start --end"),
     "refresh": (_refresh, "--lake"),
     "export": (_export, "--lake --source --start --end --index"),
-    "load": (_load, "--tables --lake --host --index --afresh --date"),
+    "load": (_load, "--tables --lake --host --index --afresh --date --connections"),
     "dashboard": (_dashboard, "--lake --source --start --end --city"),
     "analyse": (_analyse, "--lake --source --start --end"),
     "replicate": (_replicate, "--lake --start --date target"),

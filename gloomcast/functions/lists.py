@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def count_non_null(values: Column) -> Column:
+    """The number of a list's elements that have a value."""
     return F.array_size(F.array_compact(values))
 
 

@@ -33,6 +33,7 @@ def student_t_p_value(t: Column, freedom: Column) -> Column:
 
 
 def reported_p_value(p_value: Column) -> Column:
+    """A p-value as shown in results, where a negligible one is 0."""
     return F.when(p_value < NEGLIGIBLE_P, 0.0).otherwise(p_value)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.functions.lists import collect_in_order, sample_positions
+from gloomcast.functions.text import lower_case
 from gloomcast.operators.calendars import site_date_grid
 from gloomcast.operators.charts import chart_with_fallback
 from gloomcast.operators.relational import latest_per_key, lookup_join
 from gloomcast.operators.songs import SONG, measured_songs
-from gloomcast.runtime import spread
+from gloomcast.runtime import broadcast_if_small, spread
 from gloomcast.schemas import (
     AUDIO_FEATURES,
     CATALOG_SOURCE,
@@ -28,6 +29,8 @@ CHART_SIZE = 50
 CATALOG_DAYS = 7
 FALLBACK_CATALOG_KEY = "us"
 
+_MOST_LISTS_TO_BROADCAST = 10_000
+
 
 def chart_top_n(entries: DataFrame, n: int = CHART_SIZE) -> DataFrame:
     """The first ``n`` entries of each chart."""
@@ -47,6 +50,7 @@ def position_in_id(track_id: Column | str) -> Column:
 
 
 def assign_track_ids(entries: DataFrame, prefix: str, place: Column) -> DataFrame:
+    """Give each chart entry the ``position_id`` of its place in the chart."""
     return entries.withColumn("track_id", position_id(prefix, place, F.col("pos")))
 
 
@@ -215,17 +219,22 @@ def catalog_snapshots(
 
     A country that a catalogue does not list borrows the fallback list; one that it lists without
     songs gets no chart. Where weeks overlap, the later catalogue has the greater snapshot id.
+
+    The work is laid out by date before any song joins it, so the charts need no shuffle.
     """
-    regions = sites.groupBy("region").agg(F.lower(F.max("country")).alias("code"))
+    regions = sites.groupBy("region").agg(lower_case(F.max("country")).alias("code"))
+    list_key = ["week_start", "catalog_key"]
     weeks = chart_with_fallback(
-        spread(regions.withColumn("catalog_key", F.col("code"))),
-        lists,
+        regions.withColumn("catalog_key", F.col("code")),
+        lists.select(*list_key),
         key="catalog_key",
         period="week_start",
         fallback=FALLBACK_CATALOG_KEY,
     )
     week = F.array(*[F.date_add("week_start", day) for day in range(CATALOG_DAYS)])
-    days = site_date_grid(weeks.where("size(songs) > 0"), week, "fetch_date")
+    grid = spread(site_date_grid(weeks, week, "fetch_date"), "fetch_date", "region")
+    filled = broadcast_if_small(lists.where("size(songs) > 0"), _MOST_LISTS_TO_BROADCAST)
+    days = lookup_join(grid, filled, list_key)
 
     def track(drawn: Column, pos: Column) -> Column:
         return F.get("songs", drawn).withField("track_id", position_id("chart", F.col("code"), pos))

@@ -29,6 +29,7 @@ def of_sources(rows: DataFrame, sources: Collection[str] | None) -> DataFrame:
 
 
 def listener_charts(snapshots: DataFrame) -> DataFrame:
+    """The snapshots of what listeners played, as opposed to curated playlists."""
     return of_sources(snapshots, [LISTENER_SOURCE])
 
 

@@ -29,6 +29,7 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
 
 
 def last_date(rows: DataFrame, column: str) -> date | None:
+    """The greatest date in a column; ``None`` without rows."""
     return rows.agg(F.max(column)).first()[0]
 
 

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gloomcast.functions.text import lower_case
 from gloomcast.operators.relational import lookup_join
 from gloomcast.schemas import PLACE
 
 
 def site_dimension(sites: DataFrame, country_names: DataFrame) -> DataFrame:
     """Each site with the name that its chart is requested under: by default its country code."""
-    return lookup_join(sites, country_names, ["country"], "left").selectExpr(
+    return lookup_join(sites, country_names, ["country"], "left").select(
         *PLACE,
-        "coalesce(country_name, lower(country)) AS country_name",
-        "country_name IS NULL AS name_defaulted",
+        F.coalesce("country_name", lower_case(F.col("country"))).alias("country_name"),
+        F.col("country_name").isNull().alias("name_defaulted"),
     )
 
 

@@ -61,6 +61,7 @@ def song_key(name: Column, artist: Column) -> Column:
 
 
 def split_song_key(key: Column) -> tuple[Column, Column]:
+    """The ``name`` and ``artist`` that a ``song_key`` was made from."""
     name_start = F.instr(key, ":") + 1
     name_length = F.substring_index(key, ":", 1).cast("int")
     name, artist = F.substr(key, name_start, name_length), F.substr(key, name_start + name_length)

@@ -150,7 +150,7 @@ def ingest_catalog_charts(
     lists = decoders.decode_catalog_lists(payloads.parse(catalogs, payloads.CATALOG))
     tracks = materialize(chart_building.catalog_tracks(lists, song_features))
     snapshots = chart_building.catalog_snapshots(tracks, sites, seed=seed)
-    written = _chart_writer(lake, snapshots, CATALOG_SOURCE)()
+    written = lake.raw_charts.unshuffled().upsert(snapshots, CHART_KEY, source=[CATALOG_SOURCE])
     logger.info("sampled %d charts from the catalogues", written)
     return written
 
@@ -185,9 +185,7 @@ def _daily_figures(forecasts: DataFrame) -> DataFrame:
     return weather.daily_weather(slots, [*weather.SNAPSHOT_KEY, "response_id", "date"])
 
 
-def _chart_writer(
-    lake: Lake, snapshots: DataFrame, source: str, dates: Dates = None
-) -> Callable[[], int]:
+def _chart_writer(lake: Lake, snapshots: DataFrame, source: str, dates: Dates) -> Callable[[], int]:
     return partial(lake.raw_charts.upsert, snapshots, CHART_KEY, dates, source=[source])
 
 

@@ -60,6 +60,7 @@ class DayRun:
         run_together(self.lake.spark, _in_turn(run, music), _in_turn(run, weather))
 
     def finish(self, run: StageRunner) -> None:
+        """Combine what ``prepare`` wrote, and publish it."""
         run(self.combine)
         run(self.publish)
 

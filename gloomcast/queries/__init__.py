@@ -14,6 +14,7 @@ _FOLDER = Path(__file__).parent
 
 
 def has_sql(name: str) -> bool:
+    """Whether a query has an SQL definition."""
     return any(_FOLDER.rglob(f"{name}.sql"))
 
 

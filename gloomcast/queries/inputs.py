@@ -9,6 +9,7 @@ from gloomcast.sources.tables import read_table
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city-day that earlier runs left behind, scored or not."""
     return read_table(spark, data_dir, "mood_history")
 
 

@@ -72,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
-    """Narrow, materialized rows, marked for broadcast only if they number at most ``limit``.
+    """Materialized rows, marked for broadcast only if they number at most ``limit``.
 
     Adaptive execution would notice as well, but only after shuffling the join's large side.
     """
@@ -99,14 +99,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *order: str) -> DataFrame:
     """Share out rows that are small now but about to be expanded many times over.
 
-    Adaptive execution sizes tasks by their input and would put them all in very few.
+    Adaptive execution sizes tasks by their input and would put them all in very few. With an
+    ``order``, each task gets one stretch of it.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism))
+    tasks = max(configured, spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, *order) if order else rows.repartition(tasks)
 
 
 def small_frame(

@@ -60,7 +60,7 @@ class SearchIndex:
         simply run the task again.
         """
         lines = documents.select(F.concat(bulk_lines(self.name), F.lit("\n")).alias("lines"))
-        return lines.repartition(self.client.connections).mapInArrow(
+        return lines.coalesce(self.client.connections).mapInArrow(
             self._post_all, "fetched_at timestamp, payload string"
         )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gloomcast.functions import dates, numeric, probability
 from gloomcast.functions.lists import collect_in_order
 from gloomcast.functions.mood import NEUTRAL, STANDARD, MoodScale, gloom_index, mood_label
+from gloomcast.functions.text import lower_case
 from tests.building import MIDNIGHT, day, frame
 
 
@@ -103,6 +104,11 @@ def test_days_and_hours_are_utc_whatever_the_session_zone(spark):
     assert hours == [datetime(2024, 4, 30, 23, tzinfo=UTC)]
 
 
+def test_lower_case_handles_any_script(spark):
+    found = evaluate(spark, "code string", zip(["X-1", "ÖÑ", None]), lower_case(F.col("code")))
+    assert found == ["x-1", "öñ", None]
+
+
 def test_a_backward_range_is_refused():
     assert dates.date_range(day(1), day(2)) == [day(1), day(2)]
     with pytest.raises(ValueError, match="after its end"):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gloomcast.operators.relational import latest_per_key, lookup_join
 from gloomcast.operators.scoring import city_day_index
 from gloomcast.queries import charts, dashboard, decoding, models, statistics, trends, upkeep
+from gloomcast.runtime import broadcast_if_small
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables
 from tests.building import city_day, day, frame
@@ -99,6 +100,12 @@ def test_superseded_rows_are_dropped_before_the_shuffle(spark, capsys):
     assert "row_number(), 1, Partial" in plan_of(latest_per_key(writes, ["key"], ["id"]), capsys)
 
 
+def test_only_a_counted_small_side_is_marked_for_broadcast(crowded, capsys):
+    facts, ids = crowded.range(1000), crowded.range(10)
+    assert "Broadcast" in plan_of(facts.join(broadcast_if_small(ids, limit=10), "id"), capsys)
+    assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(ids, limit=9), "id"), capsys)
+
+
 def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(crowded, capsys):
     numbers = crowded.range(0, 200_000, 1, 8)
     facts = numbers.selectExpr("IF(id < 2000, id, -1) AS key", "rand(1) AS x")
