@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gloomcast.functions.numeric import clamp
 from gloomcast.operators.relational import lookup_join
+from gloomcast.runtime import materialize
 
 
 def exact_medians(
@@ -21,7 +22,7 @@ def exact_medians(
     moved to their edge, which leaves the median where it is and very few values distinct.
     """
     x = F.col(value)
-    histogram = rows.where(x.isNotNull()).groupBy(*keys, value).count()
+    histogram = materialize(rows.where(x.isNotNull()).groupBy(*keys, value).count())
     # On a logarithmic scale the number of bins is bounded, whatever the range of the values.
     bin_number = F.floor(F.signum(x) * F.log1p(F.abs(x)) * bins_per_unit)
     bins = histogram.groupBy(*keys, bin_number).agg(
