@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gloomcast.functions.json import with_parsed
 from gloomcast.schemas import MEASURED_TRACK
 
 
@@ -112,27 +112,10 @@ CATALOG = Feed(name="catalog", schema="map<string, array<array<string>>>", conta
 
 WEATHER_FEEDS = (FORECAST, CURRENT, ARCHIVE)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
 
 def parse(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add ``body`` to a feed's responses: null unless the payload as a whole is a JSON object."""
-    # Spark stops reading after the first value. Inside an envelope, trailing text is an error too.
-    envelope = F.from_json(
-        F.expr("""concat('{"found":[', payload, '],"closed":true}')"""),
-        f"found array<{feed.schema}>, closed boolean, corrupt string",
-        _STRICT_JSON,
-    )
-    # Later filters cannot be pushed below a generator, so each payload is parsed just once.
-    parsed = feed.select(responses).select("*", F.inline(F.array(envelope)))
-    return parsed.selectExpr(
-        "* EXCEPT (found, closed, corrupt)",
-        "IF(closed AND corrupt IS NULL AND size(found) = 1, get(found, 0), NULL) AS body",
-    )
+    return with_parsed(feed.select(responses), "body", "payload", feed.schema)
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:

@@ -28,6 +28,10 @@ def test_each_fault_gets_its_reason(spark):
         '{"list": []}{"list": []}': "malformed",
         '{"list": []}, {}': "malformed",
         '{"list": []}]}': "malformed",
+        '{"list": []}]}}': "malformed",
+        '{"list":[]}],"x":[1': "malformed",
+        '{"list":[]}],"x":[': "malformed",
+        '{"list":[]}],"found":[{"list":[]}': "malformed",
         "{'list': []}": "malformed",
         '{"list": [], "extra": NaN}': "malformed",
         '{"cod": "429"}': "no_data",
