@@ -63,7 +63,9 @@ def lookup_join(
     reuses the partitioning of the aggregate that produced it. Joining on the keys' hash as well
     rules that reuse out.
     """
-    hashed = F.hash(*keys)
+    # Equal values of different types hash differently, so both sides hash the common type.
+    common = facts.select(*keys).union(lookup.select(*keys)).schema
+    hashed = F.hash(*[F.col(key.name).cast(key.dataType) for key in common])
     facts, lookup = facts.withColumn("_hash", hashed), lookup.withColumn("_hash", hashed)
     return facts.join(lookup, ["_hash", *keys], how).drop("_hash")
 

@@ -82,3 +82,8 @@ def test_a_country_without_a_name_is_requested_by_its_code(spark):
         ("Alby", "northland", False),
         ("Brea", "xb", True),
     ]
+
+
+def test_a_lookup_matches_keys_of_different_types(spark):
+    facts, lookup = spark.range(5).selectExpr("int(id) AS id"), spark.range(5)
+    assert relational.lookup_join(facts, lookup, ["id"]).count() == 5
