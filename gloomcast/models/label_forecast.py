@@ -1,31 +1,29 @@
 """Predicting a city's mood label from the day's weather, before the day's chart is known.
 
-Of the index's two factors the weather is already known, so only the chart's valence is learned: a
-level for each region plus effects of the weather that all regions share. The index that follows is
-then given the label that such an index most often had in training.
+There are two predictors. The first knows that of the index's two factors only the chart's valence
+is open, and learns it as a level for each region plus effects of the weather that all share. The
+index that follows gets the label that such an index most often had. The second is each city's
+habit: its commonest label on rainy days and on dry ones. A trial decides between them.
 """
 
 from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.functions.mood import MoodScale, gloom_index, mood_label
-from gloomcast.functions.numeric import clamp
 from gloomcast.models import least_squares
 from gloomcast.models.weather_models import HOLDOUT_DAYS, split_by_date
 from gloomcast.operators.relational import lookup_join, nan_to_null
-from gloomcast.runtime import materialize
+from gloomcast.runtime import materialize, run_together
 from gloomcast.schemas import INDEX, WEATHER_PREDICTORS
 
 _PREDICTORS = ("temp_avg", "humidity_avg", "clouds_avg", "total_rain_3h", "rain_flag")
 
-# Labels are learned on steps of 0.01 from 0 to 2, which covers every index and bounds the table.
-_STEPS_PER_UNIT = 100
-_HIGHEST_INDEX = 2.0
-_MIDDLING_VALENCE = 0.5
+# Labels are counted on steps of asinh(index): fine for usual values, and few for all the others.
+_STEPS_PER_UNIT = 200
 
 
 def mood_label_classifier(history: DataFrame, test_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -37,16 +35,75 @@ def mood_label_classifier(history: DataFrame, test_days: int = HOLDOUT_DAYS) ->
     return predictions.selectExpr("city", "date", "mood_category AS actual", "predicted")
 
 
-def predict_labels(training: DataFrame, days: DataFrame) -> DataFrame:
-    """Add ``predicted`` to city-days, using only their region and weather.
+def predict_labels(training: DataFrame, days: DataFrame, trial_days: int = 14) -> DataFrame:
+    """Add ``predicted`` to city-days, using only their place and weather.
 
+    Both predictors are tried on the last ``trial_days`` of the labelled ``training`` rows. A city
+    takes the one that was clearly better for it, and otherwise the one that was better overall.
     Without training rows nothing can be predicted, and the result is empty.
     """
     training = nan_to_null(training)
+    trial, both = run_together(
+        days.sparkSession,
+        lambda: materialize(_trial(*split_by_date(training, trial_days))),
+        lambda: _both_predictions(training, days),
+    )
+    # A sign test: the lead must exceed two standard deviations of a fair coin's.
+    own_lead = F.expr("IF(lead * lead > 4 * disputes, lead, NULL)")
+    use_valence = F.coalesce(own_lead, trial.agg(F.sum("lead")).scalar()) > 0
+    predicted = F.coalesce(F.when(use_valence, F.col("by_valence")), "by_habit")
+    chosen = lookup_join(both, trial, ["city"], "left").withColumn("predicted", predicted)
+    return chosen.select(*days.columns, "predicted").dropna(subset="predicted")
+
+
+def learn_scale(training: DataFrame) -> MoodScale | None:
+    """The commonest label at each step of the index, as a scale; ``None`` without scored rows."""
+    counts = (
+        training.dropna(subset=[INDEX, "mood_category"])
+        .groupBy(F.ceil(F.asinh(INDEX) * _STEPS_PER_UNIT).alias("step"), "mood_category")
+        .agg(F.count("*").alias("count"), F.min(INDEX).alias("low"), F.max(INDEX).alias("high"))
+    )
+    winner = _commonest(F.struct("low", "high", "mood_category"))
+    steps = [found for _, found in sorted(counts.groupBy("step").agg(winner).collect())]
+    if not steps:
+        return None
+    changes = [(one, next_) for one, next_ in pairwise(steps) if one[-1] != next_[-1]]
+    return MoodScale(
+        edges=tuple((one.high + next_.low) / 2 for one, next_ in changes),
+        labels=(steps[0].mood_category, *[next_.mood_category for _, next_ in changes]),
+    )
+
+
+def _commonest(value: Column | str = "mood_category") -> Column:
+    return F.min_by(value, F.struct(-F.col("count"), "mood_category"))
+
+
+def _trial(earlier: DataFrame, last_days: DataFrame) -> DataFrame:
+    """Per city, on how many days just one predictor was right, and the valence's lead on those."""
+    gain = F.expr("int(by_valence = mood_category) - int(by_habit = mood_category)")
+    cities = _both_predictions(earlier, last_days).groupBy("city")
+    return cities.agg(F.sum(gain).alias("lead"), F.sum(F.abs(gain)).alias("disputes"))
+
+
+def _both_predictions(training: DataFrame, days: DataFrame) -> DataFrame:
+    return _by_valence(training, _by_habit(training, days))
+
+
+def _by_habit(training: DataFrame, days: DataFrame) -> DataFrame:
+    """A city without a habit for the day's kind of weather takes the commonest label of all."""
+    situation = F.struct("city", "is_rainy")
+    counts = training.groupBy(situation.alias("situation"), "mood_category").count()
+    habits = counts.groupBy("situation").agg(_commonest().alias("by_habit"))
+    overall = training.groupBy("mood_category").count().agg(_commonest()).scalar()
+    known = lookup_join(days.withColumn("situation", situation), habits, ["situation"], "left")
+    return known.withColumn("by_habit", F.coalesce("by_habit", overall)).drop("situation")
+
+
+def _by_valence(training: DataFrame, days: DataFrame) -> DataFrame:
+    """The prediction is null for a region that has no valence to learn from."""
     scale = learn_scale(training)
     if scale is None:
-        return days.where(F.lit(False)).withColumn("predicted", F.lit(None).cast("string"))
-
+        return days.withColumn("by_valence", F.lit(None).cast("string"))
     usual = training.agg(*[F.avg(name) for name in WEATHER_PREDICTORS]).first()
     stand_ins = {name: mean or 0.0 for name, mean in zip(WEATHER_PREDICTORS, usual, strict=True)}
 
@@ -54,41 +111,13 @@ def predict_labels(training: DataFrame, days: DataFrame) -> DataFrame:
         return rows.fillna(stand_ins).withColumn("rain_flag", F.expr("IF(is_rainy, 1D, 0D)"))
 
     charted = completed(training.where("avg_valence IS NOT NULL"))
-    regions = materialize(
-        least_squares.ols_with_levels(charted, "avg_valence", _PREDICTORS, by="region")
-    )
+    regions = least_squares.ols_with_levels(charted, "avg_valence", _PREDICTORS, by="region")
     terms = [least_squares.INTERCEPT, *map(least_squares.coefficient, _PREDICTORS)]
-    typical = regions.agg(F.struct(*[F.avg(term).alias(term) for term in terms])).scalar()
-    models = regions.select("region", F.struct(*terms).alias("model"))
-
-    valence = least_squares.prediction(F.col("model"), _PREDICTORS)
-    index = gloom_index(F.coalesce(valence, F.lit(_MIDDLING_VALENCE)))
+    models = materialize(regions.select("region", F.struct(*terms).alias("model")))
+    index = gloom_index(least_squares.prediction(F.col("model"), _PREDICTORS))
     return (
         lookup_join(completed(days), models, ["region"], "left")
-        .withColumn("model", F.coalesce("model", typical))
         .withColumn("expected_index", index)
-        .withColumn("predicted", mood_label(F.col("expected_index"), scale))
-        .drop("model", "rain_flag")
-    )
-
-
-def learn_scale(training: DataFrame) -> MoodScale | None:
-    """The commonest label at each step of the index, as a scale; ``None`` without labelled rows."""
-    step = F.ceil(clamp(F.col(INDEX), 0.0, _HIGHEST_INDEX) * _STEPS_PER_UNIT)
-    commonest = dict(
-        training.where("mood_category IS NOT NULL")
-        .groupBy(F.when(F.col(INDEX).isNotNull(), step).alias("step"), "mood_category")
-        .count()
-        .groupBy("step")
-        .agg(F.min_by("mood_category", F.struct(-F.col("count"), "mood_category")))
-        .collect()
-    )
-    without_index = commonest.pop(None, None)
-    if not commonest:
-        return None if without_index is None else MoodScale((), (without_index,))
-    steps = sorted(commonest)
-    changes = [(low, high) for low, high in pairwise(steps) if commonest[low] != commonest[high]]
-    return MoodScale(
-        edges=tuple((low + high - 1) / 2 / _STEPS_PER_UNIT for low, high in changes),
-        labels=(commonest[steps[0]], *[commonest[high] for _, high in changes]),
+        .withColumn("by_valence", mood_label(F.col("expected_index"), scale))
+        .drop("model", "rain_flag", "expected_index")
     )

@@ -6,7 +6,6 @@ handful of features this converges in a handful of scans, where gradient methods
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +15,14 @@ from pyspark.sql import functions as F
 
 from gloomcast.runtime import cached
 
-logger = logging.getLogger(__name__)
-
 # The lengths tried, all in one scan, when a full step overshoots.
 _SHORTER_STEPS = 0.5 ** np.arange(1, 25)
+# Relative to the loss, a promised gain that the shortest of those would lose to rounding.
+_UNMEASURABLE_GAIN = 1e-8
+
+
+class NotConverged(ArithmeticError):
+    """A fit ended short of the optimum."""
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,8 @@ def fit_linear(
 ) -> LinearFit | None:
     """Minimise the mean loss over rows without nulls; ``None`` if there are no rows.
 
-    The search ends when a further step would gain less than ``tolerance``.
+    The search ends when a further step would gain less than ``tolerance``, which also happens
+    when separable classes drive the loss to zero. Any other end raises ``NotConverged``.
     """
     features = tuple(features)
     coefficients = np.zeros(len(features) + 1) if start is None else np.array(start, dtype=float)
@@ -102,18 +106,19 @@ def fit_linear(
             return None
         for _ in range(max_steps):
             step = here.newton_step()
-            if -here.gradient @ step < tolerance:
+            gain = -here.gradient @ step
+            if gain < tolerance:
                 return LinearFit(features, here.coefficients + step, here.n, here.mean_loss)
             there = objective.at(here.coefficients + step)
             if there.mean_loss >= here.mean_loss:
                 shorter = here.coefficients + np.outer(_SHORTER_STEPS, step)
                 there = objective.at(objective.best_of(shorter))
             if there.mean_loss >= here.mean_loss:
-                break
+                if gain > _UNMEASURABLE_GAIN * here.mean_loss:
+                    raise NotConverged(f"no step lowers the loss, although {gain:.3g} is left")
+                return LinearFit(features, here.coefficients, here.n, here.mean_loss)
             here = there
-        else:
-            logger.warning("the fit has not converged after %d steps", max_steps)
-    return LinearFit(features, here.coefficients, here.n, here.mean_loss)
+    raise NotConverged(f"the optimum was not reached in {max_steps} steps")
 
 
 def _score(features: Sequence[str], coefficients: np.ndarray) -> Column:

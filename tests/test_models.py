@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gloomcast.models import least_squares, weather_models
 from gloomcast.models.fixed_effects import rain_effect_two_way
 from gloomcast.models.label_forecast import mood_label_classifier
+from gloomcast.models.newton import NotConverged, fit_linear, logistic_loss
 from gloomcast.models.vibes import VIBE_FEATURES, song_vibe_clusters
 from gloomcast.plans.reports import regression_holdout
 from gloomcast.queries import models as queries
@@ -216,6 +217,25 @@ def test_a_new_place_without_weather_still_gets_a_known_label(spark):
     assert mood_label_classifier(history(spark, stranger)).isEmpty()
 
 
+@pytest.mark.parametrize("scored", [False, True])
+def test_cities_with_a_label_of_their_own_keep_it(spark, scored):
+    def habitual(number, on):
+        index = (0.2, 0.8)[number % 2] if scored else None
+        label, valence = ("Glad", "Sad")[number % 2], index and 1 - index
+        return city_day(f"C{number}", on, index, avg_valence=valence, mood_category=label)
+
+    days = history(spark, *[habitual(number, on) for number in range(100) for on in range(45)])
+    found = rows(mood_label_classifier(days), "actual", "predicted")
+    assert len(found) == 1400 and all(actual == predicted for actual, predicted in found)
+
+
+def test_a_fit_that_stops_short_raises_and_separable_classes_do_not(spark):
+    points = frame(spark, "x double, y boolean", [(0.0, False), (1.0, False), (2.0, True)])
+    with pytest.raises(NotConverged):
+        fit_linear(points, ["x"], logistic_loss("y"), max_steps=2)
+    assert fit_linear(points, ["x"], logistic_loss("y")).mean_loss < 1e-10
+
+
 def test_vibes_are_a_settled_split_that_beats_thirds_by_valence(spark, data_dir):
     features = read_table(spark, data_dir, "song_features")
     songs = features.toArrow().to_pandas().dropna(subset=["name", "artist"])
