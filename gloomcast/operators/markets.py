@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from gloomcast.operators.graph import connected_components
 from gloomcast.operators.relational import lookup_join
-from gloomcast.operators.songs import charted_songs
+from gloomcast.operators.songs import SONG, charted_songs
 from gloomcast.runtime import materialize
 
+_BITMAP_WORDS = 16
+
 
 def chart_overlap_groups(
     snapshots: DataFrame, threshold: Fraction = Fraction(1, 2), crowd: int = 64
@@ -54,17 +56,25 @@ def chart_overlap_groups(
 def _repertoires(snapshots: DataFrame) -> DataFrame:
     """Per region, its number of ``songs`` and those ``shared`` with any other, rarest first.
 
-    Songs are held as 64-bit hashes. A list is no longer than a chart times the number of dates.
+    Each distinct song is held as a number of its own. A list is no longer than a chart times the
+    number of dates. The ``bitmap`` flips one bit for each shared song.
     """
-    entries = charted_songs(snapshots).selectExpr("region", "xxhash64(name, artist) AS song")
-    heard = entries.distinct()
-    reach = heard.groupBy("song").agg(F.count("region").alias("reach"))
+    heard = materialize(charted_songs(snapshots).select("region", *SONG).distinct())
+    reach = heard.groupBy(*SONG).agg(F.count("*").alias("reach")).where("reach > 1")
+    numbered = materialize(reach.withColumn("song", F.monotonically_increasing_id()))
+    words = [
+        f"bit_xor(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))"
+        for word in range(_BITMAP_WORDS)
+    ]
+    bit = f"IF(song IS NULL, NULL, int(pmod(xxhash64(name, artist), {64 * _BITMAP_WORDS})))"
     return (
-        lookup_join(heard, reach, ["song"])
+        lookup_join(heard, numbered, SONG, "left")
+        .withColumn("bit", F.expr(bit))
         .groupBy("region")
         .agg(
             F.count("*").alias("songs"),
             F.expr("sort_array(collect_list(IF(reach > 1, (reach, song), NULL))).song AS shared"),
+            F.expr(f"array({', '.join(words)}) AS bitmap"),
         )
     )
 
@@ -75,8 +85,8 @@ def _prefixes(repertoires: DataFrame, threshold: Fraction) -> DataFrame:
     ``left`` counts the songs from that one on, and so bounds how many the two can share.
     """
     songs = repertoires.selectExpr(
-        "region", "songs", "size(shared) AS held", "posexplode(shared) AS (pos, song)"
-    ).selectExpr("song", "region", "songs", "bigint(held - pos) AS left")
+        "region", "songs", "bitmap", "size(shared) AS held", "posexplode(shared) AS (pos, song)"
+    ).selectExpr("song", "region", "songs", "held", "bitmap", "bigint(held - pos) AS left")
     return songs.where(_reaches(F.col("left"), F.col("songs"), threshold))
 
 
@@ -127,9 +137,14 @@ def _candidates(
     on: tuple[str, ...] = ("song",),
     apart: str = "region",
 ) -> DataFrame:
-    """The distinct pairs that share a prefix song with enough songs left to reach the threshold."""
+    """The distinct pairs that share a prefix song and could share enough to reach the threshold.
+
+    Each bit in which their bitmaps differ stands for a song that only one of them has. That rules
+    out dissimilar regions inside the join, before their pair is ever stored.
+    """
     pairs = seekers.alias("a").join(partners.alias("b"), list(on))
-    most_shared = F.least("a.left", "b.left")
+    unlike = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    most_shared = F.least("a.left", "b.left", F.expr(f"(a.held + b.held - ({unlike})) DIV 2"))
     possible = _reaches(most_shared, F.col("a.songs") + F.col("b.songs") - most_shared, threshold)
     return (
         pairs.where(possible & (F.col(f"a.{apart}") != F.col(f"b.{apart}")))
@@ -140,6 +155,7 @@ def _candidates(
 
 def _verified(pairs: DataFrame, repertoires: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``region`` and ``other`` that really are linked."""
+    repertoires = repertoires.drop("bitmap")
     others = repertoires.toDF("other", "other_songs", "other_shared")
     both = lookup_join(lookup_join(pairs, repertoires, ["region"]), others, ["other"])
     # shared / (a + b - shared) >= t is the same as shared / (a + b) >= t / (1 + t).
