@@ -169,6 +169,7 @@ def gloomiest_days(scored: DataFrame, k: int = 10) -> DataFrame:
     return highest.select("date", *LEADERBOARD_COLUMNS)
 
 
+PANEL_COLUMNS = ("city", "date", "lat", "lon", "temp_avg", "total_rain_3h", INDEX, "mood_category")
 PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "map_points": map_points,
     "top_cities_by_median": top_cities_by_median,

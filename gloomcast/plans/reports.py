@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -13,9 +14,11 @@ from gloomcast.models import weather_models
 from gloomcast.models.least_squares import INTERCEPT
 from gloomcast.operators import dashboard, statistics
 from gloomcast.operators.relational import union_by_name
-from gloomcast.runtime import run_together
+from gloomcast.runtime import cached, run_together
 from gloomcast.sources.lake import Lake
 
+logger = logging.getLogger(__name__)
+
 
 def analysis_report(
     lake: Lake, history: DataFrame, start: date | None = None, end: date | None = None
@@ -61,13 +64,19 @@ def dashboard_refresh(
     end: date | None = None,
     cities: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Recompute all panels under one filter, store a table for each, and return those tables."""
-    scored = dashboard.dashboard_filter(history, start, end, cities)
+    """Recompute all panels under one filter, store a table for each, and return those tables.
+
+    The history is read once; the panels share the few columns that they show.
+    """
+    shown = history.select(*dashboard.PANEL_COLUMNS)
+    scored = dashboard.dashboard_filter(shown, start, end, cities)
 
     def refresh(name: str) -> DataFrame:
         return lake.save_report(f"dashboard/{name}", dashboard.PANELS[name](scored)).read()
 
-    panels = run_together(lake.spark, *[partial(refresh, name) for name in dashboard.PANELS])
+    with cached(scored):
+        logger.info("the panels cover %d city-days", scored.count())
+        panels = run_together(lake.spark, *[partial(refresh, name) for name in dashboard.PANELS])
     return dict(zip(dashboard.PANELS, panels, strict=True))
 
 
