@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gloomcast.operators import chart_building, charts, markets, songs
+from gloomcast.operators import chart_building, charts, markets, song_histories, songs
 from gloomcast.operators.weather import observed_weather
+from gloomcast.queries import decoding
 from gloomcast.sources.tables import read_table
 
 
@@ -67,3 +68,17 @@ def approx_chart_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few songs that fill so many chart places that they sway every region's mood."""
     return songs.approx_dominant_songs(_snapshots(spark, data_dir))
+
+
+def link_song_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One song list across both sources: each spelling with its song and that song's features."""
+    return song_histories.link_song_identities(
+        _snapshots(spark, data_dir),
+        decoding.decode_playlist_pages(spark, data_dir),
+        read_table(spark, data_dir, "song_features"),
+    )
+
+
+def chart_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries, exits, returns and moves from each chart to the next, with their valence."""
+    return song_histories.chart_movements(_snapshots(spark, data_dir))

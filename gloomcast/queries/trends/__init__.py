@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gloomcast.operators import scoring, trends, weather
+from gloomcast.operators import neighbours, scoring, trends, weather
 from gloomcast.operators.charts import listener_charts
 from gloomcast.queries.inputs import history, scored_history
 from gloomcast.sources.tables import Tables, read_table
@@ -50,3 +50,8 @@ def cleaning_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     charts = listener_charts(tables["chart_snapshots"])
     return scoring.cleaning_policy_impact(charts, tables["weather_snapshots"])
+
+
+def rescore_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for the city-days without clouds or humidity, with those of the nearest city."""
+    return neighbours.rescore_from_neighbours(history(spark, data_dir))
