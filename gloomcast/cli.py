@@ -16,22 +16,21 @@ from gloomcast.operators.dashboard import dashboard_filter, gloomiest_days
 from gloomcast.operators.documents import published_documents
 from gloomcast.plans import backfill, fetch, publish, reports, runs, upkeep
 from gloomcast.plans.lease import RunInProgress
+from gloomcast.plans.refresh import refresh_changed_dates
 from gloomcast.queries.registry import all_queries
 from gloomcast.runtime import build_session
 from gloomcast.schemas import LISTENER_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources.bulk_files import DEFAULT_INDEX
 from gloomcast.sources.http import HttpClient
-from gloomcast.sources.inventory import lake_inventory
+from gloomcast.sources.inventory import lake_files, lake_inventory
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.providers import Credentials, Providers
 from gloomcast.sources.raw import scan_raw_charts, scan_raw_weather
 from gloomcast.sources.search_index import SearchIndex
 from gloomcast.sources.tables import Tables
-from gloomcast.streaming.feeds import watch
+from gloomcast.streaming.feeds import watch_raw
 from gloomcast.streaming.layers import incremental_refresh
 
-_ROWS_SHOWN = 50
-
 _OPTIONS = {
     "--tables": dict(required=True, help="folder of the input tables"),
     "--lake": dict(required=True, help="root of the lake"),
@@ -54,8 +53,14 @@ _OPTIONS = {
 }
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Print every row, tab-separated, or write them all to the folder ``output``."""
+    if output:
+        rows.write.parquet(output)
+        return
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _today() -> date:
@@ -119,9 +124,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rescore the dates for which raw files have landed since the last refresh."""
+    """Format and rescore the dates whose raw files are new or rewritten since the last refresh."""
+    refresh_changed_dates(Lake(spark, args.lake))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Rescore from the raw files that have newly landed, without reading the earlier ones again."""
     lake = Lake(spark, args.lake)
-    incremental_refresh(lake, watch(lake.raw_charts), watch(lake.raw_weather))
+    incremental_refresh(lake, *watch_raw(lake))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -159,18 +169,26 @@ def _replicate(spark: SparkSession, args: Namespace) -> None:
     upkeep.replicate_partitions(Lake(spark, args.lake), Lake(spark, args.target), dates)
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Copy files with their names and bytes: --start to --date, or all if neither is given."""
+    dates = _days(args) if args.start or args.date else None
+    upkeep.sync_files(Lake(spark, args.lake), Lake(spark, args.target), dates)
+
+
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """Summarise the lake's files by layer, dataset and date, newest first."""
-    _show(lake_inventory(Lake(spark, args.lake), args.prefix).sort("date", ascending=False))
+    summary = lake_inventory(Lake(spark, args.lake), args.prefix)
+    _show(summary.sort("date", ascending=False), args.output)
+
+
+def _files(spark: SparkSession, args: Namespace) -> None:
+    """List the lake's single files."""
+    _show(lake_files(Lake(spark, args.lake), args.prefix), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over the input tables."""
-    result = all_queries()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(all_queries()[args.name](spark, args.tables), args.output)
 
 
 _COMMANDS = {
@@ -181,12 +199,15 @@ _COMMANDS = {
     "nightly": (_nightly, "--tables --lake --source --start --date"),
     "backfill": (_backfill, "--lake --source --start --end"),
     "refresh": (_refresh, "--lake"),
+    "stream": (_stream, "--lake"),
     "export": (_export, "--lake --source --start --end --index"),
     "load": (_load, "--tables --lake --host --index --afresh --date --connections"),
     "dashboard": (_dashboard, "--lake --source --start --end --city"),
     "analyse": (_analyse, "--lake --source --start --end"),
     "replicate": (_replicate, "--lake --start --date target"),
-    "inventory": (_inventory, "--lake --prefix"),
+    "sync": (_sync, "--lake --start --date target"),
+    "inventory": (_inventory, "--lake --prefix --output"),
+    "files": (_files, "--lake --prefix --output"),
     "query": (_query, "--tables --output name"),
 }
 
@@ -208,5 +229,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("gloomcast").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
-    except (BackwardRange, RunInProgress) as refusal:
+    except (BackwardRange, RunInProgress, upkeep.SupersededFiles) as refusal:
         raise SystemExit(f"gloomcast: {refusal}") from None

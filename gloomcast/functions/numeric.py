@@ -26,15 +26,20 @@ def round_half_up(value: Column, places: int) -> Column:
 
 
 def round_to_tenth(name: str) -> Column:
-    """A column at one decimal, equal to Python's ``round(value, 1)``.
+    """A column at one decimal, equal to Python's ``round(value, 1)``."""
+    return F.expr(tenth_sql(f"`{name}`"))
+
+
+def tenth_sql(value: str) -> str:
+    """``round_to_tenth`` as SQL text.
 
     Only true ties such as 0.25 go to even. 0.35 is stored a little below the tie and gives 0.3,
     although multiplying it by ten lands on 3.5. Writing the product as 8x + 2x, whose terms are
     exact, recovers the error of that multiplication, and its sign settles such cases.
     """
-    scaled = f"(`{name}` * 10)"
-    error = f"((`{name}` * 8 - {scaled}) + `{name}` * 2)"
-    return F.expr(f"rint({scaled} + IF(abs({scaled} % 1) = 0.5D, sign({error}) / 4, 0)) / 10")
+    scaled = f"({value} * 10)"
+    error = f"(({value} * 8 - {scaled}) + {value} * 2)"
+    return f"rint({scaled} + IF(abs({scaled} % 1) = 0.5D, sign({error}) / 4, 0)) / 10"
 
 
 def at_nine_decimals(value: Column) -> Column:

@@ -11,7 +11,8 @@ from gloomcast.functions.lists import collect_in_order, sample_positions
 from gloomcast.functions.text import lower_case
 from gloomcast.operators.calendars import site_date_grid
 from gloomcast.operators.charts import chart_with_fallback
-from gloomcast.operators.relational import latest_per_key, lookup_join
+from gloomcast.operators.relational import latest_per_key, lookup_join, union_by_name
+from gloomcast.operators.sites import representative_sites
 from gloomcast.operators.songs import SONG, measured_songs
 from gloomcast.runtime import broadcast_if_small, spread
 from gloomcast.schemas import (
@@ -24,6 +25,7 @@ from gloomcast.schemas import (
 )
 from gloomcast.sources import decoders
 from gloomcast.sources.payloads import Feed
+from gloomcast.sources.providers import IDS_PER_BATCH
 
 CHART_SIZE = 50
 CATALOG_DAYS = 7
@@ -97,9 +99,13 @@ def tag_weather_context(charts: DataFrame, weather: DataFrame, place: str = "cou
 
 
 def listener_snapshots(
-    responses: DataFrame, song_features: DataFrame, weather: DataFrame, size: int = CHART_SIZE
+    responses: DataFrame,
+    sites: DataFrame,
+    song_features: DataFrame,
+    weather: DataFrame,
+    size: int = CHART_SIZE,
 ) -> DataFrame:
-    """One snapshot per region and date from accepted responses that carry a city and country.
+    """One snapshot per tracked region and date from accepted responses.
 
     The region's own chart beats the global one, and a newer response an older. Songs without
     measured features are left out, but the others keep the positions in their ids.
@@ -117,10 +123,12 @@ def listener_snapshots(
                 track_id, name, array(artist) AS artists, listeners AS lastfm_listeners,
                 {', '.join(AUDIO_FEATURES)}))"""
     )
-    provenance = ["response_id", "fetched_at", "country", "city", "country_name"]
+    provenance = ["response_id", "fetched_at", "country_name"]
     charts = nest_chart_snapshot(entries, track, ["pos"], provenance)
+    days = responses.select(*REGION_DAY).distinct()
+    located = lookup_join(days, representative_sites(sites), ["region"])
     return (
-        tag_weather_context(charts, weather, place="city")
+        charts.join(tag_weather_context(located, weather, place="city"), list(REGION_DAY))
         .withColumnRenamed("response_id", "snapshot_id")
         .withColumn("source", F.lit(LISTENER_SOURCE))
         .drop("weather_city")
@@ -136,34 +144,49 @@ def latest_pages(parsed: DataFrame, feed: Feed) -> DataFrame:
 def playlist_deliveries(pages: DataFrame, batches: DataFrame) -> DataFrame:
     """Per region and date, its last response and the ``reason`` why it is incomplete, if it is.
 
-    Both inputs hold one version of each page. A complete delivery has playlist pages and feature
-    batches from 0 without a gap, and its last playlist page announces no further one.
+    Both inputs hold one version of each page. A playlist ends on its ``last_page``, the first that
+    announces no further one, and has so many ``items``. Pages and feature batches beyond that are
+    left over from a longer version. In a complete delivery the others run from 0 without a gap.
     """
     shared = (*REGION_DAY, "response_id", "fetched_at")
-    parts = pages.selectExpr(*shared, "page", "body.next IS NULL AS is_final").unionByName(
-        batches.selectExpr(*shared, "page AS batch"), allowMissingColumns=True
+    parts = [
+        pages.selectExpr(*shared, "page", "body.next", "size(body.items) AS size"),
+        batches.selectExpr(*shared, "page AS batch"),
+    ]
+    delivery = f"OVER (PARTITION BY {', '.join(REGION_DAY)})"
+    needed = (
+        union_by_name(parts)
+        .withColumn("last_page", F.expr(f"min(IF(next <> '', NULL, page)) {delivery}"))
+        .withColumn("items", F.expr(f"sum(IF(page <= last_page, size, 0)) {delivery}"))
+        .where(f"last_page IS NULL OR page <= last_page OR {_batch_in_use('batch')}")
     )
 
     def unbroken(number: str) -> str:
         return f"min({number}) = 0 AND max({number}) = count({number}) - 1"
 
-    return parts.groupBy(*REGION_DAY).agg(
+    return needed.groupBy(*REGION_DAY, "last_page", "items").agg(
         F.max("response_id").alias("response_id"),
         F.max("fetched_at").alias("fetched_at"),
         F.expr(
-            f"""CASE WHEN ({unbroken('page')} AND max_by(is_final, page)) IS NOT TRUE
-                     THEN 'incomplete_playlist'
-                     WHEN ({unbroken('batch')}) IS NOT TRUE THEN 'incomplete_features'
+            f"""CASE WHEN last_page IS NULL OR NOT ({unbroken('page')}) THEN 'incomplete_playlist'
+                     WHEN NOT coalesce({unbroken('batch')}, items = 0) THEN 'incomplete_features'
                 END AS reason"""
         ),
     )
 
 
+def _batch_in_use(number: str) -> str:
+    return f"{number} * {IDS_PER_BATCH}L < items"
+
+
 def playlist_snapshots(deliveries: DataFrame, pages: DataFrame, batches: DataFrame) -> DataFrame:
     """One snapshot per delivery: a track for each feature element that the playlist names.
 
     Tracks follow the order of the features. An id listed twice takes its last name and artists.
     """
+    extents = deliveries.select(*REGION_DAY, "last_page", "items")
+    pages = pages.join(extents, list(REGION_DAY)).where("page <= last_page")
+    batches = batches.join(extents, list(REGION_DAY)).where(_batch_in_use("page"))
     track_key = [*REGION_DAY, "track_id"]
     items = latest_per_key(decoders.decode_playlist_items(pages), track_key, ["page", "pos"])
     measured = lookup_join(

@@ -1,14 +1,16 @@
 """What the lake holds, and what it still lacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.functions.numeric import is_present
 from gloomcast.operators.calendars import calendar_of, fill_calendar, site_date_grid
-from gloomcast.operators.charts import chart_length, latest_charts
+from gloomcast.operators.charts import CHART_KEY, chart_length, latest_charts
 from gloomcast.operators.relational import union_by_name
-from gloomcast.operators.weather import SNAPSHOT_KEY, latest_weather
-from gloomcast.schemas import ALL_DAYS, INDEX
+from gloomcast.operators.scoring import city_day_index
+from gloomcast.operators.weather import SNAPSHOT_KEY, latest_weather, observed_weather
+from gloomcast.runtime import spread
+from gloomcast.schemas import ALL_DAYS, INDEX, REGION_DAY
 
 
 def pending_partitions(charts: DataFrame, weather: DataFrame, combined: DataFrame) -> DataFrame:
@@ -63,37 +65,87 @@ def site_date_gaps(sites: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def profile_records(places: DataFrame) -> DataFrame:
-    """Exact record, region and city counts per ``dataset`` and ``date``, and over all dates.
+def profile_records(places: DataFrame, by: str = "day") -> DataFrame:
+    """Exact record, region and city counts per ``dataset`` and value of ``by``, and over all.
 
     Each row of ``places`` stands for as many records as its ``records`` column says.
     """
     return (
         places.where("records > 0")
-        .groupingSets([["dataset", "date"], ["dataset"]], "dataset", "date")
+        .withColumn("value", F.col(by).cast("string"))
+        .groupingSets([["dataset", "value"], ["dataset"]], "dataset", "value")
         .agg(
+            F.when(F.grouping("value") == 1, ALL_DAYS).otherwise(F.col("value")).alias(by),
             F.sum("records").alias("row_count"),
             F.count_distinct("region").alias("regions"),
             F.count_distinct("city").alias("cities"),
         )
-        .selectExpr(
-            "dataset", f"coalesce(string(date), '{ALL_DAYS}') AS day", "* EXCEPT (dataset, date)"
-        )
+        .drop("value")
     )
 
 
-def layer_profile(charts: DataFrame, weather: DataFrame, combined: DataFrame) -> DataFrame:
-    """Profile the tracks, weather days and combined rows, without flattening any snapshot."""
+def layer_profile(
+    charts: DataFrame, weather: DataFrame, combined: DataFrame, by: str = "day"
+) -> DataFrame:
+    """Profile tracks, weather days and combined rows by day, region or city, without flattening."""
     tracks = latest_charts(charts, "city", chart_length().alias("records"))
     days = latest_weather(
         weather.selectExpr(
             *SNAPSHOT_KEY, "snapshot_id", "region", "array_size(forecast_daily.date) AS records"
         )
     )
-    landed = ("region", "city", "fetch_date AS date", "records")
+    landed = ("region", "city", "fetch_date AS day", "records")
     places = [
         tracks.selectExpr("'tracks' AS dataset", *landed),
         days.selectExpr("'weather' AS dataset", *landed),
-        combined.selectExpr("'combined' AS dataset", "region", "city", "date", "1 AS records"),
+        combined.selectExpr("'combined' AS dataset", *landed[:2], "date AS day", "1 AS records"),
     ]
-    return profile_records(union_by_name(places))
+    return profile_records(union_by_name(places), by)
+
+
+def reconcile_regions(charts: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
+    """For every source, region and date: what was expected, what came out, and where it fell short.
+
+    The ``status`` names the first stage that lost something, or is ``ok``.
+    """
+
+    def distinct(name: str, *tables: DataFrame) -> DataFrame:
+        return union_by_name(table.select(name) for table in tables).distinct()
+
+    def every(name: str, *tables: DataFrame) -> Column:
+        return F.explode(distinct(name, *tables).agg(F.collect_set(name)).scalar())
+
+    def counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+    regions = distinct("region", charts, weather, sites)
+    regions = regions.join(counted(sites, "site_count", "region"), "region", "left")
+    grid = spread(regions).withColumn("source", every("source", charts))
+    grid = grid.withColumn("fetch_date", every("fetch_date", charts, weather))
+
+    length = chart_length().cast("long").alias("formatted_tracks")
+    tracks = latest_charts(charts, F.col("track_count").alias("declared_tracks"), length)
+    cities = counted(observed_weather(weather), "weather_cities", *REGION_DAY)
+    scored = city_day_index(charts, weather).dropna(subset=INDEX)
+    scored = counted(scored.withColumnRenamed("date", "fetch_date"), "scored_cities", *CHART_KEY)
+
+    counts = ["formatted_tracks", "site_count", "weather_cities", "scored_cities"]
+    return (
+        grid.join(tracks, list(CHART_KEY), "left")
+        .join(scored, list(CHART_KEY), "left")
+        .join(cities, list(REGION_DAY), "left")
+        .withColumn("has_chart", F.col("formatted_tracks").isNotNull())
+        .fillna(0, counts)
+        .selectExpr(
+            "source",
+            *REGION_DAY,
+            "declared_tracks",
+            *counts,
+            """CASE WHEN NOT has_chart THEN 'no_chart'
+                    WHEN declared_tracks <> formatted_tracks THEN 'count_mismatch'
+                    WHEN formatted_tracks = 0 THEN 'empty_chart'
+                    WHEN weather_cities < site_count THEN 'weather_missing'
+                    WHEN scored_cities < weather_cities THEN 'unscored'
+                    ELSE 'ok' END AS status""",
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.operators.relational import nan_to_null
-from gloomcast.schemas import COMBINED, MEASURES, SERVING
+from gloomcast.schemas import COMBINED, SERVING
 
 
 def with_doc_id(combined: DataFrame) -> DataFrame:
@@ -27,13 +27,9 @@ def to_documents(combined: DataFrame) -> DataFrame:
 
 def to_serving_rows(combined: DataFrame) -> DataFrame:
     """Combined rows in the serving table's columns and types."""
-    rows = with_doc_id(combined).withColumn("exact", F.struct(*MEASURES))
-    return rows.to(SERVING)
+    return with_doc_id(combined).to(SERVING)
 
 
 def published_documents(serving: DataFrame) -> DataFrame:
-    """The serving table's documents with the exact values that they were published with."""
-    nested = {name: f"exact.{name}" for name in MEASURES}
-    nested |= {"lat": "location.lat", "lon": "location.lon"}
-    nested["track_count"] = "bigint(track_count) AS track_count"
-    return serving.selectExpr("doc_id", *[nested.get(name, name) for name in COMBINED.names])
+    """The serving table in the columns of the combined layer, after each ``doc_id``."""
+    return serving.select("*", "location.*").select("doc_id", *COMBINED.names)

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gloomcast.functions.lists import collect_in_order
-from gloomcast.functions.numeric import round_to_tenth
-from gloomcast.operators.relational import first_per_group, latest_per_key
+from gloomcast.functions.dates import SECONDS_PER_DAY
+from gloomcast.functions.numeric import round_to_tenth, tenth_sql
+from gloomcast.operators.relational import first_per_group, latest_per_key, union_by_name
+from gloomcast.operators.sites import enrich_with_site
 from gloomcast.schemas import DAILY_WEATHER, PLACE, WEATHER_MEASURES
 
 SNAPSHOT_KEY = ("city", "fetch_date")
@@ -46,40 +47,74 @@ def at_one_decimal(days: DataFrame, measures: Sequence[str] = WEATHER_MEASURES)
     return days.withColumns({measure: round_to_tenth(measure) for measure in measures})
 
 
+def with_daily_forecast(forecasts: DataFrame, rainy_below: int = CLEAR_SKY_CODE) -> DataFrame:
+    """Put ``forecast_daily`` in the place of each forecast's parsed ``body``.
+
+    These are the figures of ``daily_weather`` at one decimal and in date order, found in the row.
+    They mean nothing for a forecast that lacks readings.
+    """
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0D, (sum, value) -> sum + coalesce(value, 0))"
+
+    figures = {
+        "temp_avg": f"{total('slots.main.temp')} / size(slots)",
+        "temp_min": "array_min(slots.main.temp)",
+        "temp_max": "array_max(slots.main.temp)",
+        "humidity_avg": f"{total('slots.main.humidity')} / size(slots)",
+        "clouds_avg": f"{total('slots.clouds.all')} / size(slots)",
+        "wind_speed_avg": f"{total('slots.wind.speed')} / size(slots)",
+        "total_rain_3h": total("slots.rain.`3h`"),
+    }
+    day_of = f"floor({{}} / {SECONDS_PER_DAY})".format
+    by_day = f"""transform(
+        sort_array(array_distinct(transform(body.list, slot -> {day_of('slot.dt')}))),
+        number -> filter(body.list, slot -> {day_of('slot.dt')} <=> number))"""
+    exact = f"""transform({by_day}, slots -> struct(
+        date_from_unix_date(try_cast({day_of('slots[0].dt')} AS int)) AS date,
+        {', '.join(f'{value} AS {name}' for name, value in figures.items())},
+        exists(slots, slot -> get(slot.weather, 0).id < {rainy_below:d}) AS is_rainy))"""
+    rounded = f"""transform({exact}, day -> struct(
+        day.date AS date,
+        {', '.join(f"{tenth_sql('day.' + name)} AS {name}" for name in figures)},
+        day.is_rainy AS is_rainy))"""
+    return forecasts.withColumn("forecast_daily", F.expr(rounded)).drop("body")
+
+
 def nest_weather_snapshot(
-    forecasts: DataFrame, daily: DataFrame, observations: DataFrame
+    forecasts: DataFrame, observations: DataFrame, sites: DataFrame
 ) -> DataFrame:
-    """One snapshot per forecast, with its days in order and the current observation if any.
+    """One snapshot per site and date with a forecast: its newest, and its newest observation.
 
-    ``forecasts`` and ``observations`` have at most one row per city and fetch date.
+    Both are chosen in one aggregation, and the site is looked up only for what remains.
     """
-    days = daily.groupBy(*SNAPSHOT_KEY).agg(
-        collect_in_order(F.struct("date", *DAILY_WEATHER), "date").alias("days")
-    )
-    current = observations.selectExpr(
-        *SNAPSHOT_KEY,
-        """struct(lat, lon, timezone, array(struct(
-               dt, temp, feels_like, pressure, humidity, wind_speed, wind_deg, clouds,
-               transform(conditions, code -> named_struct('id', code)) AS weather, rain
-           )) AS data) AS current""",
-    )
-    return (
-        forecasts.join(days, list(SNAPSHOT_KEY), "left")
-        .join(current, list(SNAPSHOT_KEY), "left")
-        .selectExpr(
-            "response_id AS snapshot_id",
-            *PLACE,
-            "fetch_date",
-            "fetched_at",
-            "current",
-            "coalesce(days, array()) AS forecast_daily",
-        )
+    reading = """struct(timezone, array(struct(
+        dt, temp, feels_like, pressure, humidity, wind_speed, wind_deg, clouds,
+        transform(conditions, code -> named_struct('id', code)) AS weather, rain)) AS data)"""
+    shared = (*SNAPSHOT_KEY, "response_id")
+    parts = [
+        forecasts.selectExpr(*shared, "(response_id, fetched_at, forecast_daily) AS forecast"),
+        observations.selectExpr(*shared, f"{reading} AS reading"),
+    ]
+    newest = [
+        F.expr(f"max_by({part}, IF({part} IS NULL, NULL, response_id)) AS {part}")
+        for part in ("forecast", "reading")
+    ]
+    chosen = union_by_name(parts).groupBy(*SNAPSHOT_KEY).agg(*newest)
+    return enrich_with_site(chosen.where("forecast IS NOT NULL"), sites).selectExpr(
+        "forecast.response_id AS snapshot_id",
+        *PLACE,
+        "fetch_date",
+        "forecast.fetched_at",
+        "string(NULL) AS source",
+        "IF(reading IS NULL, NULL, struct(lat, lon, reading.timezone, reading.data)) AS current",
+        "forecast.forecast_daily",
     )
 
 
-def archive_snapshots(days: DataFrame) -> DataFrame:
+def archive_snapshots(days: DataFrame, sites: DataFrame) -> DataFrame:
     """File the newest version of each archive day as a one-day snapshot under its own date."""
-    newest = latest_per_key(days, ["city", "date"], ["response_id"])
+    newest = enrich_with_site(latest_per_key(days, ["city", "date"], ["response_id"]), sites)
     return at_one_decimal(newest, ROUNDED_ARCHIVE_MEASURES).selectExpr(
         "response_id AS snapshot_id",
         *PLACE,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gloomcast.functions.dates import in_range, on_dates
 from gloomcast.operators.charts import flatten_tracks, latest_charts, of_sources
 from gloomcast.operators.relational import distinct_dates, latest_per_key
+from gloomcast.operators.songs import SONG
 from gloomcast.operators.weather import flatten_weather, latest_weather
 from gloomcast.plans.combine import combine_formatted
 from gloomcast.plans.ingest import ingest_archive_weather, ingest_catalog_charts
@@ -45,10 +46,11 @@ def backfill(
     pending = pending_dates([charts, weather], done=lake.combined.dates())
     if pending:
         tracks = flatten_tracks(latest_charts(charts))
+        days = flatten_weather(latest_weather(weather))
         run_together(
             lake.spark,
-            lambda: _fill_in(lake.tracks, tracks, pending, source=[source]),
-            lambda: _fill_in(lake.weather, flatten_weather(latest_weather(weather)), pending),
+            lambda: _bring_up_to_date(lake.tracks, tracks, pending, source=[source]),
+            lambda: _bring_up_to_date(lake.weather, days, pending),
         )
         combine_formatted(lake, [source], pending)
     logger.info("backfilled %d dates", len(pending))
@@ -68,12 +70,17 @@ def backfill_from_archive(lake: Lake, tables: Tables) -> list[date]:
         lambda: ingest_archive_weather(
             lake, responses, sites, zero_is_missing=False, wind_divisor=KMH_PER_METRE_PER_SECOND
         ),
-        lambda: ingest_catalog_charts(lake, catalogs, sites, tables["song_features"]),
+        lambda: ingest_catalog_charts(lake, catalogs, sites, _catalog_measurements(tables)),
     )
     charts = scan_raw_charts(lake, [CATALOG_SOURCE])
     return backfill(lake, charts, scan_raw_weather(lake), CATALOG_SOURCE)
 
 
+def adopt_history(lake: Lake, history: DataFrame) -> int:
+    """Lay out earlier scores as the combined layer, on the dates that it lacks; return how many."""
+    return lake.combined.replace(history.where(~on_dates("date", lake.combined.dates())))
+
+
 def pending_dates(inputs: Collection[DataFrame], done: Collection[date]) -> list[date]:
     """The fetch dates that every input has and that are not done. Done dates are never read."""
     first, *others = (
@@ -96,6 +103,26 @@ def read_history(lake: Lake, preferred_source: str) -> DataFrame:
     return history.union(settled)
 
 
-def _fill_in(target: Dataset, rows: DataFrame, dates: Collection[date], **scope) -> None:
-    if missing := set(dates) - set(target.dates(**scope)):
-        target.replace(rows.where(on_dates("fetch_date", missing)))
+def _bring_up_to_date(target: Dataset, rows: DataFrame, dates: Collection[date], **scope) -> None:
+    """Write the dates whose stored rows are missing, or are not what the inputs now give."""
+    stored = set(dates).intersection(target.dates(**scope))
+    current = set()
+    if stored:
+        fresh = rows.where(on_dates("fetch_date", stored))
+        current = _digests(fresh, target) & _digests(target.read(stored, **scope), target)
+    if stale := set(dates).difference(day for day, _ in current):
+        outdated = target.partitions(stale, **scope)
+        target.replace(rows.where(on_dates("fetch_date", stale)), outdated)
+
+
+def _digests(rows: DataFrame, target: Dataset) -> set[tuple]:
+    row_hash = F.xxhash64(F.to_json(F.struct(*target.schema.names))).cast("decimal(38, 0)")
+    return set(map(tuple, rows.groupBy("fetch_date").agg(F.sum(row_hash)).collect()))
+
+
+def _catalog_measurements(tables: Tables) -> DataFrame:
+    """The measurements made for the catalogues, and for the songs that those lack, any others."""
+    if "catalog_features" not in tables:
+        return tables["song_features"]
+    own = tables["catalog_features"]
+    return own.union(tables["song_features"].join(own, list(SONG), "left_anti").select(own.columns))

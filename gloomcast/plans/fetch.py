@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gloomcast.operators.relational import lookup_join
+from gloomcast.operators.chart_building import latest_pages
+from gloomcast.operators.relational import lookup_join, union_by_name
 from gloomcast.operators.sites import representative_sites, site_dimension
 from gloomcast.runtime import materialize, small_frame
 from gloomcast.schemas import GLOBAL_CHART, STRING, record
@@ -27,6 +28,34 @@ from gloomcast.sources.providers import (
 from gloomcast.sources.tables import Tables
 
 
+def planned_requests(
+    sites: DataFrame, country_names: DataFrame, playlists: DataFrame, pages: DataFrame
+) -> DataFrame:
+    """The ``feed``, ``request_key``, ``page`` and ``url`` of each call that a fetch would make.
+
+    Nothing is sent, so this can be checked against the providers' quotas beforehand. A playlist's
+    further pages and its feature batches depend on the answers, and are planned from the last
+    date on which its ``pages`` landed.
+    """
+    readable = latest_pages(payloads.parse(pages, payloads.PLAYLIST), payloads.PLAYLIST)
+    last_day = F.max("fetch_date").over(Window.partitionBy("region"))
+    known = readable.join(playlists, "region", "left_semi").withColumn("last_day", last_day)
+    known = materialize(known.where("fetch_date = last_day"))
+    onward = known.selectExpr("region", "page + 1 AS page", "body.next AS url")
+    names = _chart_names(_charted_regions(sites, country_names))
+    plans = [
+        (weather_requests(sites), "endpoint", "city", "0"),
+        (chart_requests(names), "'chart'", "country_name", "0"),
+        (playlist_requests(playlists), "'playlist'", "region", "0"),
+        (onward.where("url <> ''"), "'playlist'", "region", "page"),
+        (feature_requests(decoders.decode_playlist_pages(known)), "'features'", "region", "page"),
+    ]
+    return union_by_name(
+        requests.selectExpr(f"{feed} AS feed", f"{key} AS request_key", f"{page} AS page", "url")
+        for requests, feed, key, page in plans
+    )
+
+
 def fetch_weather(tables: Tables, providers: Providers, sites: DataFrame, day: date) -> DataFrame:
     """Land the forecast and the current weather of every site."""
     return tables.land("weather_responses", providers.fetch(weather_requests(sites)), day)
@@ -44,10 +73,8 @@ def fetch_listener_charts(
     tables: Tables, providers: Providers, sites: DataFrame, country_names: DataFrame, day: date
 ) -> DataFrame:
     """Land each region's chart, and the global one too where the region's own has no entries."""
-    leading = sites.join(representative_sites(sites), "city", "left_semi")
-    regions = site_dimension(leading, country_names).select("region", "country_name")
-    world = small_frame(tables.spark, [(GLOBAL_CHART,)], record(country_name=STRING))
-    charts = materialize(providers.fetch(chart_requests(regions.drop("region").union(world))))
+    regions = _charted_regions(sites, country_names)
+    charts = materialize(providers.fetch(chart_requests(_chart_names(regions))))
 
     filled = payloads.parse(charts, payloads.CHART).where("size(body.tracks.track) > 0")
     unserved = lookup_join(regions, filled, ["country_name"], "left_anti")
@@ -63,3 +90,13 @@ def fetch_playlists(
     pages = tables.land("playlist_pages", answers, day)
     tracks = decoders.decode_playlist_pages(payloads.parse(pages, payloads.PLAYLIST))
     return pages, tables.land("feature_batches", providers.fetch(feature_requests(tracks)), day)
+
+
+def _charted_regions(sites: DataFrame, country_names: DataFrame) -> DataFrame:
+    leading = sites.join(representative_sites(sites), "city", "left_semi")
+    return site_dimension(leading, country_names).select("region", "country_name")
+
+
+def _chart_names(regions: DataFrame) -> DataFrame:
+    world = small_frame(regions.sparkSession, [(GLOBAL_CHART,)], record(country_name=STRING))
+    return regions.select("country_name").union(world)

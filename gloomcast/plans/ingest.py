@@ -19,22 +19,20 @@ from pyspark.sql import functions as F
 from gloomcast.functions.dates import on_dates
 from gloomcast.operators import chart_building, weather
 from gloomcast.operators.charts import CHART_KEY
-from gloomcast.operators.relational import (
-    distinct_dates,
-    latest_per_key,
-    lookup_join,
-    union_by_name,
-)
-from gloomcast.operators.sites import enrich_with_site, representative_sites
-from gloomcast.runtime import cached, materialize, run_together
+from gloomcast.operators.relational import distinct_dates, lookup_join, union_by_name
+from gloomcast.runtime import broadcast_if_small, cached, materialize, run_together
 from gloomcast.schemas import CATALOG_SOURCE, LISTENER_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources import decoders, payloads
 from gloomcast.sources.dataset import Dates
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.payloads import ARCHIVE, CHART, CURRENT, FEATURES, FORECAST, PLAYLIST, Feed
+from gloomcast.sources.raw import merge_snapshots
 
 logger = logging.getLogger(__name__)
 
+# With the source in the key, live and archived weather of one city and day never erase each other.
+_WEATHER_KEY = (*weather.SNAPSHOT_KEY, "source")
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -48,31 +46,28 @@ def ingest_weather(
     """Write one snapshot per city and date, from its newest usable forecast and observation."""
     live = responses.where(F.col("endpoint").isin(FORECAST.name, CURRENT.name))
     responses, dates = _on_dates(live, dates)
+    responses = _mark_strangers(responses, sites, "city")
     with (
-        cached(_check_weather(responses, sites, FORECAST)) as checked_forecasts,
-        cached(_check_weather(responses, sites, CURRENT)) as checked_readings,
+        cached(weather.with_daily_forecast(_check(responses, FORECAST))) as checked_forecasts,
+        cached(_check(responses, CURRENT)) as checked_readings,
     ):
         forecasts, bad_forecasts = payloads.quarantine(checked_forecasts, FORECAST)
         readings, bad_readings = payloads.quarantine(checked_readings, CURRENT)
-        forecasts = _newest_per_city(forecasts)
-        snapshots = weather.nest_weather_snapshot(
-            forecasts,
-            weather.at_one_decimal(_daily_figures(forecasts)),
-            _newest_per_city(decoders.decode_current_weather(readings)),
-        )
-        write = partial(lake.raw_weather.upsert, snapshots, weather.SNAPSHOT_KEY, dates)
+        observations = decoders.decode_current_weather(readings)
+        snapshots = weather.nest_weather_snapshot(forecasts, observations, sites)
+        write = partial(merge_snapshots, lake.raw_weather, snapshots, _WEATHER_KEY, dates)
         return _write(lake, write, [bad_forecasts, bad_readings], [FORECAST, CURRENT], dates)
 
 
-def same_day_forecasts(responses: DataFrame, sites: DataFrame) -> DataFrame:
-    """The weather that charts are tagged with, straight from responses instead of the raw layer.
-
-    Only the forecasts of the cities that stand for their region are parsed.
-    """
-    relevant = lookup_join(responses, representative_sites(sites), ["city"], "left_semi")
-    forecasts, _ = payloads.quarantine(payloads.validate(relevant, FORECAST), FORECAST)
-    days = _daily_figures(_newest_per_city(forecasts)).where("date = fetch_date")
-    return days.withColumnRenamed("response_id", "snapshot_id")
+def same_day_forecasts(responses: DataFrame) -> DataFrame:
+    """The weather that charts are tagged with, straight from responses instead of the raw layer."""
+    forecasts, _ = payloads.quarantine(payloads.validate(responses, FORECAST), FORECAST)
+    own_days = weather.with_daily_forecast(forecasts).selectExpr(
+        *weather.SNAPSHOT_KEY,
+        "response_id AS snapshot_id",
+        "get(filter(forecast_daily, day -> day.date = fetch_date), 0).is_rainy AS is_rainy",
+    )
+    return weather.latest_weather(own_days).dropna(subset="is_rainy")
 
 
 def ingest_archive_weather(
@@ -83,12 +78,12 @@ def ingest_archive_weather(
     wind_divisor: float = 1.0,
 ) -> IngestReport:
     """Write each day that the archive responses cover as a snapshot under its own date."""
-    with cached(_check_weather(responses, sites, ARCHIVE)) as checked:
+    responses = _mark_strangers(ARCHIVE.select(responses), sites, "city")
+    with cached(_check(responses, ARCHIVE)) as checked:
         accepted, rejected = payloads.quarantine(checked, ARCHIVE)
         days = decoders.decode_archive_daily(accepted, zero_is_missing, wind_divisor)
-        snapshots = weather.archive_snapshots(days)
-        # With the source in the key, a live snapshot of the same city and day is not overwritten.
-        write = partial(lake.raw_weather.upsert, snapshots, [*weather.SNAPSHOT_KEY, "source"])
+        snapshots = weather.archive_snapshots(days, sites)
+        write = partial(merge_snapshots, lake.raw_weather, snapshots, _WEATHER_KEY)
         return _write(lake, write, [rejected], [ARCHIVE])
 
 
@@ -102,10 +97,9 @@ def ingest_listener_charts(
 ) -> IngestReport:
     """Write each tracked region's top chart, with measured features and that day's weather tag."""
     responses, dates = _on_dates(responses, dates)
-    located = lookup_join(responses, representative_sites(sites), ["region"], "left")
-    with cached(_check(located, CHART, "IF(city IS NULL, 'unknown_region', NULL)")) as checked:
+    with cached(_check(_mark_strangers(responses, sites, "region"), CHART)) as checked:
         accepted, rejected = payloads.quarantine(checked, CHART)
-        snapshots = chart_building.listener_snapshots(accepted, song_features, city_weather)
+        snapshots = chart_building.listener_snapshots(accepted, sites, song_features, city_weather)
         write = _chart_writer(lake, snapshots, LISTENER_SOURCE, dates)
         return _write(lake, write, [rejected], [CHART], dates)
 
@@ -125,7 +119,7 @@ def ingest_playlist_charts(
         batches, bad_batches = payloads.quarantine(checked_batches, FEATURES)
         pages = chart_building.latest_pages(pages, PLAYLIST)
         batches = chart_building.latest_pages(batches, FEATURES)
-        deliveries = chart_building.playlist_deliveries(pages, batches)
+        deliveries = materialize(chart_building.playlist_deliveries(pages, batches))
         complete, incomplete = payloads.quarantine(
             deliveries.withColumn("payload", F.lit(None).cast("string")), PLAYLIST
         )
@@ -150,7 +144,8 @@ def ingest_catalog_charts(
     lists = decoders.decode_catalog_lists(payloads.parse(catalogs, payloads.CATALOG))
     tracks = materialize(chart_building.catalog_tracks(lists, song_features))
     snapshots = chart_building.catalog_snapshots(tracks, sites, seed=seed)
-    written = lake.raw_charts.unshuffled().upsert(snapshots, CHART_KEY, source=[CATALOG_SOURCE])
+    target = lake.raw_charts.unshuffled()
+    written = merge_snapshots(target, snapshots, CHART_KEY, source=[CATALOG_SOURCE])
     logger.info("sampled %d charts from the catalogues", written)
     return written
 
@@ -162,31 +157,26 @@ def _on_dates(responses: DataFrame, dates: Dates) -> tuple[DataFrame, Dates]:
     return responses.where(on_dates("fetch_date", dates)), dates
 
 
-def _check(responses: DataFrame, feed: Feed, further_reason: str = "NULL") -> DataFrame:
-    """Validated responses, small enough to cache: only rejected ones keep their payload."""
-    return (
-        payloads.validate(responses, feed)
-        .withColumn("reason", F.expr(f"coalesce(reason, {further_reason})"))
-        .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
-    )
-
-
-def _check_weather(responses: DataFrame, sites: DataFrame, feed: Feed) -> DataFrame:
-    located = enrich_with_site(responses, sites, "left")
-    return _check(located, feed, "IF(region IS NULL, 'unknown_city', NULL)")
+def _mark_strangers(responses: DataFrame, sites: DataFrame, place: str) -> DataFrame:
+    """Give an ``objection`` to the responses whose city or region is that of no site.
 
-
-def _newest_per_city(responses: DataFrame) -> DataFrame:
-    return latest_per_key(responses, weather.SNAPSHOT_KEY, ["response_id"])
+    Such places are few and are found from that column alone, so no payload need be shuffled.
+    """
+    strangers = responses.select(place).distinct().join(sites, place, "left_anti")
+    strangers = materialize(strangers.withColumn("objection", F.lit(f"unknown_{place}")))
+    return lookup_join(responses, broadcast_if_small(strangers), [place], "left")
 
 
-def _daily_figures(forecasts: DataFrame) -> DataFrame:
-    slots = decoders.decode_forecast_slots(forecasts).withColumnRenamed("slot_date", "date")
-    return weather.daily_weather(slots, [*weather.SNAPSHOT_KEY, "response_id", "date"])
+def _check(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Validated responses, small enough to cache: only rejected ones keep their payload."""
+    checked = payloads.validate(responses, feed)
+    if "objection" in responses.columns:
+        checked = checked.withColumn("reason", F.coalesce("reason", "objection")).drop("objection")
+    return checked.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
 
 def _chart_writer(lake: Lake, snapshots: DataFrame, source: str, dates: Dates) -> Callable[[], int]:
-    return partial(lake.raw_charts.upsert, snapshots, CHART_KEY, dates, source=[source])
+    return partial(merge_snapshots, lake.raw_charts, snapshots, CHART_KEY, dates, source=[source])
 
 
 def _write(

@@ -31,10 +31,11 @@ RETRY_EXPORT = "retries"
 def publish_serving_table(lake: Lake, combined: DataFrame) -> int:
     """Make rows of the combined layer the serving table's whole content, and return their number.
 
-    Without any rows, the table is left as it was.
+    The old content gives way only once all the new is written. Without any rows, or if writing
+    them fails, the table is left as it was.
     """
-    rows = to_serving_rows(combined)
-    published = 0 if rows.isEmpty() else lake.serving.unshuffled().overwrite(rows)
+    rows, table = to_serving_rows(combined), lake.serving.unshuffled()
+    published = 0 if rows.isEmpty() else table.replace(rows, table.partitions())
     logger.info("published %d documents", published)
     return published
 
@@ -46,9 +47,9 @@ def publish_day(lake: Lake, combined: DataFrame, day: date | None = None) -> int
 
 
 def publish_dates(lake: Lake, combined: DataFrame, dates: Collection[date]) -> int:
-    """Replace the documents of some dates. Other dates, and dates without rows, are kept."""
+    """Replace the documents of some dates, by none if a date has no rows. Others are kept."""
     rows = to_serving_rows(combined.where(on_dates("date", dates)))
-    published = lake.serving.for_dates(dates).replace(rows)
+    published = lake.serving.for_dates(dates).replace(rows, lake.serving.partitions(dates))
     logger.info("published %d documents", published)
     return published
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from gloomcast.operators.charts import of_sources
 from gloomcast.operators.weather import observed_weather
 from gloomcast.plans import formatting, ingest
 from gloomcast.plans.combine import combine_formatted
@@ -88,8 +89,14 @@ class DayRun:
         return combine_formatted(self.lake, [self.source], [self.day], self.neutral).rows_written
 
     def publish(self) -> int:
-        layer = self.lake.neutral_combined if self.neutral else self.lake.combined
-        return publish_dates(self.lake, layer.read([self.day], source=[self.source]), [self.day])
+        """Serve the day's scores. If they were withdrawn, so are this source's documents."""
+        lake, dates, sources = self.lake, [self.day], [self.source]
+        layer = lake.neutral_combined if self.neutral else lake.combined
+        folders = layer.partitions(dates, source=sources).values()
+        if all(folder.is_empty() for folder in folders):
+            if not folders or of_sources(lake.serving.read(dates), sources).isEmpty():
+                return 0
+        return publish_dates(lake, layer.read(dates, source=sources), dates)
 
 
 def _in_turn(run: StageRunner, stages: list[Stage]) -> Callable[[], None]:

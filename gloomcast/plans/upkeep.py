@@ -2,56 +2,97 @@
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.operators.charts import landing_history, latest_charts
 from gloomcast.operators.relational import nan_to_null, union_by_name
-from gloomcast.runtime import run_together
-from gloomcast.schemas import STRING, record
-from gloomcast.sources import payloads, raw
+from gloomcast.runtime import materialize, run_together
+from gloomcast.sources import files, payloads, raw
 from gloomcast.sources.dataset import TEXT_LINES, Dataset, Dates
 from gloomcast.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
 
+class SupersededFiles(RuntimeError):
+    """The target of a copy holds files that a rerun has since replaced at the source."""
+
+
 def replicate_partitions(source: Lake, target: Lake, dates: Dates = None) -> int:
     """Copy some dates of the raw, formatted and combined layers; return the number of records.
 
-    Dates that the source lacks stay as they are at the target, and swapping the lakes restores a
-    copy. Tasks copy file by file without a shuffle. Dropped documents arrive as JSON Lines.
+    A partition takes the place of the target's, also one that was emptied. Those that the source
+    never had stay as they are, and swapping the lakes restores a copy. Tasks copy without a
+    shuffle. What collectors wrote keeps its path and bytes, and is not counted.
     """
-    if raw.has_documents(source, dates):
-        copies = [
-            partial(target.raw_charts.replace, raw.scan_raw_charts(source, dates=dates)),
-            partial(target.raw_weather.replace, raw.scan_raw_weather(source, dates)),
-        ]
-    else:
-        copies = [
-            partial(_copy, _as_lines(source.raw_charts), _as_lines(target.raw_charts), dates),
-            partial(_copy, _as_lines(source.raw_weather), _as_lines(target.raw_weather), dates),
-        ]
+    raw_layers = (source.raw_charts, target.raw_charts), (source.raw_weather, target.raw_weather)
+    copies = [partial(_copy_lines, *pair, dates) for pair in raw_layers]
     pairs = zip(source.derived_layers, target.derived_layers, strict=True)
     copies += [partial(_copy, original, replica, dates) for original, replica in pairs]
     copied = sum(run_together(source.spark, *copies))
-    logger.info("copied %d records to %s", copied, target.root)
+
+    raw_files = files.list_files(source.root, "raw/", dates)
+    collected = raw_files.where(~raw.written_by_spark(F.substring_index("path", "/", -1)))
+    documents = files.copy_files(collected, source.root, target.root)
+    logger.info("copied %d records and %d documents to %s", copied, documents, target.root)
     return copied
 
 
-def _copy(original: Dataset, replica: Dataset, dates: Dates) -> int:
-    return replica.unshuffled().replace(original.read(dates)) if original.path.exists() else 0
+def _copy(original: Dataset, replica: Dataset, dates: Dates, wanted: Column | None = None) -> int:
+    if not (partitions := original.partitions(dates)):
+        return 0
+    rows = original.read(dates)
+    return replica.unshuffled().replace(rows if wanted is None else rows.where(wanted), partitions)
+
+
+def _copy_lines(original: Dataset, replica: Dataset, dates: Dates) -> int:
+    """Copy JSON Lines as plain text, which is exact and needs no parsing."""
+    lines = raw.written_by_spark(F.col("_metadata.file_name"))
+    return _copy(original.as_text(TEXT_LINES), replica.as_text(TEXT_LINES), dates, lines)
 
 
-def _as_lines(dataset: Dataset) -> Dataset:
-    """JSON Lines as plain text, which copies exactly and without being parsed."""
-    keys = {name: dataset.schema[name].dataType for name in dataset.partition_by}
-    return dataclasses.replace(dataset, schema=record(value=STRING, **keys), format=TEXT_LINES)
+def sync_files(source: Lake, target: Lake, dates: Dates = None) -> int:
+    """Copy the data files of some dates with their names and bytes; return how many were written.
+
+    Files that the target already has are left alone, and swapping the lakes restores a copy.
+    Nothing is ever deleted. A partition that was rewritten since its last copy has files of new
+    names, which would double its rows beside the old ones. It is therefore left as it was, and
+    reported once all else is copied; ``replicate_partitions`` can replace it.
+    """
+    folder = F.regexp_extract("path", "^(.*)/", 1).alias("folder")
+    originals, replicas = (
+        materialize(files.list_files(lake.root, dates=dates).select("path", folder))
+        for lake in (source, target)
+    )
+    leftovers = replicas.join(originals, "path", "left_anti")
+    leftovers = leftovers.where(raw.written_by_spark(F.substring_index("path", "/", -1)))
+    blocked = leftovers.select("folder").distinct().join(originals, "folder", "left_semi")
+    blocked = materialize(blocked)
+    free = originals.join(blocked, "folder", "left_anti")
+    written = files.copy_files(free, source.root, target.root)
+    logger.info("copied %d files to %s", written, target.root)
+    if example := blocked.first():
+        raise SupersededFiles(
+            f"{blocked.count()} folders hold older files and were not copied, "
+            f"such as {target.root / example.folder}"
+        )
+    return written
+
+
+def archive_responses(lake: Lake, responses: DataFrame, dataset: str) -> int:
+    """Keep each payload as it came, in ``raw/<dataset>/<date>/<id>.json``; return how many are new.
+
+    These files are not snapshots, so give them a lake that is not also formatted.
+    """
+    parts = F.lit(dataset), F.col("fetch_date").cast("string"), "response_id"
+    file = {"path": F.format_string("raw/%s/%s/%d.json", *parts), "content": F.col("payload")}
+    landed = payloads.distinct_responses(responses.dropna(subset="payload"))
+    return files.write_files(landed.withColumns(file), lake.root)
 
 
 def count_records(lake: Lake) -> DataFrame:

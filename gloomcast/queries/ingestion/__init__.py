@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gloomcast.operators.chart_building import position_in_id
 from gloomcast.operators.weather import flatten_weather
-from gloomcast.plans import ingest
+from gloomcast.plans import fetch, ingest
 from gloomcast.schemas import (
     AUDIO_FEATURES,
     CATALOG_SOURCE,
@@ -19,6 +19,13 @@ from gloomcast.sources.raw import scan_raw_charts, scan_raw_weather
 from gloomcast.sources.tables import Tables
 
 
+def plan_provider_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls for weather, charts, playlist pages and features that a fetch would make."""
+    tables = Tables(spark, data_dir)
+    inputs = (tables[name] for name in ("sites", "country_names", "playlists", "playlist_pages"))
+    return fetch.planned_requests(*inputs)
+
+
 def ingest_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn forecast and current-weather responses into daily snapshots per city."""
     tables, lake = Tables(spark, data_dir), Lake(spark, root)
@@ -41,7 +48,7 @@ def ingest_listener_charts(
 ) -> DataFrame:
     """Turn listener-chart responses into top-50 snapshots with features and a weather tag."""
     tables, lake = Tables(spark, data_dir), Lake(spark, root)
-    weather = ingest.same_day_forecasts(tables["weather_responses"], tables["sites"])
+    weather = ingest.same_day_forecasts(tables["weather_responses"])
     ingest.ingest_listener_charts(
         lake, tables["chart_responses"], tables["sites"], tables["song_features"], weather
     )

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from gloomcast.functions.dates import on_dates
 from gloomcast.operators import bulk_results
 from gloomcast.operators.charts import listener_charts
-from gloomcast.operators.documents import published_documents, to_serving_rows
+from gloomcast.operators.documents import published_documents, to_serving_rows, with_doc_id
 from gloomcast.operators.relational import distinct_dates, last_date, nan_to_null
 from gloomcast.operators.scoring import city_day_index
 from gloomcast.plans import backfill, publish, runs
-from gloomcast.schemas import CATALOG_SOURCE, INDEX
+from gloomcast.schemas import CATALOG_SOURCE, INDEX, LISTENER_SOURCE
 from gloomcast.sources.bulk_files import read_bulk_ndjson
 from gloomcast.sources.lake import Lake
+from gloomcast.sources.search_index import load_requests
 from gloomcast.sources.tables import Tables, read_table
 
 
 def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Take the last date of the listener charts from responses to published documents."""
+    """Run the last date of the listener charts; its published documents, at full precision."""
     tables, lake = Tables(spark, data_dir), Lake(spark, root)
     if day := last_date(tables["chart_responses"], "fetch_date"):
         runs.daily_run(lake, tables, day)
-    return published_documents(lake.serving.read())
+    scored = with_doc_id(lake.combined.read([day], source=[LISTENER_SOURCE])).drop("location")
+    return scored.join(lake.serving.read([day]), "doc_id", "left_semi")
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -40,9 +42,10 @@ def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -
 def backfill_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The history after every date that was ready but missing from it has been scored."""
     tables, lake = Tables(spark, data_dir), Lake(spark, root)
-    lake.combined.replace(tables["mood_history"])
-    pending = backfill.backfill(lake, tables["chart_snapshots"], tables["weather_snapshots"])
-    return nan_to_null(lake.combined.read()).withColumn("backfilled", on_dates("date", pending))
+    backfill.adopt_history(lake, tables["mood_history"])
+    backfill.backfill(lake, tables["chart_snapshots"], tables["weather_snapshots"])
+    inherited = on_dates("date", distinct_dates(tables["mood_history"], "date"))
+    return nan_to_null(lake.combined.read()).withColumn("backfilled", ~inherited)
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -61,7 +64,7 @@ def publish_day(spark: SparkSession, data_dir: str, root: str | None = None) ->
         *identity.split(", "),
         "location.lat AS location_lat",
         "location.lon AS location_lon",
-        f"* EXCEPT ({identity}, location, exact)",
+        f"* EXCEPT ({identity}, location)",
     )
 
 
@@ -83,6 +86,13 @@ def publish_history(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
+def plan_search_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the history, and list the requests that would create, fill and refresh its index."""
+    lake = Lake(spark, root)
+    publish.publish_history(lake, read_table(spark, data_dir, "mood_history"))
+    return load_requests(read_bulk_ndjson(lake, publish.HISTORY_EXPORT))
+
+
 def upsert_serving_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Serve the history, merge newly scored listener charts into it, and show what changed."""
     tables, lake = Tables(spark, data_dir), Lake(spark, root)

@@ -9,13 +9,20 @@ from gloomcast.schemas import AVERAGED_FEATURES
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables
 from gloomcast.streaming import layers, responses, scores
-from gloomcast.streaming.feeds import replay
+from gloomcast.streaming.feeds import files_for_batches, replay
 
 
 def _replay(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return run_together(spark, *[partial(replay, Tables(spark, data_dir), name) for name in names])
 
 
+def _scored_lake(spark: SparkSession, data_dir: str) -> tuple[Lake, int]:
+    """A lake whose combined layer is the history, and a third of the number of its files."""
+    lake = Lake(spark)
+    lake.combined.replace(Tables(spark, data_dir)["mood_history"])
+    return lake, files_for_batches(len(lake.combined.read().inputFiles()), 3)
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined layer, kept current as chart and weather snapshots land in either order."""
     feeds = _replay(spark, data_dir, "chart_snapshots", "weather_snapshots")
@@ -38,7 +45,7 @@ def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's most recent observation, even when stale readings arrive later."""
     feeds = _replay(spark, data_dir, "weather_responses")
-    return responses.keep_latest_conditions(Lake(spark), *feeds).read()
+    return responses.keep_latest_conditions(Lake(spark), *feeds).read().drop("dt", "bucket")
 
 
 def stream_playlist_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +62,10 @@ def stream_bulk_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts, means and extremes per mood label, kept current as scores arrive."""
-    feeds = _replay(spark, data_dir, "mood_history")
-    return scores.keep_dashboard_totals(Lake(spark), *feeds).read()
+    return scores.keep_dashboard_totals(*_scored_lake(spark, data_dir)).read()
 
 
 def stream_gloomy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's spells of three or more gloomy days in a row, tracked as scores arrive."""
-    runs = scores.keep_gloomy_runs(Lake(spark), *_replay(spark, data_dir, "mood_history"))
+    runs = scores.keep_gloomy_runs(*_scored_lake(spark, data_dir))
     return scores.gloomy_spells(runs.read())

@@ -7,8 +7,12 @@ from gloomcast.operators.charts import flatten_tracks, latest_charts
 from gloomcast.operators.scoring import city_day_index
 from gloomcast.operators.weather import flatten_weather, latest_weather
 from gloomcast.plans import upkeep
+from gloomcast.plans.backfill import adopt_history
 from gloomcast.runtime import run_together
+from gloomcast.schemas import LISTENER_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources import inventory, payloads
+from gloomcast.sources.dataset import Dates
+from gloomcast.sources.files import with_sha256
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables, read_table
 
@@ -65,6 +69,26 @@ def replicate_lake(
     return upkeep.count_records(replica)
 
 
+def sync_lake_files(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    replica_root: str | None = None,
+    dates: Dates = None,
+    prefix: str = "raw/",
+) -> DataFrame:
+    """File the chart responses and the history, copy the files, and list the copy under a path."""
+    tables, lake, replica = Tables(spark, data_dir), Lake(spark, root), Lake(spark, replica_root)
+    run_together(
+        spark,
+        lambda: upkeep.archive_responses(lake, tables["chart_responses"], LISTENER_SOURCE),
+        lambda: upkeep.archive_responses(lake, tables["playlist_pages"], PLAYLIST_SOURCE),
+        lambda: adopt_history(lake, tables["mood_history"]),
+    )
+    upkeep.sync_files(lake, replica, dates)
+    return with_sha256(inventory.lake_files(replica, prefix).drop("layer"), replica.root)
+
+
 def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the stored history and freshly computed days, keeping every version of a city-day."""
     tables, stored, computed = Tables(spark, data_dir), Lake(spark).combined, Lake(spark).combined
@@ -85,6 +109,13 @@ def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.layer_profile(*_layers(spark, data_dir))
 
 
+def reconcile_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's tracks and cities per source and date, and where the day fell short."""
+    tables = Tables(spark, data_dir)
+    snapshots = tables["chart_snapshots"], tables["weather_snapshots"]
+    return coverage.reconcile_regions(*snapshots, tables["sites"])
+
+
 def site_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site-days without a usable score, as a work list for fetching them again."""
     tables = Tables(spark, data_dir)

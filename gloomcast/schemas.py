@@ -187,8 +187,7 @@ COMBINED = record(
     source=STRING,
 )
 
-# Like a search index, the serving table narrows its queryable measures to 32 bits and keeps the
-# values of the published document beside them, in `exact`.
+# Like a search index, the serving table narrows its measures to 32 bits.
 SERVING = record(
     doc_id=STRING,
     city=STRING,
@@ -204,5 +203,4 @@ SERVING = record(
     mood_category=STRING,
     computation_date=DATE,
     source=STRING,
-    exact=record(**dict.fromkeys(MEASURES, DOUBLE)),
 )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gloomcast.runtime import cached, small_frame
-from gloomcast.schemas import DATE
+from gloomcast.schemas import DATE, STRING, record
 from gloomcast.sources.paths import StorePath
 
 Dates = Collection[date | str] | None
@@ -70,6 +70,11 @@ class Dataset:
         """
         return self.unshuffled() if dates is not None and len(dates) <= _FEW_DATES else self
 
+    def as_text(self, format: FileFormat) -> Dataset:
+        """The same files as unparsed text, in a column ``value``."""
+        keys = {name: self.schema[name].dataType for name in self.partition_by}
+        return dataclasses.replace(self, schema=record(value=STRING, **keys), format=format)
+
     @property
     def date_column(self) -> str:
         return next(name for name in self.partition_by if self.schema[name].dataType == DATE)
@@ -92,8 +97,9 @@ class Dataset:
     def dates(self, **scope: Values) -> list[date]:
         """The dates that hold data, found by listing alone."""
         stored = self.partitions(**scope)
-        filled = [key for key, folder in stored.items() if not folder.is_empty()]
-        return sorted(map(date.fromisoformat, self._dates_of(filled)))
+        position = self.partition_by.index(self.date_column)
+        filled = {key[position] for key, folder in stored.items() if not folder.is_empty()}
+        return sorted(map(date.fromisoformat, filled))
 
     def read(self, dates: Dates = None, **scope: Values) -> DataFrame:
         """The rows in scope. Missing folders are skipped, and missing columns read as null."""
@@ -115,29 +121,25 @@ class Dataset:
         self.recover()
         return self._replace(rows, recomputed)
 
-    def add_partitions(self, rows: DataFrame) -> set[str]:
-        """Write the partitions that ``rows`` fall in, and return their dates as text."""
-        written = self._save(rows, "dynamic", track_partitions=True)
-        return self._dates_of(written["partitions"])
-
     def upsert(
         self, rows: DataFrame, key: Collection[str], dates: Dates = None, **scope: Values
     ) -> int:
         """Replace the stored rows that share a ``key`` with ``rows``, and add the others.
 
-        The rows must lie in the scope, and the key must determine the date. Only the dates that
-        the rows fall on are read and written. Returns the number of rows merged in.
+        The rows must lie in the scope, and the key must determine the date. Nulls in it are equal.
+        Only the rows' dates are read and written. Returns the number of rows merged in.
         """
         self.recover()
         if not self.partitions(dates, **scope):
             return self.for_dates(dates)._replace(rows)
         with cached(rows):
             counts = dict(rows.groupBy(self.date_column).count().collect())
-            kept = self.read(counts, **scope).join(rows.select(*key), list(key), "left_anti")
+            stored = self.read(counts, **scope).withColumn("_key", F.struct(*key))
+            kept = stored.join(rows.select(F.struct(*key).alias("_key")), "_key", "left_anti")
             self.rewrite(kept.unionByName(rows, allowMissingColumns=True), counts, **scope)
         return sum(counts.values())
 
-    def rewrite(self, rows: DataFrame, dates: Collection[date], **scope: Values) -> None:
+    def rewrite(self, rows: DataFrame, dates: Dates = None, **scope: Values) -> None:
         """Like ``replace``, for rows that were derived from the very partitions they replace.
 
         A stop halfway through a plain overwrite would lose such rows for good. They are therefore
@@ -172,17 +174,14 @@ class Dataset:
     def _no_rows(self) -> DataFrame:
         return small_frame(self.path.spark, [], self.schema)
 
-    def _dates_of(self, partitions: Collection[Partition]) -> set[str]:
-        position = self.partition_by.index(self.date_column)
-        return {key[position] for key in partitions}
-
     def _replace(self, rows: DataFrame, recomputed: Collection[Partition] = ()) -> int:
-        stored = self.partitions(self._dates_of(recomputed)) if recomputed else {}
+        scope = {name: {key[n] for key in recomputed} for n, name in enumerate(self.partition_by)}
+        stored = self.partitions(**scope) if recomputed else {}
         stale = stored.keys() & recomputed
         written = self._save(rows, "dynamic", track_partitions=bool(stale))
         for key in stale - set(written.get("partitions", ())):
             # A dynamic overwrite skips a partition without rows, so it gets its empty result here.
-            writer = self._no_rows().write.partitionBy(self.date_column).format(self.format.name)
+            writer = self._no_rows().write.partitionBy(*self.partition_by).format(self.format.name)
             writer.save(str(stored[key]), mode="overwrite", partitionOverwriteMode="static")
         return written["rows"]
 

@@ -1,52 +1,37 @@
-"""The lake's files as a table, from a distributed listing that opens none of them."""
+"""The lake's files as a table, from a listing by tasks that opens none of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gloomcast.runtime import small_frame
-from gloomcast.schemas import LONG, STRING, record
+from gloomcast.sources.files import list_files
 from gloomcast.sources.lake import Lake
-from gloomcast.sources.raw import unescape_path
+from gloomcast.sources.raw import unescape_name
 
-# Spark's listing already hides names that start with "_" or ".".
-_NOT_DATA = r"\.(crc|tmp)$"
 
+def lake_files(lake: Lake, prefix: str = "") -> DataFrame:
+    """The ``path``, ``layer``, ``dataset``, ``date`` and size of each data file under a prefix.
 
-def list_files(lake: Lake, prefix: str = "") -> DataFrame:
-    """The ``path``, relative to the root, and ``bytes`` of each data file under a prefix.
-
-    As in an object store, the prefix is plain text and may end in the middle of a name.
+    The dataset is the source or feed where a layer is split by one, and else the folder's name.
     """
-    folder, _, stem = prefix.rpartition("/")
-    parent = lake.root / folder
-    matches = [str(parent / name) for name in parent.child_names() if name.startswith(stem)]
-    if not matches:
-        return small_frame(lake.spark, [], record(path=STRING, bytes=LONG))
-    files = lake.spark.read.format("binaryFile").load(matches, recursiveFileLookup=True)
-    relative = F.substr("path", F.lit(len(lake.root.qualified().rstrip("/")) + 2))
-    return files.where(~F.col("path").rlike(_NOT_DATA)).select(
-        relative.alias("path"), F.col("length").alias("bytes")
+    source = F.nullif(F.regexp_extract("path", "/(?:source|feed)=([^/]+)/", 1), F.lit(""))
+    folder = F.regexp_extract("path", "^(?:[^/=]+/)?([^/=]+)/", 1)
+    return list_files(lake.root, prefix).select(
+        "path",
+        F.substring_index("path", "/", 1).alias("layer"),
+        unescape_name(F.coalesce(source, folder)).alias("dataset"),
+        "date",
+        "size_bytes",
     )
 
 
 def lake_inventory(lake: Lake, prefix: str = "") -> DataFrame:
-    """Number and size of the data files per layer, dataset and date.
-
-    The dataset is the source or feed where a layer is split by one, and else the folder's name.
-    """
-    source = F.nullif(F.regexp_extract("path", "/(?:source|feed)=([^/]+)/", 1), F.lit(""))
-    folder = F.regexp_extract("path", "^(?:[^/=]+/)?([^/=]+)/", 1)
-    day = F.regexp_extract("path", r"[/=](\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+    """Number and size of the data files per layer, dataset and date."""
     return (
-        list_files(lake, prefix)
-        .groupBy(
-            F.substring_index("path", "/", 1).alias("layer"),
-            F.coalesce(unescape_path(source), folder).alias("dataset"),
-            day.alias("date"),
-        )
+        lake_files(lake, prefix)
+        .groupBy("layer", "dataset", "date")
         .agg(
             F.count("*").alias("file_count"),
-            F.sum("bytes").alias("total_bytes"),
+            F.sum("size_bytes").alias("total_bytes"),
             F.min("path").alias("first_path"),
         )
     )

@@ -45,14 +45,16 @@ class StorePath:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
-    def child_names(self) -> Iterator[str]:
+    def child_names(self, folders_only: bool = False) -> Iterator[str]:
         """Names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return
         children = self._store.listStatusIterator(self._path)
         while children.hasNext():
-            name = children.next().getPath().getName()
-            if not name.startswith(("_", ".")):
+            child = children.next()
+            if folders_only and not child.isDirectory():
+                continue
+            if not (name := child.getPath().getName()).startswith(("_", ".")):
                 yield name
 
     def is_empty(self) -> bool:

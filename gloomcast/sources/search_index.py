@@ -11,10 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gloomcast.schemas import BOOLEAN, DATE, FLOAT, INT, SERVING, STRING
+from gloomcast.runtime import small_frame
+from gloomcast.schemas import BOOLEAN, DATE, FLOAT, INT, LONG, SERVING, STRING, record
 from gloomcast.sources.bulk_files import DEFAULT_INDEX, bulk_lines
 from gloomcast.sources.http import HttpClient, Request, Response
 
+DOCUMENTS_PER_REQUEST = 1000
+
 _FIELD_TYPES = {
     STRING: {"type": "keyword"},
     DATE: {"type": "date", "format": "yyyy-MM-dd"},
@@ -27,10 +30,44 @@ _FIELD_TYPES = {
 
 def index_mapping() -> dict:
     """The index's field types, derived from the serving table so that the two cannot drift."""
-    columns = [column for column in SERVING if column.name not in ("doc_id", "exact")]
+    columns = [column for column in SERVING if column.name != "doc_id"]
     return {"mappings": {"properties": {c.name: _FIELD_TYPES[c.dataType] for c in columns}}}
 
 
+def load_requests(
+    documents: DataFrame, index: str = DEFAULT_INDEX, per_request: int = DOCUMENTS_PER_REQUEST
+) -> DataFrame:
+    """What ``SearchIndex`` sends to load a new index, for review or for another client to send.
+
+    A request has a ``step``, ``method``, ``path``, number of ``documents`` and ``body``. Step 1
+    creates the index, those of step 2 post the documents in any order, and step 3 refreshes it.
+    """
+
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for count, body in _bulk_bodies(batches, per_request):
+            yield pa.record_batch({"documents": [count], "body": [body]})
+
+    posts = _pairs(documents, index).mapInArrow(bodies, "documents long, body string")
+    around = [
+        (1, "PUT", index, 0, json.dumps(index_mapping())),
+        (3, "POST", f"{index}/_refresh", 0, None),
+    ]
+    schema = record(step=INT, method=STRING, path=STRING, documents=LONG, body=STRING)
+    requests = small_frame(documents.sparkSession, around, schema)
+    return requests.union(posts.selectExpr("2", "'POST'", "'_bulk'", "documents", "body"))
+
+
+def _pairs(documents: DataFrame, index: str) -> DataFrame:
+    return documents.select(F.concat(bulk_lines(index), F.lit("\n")).alias("lines"))
+
+
+def _bulk_bodies(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, str]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            pairs = batch["lines"].slice(start, size).to_pylist()
+            yield len(pairs), "".join(pairs)
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """The index ``name`` at ``host``; ``headers`` go with every request, for example to log in."""
@@ -39,7 +76,7 @@ class SearchIndex:
     name: str = DEFAULT_INDEX
     client: HttpClient = HttpClient()
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    documents_per_request: int = 1000
+    documents_per_request: int = DOCUMENTS_PER_REQUEST
 
     def create(self, afresh: bool = False) -> None:
         """Create the index with its mapping. One that exists is kept, unless ``afresh``."""
@@ -59,17 +96,13 @@ class SearchIndex:
         A refused request fails its task. Ids make sending a document twice harmless, so Spark can
         simply run the task again.
         """
-        lines = documents.select(F.concat(bulk_lines(self.name), F.lit("\n")).alias("lines"))
-        return lines.coalesce(self.client.connections).mapInArrow(
-            self._post_all, "fetched_at timestamp, payload string"
-        )
+        pairs = _pairs(documents, self.name).coalesce(self.client.connections)
+        return pairs.mapInArrow(self._post_all, "fetched_at timestamp, payload string")
 
     def _post_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, self.documents_per_request):
-                body = "".join(batch["lines"].slice(start, self.documents_per_request).to_pylist())
-                answer = self._call("POST", "_bulk", body, "application/x-ndjson")
-                yield pa.record_batch({"fetched_at": [datetime.now(UTC)], "payload": [answer.text]})
+        for _, body in _bulk_bodies(batches, self.documents_per_request):
+            answer = self._call("POST", "_bulk", body, "application/x-ndjson")
+            yield pa.record_batch({"fetched_at": [datetime.now(UTC)], "payload": [answer.text]})
 
     def _request(
         self, method: str, path: str, body: str | None = None, kind: str = "application/json"

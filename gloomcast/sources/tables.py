@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "playlists": schemas.PLAYLISTS,
     "chart_catalogs": schemas.CHART_CATALOGS,
     "song_features": schemas.SONG_FEATURES,
+    "catalog_features": schemas.SONG_FEATURES,
     "chart_responses": schemas.CHART_RESPONSES,
     "playlist_pages": schemas.PAGED_RESPONSES,
     "feature_batches": schemas.PAGED_RESPONSES,
@@ -39,20 +40,32 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return StorePath(self.spark, self.path(name)).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        schema = TABLE_SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(schema.names)
 
     def land(self, name: str, answers: DataFrame, day: date) -> DataFrame:
         """Append answers to a response table, with ids above all earlier ones, and return them.
 
-        The answers are computed just once, since computing them means calling a service.
+        The answers are computed just once, since computing them means calling a service. They are
+        filed by date, unless the table already consists of plain files. The last id is noted
+        beside them before it is used, so that the next landing need not search for it.
         """
         folder = StorePath(self.spark, self.path(name))
-        last_id = self[name].agg(F.max("response_id")).first()[0] if folder.exists() else None
-        response_id = F.monotonically_increasing_id() + (last_id or 0) + 1
+        note = folder / "_last_response_id"
+        last_id = note.read_text() if note.exists() else ""
+        if not last_id and not folder.is_empty():
+            last_id = self[name].agg(F.max("response_id")).first()[0]
+        response_id = F.monotonically_increasing_id() + int(last_id or 0) + 1
         numbered = answers.withColumns({"response_id": response_id, "fetch_date": F.lit(day)})
         landed = materialize(numbered.select(*TABLE_SCHEMAS[name].names))
-        landed.write.parquet(str(folder), mode="append")
+        note.write_text(str(landed.agg(F.max("response_id")).first()[0] or last_id or 0))
+
+        dated = next(folder.child_names(), "fetch_date=").startswith("fetch_date=")
+        landed.write.parquet(str(folder), "append", partitionBy=["fetch_date"] if dated else None)
         return landed
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gloomcast.runtime import scratch_folder
-from gloomcast.sources.dataset import Dataset
+from gloomcast.sources import raw
+from gloomcast.sources.dataset import WHOLE_TEXTS, Dataset, FileFormat
+from gloomcast.sources.lake import Lake
 from gloomcast.sources.paths import StorePath
 from gloomcast.sources.tables import TABLE_SCHEMAS, Tables
 
@@ -17,18 +21,40 @@ FILES_PER_BATCH = 10_000
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
-def watch(dataset: Dataset, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The rows of every file that lands in a dataset. A file changed in place is not noticed."""
-    reader = dataset.path.spark.readStream.format(dataset.format.name).schema(dataset.schema)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, **dataset.format.read_options)
-    # By default Spark skips files that are dated a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+def watch(
+    dataset: Dataset, files_per_batch: int = FILES_PER_BATCH, skip_missing: bool = False
+) -> DataFrame:
+    """The rows of every file that lands in a dataset. A file changed in place is not noticed.
+
+    A file that vanishes before it is read fails the stream, unless ``skip_missing``.
+    """
+    reader = _reader(dataset.path.spark, dataset.format, files_per_batch).schema(dataset.schema)
+    reader = reader.option("ignoreMissingFiles", skip_missing)
     if not dataset.partition_by:
         return reader.load(str(dataset.path))
     dataset.path.ensure_folder()
     folders = dataset.path / f"{dataset.partition_by[0]}=*"
-    # A rerun replaces a partition's files with new ones, which the stream then picks up instead.
-    return reader.load(str(folders), basePath=str(dataset.path), ignoreMissingFiles=True)
+    return reader.load(str(folders), basePath=str(dataset.path))
+
+
+def watch_raw(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:
+    """The chart and the weather snapshots that land in the raw layer, in either of its layouts."""
+
+    def both_layouts(dataset: Dataset, dropped_as: str, in_documents: Callable) -> DataFrame:
+        documents = lake.root / "raw" / dropped_as / "????-??-??" / "*.json"
+        texts = _reader(lake.spark, WHOLE_TEXTS, files_per_batch).load(str(documents))
+        partitioned = raw.in_partitions(dataset, lambda files: watch(files, files_per_batch))
+        return partitioned.unionByName(in_documents(texts, dataset.schema))
+
+    return (
+        both_layouts(lake.raw_charts, "*", raw.charts_in_documents),
+        both_layouts(lake.raw_weather, raw.WEATHER, raw.weather_in_documents),
+    )
+
+
+def files_for_batches(files: int, batches: int) -> int:
+    """How many files to take at once, so that so many files make about so many batches."""
+    return min(max(1, math.ceil(files / batches)), FILES_PER_BATCH)
 
 
 def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
@@ -43,5 +69,10 @@ def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(folder))
         files = len(list(folder.child_names()))
-    files_per_batch = min(math.ceil(files / batches), FILES_PER_BATCH)
-    return watch(Dataset(folder, TABLE_SCHEMAS[name]), files_per_batch)
+    return watch(Dataset(folder, TABLE_SCHEMAS[name]), files_for_batches(files, batches))
+
+
+def _reader(spark: SparkSession, format: FileFormat, files_per_batch: int) -> DataStreamReader:
+    reader = spark.readStream.format(format.name).options(**format.read_options)
+    # By default Spark skips files that are dated a week before the newest one it has seen.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gloomcast.operators.charts import current_mood, flatten_tracks, summarize_charts
+from gloomcast.operators.charts import CHART_KEY, current_mood, flatten_tracks, summarize_charts
 from gloomcast.operators.relational import distinct_dates, union_by_name
 from gloomcast.operators.scoring import score_city_days
 from gloomcast.operators.weather import current_weather, summarize_weather
 from gloomcast.plans.combine import superseded_partitions
 from gloomcast.runtime import cached
+from gloomcast.schemas import LONG, extended
 from gloomcast.sources.dataset import Dataset, Dates
 from gloomcast.sources.lake import Lake
-from gloomcast.streaming.sinks import drain, follow_dates, job_folder, numbered_batches
+from gloomcast.streaming.sinks import Newest, drain, job_folder, keep_newest
 
 
 def incremental_refresh(lake: Lake, charts: DataFrame, weather: DataFrame) -> Dataset:
     """Keep the combined layer current as the two kinds of snapshot land, in any order.
 
     Each snapshot is reduced to one narrow row as it arrives, and its tracks are never read again.
+    One whose id is not greater than that of an earlier one for its place and date changes nothing.
     """
     charts, weather = summarize_charts(charts), summarize_weather(weather)
     chart_columns, weather_columns = charts.columns, weather.columns
 
     def rescore(landings: DataFrame, dates: Dates) -> None:
-        # Ingesting a response again can change its snapshot but not its id; the later one wins.
-        landings = landings.withColumn("snapshot_id", F.struct("snapshot_id", "batch"))
         music = landings.where("source IS NOT NULL").select(*chart_columns)
         cities = landings.where("source IS NULL").select(*weather_columns)
         lake.combined.for_dates(dates).replace(
@@ -34,8 +34,9 @@ def incremental_refresh(lake: Lake, charts: DataFrame, weather: DataFrame) -> Da
             superseded_partitions(lake.combined, music, cities),
         )
 
-    folder = job_folder(lake, "incremental_refresh")
-    follow_dates(union_by_name([charts, weather]), "fetch_date", folder, rescore)
+    landings = union_by_name([charts, weather]).withColumn("place", F.coalesce("city", "region"))
+    newest = Newest(["source", "place", "fetch_date"], ["snapshot_id"], "fetch_date")
+    keep_newest(landings, newest, job_folder(lake, "incremental_refresh"), rescore)
     return lake.combined
 
 
@@ -43,16 +44,17 @@ def log_tracks(lake: Lake, snapshots: DataFrame) -> Dataset:
     """Append the cleaned tracks of every landed snapshot to a log, exactly once.
 
     Copies of a snapshot share its date, so only the batch's dates are searched for earlier ones.
+    A replayed batch overwrites its own partitions.
     """
-    folder = job_folder(lake, "track_log")
-    schema = numbered_batches(flatten_tracks(snapshots).schema)
+    folder, identity = job_folder(lake, "track_log"), [*CHART_KEY, "snapshot_id"]
+    schema = extended(flatten_tracks(snapshots).schema, batch=LONG)
     log = Dataset(folder / "table", schema, ("source", "fetch_date", "batch"))
 
     def append(batch: DataFrame, number: int) -> None:
         with cached(batch):
             dates = distinct_dates(batch, "fetch_date")
             logged = log.read(dates).where((F.col("batch") != number) & (F.col("pos") == 0))
-            fresh = batch.dropDuplicates(["snapshot_id"]).join(logged, "snapshot_id", "left_anti")
+            fresh = batch.dropDuplicates(identity).join(logged, identity, "left_anti")
             log.for_dates(dates).replace(flatten_tracks(fresh).withColumn("batch", F.lit(number)))
 
     drain(snapshots, folder, append)

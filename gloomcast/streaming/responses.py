@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from gloomcast.functions.dates import utc_day
 from gloomcast.operators.bulk_results import hourly_failure_rates, summarize_responses
-from gloomcast.operators.relational import latest_per_key, union_by_name
+from gloomcast.operators.relational import union_by_name
 from gloomcast.operators.weather import daily_weather
 from gloomcast.sources import decoders
 from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.payloads import CURRENT, FEATURES, FORECAST, PLAYLIST, parse
-from gloomcast.streaming.sinks import job_folder, keep_aggregate, keep_by_date
+from gloomcast.streaming.sinks import Newest, job_folder, keep_by_date, keep_newest
 
 _SLOT_READINGS = ("dt", "temp", "humidity", "clouds", "wind_speed", "condition")
 _DAILY_MEANS = ("temp_avg", "humidity_avg", "clouds_avg", "wind_speed_avg")
+_TRACK_KEY = ("region", "fetch_date", "track_id")
 
 
 def keep_daily_weather(lake: Lake, responses: DataFrame) -> Dataset:
@@ -25,44 +26,43 @@ def keep_daily_weather(lake: Lake, responses: DataFrame) -> Dataset:
     events = slots.selectExpr(
         "city", "slot_date AS weather_date", "response_id", "pos", "rain_3h", *_SLOT_READINGS
     )
-    return keep_by_date(events, "weather_date", _best_known_days, job_folder(lake, "daily_weather"))
+    newest = Newest(["city", "dt"], ["response_id", "pos"], "weather_date")
+    return keep_by_date(events, newest, _best_known_days, job_folder(lake, "daily_weather"))
 
 
 def _best_known_days(slots: DataFrame) -> DataFrame:
-    newest = latest_per_key(slots, ["city", "dt"], ["response_id", "pos"])
-    days = daily_weather(newest, ["city", "weather_date"])
+    days = daily_weather(slots, ["city", "weather_date"])
     # Readings that cancel out leave a residue that depends on the order of summation.
     means = {name: F.expr(f"IF(abs({name}) <= 1e-9, 0, {name})") for name in _DAILY_MEANS}
     return days.withColumns(means)
 
 
-def keep_latest_conditions(
-    lake: Lake, responses: DataFrame, state_partitions: int | None = None
-) -> Dataset:
+def keep_latest_conditions(lake: Lake, responses: DataFrame, buckets: int = 16) -> Dataset:
     """Each city's most recent observation by its own clock; a stale reading never displaces it.
 
-    By default the cities are spread over as many state stores as the cluster has cores.
+    Cities are hashed into ``buckets``, and a batch rewrites only those in which it has a reading.
+    Their number must stay the same for the life of the table.
     """
     readings = decoders.decode_current_weather(parse(responses, CURRENT))
-    observation = F.expr(
-        """struct(response_id, try_cast(dt AS timestamp) AS observed_at, temp, humidity, clouds,
-                  rain AS rain_1h, get(conditions, 0) AS condition)"""
-    )
-    latest = (
-        readings.dropna(subset=["dt", "temp"])
-        .groupBy("city")
-        .agg(F.max_by(observation, F.struct("dt", "response_id")).alias("latest"))
-    )
-    return keep_aggregate(
-        latest.select("city", "latest.*"),
-        job_folder(lake, "latest_conditions"),
-        state_partitions or lake.spark.sparkContext.defaultParallelism,
+    observations = readings.dropna(subset=["dt", "temp"]).selectExpr(
+        "city",
+        "response_id",
+        "try_cast(dt AS timestamp) AS observed_at",
+        "temp",
+        "humidity",
+        "clouds",
+        "rain AS rain_1h",
+        "get(conditions, 0) AS condition",
+        "dt",
+        f"int(pmod(xxhash64(city), {buckets:d})) AS bucket",
     )
+    newest = Newest(["city"], ["dt", "response_id"], "bucket")
+    return keep_newest(observations, newest, job_folder(lake, "latest_conditions"))
 
 
 def keep_playlist_features(lake: Lake, pages: DataFrame, batches: DataFrame) -> Dataset:
     """Every playlist track with its features once they arrive, which may be before or after it."""
-    common = ("region", "fetch_date", "track_id", "struct(response_id, pos) AS version")
+    common = (*_TRACK_KEY, "response_id", "pos")
     items = decoders.decode_playlist_items(parse(pages, PLAYLIST))
     features = decoders.decode_audio_features(parse(batches, FEATURES))
     events = union_by_name(
@@ -71,18 +71,16 @@ def keep_playlist_features(lake: Lake, pages: DataFrame, batches: DataFrame) ->
             features.selectExpr(*common, "struct(valence, energy, tempo) AS features"),
         ]
     )
-    folder = job_folder(lake, "playlist_features")
-    return keep_by_date(events, "fetch_date", _matched_tracks, folder)
+    events = events.withColumn("is_item", F.col("item").isNotNull())
+    newest = Newest([*_TRACK_KEY, "is_item"], ["response_id", "pos"], "fetch_date")
+    return keep_by_date(events, newest, _matched_tracks, job_folder(lake, "playlist_features"))
 
 
 def _matched_tracks(events: DataFrame) -> DataFrame:
-    newest = [
-        F.expr(f"max_by({part}, IF({part} IS NULL, NULL, version)) AS {part}")
-        for part in ("item", "features")
-    ]
-    key = ("region", "fetch_date", "track_id")
-    tracks = events.groupBy(*key).agg(*newest).where("item IS NOT NULL")
-    return tracks.selectExpr(*key, "item.name", "features IS NOT NULL AS matched", "features.*")
+    parts = [F.max(part).alias(part) for part in ("item", "features")]
+    tracks = events.groupBy(*_TRACK_KEY).agg(*parts).where("item IS NOT NULL")
+    matched = "features IS NOT NULL AS matched"
+    return tracks.selectExpr(*_TRACK_KEY, "item.name", matched, "features.*")
 
 
 def keep_bulk_failures(lake: Lake, responses: DataFrame) -> Dataset:
@@ -92,7 +90,8 @@ def keep_bulk_failures(lake: Lake, responses: DataFrame) -> Dataset:
         return _with_landing_day(hourly_failure_rates(summaries), "hour_start")
 
     events = _with_landing_day(summarize_responses(responses), "fetched_at").drop("first_failures")
-    return keep_by_date(events, "landed_on", hours, job_folder(lake, "bulk_failures"))
+    once = Newest(["response_id"], [], "landed_on")
+    return keep_by_date(events, once, hours, job_folder(lake, "bulk_failures"))
 
 
 def _with_landing_day(rows: DataFrame, instant: str) -> DataFrame:

@@ -1,93 +1,82 @@
-"""Streams over scored city-days."""
+"""Streams over the combined layer.
+
+A rerun replaces a date's files, so the rows of new files cannot simply be added to the old ones.
+The stream only names the dates that changed, and these are recomputed from the layer as it is.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gloomcast.functions.dates import date_range
 from gloomcast.functions.numeric import is_present
-from gloomcast.runtime import cached
+from gloomcast.operators.relational import distinct_dates
 from gloomcast.schemas import DATE, DOUBLE, INDEX, STRING, record
 from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.lake import Lake
-from gloomcast.streaming.sinks import drain, job_folder, keep_aggregate
+from gloomcast.sources.paths import StorePath
+from gloomcast.streaming.feeds import FILES_PER_BATCH, watch
+from gloomcast.streaming.sinks import drain, job_folder
 
 GLOOMY_ABOVE = 0.9
 SHORTEST_SPELL = 3
 
+_DAY = timedelta(days=1)
+_GLOOMY_DAYS = record(city=STRING, date=DATE, depression_index=DOUBLE)
 _RUNS = record(
     city=STRING, start_date=DATE, end_date=DATE, peak_index=DOUBLE, index_sum=DOUBLE, end_month=DATE
 )
 
 
-def keep_dashboard_totals(lake: Lake, city_days: DataFrame) -> Dataset:
-    """Counts, mean and extremes of the index per date and label. Each city-day must arrive once."""
-    totals = (
-        city_days.where(is_present(INDEX) & F.col("mood_category").isNotNull())
-        .groupBy("date", "mood_category")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("is_rainy").alias("rainy_count"),
-            F.avg(INDEX).alias("mean_index"),
-            F.max(INDEX).alias("highest"),
-            F.min(INDEX).alias("lowest"),
-        )
-    )
-    return keep_aggregate(totals, job_folder(lake, "dashboard_totals"), state_partitions=2)
+def keep_dashboard_totals(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> Dataset:
+    """Counts, mean and extremes of the index per date and label."""
+    folder = job_folder(lake, "dashboard_totals")
+    table = Dataset(folder / "table", _totals(lake.combined.read([])).schema, ("date",))
+
+    def refresh(dates: Collection[date]) -> None:
+        table.replace(_totals(lake.combined.read(dates)), table.partitions(dates))
+
+    _follow_dates(lake, folder, table, refresh, files_per_batch)
+    return table
 
 
-def keep_gloomy_runs(lake: Lake, city_days: DataFrame, above: float = GLOOMY_ABOVE) -> Dataset:
+def keep_gloomy_runs(
+    lake: Lake, files_per_batch: int = FILES_PER_BATCH, above: float = GLOOMY_ABOVE
+) -> Dataset:
     """Every run of consecutive gloomy days per city; ``gloomy_spells`` picks out the long ones.
 
     Short runs are stored too, since a late day may join them. Runs are filed by the month in which
-    they end, and a batch rewrites only the months from its earliest day on.
+    they end, and a batch rewrites only the months from its earliest day on. If several sources
+    scored a city's day, the highest index counts.
     """
     folder = job_folder(lake, "gloomy_spells")
+    days = Dataset(folder / "days", _GLOOMY_DAYS, ("date",))
     runs = Dataset(folder / "table", _RUNS, ("end_month",))
-    gloomy = city_days.where(is_present(INDEX) & (F.col(INDEX) > above)).selectExpr(
-        "city",
-        "date AS start_date",
-        "date AS end_date",
-        f"{INDEX} AS peak_index",
-        f"{INDEX} AS index_sum",
-    )
 
-    def extend(days: DataFrame, _: int) -> None:
+    def refresh(dates: Collection[date]) -> None:
+        gloomy = lake.combined.read(dates).where(is_present(INDEX) & (F.col(INDEX) > above))
+        highest = gloomy.groupBy("city", "date").agg(F.max(INDEX).alias(INDEX))
+        days.replace(highest, days.partitions(dates))
+
+        # Only runs that touch the changed dates can change, and the stored ones show their reach.
+        before, after = min(dates) - _DAY, max(dates) + _DAY
+        touches = (F.col("end_date") >= before) & (F.col("start_date") <= after)
         runs.recover()
-        with cached(days):
-            earliest: date | None = days.agg(F.min("start_date")).first()[0]
-            if earliest is not None:
-                first_month = (earliest - timedelta(days=1)).replace(day=1)
-                months = [month for month in runs.dates() if month >= first_month]
-                open_runs = runs.read(months).drop("end_month")
-                runs.rewrite(_join_runs(open_runs.unionByName(days)), months)
-
-    drain(gloomy, folder, extend)
+        months = [month for month in runs.dates() if month >= before.replace(day=1)]
+        stored = runs.read(months)
+        first, last = stored.where(touches).agg(F.min("start_date"), F.max("end_date")).first()
+        reach = date_range(min(first or before, before), max(last or after, after))
+        renewed = _runs_of(days.read(reach)).where(touches)
+        runs.rewrite(stored.where(~touches).unionByName(renewed), months)
+
+    _follow_dates(lake, folder, days, refresh, files_per_batch)
     return runs
 
 
-def _join_runs(runs: DataFrame) -> DataFrame:
-    """Fuse runs that touch. A day that lies inside a stored run was delivered before."""
-    city = Window.partitionBy("city").orderBy("start_date", F.desc("end_date"))
-    reached = F.max("end_date").over(city.rowsBetween(Window.unboundedPreceding, -1))
-    starts_anew = F.expr("reached IS NULL OR datediff(start_date, reached) > 1")
-    return (
-        runs.withColumn("reached", reached)
-        .where("reached IS NULL OR end_date > reached")
-        .withColumn("run", F.count_if(starts_anew).over(city))
-        .groupBy("city", "run")
-        .agg(
-            F.min("start_date").alias("start_date"),
-            F.max("end_date").alias("end_date"),
-            F.max("peak_index").alias("peak_index"),
-            F.sum("index_sum").alias("index_sum"),
-        )
-        .withColumn("end_month", F.trunc("end_date", "month"))
-    )
-
-
 def gloomy_spells(runs: DataFrame, shortest: int = SHORTEST_SPELL) -> DataFrame:
     """The runs of at least ``shortest`` days, with their length and mean index."""
     return (
@@ -97,3 +86,59 @@ def gloomy_spells(runs: DataFrame, shortest: int = SHORTEST_SPELL) -> DataFrame:
             "city", "start_date", "end_date", "days", "peak_index", "index_sum / days AS mean_index"
         )
     )
+
+
+def _follow_dates(
+    lake: Lake,
+    folder: StorePath,
+    derived: Dataset,
+    refresh: Callable[[Collection[date]], None],
+    files_per_batch: int,
+) -> None:
+    """``refresh`` the dates that got new files, and those of ``derived`` that lost all theirs."""
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        if dates := distinct_dates(batch, "date"):
+            refresh(dates)
+
+    stream = watch(lake.combined, files_per_batch, skip_missing=True)
+    drain(stream.select("date"), folder, on_batch)
+
+    # No file announces an emptied date, so it is noted until its refresh has finished.
+    note = folder / "emptied"
+    unfinished = map(date.fromisoformat, note.read_text().split() if note.exists() else [])
+    if emptied := {*unfinished, *set(derived.dates()).difference(lake.combined.dates())}:
+        note.write_text(" ".join(map(str, emptied)))
+        refresh(emptied)
+        note.write_text("")
+
+
+def _totals(city_days: DataFrame) -> DataFrame:
+    return (
+        city_days.where(is_present(INDEX) & F.col("mood_category").isNotNull())
+        .groupBy("date", "mood_category")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_rainy").alias("rainy_count"),
+            F.avg(INDEX).alias("mean_index"),
+            F.max(INDEX).alias("highest"),
+            F.min(INDEX).alias("lowest"),
+        )
+    )
+
+
+def _runs_of(days: DataFrame) -> DataFrame:
+    """Within a run, a day's date and its rank among the city's days rise together."""
+    rank = F.row_number().over(Window.partitionBy("city").orderBy("date"))
+    return (
+        days.withColumn("run", F.unix_date("date") - rank)
+        .groupBy("city", "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.max(INDEX).alias("peak_index"),
+            F.sum(INDEX).alias("index_sum"),
+        )
+        .withColumn("end_month", F.trunc("end_date", "month"))
+        .drop("run")
+    )

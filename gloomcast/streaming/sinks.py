@@ -1,8 +1,8 @@
 """The ways in which a stream keeps a stored table current.
 
-No row is ever too late here, so no watermark can bound Spark's state store. It is used only where
-something else does: one entry per city, or per date and label. State that grows with every event
-lives in dated folders instead, and a batch reads just the dates that it touches.
+No row is ever too late here, so no watermark could bound Spark's state store. State lives in
+partition folders instead. It holds only the winning event of each key, and a batch reads and
+rewrites just the partitions that it touches.
 
 Every job processes what has landed and then returns. Spark replays a batch that was stopped
 halfway, and all writes here can be repeated, so nothing is lost or doubled.
@@ -11,26 +11,31 @@ halfway, and all writes here can be repeated, so nothing is lost or doubled.
 from __future__ import annotations
 
 import logging
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from gloomcast.runtime import small_frame
-from gloomcast.schemas import LONG, extended
-from gloomcast.sources.dataset import Dataset, Dates
+from gloomcast.operators.relational import latest_per_key
+from gloomcast.runtime import cached, small_frame
+from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.paths import StorePath
 
 logger = logging.getLogger(__name__)
 
-BatchWriter = Callable[[DataFrame, int], object]
 
-_CHANGING_SETTINGS = threading.Lock()
+@dataclass(frozen=True)
+class Newest:
+    """Which events count: for each ``key`` the greatest in ``order``, and of equals the first.
+
+    They are stored by ``partition``, a column that the key determines.
+    """
+
+    key: Sequence[str]
+    order: Sequence[str]
+    partition: str
 
 
 def job_folder(lake: Lake, job: str) -> StorePath:
@@ -38,77 +43,52 @@ def job_folder(lake: Lake, job: str) -> StorePath:
     return lake.root / "streams" / job
 
 
-def numbered_batches(schema: StructType) -> StructType:
-    """A schema plus ``batch``. Partitioning by it lets a replayed batch overwrite its own files."""
-    return extended(schema, batch=LONG)
-
-
-def drain(stream: DataFrame, folder: StorePath, write_batch: BatchWriter) -> None:
-    """Hand each batch that has not been processed yet to ``write_batch``, then stop."""
-    _wait_for(_start(stream, folder, write_batch, "append"), folder)
-
-
-def keep_aggregate(totals: DataFrame, folder: StorePath, state_partitions: int) -> Dataset:
-    """Store a streaming aggregate of bounded size anew after every batch.
-
-    Spark would give it one state store per shuffle partition, however little it holds. The first
-    run fixes ``state_partitions`` in the checkpoint instead.
-    """
-    table = Dataset(folder / "table", totals.schema)
-    with _shuffle_partitions(totals.sparkSession, state_partitions):
-        query = _start(totals, folder, lambda rows, _: table.overwrite(rows), "complete")
-    _wait_for(query, folder)
-    return table
-
-
-def follow_dates(
-    events: DataFrame, day: str, folder: StorePath, refresh: Callable[[DataFrame, Dates], object]
-) -> None:
-    """Log each batch of events by ``day``, then ``refresh`` those days from all their events."""
-    log = Dataset(folder / "log", numbered_batches(events.schema), (day, "batch"))
+def drain(stream: DataFrame, folder: StorePath, write: Callable[[DataFrame, int], object]) -> None:
+    """Hand each batch that has not been processed yet to ``write``, then stop."""
+    writer = stream.writeStream.foreachBatch(write).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(folder / "checkpoint"))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    logger.info("the stream in %s has caught up", folder)
 
-    def append(batch: DataFrame, number: int) -> None:
-        if dates := log.add_partitions(batch.withColumn("batch", F.lit(number))):
-            refresh(log.read(dates), dates)
 
-    drain(events, folder, append)
+def keep_newest(
+    events: DataFrame,
+    newest: Newest,
+    folder: StorePath,
+    refresh: Callable[[DataFrame, Collection[str]], object] | None = None,
+) -> Dataset:
+    """Store the events that count. ``refresh`` gets those of the partitions a batch touched."""
+    state = Dataset(folder / "newest", events.schema, (newest.partition,))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        state.recover()
+        with cached(batch):
+            names = batch.select(F.col(newest.partition).cast("string")).distinct().collect()
+            if not (touched := [name for (name,) in names]):
+                return
+            scope = {newest.partition: touched}
+            stored = state.read(**scope).withColumn("_stored", F.lit(True))
+            both = stored.unionByName(batch.withColumn("_stored", F.lit(False)))
+            state.rewrite(latest_per_key(both, newest.key, [*newest.order, "_stored"]), **scope)
+        if refresh:
+            refresh(state.read(**scope), touched)
+
+    drain(events.dropna(subset=newest.partition), folder, merge)
+    return state
 
 
 def keep_by_date(
-    events: DataFrame, day: str, derive: Callable[[DataFrame], DataFrame], folder: StorePath
+    events: DataFrame, newest: Newest, derive: Callable[[DataFrame], DataFrame], folder: StorePath
 ) -> Dataset:
-    """Store what ``derive`` makes of each ``day``'s events, in a table partitioned by that day."""
+    """Store what ``derive`` makes of the events that count, in a table with the same partitions."""
     schema = derive(small_frame(events.sparkSession, [], events.schema)).schema
-    table = Dataset(folder / "table", schema, (day,))
+    table = Dataset(folder / "table", schema, (newest.partition,))
 
-    def refresh(logged: DataFrame, dates: Dates) -> None:
-        table.for_dates(dates).replace(derive(logged))
+    def refresh(winners: DataFrame, dates: Collection[str]) -> None:
+        table.for_dates(dates).replace(derive(winners))
 
-    follow_dates(events, day, folder, refresh)
+    keep_newest(events, newest, folder, refresh)
     return table
-
-
-def _start(stream: DataFrame, folder: StorePath, write: BatchWriter, mode: str) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
-    return writer.start(checkpointLocation=str(folder / "checkpoint"))
-
-
-def _wait_for(query: StreamingQuery, folder: StorePath) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    logger.info("the stream in %s has caught up", folder)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the change can be undone at once."""
-    setting = "spark.sql.shuffle.partitions"
-    with _CHANGING_SETTINGS:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)

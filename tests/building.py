@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -35,6 +36,15 @@ def write_file(path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[table])), path)
 
 
+def drop_document(lake, path: str, content) -> None:
+    """Put a file in a lake; content that is not text is written as indented JSON."""
+    file = Path(str(lake.root / path))
+    file.parent.mkdir(parents=True, exist_ok=True)
+    if not isinstance(content, str):
+        content = json.dumps(content, indent=2, default=str, ensure_ascii=False)
+    file.write_text(content, "utf-8")
+
+
 def write_tables(folder, **tables: list[dict]) -> str:
     """A folder with all input tables; those not given are empty."""
     for name in TABLE_SCHEMAS:

@@ -82,7 +82,8 @@ def test_the_newest_archive_response_supplies_each_whole_day(spark, lake):
     ]
 
 
-def test_live_and_archived_weather_of_one_date_do_not_erase_each_other(spark, lake):
+@pytest.mark.parametrize("order", [1, -1])
+def test_live_and_archived_weather_of_one_date_do_not_erase_each_other(spark, lake, order):
     archive = {"daily": dict.fromkeys(ARCHIVE_LISTS, [1.0])}
     inputs = weather_inputs(
         spark,
@@ -90,11 +91,21 @@ def test_live_and_archived_weather_of_one_date_do_not_erase_each_other(spark, la
         response(2, archive, endpoint="archive"),
         response(3, archive, endpoint="archive", city="Brea"),
     )
-    for job in (ingest.ingest_archive_weather, ingest.ingest_weather):
+    first, second = [ingest.ingest_archive_weather, ingest.ingest_weather][::order]
+    for job in (first, second, first):
         job(lake, *inputs)
-    assert rows(lake.raw_weather.read(), "city", "source") == [("Alby", None), ("Brea", "archive")]
-    ingest.ingest_archive_weather(lake, *inputs)
-    assert column(lake.raw_weather.read(), "snapshot_id") == [1, 2, 3]
+    assert rows(lake.raw_weather.read(), "snapshot_id", "city", "source") == [
+        (1, "Alby", None),
+        (2, "Alby", "archive"),
+        (3, "Brea", "archive"),
+    ]
+
+
+def test_only_changed_content_gets_a_greater_snapshot_id(spark, lake):
+    landed = [response(5, {"list": [slot()]}), response(1, slot(), endpoint="current")]
+    for count, expected in [(1, 5), (1, 5), (2, 6), (2, 6)]:
+        ingest.ingest_weather(lake, *weather_inputs(spark, *landed[:count]))
+        assert column(lake.raw_weather.read(), "snapshot_id") == [expected]
 
 
 def ingest_listeners(spark, lake, *responses):
@@ -110,7 +121,7 @@ def ingest_listeners(spark, lake, *responses):
         frame(spark, "chart_responses", list(responses)),
         sites,
         frame(spark, "song_features", features),
-        ingest.same_day_forecasts(rain, sites),
+        ingest.same_day_forecasts(rain),
     )
 
 
@@ -134,7 +145,9 @@ def test_listener_charts_prefer_their_own_country_and_keep_positions(spark, lake
 
 def test_a_chart_rerun_replaces_its_own_regions_and_leaves_the_others(spark, lake):
     both = [response(1, listener_body("a")), response(2, listener_body("a"), region="south")]
-    ingest_listeners(spark, lake, *both)
+    for _ in range(2):
+        ingest_listeners(spark, lake, *both)
+    assert column(lake.raw_charts.read(), "snapshot_id") == [1, 2]
     again = [response(3, listener_body("unmeasured")), response(4, ERROR_PAGE, region="south")]
     assert ingest_listeners(spark, lake, *again) == IngestReport(1, 1)
     found = rows(lake.raw_charts.read(), "region", "tracks.name")
@@ -144,7 +157,7 @@ def test_a_chart_rerun_replaces_its_own_regions_and_leaves_the_others(spark, lak
 def test_playlists_need_all_their_pages_and_follow_the_order_of_the_features(spark, lake):
     renamed = {"items": [{"track": {"id": "a", "name": "Renamed"}}]}
     pages = [
-        response(1, playlist_body("a", "b", "featureless", more=True)),
+        response(1, playlist_body("a", "b", *["featureless"] * 98, more=True)),
         response(2, renamed, page=1),
         response(3, playlist_body("a", more=True), region="unfinished"),
         response(4, playlist_body("a"), region="gap", page=1),
@@ -170,6 +183,20 @@ def test_playlists_need_all_their_pages_and_follow_the_order_of_the_features(spa
     ]
 
 
+def test_what_a_longer_version_of_a_playlist_left_behind_is_ignored(spark, lake):
+    pages = [
+        response(1, {"items": [{"track": {"id": id_, "name": "Old"}} for id_ in "ab"]}, page=2),
+        response(2, playlist_body("a") | {"next": ""}),
+        response(3, playlist_body(), region="silent"),
+    ]
+    batches = [response(1, features_body("a"), page=3), response(2, features_body("a", "b"))]
+    report = ingest.ingest_playlist_charts(
+        lake, frame(spark, "playlist_pages", pages), frame(spark, "feature_batches", batches)
+    )
+    found = rows(lake.raw_charts.read(), "region", "tracks.name")
+    assert (report.quarantined, found) == (0, [("north", ["Song a"]), ("silent", [])])
+
+
 def test_catalogue_charts_draw_distinct_entries_of_the_right_list(spark, data_dir):
     lists = defaultdict(dict)
     for entry in sql_result("scan_chart_catalog", data_dir).to_pylist():

@@ -6,20 +6,30 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gloomcast import cli
 from gloomcast.plans import formatting, upkeep
-from gloomcast.plans.combine import CombineReport, combine_formatted, combine_snapshots
+from gloomcast.plans.combine import (
+    CombineReport,
+    combine_formatted,
+    combine_snapshots,
+    combine_snapshots_neutral,
+)
 from gloomcast.plans.publish import publish_day
+from gloomcast.plans.refresh import chart_yields, refresh_changed_dates
 from gloomcast.runtime import run_together, shared_folder
 from gloomcast.sources.dataset import Dataset
-from gloomcast.sources.inventory import lake_inventory
+from gloomcast.sources.inventory import lake_files, lake_inventory
 from gloomcast.sources.lake import Lake
-from gloomcast.sources.raw import scan_raw_charts
+from gloomcast.sources.payloads import WEATHER_FEEDS
+from gloomcast.sources.raw import drop_chart_documents, scan_raw_charts, scan_raw_weather
+from gloomcast.sources.tables import read_table
 from tests.building import (
     AWKWARD_TEXT,
     chart,
     city_day,
     daily,
     day,
+    drop_document,
     forecast,
     frame,
     history,
@@ -28,12 +38,6 @@ from tests.building import (
 from tests.comparing import assert_same_rows, column, files_under, rows
 
 
-def drop_document(lake, path, content):
-    file = Path(str(lake.root / path))
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_text(json.dumps(content, indent=2, default=str, ensure_ascii=False), "utf-8")
-
-
 def land(lake, *days):
     music = [chart(n, [track(AWKWARD_TEXT), None], on=n) for n in days]
     lake.raw_charts.replace(frame(lake.spark, "chart_snapshots", music))
@@ -112,6 +116,64 @@ def test_a_damaged_raw_file_fails_the_job_instead_of_vanishing(lake):
         formatting.format_tracks(lake)
 
 
+WEATHER_FOLDERS = ["raw/weather/2024-05-01", "raw/weather/fetch_date=2024-05-01"]
+
+
+@pytest.mark.parametrize("folder", WEATHER_FOLDERS)
+def test_lines_and_arrays_give_all_their_rows_in_both_layouts(lake, folder):
+    def text(content, **layout):
+        return json.dumps(content, default=str, **layout)
+
+    cities = [forecast(None, [daily()], f"{n}}}\n{{") for n in range(10)]
+    files = {
+        "lines": "\n".join(map(text, cities[:3])) + "\n",
+        "one line": text(cities[3:5]),
+        "indented": "\ufeff" + text(cities[5:7], indent=2),
+        "mixed": f"{text(cities[7], indent=1)}\r\n\r\n[]\n{text(cities[8:])}",
+        "blank": " \n",
+    }
+    land(lake, 1)
+    for name, content in files.items():
+        drop_document(lake, f"{folder}/{name}.json", content)
+    assert column(scan_raw_weather(lake), "city") == [*(city["city"] for city in cities), "Alby"]
+
+
+@pytest.mark.parametrize("folder", WEATHER_FOLDERS)
+@pytest.mark.parametrize("content", ['{"city": "A"} x', '[{"city": "A"}] {"city": "B"}', "[null]"])
+def test_text_that_is_left_unparsed_fails_the_job(lake, folder, content):
+    # The contents are malformed on purpose.
+    drop_document(lake, f"{folder}/w.json", content)
+    with pytest.raises(Exception, match="w.json"):
+        formatting.format_weather(lake)
+
+
+def test_a_refresh_notices_rewritten_documents_and_redoes_only_their_dates(lake, monkeypatch):
+    for n in (1, 2):
+        drop_document(lake, f"raw/lastfm/{day(n)}/north.json", chart(None, [track(valence=0.2)]))
+    lake.raw_weather.replace(frame(lake.spark, "weather_snapshots", [forecast(1, [daily()])]))
+    drop_document(lake, f"raw/weather/{day(2)}/all.json", [forecast(None, [daily(2)])])
+    assert refresh_changed_dates(lake) == [day(1), day(2)]
+    written = files_under(lake.root)
+    assert refresh_changed_dates(lake) == [] and files_under(lake.root) == written
+
+    drop_document(lake, f"raw/lastfm/{day(1)}/north.json", chart(None, [track(valence=0.7)]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("gloomcast.plans.refresh.combine_formatted", lambda *_, **__: 1 / 0)
+        refresh_changed_dates(lake)
+    assert refresh_changed_dates(lake) == [day(1)]
+    drop_document(lake, f"raw/lastfm/{day(2)}/north.json", chart(None, []))
+    assert refresh_changed_dates(lake) == [day(2)]
+    found = [row[2:] for row in rows(chart_yields(lake))]
+    assert found == [(day(1), 1, 1, 0.3), (day(2), 0, 0, None)]
+
+
+def test_any_region_can_name_a_document(spark, lake):
+    regions = ["", "_a", ".b", "a/b=c %", "*", "1+1 🌧"]
+    charts = frame(spark, "chart_snapshots", [chart(1, [track()], region) for region in regions])
+    assert [drop_chart_documents(lake, charts) for _ in range(2)] == [6, 0]
+    assert column(scan_raw_charts(lake), "region") == sorted(regions)
+
+
 def test_formatting_touches_only_dates_that_have_raw_files(spark, lake):
     land(lake, 1, 2, 3)
     formatting.format_tracks(lake)
@@ -165,6 +227,49 @@ def test_the_inventory_counts_data_files_only(spark, tmp_path):
     assert lake_inventory(lake, "no/such/prefix").isEmpty()
 
 
+def test_the_command_line_lists_every_file(spark, lake, capsys):
+    for n in range(60):
+        drop_document(lake, f"raw/lastfm/{day(n)}/deeper/empty.json", "")
+    assert column(lake_files(lake, f"raw/lastfm/{day(7)}/de"), "size_bytes") == [0]
+    for command in ("inventory", "files"):
+        cli.main([command, "--lake", str(lake.root)], spark)
+        assert capsys.readouterr().out.count("empty.json") == 60
+
+
+def contents(lake, pattern="*"):
+    root = Path(str(lake.root))
+    found = (file for file in root.rglob(pattern) if file.is_file() and file.name[0] not in "._")
+    return {str(file.relative_to(root)): file.read_bytes() for file in found}
+
+
+def test_synced_files_keep_their_names_and_bytes(spark, lake, tmp_path):
+    replica = Lake(spark, tmp_path / "a replica")
+    land(lake, 1)
+    lake.combined.replace(history(spark, city_day(), city_day(on=2)))
+    drop_document(lake, "raw/lastfm/2024-05-01/1.json", "new")
+    drop_document(lake, "raw/lastfm/2024-05-01/2.json", "")
+    drop_document(replica, "raw/lastfm/2024-05-01/1.json", "old")
+    drop_document(replica, "raw/lastfm/2024-05-09/3.json", "other")
+
+    assert upkeep.sync_files(lake, replica, [day(1), day(7)]) == 5
+    assert [upkeep.sync_files(lake, replica) for _ in range(2)] == [1, 0]
+    assert contents(replica) == contents(lake) | {"raw/lastfm/2024-05-09/3.json": b"other"}
+
+    lake.combined.replace(history(spark, city_day("Brea"), city_day(on=3)))
+    with pytest.raises(upkeep.SupersededFiles, match="date=2024-05-01"):
+        upkeep.sync_files(lake, replica)
+    assert column(replica.combined.read(), "city") == ["Alby"] * 3
+
+
+def test_a_withdrawn_date_leaves_the_copy(spark, lake, tmp_path):
+    replica = Lake(spark, tmp_path / "replica")
+    lake.combined.replace(history(spark, city_day(), city_day(on=2)))
+    upkeep.replicate_partitions(lake, replica)
+    lake.combined.replace(history(spark), lake.combined.partitions([day(1)]))
+    upkeep.replicate_partitions(lake, replica)
+    assert column(replica.combined.read(), "date") == [day(2)]
+
+
 def test_a_copy_keeps_other_dates_and_restores_the_original(spark, lake, tmp_path):
     replica, restored = Lake(spark, tmp_path / "replica"), Lake(spark, tmp_path / "restored")
     land(lake, 1, 2)
@@ -185,8 +290,11 @@ def test_a_copy_includes_dropped_documents(spark, lake, tmp_path):
     replica = Lake(spark, tmp_path / "replica")
     land(lake, 1)
     drop_document(lake, "raw/spotify/2024-05-01/east.json", chart(None, [track()]))
-    upkeep.replicate_partitions(lake, replica)
+    drop_document(lake, "raw/charts/source=lastfm/fetch_date=2024-05-01/east.json", chart(5, []))
+    for _ in range(2):
+        upkeep.replicate_partitions(lake, replica)
     assert_same_rows(scan_raw_charts(replica), scan_raw_charts(lake))
+    assert contents(replica, "east.json") == contents(lake, "east.json")
 
 
 def test_histories_are_stacked_by_column_name(spark, lake, tmp_path):
@@ -220,3 +328,24 @@ def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_accepted_and_rejected_responses_together_are_the_input(spark, lake, tiny_dir):
+    responses = read_table(spark, tiny_dir, "weather_responses")
+    rejected = upkeep.screen_responses(lake, dict.fromkeys(WEATHER_FEEDS, responses))
+    accepted = lake.screened.read(verdict=["accepted"])
+    assert set(column(accepted, "reason")) == {None} and all(column(rejected, "reason"))
+    kept = ("response_id", "fetch_date", "payload")
+    assert rows(accepted.union(rejected), *kept) == rows(responses.distinct(), *kept)
+
+
+def test_the_neutral_job_reports_its_ten_highest_city_days(spark, lake, caplog):
+    cities = [forecast(n, [daily(clouds_avg=n * 10.0)], f"C{n}") for n in range(11)]
+    with caplog.at_level("INFO", "gloomcast"):
+        combine_snapshots_neutral(
+            lake,
+            frame(spark, "chart_snapshots", [chart(1, [track(valence=None)])]),
+            frame(spark, "weather_snapshots", cities),
+        )
+    reported = [line.split()[1:3] for line in caplog.messages if line.startswith("2024")]
+    assert reported == [[f"C{n}", f"{0.5 + n / 100:.4f}"] for n in range(10, 0, -1)]

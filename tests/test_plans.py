@@ -7,8 +7,21 @@ from pyspark.sql import functions as F
 
 from gloomcast.operators.relational import latest_per_key, lookup_join
 from gloomcast.operators.scoring import city_day_index
-from gloomcast.queries import charts, dashboard, decoding, models, statistics, trends, upkeep
+from gloomcast.plans.reports import dashboard_refresh
+from gloomcast.queries import (
+    charts,
+    dashboard,
+    decoding,
+    ingestion,
+    layers,
+    models,
+    statistics,
+    trends,
+    upkeep,
+)
 from gloomcast.runtime import broadcast_if_small
+from gloomcast.sources.dataset import Dataset
+from gloomcast.sources.inventory import lake_files
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables
 from tests.building import city_day, day, frame
@@ -83,6 +96,57 @@ def test_a_payload_is_parsed_once(spark, tiny_dir, capsys, query):
     assert plan_of(query(spark, tiny_dir), capsys).count("from_json(") == 1
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written to a dataset, by the dataset's folder name."""
+    plans, save = {}, Dataset._save
+
+    def noting(dataset, rows, *arguments, **options):
+        regrouped = rows.hint("rebalance", *dataset.partition_by) if dataset.rebalance else rows
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans[dataset.path.name] = explain(regrouped._jdf.queryExecution(), "formatted")
+        return save(dataset, rows, *arguments, **options)
+
+    monkeypatch.setattr(Dataset, "_save", noting)
+    return plans
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"\) Exchange\nInput.*", plan)
+
+
+def test_no_accepted_payload_is_shuffled(crowded, tiny_dir, written_plans):
+    ingestion.ingest_weather(crowded, tiny_dir)
+    ingestion.ingest_listener_charts(crowded, tiny_dir)
+    for name in ("weather", "charts"):
+        shuffled = " ".join(shuffled_columns(written_plans[name]))
+        assert shuffled and "payload#" not in shuffled
+    assert "body#" not in " ".join(shuffled_columns(written_plans["weather"]))
+
+
+def test_formatting_many_dates_shuffles_the_tracks_once(crowded, tiny_dir, written_plans):
+    layers.format_tracks(crowded, tiny_dir)
+    assert len(shuffled_columns(written_plans["tracks"])) == 1
+
+
+def test_a_dashboard_refresh_reads_the_history_once(spark, lake, tiny_dir):
+    history, reads = Tables(spark, tiny_dir)["mood_history"], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    dashboard_refresh(lake, history.mapInArrow(counting, history.schema))
+    assert reads.value == history.count()
+
+
+def test_files_are_listed_by_tasks(spark, lake):
+    lake.combined.replace(frame(spark, "mood_history", [city_day(on=n) for n in (1, 2)]))
+    listed = lake_files(lake)
+    assert listed.inputFiles() == [] and listed.count() == 2
+
+
 def test_the_time_filter_reaches_the_scan(spark, tiny_dir, capsys):
     plan = plan_of(dashboard.dashboard_drilldown(spark, tiny_dir), capsys)
     pushed = re.findall("PushedFilters: .*", plan)

@@ -1,6 +1,10 @@
 import json
 from pathlib import Path
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from gloomcast.operators.bulk_results import bulk_result_summary
 from gloomcast.operators.documents import published_documents, to_documents
 from gloomcast.plans import publish
@@ -54,6 +58,15 @@ def test_publishing_a_day_replaces_the_table_unless_the_day_is_empty(spark, lake
     assert rows(lake.serving.read(), "doc_id", "depression_index") == [("Alby_2024-05-02", None)]
 
 
+def test_a_failed_publish_leaves_the_old_table(spark, lake):
+    lake.combined.replace(history(spark, city_day(), city_day("Brea", 2)))
+    publish.publish_serving_table(lake, lake.combined.read())
+    failing = F.expr("IF(city = 'Brea', raise_error('failed on purpose'), lat)")
+    with pytest.raises(Exception, match="failed on purpose"):
+        publish.publish_serving_table(lake, lake.combined.read().withColumn("lat", failing))
+    assert column(lake.serving.read(), "city") == ["Alby", "Brea"]
+
+
 def test_a_merge_replaces_whole_rows_and_touches_only_their_dates(spark, lake):
     stored = history(spark, city_day(on=1), city_day(on=2), city_day("Brea", 2))
     publish.publish_dates(lake, stored, [day(1), day(2)])
@@ -64,7 +77,8 @@ def test_a_merge_replaces_whole_rows_and_touches_only_their_dates(spark, lake):
     changes = publish.upsert_serving_table(lake, fresh)
     assert rows(changes) == [("Alby_2024-05-02", "updated"), ("alby_2024-05-02", "inserted")]
     merged = published_documents(lake.serving.read())
-    assert column(merged, "depression_index", "doc_id") == [0.5, None, 0.5, 0.1234]
+    narrowed = float(np.float32(0.1234))
+    assert column(merged, "depression_index", "doc_id") == [0.5, None, 0.5, narrowed]
 
     before = merged.toArrow()
     publish.upsert_serving_table(lake, fresh)

@@ -15,11 +15,22 @@ from pyspark import cloudpickle
 
 from gloomcast.operators.bulk_results import bulk_result_summary
 from gloomcast.plans import fetch, publish
+from gloomcast.queries.ingestion import plan_provider_requests
+from gloomcast.queries.publishing import plan_search_load
 from gloomcast.sources.http import UNREACHABLE, HttpClient, Request, Response, send_over_network
 from gloomcast.sources.providers import PLAYLIST_API, Credentials, Providers
 from gloomcast.sources.search_index import SearchIndex
 from gloomcast.sources.tables import Tables
-from tests.building import city_day, day, frame, site
+from tests.building import (
+    city_day,
+    day,
+    frame,
+    playlist_body,
+    response,
+    site,
+    write_file,
+    write_tables,
+)
 from tests.comparing import column, rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -100,6 +111,48 @@ def test_weather_is_requested_per_site_and_later_landings_get_greater_ids(spark,
     assert archive["query"]["end_date"] == "2024-05-08" and "appid" not in archive["query"]
     assert max(column(live, "response_id")) < min(column(past, "response_id"))
     assert tables["weather_responses"].count() == 3
+    assert tables["weather_responses"].columns == live.columns
+    folders = {file.split("/")[-2] for file in tables["weather_responses"].inputFiles()}
+    assert folders == {"fetch_date=2024-05-01", "fetch_date=2024-05-09"}
+
+
+def test_a_table_of_plain_files_stays_one(spark, tables, providers, tmp_path):
+    earlier = tmp_path / "tables/weather_responses.parquet/earlier.parquet"
+    write_file(earlier, "weather_responses", [response(70, None)])
+    fetch.fetch_archive(tables, providers, frame(spark, "sites", [site()]), day(1), day(8))
+    first, second = column(tables["weather_responses"], "response_id")
+    assert first == 70 < second
+
+
+def test_requests_are_planned_from_the_sites_and_the_last_known_playlists(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        sites=[site("Alby"), site("Crea", "south")],
+        playlists=[dict(region="north", playlist_id="list")],
+        playlist_pages=[
+            response(1, playlist_body("old")),
+            response(2, playlist_body(*map(str, range(100)), more=True), on=2),
+            response(3, playlist_body("last"), on=2, page=1),
+            response(4, playlist_body("unlisted"), region="south"),
+        ],
+    )
+    planned = rows(plan_provider_requests(spark, folder))
+    assert [row[:3] for row in planned] == sorted(
+        [("chart", name, 0) for name in ("global", "xa")]
+        + [(feed, city, 0) for feed in ("current", "forecast") for city in ("Alby", "Crea")]
+        + [(feed, "north", page) for feed in ("features", "playlist") for page in (0, 1)]
+    )
+    assert planned[5][3].endswith("audio-features?ids=last")
+
+
+def test_the_planned_load_posts_every_history_row_once(spark, data_dir):
+    create, *posts, refresh = sorted(plan_search_load(spark, data_dir).collect())
+    assert "geo_point" in create.body and refresh.path == "city_days/_refresh"
+    actions = [line for post in posts for line in post.body.split("\n")[:-1:2]]
+    history = rows(Tables(spark, data_dir)["mood_history"], "city", "date")
+    expected = sorted(f"{city}_{date}" for city, date in history)
+    assert sorted(json.loads(action)["index"]["_id"] for action in actions) == expected
+    assert max(post.documents for post in posts) == 1000
 
 
 def test_a_region_without_a_chart_also_gets_the_global_one(spark, tables, providers):

@@ -3,20 +3,22 @@ import os
 import time
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from gloomcast import cli
+from gloomcast.operators.weather import flatten_weather
 from gloomcast.plans import backfill, runs
 from gloomcast.plans.lease import RunInProgress, exclusive_run
 from gloomcast.plans.publish import publish_dates
 from gloomcast.plans.runs import STAGES
-from gloomcast.queries.publishing import backfill_from_archive
+from gloomcast.queries.publishing import backfill_from_archive, backfill_history
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.payloads import ARCHIVE_LISTS
 from gloomcast.sources.tables import Tables
 from tests import building
 from tests.building import chart, city_day, daily, day, forecast, frame, response, slot, track
-from tests.comparing import column, files_under, rows
+from tests.comparing import assert_same_rows, column, files_under, rows
 
 
 @pytest.fixture
@@ -59,8 +61,8 @@ def test_a_daily_run_can_be_repeated_and_copies_its_layers(spark, lake, tables,
     replica = Lake(spark, tmp_path / "replica")
     runs.daily_run(lake, tables, day(1))
     runs.daily_run(lake, tables, day(1), replica=replica)
-    published = rows(lake.serving.read(), "doc_id", "exact.depression_index")
-    assert published == [("Alby_2024-05-01", 1.09)]
+    published = rows(lake.serving.read(), "doc_id", "depression_index")
+    assert published == [("Alby_2024-05-01", float(np.float32(1.09)))]
     for store in (lake, replica):
         layers = (store.raw_charts, store.raw_weather, store.tracks, store.weather, store.combined)
         assert [layer.read().count() for layer in layers] == [1] * 5
@@ -77,6 +79,15 @@ def test_a_run_for_a_date_without_responses_keeps_what_the_date_has(spark, lake,
     assert column(lake.serving.read(), "doc_id") == ["Alby_2024-05-09"]
 
 
+def test_a_date_whose_scores_are_withdrawn_is_no_longer_served(lake, tables, tmp_path):
+    runs.daily_run(lake, tables, day(1))
+    assert lake.serving.dates() == [day(1)]
+    emptied = [response(2, {"list": []})]
+    building.write_file(tmp_path / "tables/weather_responses.parquet", "weather_responses", emptied)
+    runs.daily_run(lake, tables, day(1))
+    assert lake.combined.dates() == lake.serving.dates() == []
+
+
 def test_the_command_line_runs_a_day_under_the_neutral_policy(spark, lake, tables, capsys):
     places = ["--tables", tables.folder, "--lake", str(lake.root)]
     cli.main(["daily", *places, "--date", "2024-05-01", "--neutral"], spark)
@@ -163,6 +174,29 @@ def test_backfill_does_only_what_is_missing(spark, lake, monkeypatch):
     assert column(lake.serving.read(), "doc_id") == ["Alby_2024-05-03", "Old_2024-05-02"]
 
 
+def test_backfill_does_not_score_a_stale_formatted_folder(spark, lake):
+    older = forecast(1, [daily()])
+    lake.weather.replace(flatten_weather(building.forecasts(spark, older)))
+    newer = forecast(2, [daily(is_rainy=True)]), forecast(3, [daily()], "Brea")
+    music = building.snapshots(spark, chart(1, [track()], source="spotify"))
+    backfill.backfill(lake, music, building.forecasts(spark, older, *newer))
+    assert rows(lake.combined.read(), "city", "depression_index") == [("Alby", 0.65), ("Brea", 0.5)]
+
+
+def test_a_second_backfill_returns_the_same_rows_from_the_same_files(spark, lake, tmp_path):
+    folder = building.write_tables(
+        tmp_path / "tables",
+        mood_history=[city_day(on=2)],
+        chart_snapshots=[chart(1, [track()], source="spotify")],
+        weather_snapshots=[forecast(1, [daily()])],
+    )
+    first = backfill_history(spark, folder, str(lake.root)).toArrow()
+    written = files_under(lake.combined.path)
+    assert_same_rows(backfill_history(spark, folder, str(lake.root)), first)
+    assert sorted(first["backfilled"].to_pylist()) == [False, True]
+    assert files_under(lake.combined.path) == written
+
+
 def test_past_days_are_scored_from_the_archive_and_measured_catalogue_songs(spark, tmp_path):
     songs = [[name, "Band"] for name in ("sad", "glad", "unmeasured")]
     catalogue = json.dumps({"us": songs, "xb": songs[2:]})
@@ -170,9 +204,10 @@ def test_past_days_are_scored_from_the_archive_and_measured_catalogue_songs(spar
         tmp_path,
         sites=[building.site(), building.site("Crea", "south", "XB")],
         chart_catalogs=[dict(week_start=day(1), payload=catalogue)],
+        catalog_features=[dict(feature_id=0, name="glad", artist="Band", valence=0.8)],
         song_features=[
             dict(feature_id=n, name=name, artist="Band", valence=valence)
-            for n, (name, valence) in enumerate([("sad", 0.2), ("glad", 0.8)])
+            for n, (name, valence) in enumerate([("sad", 0.2), ("glad", 0.1)])
         ],
         weather_responses=[
             response(n, {"daily": dict.fromkeys(ARCHIVE_LISTS, [50, 50])}, 7, endpoint="archive")

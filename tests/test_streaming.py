@@ -7,10 +7,21 @@ from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.paths import StorePath
 from gloomcast.sources.tables import TABLE_SCHEMAS, Tables
 from gloomcast.streaming import layers, responses, scores
-from gloomcast.streaming.feeds import replay, watch
-from gloomcast.streaming.sinks import drain
+from gloomcast.streaming.feeds import replay, watch, watch_raw
+from gloomcast.streaming.sinks import Newest, drain, keep_newest
 from tests import building
-from tests.building import chart, city_day, daily, day, forecast, frame, response, slot, track
+from tests.building import (
+    chart,
+    city_day,
+    daily,
+    day,
+    drop_document,
+    forecast,
+    frame,
+    response,
+    slot,
+    track,
+)
 from tests.comparing import column, files_under, rows
 
 
@@ -74,17 +85,18 @@ def test_scores_appear_change_and_vanish_as_snapshots_land(lake, inbox):
     assert files_under(lake.combined.path) == second_day
 
 
-def test_the_refresh_follows_a_raw_layer_that_starts_empty(spark, lake):
+def test_the_refresh_follows_both_raw_layouts_and_ignores_an_equal_id(spark, lake):
     def refreshed():
-        streams = watch(lake.raw_charts), watch(lake.raw_weather)
-        return column(layers.incremental_refresh(lake, *streams).read(), "avg_valence")
+        return column(layers.incremental_refresh(lake, *watch_raw(lake)).read(), "avg_valence")
 
-    lake.raw_weather.replace(frame(spark, "weather_snapshots", [forecast(1, [daily()])]))
+    drop_document(lake, "raw/weather/fetch_date=2024-05-01/w.json", [forecast(1, [daily()])])
+    drop_document(lake, "raw/weather/2024-05-02/w.json", [forecast(1, [daily(2)])])
     assert refreshed() == []
-    for number, snapshot_id in enumerate([1, 2, 2]):
-        landed = [chart(snapshot_id, [track(valence=number / 10)])]
+    drop_document(lake, "raw/lastfm/2024-05-02/north.json", chart(None, [track()]))
+    for snapshot_id, valence, expected in [(1, 0.0, 0.0), (2, 0.1, 0.1), (2, 0.2, 0.1)]:
+        landed = [chart(snapshot_id, [track(valence=valence)])]
         lake.raw_charts.replace(frame(spark, "chart_snapshots", landed))
-        assert refreshed() == [number / 10]
+        assert refreshed() == [expected, 0.5]
 
 
 def test_the_refresh_keeps_scores_whose_inputs_it_never_saw(spark, lake, inbox):
@@ -107,7 +119,7 @@ def test_newer_forecasts_revise_single_slots(lake, inbox, monkeypatch):
     landed = inbox("weather_responses")
     newer = [slot(3, temp=50.0), slot(3, temp=0.1), slot(6, wind={})]
     stream = landed.land(response(2, {"list": newer}))
-    stop_after(monkeypatch, "add_partitions", lambda: responses.keep_daily_weather(lake, stream))
+    stop_after(monkeypatch, "rewrite", lambda: responses.keep_daily_weather(lake, stream))
     older = [slot(0, temp=0.2), slot(3, code=500), slot(6, temp=-0.3)]
     table = responses.keep_daily_weather(lake, landed.land(response(1, {"list": older})))
     assert rows(table.read(), "slots", "temp_avg", "temp_max", "is_rainy") == [(3, 0.0, 0.2, False)]
@@ -129,6 +141,27 @@ def test_a_stale_reading_never_replaces_a_fresher_one(lake, inbox):
     assert rows(responses.keep_latest_conditions(lake, landed.land(stale)).read(), "temp") == [(2,)]
 
 
+def test_a_reading_rewrites_only_its_own_bucket_of_cities(lake, inbox):
+    landed = inbox("weather_responses")
+    readings = [response(n, slot(), endpoint="current", city=f"C{n}") for n in range(60)]
+    table = responses.keep_latest_conditions(lake, landed.land(*readings), buckets=4)
+    before = files_under(table.path)
+    later = response(99, slot(1, temp=30.0), endpoint="current", city="C7")
+    responses.keep_latest_conditions(lake, landed.land(later), buckets=4)
+    assert len(before) == 4 and len(before.keys() & files_under(table.path)) == 3
+    assert column(table.read(), "temp") == [10.0] * 59 + [30.0]
+
+
+def test_the_rows_read_per_batch_stay_flat_as_the_same_keys_are_revised(lake, inbox):
+    landed, read = inbox("song_features"), []
+    for version in range(20):
+        landed.land(*[dict(feature_id=version, name=name, artist="Band") for name in "abc"])
+    newest = Newest(["name", "artist"], ["feature_id"], "artist")
+    state = keep_newest(landed.stream, newest, lake.root, lambda rows, _: read.append(rows.count()))
+    assert read == [3] * 20 and len(files_under(state.path)) == 1
+    assert column(state.read(), "feature_id") == [19] * 3
+
+
 def test_tracks_and_features_meet_in_either_order(lake, inbox):
     pages, batches = inbox("playlist_pages"), inbox("feature_batches")
 
@@ -154,26 +187,41 @@ def test_a_bulk_answer_delivered_in_two_batches_counts_once(lake, inbox):
     ]
 
 
-def test_totals_survive_a_stop_without_doubling(lake, inbox, monkeypatch):
-    scored = inbox("mood_history")
-    stream = scored.land(city_day(index=0.25, is_rainy=True), city_day("Crea", index=float("nan")))
-    stop_after(monkeypatch, "overwrite", lambda: scores.keep_dashboard_totals(lake, stream))
-    table = scores.keep_dashboard_totals(lake, scored.land(city_day("Brea", index=0.75)))
-    assert rows(table.read()) == [(day(1), "Calm", 2, 1, 0.5, 0.75, 0.25)]
-    assert len(list((lake.root / "streams/dashboard_totals/checkpoint/state/0").child_names())) == 2
-    assert lake.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def score(lake, *days):
+    lake.combined.replace(building.history(lake.spark, *days))
 
 
-def test_a_late_day_joins_two_spells_across_a_month(lake, inbox, monkeypatch):
-    scored = inbox("mood_history")
+def withdraw(lake, number):
+    lake.combined.replace(building.history(lake.spark), lake.combined.partitions([day(number)]))
 
+
+def test_totals_survive_a_stop_and_follow_reruns_without_doubling(lake, monkeypatch):
+    first = [city_day(index=0.25, is_rainy=True), city_day("Crea", index=float("nan"))]
+    score(lake, *first, city_day(on=2))
+    stop_after(monkeypatch, "replace", lambda: scores.keep_dashboard_totals(lake))
+    score(lake, *first, city_day("Brea", index=0.75))
+    totals = [(day(1), "Calm", 2, 1, 0.5, 0.75, 0.25), (day(2), "Calm", 1, 0, 0.5, 0.5, 0.5)]
+    assert rows(scores.keep_dashboard_totals(lake).read()) == totals
+    withdraw(lake, 2)
+    assert rows(scores.keep_dashboard_totals(lake).read()) == totals[:1]
+
+
+def test_spells_join_and_break_across_a_month_as_days_are_rescored(lake, monkeypatch):
     def spells():
-        runs = scores.keep_gloomy_runs(lake, scored.stream)
+        runs = scores.keep_gloomy_runs(lake, files_per_batch=5)
         return rows(scores.gloomy_spells(runs.read()), "start_date", "days", "mean_index")
 
     borders = [city_day(on=27, index=0.9), city_day(on=35, index=float("nan"))]
-    scored.land(*[city_day(on=n, index=1.0) for n in (28, 29, 30, 31, 33, 34)], *borders)
+    score(lake, *[city_day(on=n, index=1.0) for n in (28, 29, 30, 31, 33, 34)], *borders)
     assert spells() == [(day(28), 4, 1.0)]
-    scored.land(city_day(on=32, index=1.7))
+    score(lake, city_day(on=32, index=1.7))
     stop_after(monkeypatch, "rewrite", spells)
     assert spells() == [(day(28), 7, pytest.approx(1.1))]
+
+    score(lake, city_day(on=31, index=0.1))
+    assert spells() == [(day(28), 3, 1.0), (day(32), 3, pytest.approx(3.7 / 3))]
+    withdraw(lake, 33)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Dataset, "rewrite", lambda *_: 1 / 0)
+        spells()
+    assert spells() == [(day(28), 3, 1.0)]
