@@ -31,6 +31,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hash_sample(rows: DataFrame, key: str, total: int, size: int) -> DataFrame:
+    """At most ``size`` of ``total`` rows, chosen and ordered by hashes of their unique key.
+
+    The rows are thinned first, or else every task would hand in a whole sample of its own.
+    """
+    thinned = rows.where(F.pmod(F.xxhash64(key), F.lit(max(1, total))) < 1.1 * size + 100)
+    return thinned.orderBy(F.hash(key), key).limit(size)
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Enough tasks to hold ``rows`` in memory and to keep the cluster busy."""
     return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gloomcast.llm.arrays import blockwise, utf8
-from gloomcast.llm.frames import text_or_empty
-from gloomcast.operators.relational import first_per_group
+from gloomcast.llm.frames import hash_sample, text_or_empty
+from gloomcast.operators.relational import first_per_group, union_by_name
 from gloomcast.runtime import materialize
 
 # Texts are compressed in short frames. In a long frame the text becomes its own dictionary, and the
@@ -85,7 +85,10 @@ def train_quality_model(
     marks = materialize(marks.where("label IN (0, 1)").join(texts, "key", "left_semi"))
     class_sizes = dict(marks.groupBy("label").count().collect())
 
-    chosen = first_per_group(marks, ["label"], [F.xxhash64("key"), "key"], max_examples)
+    chosen = union_by_name(
+        hash_sample(marks.where(F.col("label") == n), "key", class_sizes.get(n, 0), max_examples)
+        for n in (0, 1)
+    )
     examples = first_per_group(texts.join(F.broadcast(chosen), "key"), ["key"], ["text"], 1)
     # Splitting by the text keeps copies on one side, where they cannot flatter the calibration.
     examples = materialize(examples.withColumn("calibrates", F.xxhash64("text") > 0))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gloomcast.llm import queries
+from gloomcast.llm.frames import hash_sample
 from gloomcast.llm.quality import keep_good, score_quality, train_quality_model
 from tests.comparing import column, rows
 from tests.llm.corpora import ODD_TEXTS, documents, plan, prose, table, with_clashes
@@ -41,6 +42,12 @@ def test_held_out_labels_teach_nothing(spark, tiny_dir, tmp_path):
     assert queries.quality_model(spark, str(tmp_path)) == queries.quality_model(spark, tiny_dir)
 
 
+def test_a_sample_has_its_size_and_ignores_the_partitioning(spark):
+    first, second = (hash_sample(spark.range(0, 9000, 1, n), "id", 9000, 2000) for n in (1, 7))
+    assert first.collect() == second.collect() and first.count() == 2000
+    assert "Window" not in plan(first)
+
+
 def test_the_whole_text_decides(spark, model):
     texts = [prose(900, 100) + junk(901, 20_000), junk(902, 100) + prose(903, 20_000)]
     assert column(score_quality(documents(spark, texts), model), "predicted", "doc_id") == [0, 1]
