@@ -4,6 +4,10 @@ Exact copies collapse into one vector first. Every vector enters its few nearest
 pair on a border still meets, and counts a partner only in the first cell that they share. A cell is
 compared by matrix products, and a crowded one is cut into blocks whose pairs are tasks of their
 own. A task returns counts and a forest, never the pairs.
+
+The vectors within half the threshold's angle of a centre are its core. By the triangle inequality
+they all link with each other, so they are counted instead of multiplied, and a huge group of near
+copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -18,14 +22,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gloomcast.llm.arrays import expand_ranges
 from gloomcast.llm.components import component_ids, unite
-from gloomcast.llm.frames import task_count
+from gloomcast.llm.frames import hash_sample, task_count
 from gloomcast.operators.relational import lookup_join
 from gloomcast.runtime import broadcast_if_small, materialize
+from gloomcast.schemas import LONG, extended
 
 _PRODUCTS_AT_ONCE = 1 << 20
+_SMALLEST_BLOCK = 256
+_NO_CORE = -1
+_FOUND = "node long, root long, partners long"
 
 
 @dataclass(frozen=True)
@@ -33,14 +42,16 @@ class Cells:
     """How vectors are indexed. More ``probes`` find more of the pairs that are barely similar.
 
     There is a cell for every ``size`` vectors, up to ``most`` cells. Their centres are fitted, in
-    ``passes`` passes, on a sample of at most ``sample_values`` numbers; all vectors are then
-    assigned. No task compares more than about ``block`` vectors with as many.
+    ``passes`` passes, on ``sample_per_cell`` vectors each and at most ``sample_values`` numbers in
+    all; every vector is then assigned. No task compares more than about ``block`` vectors with as
+    many.
     """
 
     size: int = 512
     most: int = 16_384
     probes: int = 3
-    sample_values: int = 1 << 24
+    sample_per_cell: int = 64
+    sample_values: int = 1 << 23
     passes: int = 10
     block: int = 4096
 
@@ -94,14 +105,19 @@ def embedding_duplicates(
     )
 
 
-def spherical_kmeans(sample: np.ndarray, count: int, passes: int) -> np.ndarray:
-    """Unit centres for unit rows in random order. They are an index, and need not be optimal."""
+def spherical_kmeans(sample: np.ndarray, count: int, passes: int, apart: float) -> np.ndarray:
+    """Unit centres for unit rows in random order. They are an index, and need not be optimal.
+
+    A centre whose cosine with an earlier one reaches ``apart`` is given up, since the two would
+    only tear one group of duplicates into several cells.
+    """
     centres = sample[:count].copy()
     for _ in range(passes):
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest(sample, centres, 1)[:, 0], sample)
         pulled = sums.any(axis=1)
         centres[pulled] = _normalised(sums[pulled])
+        centres = centres[[(centres[:n] @ own < apart).all() for n, own in enumerate(centres)]]
     return centres
 
 
@@ -112,42 +128,68 @@ def _has_direction(vector: Column) -> Column:
 
 def _compare_within_cells(distinct: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected to, and a part of its ``partners``."""
-    spark, total = distinct.sparkSession, distinct.count()
+    total = distinct.count()
+    centres = _fit_centres(distinct, total, threshold, cells)
+    assign = partial(_assign, centres, threshold, cells.probes)
     members = distinct.select("node", "copies", "scope", "vector")
-    centres = _fit_centres(distinct, total, cells)
-    schema = members.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    members = materialize(members.mapInArrow(partial(_assign, centres, cells.probes), schema))
-    members = members.withColumn("cell", F.explode("cells"))
-
-    cell = ["scope", "cell"]
-    crowded = members.groupBy(*cell).agg(F.ceil(F.count("*") / cells.block).alias("blocks"))
-    crowded = materialize(crowded.where("blocks > 1"))
-    extra = crowded.agg(F.sum(F.col("blocks") * F.col("blocks") * cells.block)).first()[0] or 0
-    blocks = F.coalesce("blocks", F.lit(1))
+    schema = extended(members.schema, cells=ArrayType(LONG), core=LONG)
+    members = materialize(members.mapInArrow(assign, schema))
+
+    inner = members.where(F.col("core") != _NO_CORE)
+    cores = inner.groupBy("scope", "core")
+    cores = cores.agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    counted = lookup_join(inner, cores, ["scope", "core"]).selectExpr("node", "root", "n - copies")
+
+    paired, extra_rows = _pair_blocks(members.withColumn("cell", F.explode("cells")), cells.block)
+    pair = ["scope", "cell", "low", "high"]
+    tasks = task_count(distinct.sparkSession, total * cells.probes + extra_rows, 32 * cells.block)
+    groups = paired.repartition(tasks, *pair).groupBy(*pair)
+    return groups.applyInArrow(lambda rows: _compare(rows, threshold), _FOUND).union(counted)
+
+
+def _pair_blocks(members: DataFrame, block: int) -> tuple[DataFrame, int]:
+    """Repeat each member for the pairs of blocks, ``low`` and ``high``, that it takes part in.
+
+    A cell's largest core gets blocks of its own, which meet the ``loose`` blocks of the rest but
+    not each other. Also returns a bound on the number of rows that this adds.
+    """
+    cell, size = ["scope", "cell"], F.col("count")
+    core_size = F.when(F.col("core") != _NO_CORE, size).otherwise(0)
+    biggest = F.max(F.struct(core_size.alias("n"), "core"))
+    sizes = members.groupBy(*cell, "core").count().groupBy(*cell)
+    sizes = sizes.agg(F.sum(size).alias("count"), biggest.alias("main"))
+    rest = size - F.col("main.n")
+    # Blocks of the core need be no larger than the loose ones that are copied to each of them.
+    core_block = F.least(F.lit(block), F.greatest(rest, F.lit(_SMALLEST_BLOCK)))
+    layout = {
+        "loose": F.greatest(F.ceil(rest / block), F.lit(1)),
+        "blocks": F.col("loose") + F.floor(F.col("main.n") / core_block),
+    }
+    crowded = materialize(sizes.withColumns(layout).where("blocks > 1"))
+    extra_rows = crowded.agg(F.sum(size * F.col("loose") + rest * F.col("blocks"))).first()[0]
+
+    loose, blocks = (F.coalesce(name, F.lit(1)) for name in layout)
+    in_main, draw = (blocks > loose) & (F.col("core") == F.col("main.core")), F.xxhash64("node")
+    own = F.when(in_main, loose + F.pmod(draw, blocks - loose)).otherwise(F.pmod(draw, loose))
+    others = F.sequence(F.lit(0), F.when(in_main, loose).otherwise(blocks) - 1)
     paired = (
         lookup_join(members, broadcast_if_small(crowded), cell, "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(*members.columns, own.alias("block"), F.explode(others).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    pair = [*cell, "low", "high"]
-    tasks = task_count(spark, total * cells.probes + extra, 32 * cells.block)
-    compare = paired.repartition(tasks, *pair).groupBy(*pair).applyInArrow
-    return compare(lambda rows: _compare(rows, threshold), "node long, root long, partners long")
+    return paired, extra_rows or 0
 
 
-def _fit_centres(distinct: DataFrame, total: int, cells: Cells) -> np.ndarray:
+def _fit_centres(distinct: DataFrame, total: int, threshold: float, cells: Cells) -> np.ndarray:
     if not total:
         return np.ones((1, 1))
+    count = min(cells.most, math.ceil(total / cells.size))
     longest = distinct.agg(F.max(F.size("vector"))).first()[0]
-    wanted = max(1, cells.sample_values // longest)
-    # Thinning by the hash first spares every task from handing in a full share of the sample.
-    thinned = distinct.where(F.pmod("content.a", F.lit(total)) < 2 * wanted + 64)
-    sample = thinned.orderBy("content.b").limit(wanted).select("vector").toArrow()["vector"]
-    sample = sample.combine_chunks()
+    wanted = max(1, min(count * cells.sample_per_cell, cells.sample_values // longest))
+    sample = hash_sample(distinct, "content", total, wanted).toArrow()["vector"].combine_chunks()
     ((usual_length, _),) = Counter(sample.value_lengths().to_pylist()).most_common(1)
-    count = min(cells.most, math.ceil(total / cells.size))
-    return spherical_kmeans(_directions(sample, usual_length, np.float32), count, cells.passes)
+    directions = _directions(sample, usual_length, np.float32)
+    return spherical_kmeans(directions, count, cells.passes, threshold)
 
 
 def _directions(vectors: pa.Array, length: int, precision: type) -> np.ndarray:
@@ -181,19 +223,25 @@ def _nearest(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
 
 
 def _assign(
-    centres: np.ndarray, probes: int, batches: Iterator[pa.RecordBatch]
+    centres: np.ndarray, threshold: float, probes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Add each vector's nearest ``cells``, and the ``core`` that it lies in, if any."""
+    exact_centres = _normalised(centres.astype(np.float64))
+    cosine_of_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
     for batch in batches:
-        directions = _directions(batch["vector"], centres.shape[1], np.float32)
-        nearest = _nearest(directions, centres, probes)
+        directions = _directions(batch["vector"], centres.shape[1], np.float64)
+        nearest = _nearest(directions.astype(np.float32), centres, probes)
+        inner = (directions * exact_centres[nearest[:, 0]]).sum(axis=1) >= cosine_of_half_angle
+        inner &= batch["vector"].value_lengths().to_numpy() == centres.shape[1]
         listed = pa.FixedSizeListArray.from_arrays(pa.array(nearest.ravel()), nearest.shape[1])
-        yield batch.append_column("cells", listed.cast(pa.list_(pa.int64())))
+        batch = batch.append_column("cells", listed.cast(pa.list_(pa.int64())))
+        yield batch.append_column("core", pa.array(np.where(inner, nearest[:, 0], _NO_CORE)))
 
 
 def _compare(rows: pa.Table, threshold: float) -> pa.Table:
     """Compare one block of a cell with another, or with itself."""
     cell, low, high = (rows[name][0].as_py() for name in ("cell", "low", "high"))
-    nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, blocks, cores = (rows[c].to_numpy() for c in ("node", "copies", "block", "core"))
     vectors = rows["vector"].combine_chunks()
     matrix = _directions(vectors, len(vectors[0]), np.float64)
     homes = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
@@ -205,6 +253,7 @@ def _compare(rows: pa.Table, threshold: float) -> pa.Table:
         left, right = np.nonzero(matrix[tile] @ against >= threshold)
         left, right = tile[left], others[right]
         ours = (left < right) | (low != high)
+        ours &= (cores[left] != cores[right]) | (cores[left] == _NO_CORE)
         for own in homes[left].T:
             ours &= (own >= cell) | (own[:, None] != homes[right]).all(axis=1)
         left, right = left[ours], right[ours]

@@ -3,9 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from gloomcast.llm import queries
+from gloomcast.llm import embedding_dedup, queries
 from gloomcast.llm.embedding_dedup import Cells, embedding_duplicates
-from tests.comparing import rows
+from tests.comparing import column, rows
 from tests.llm.corpora import least_reachable, table, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -36,6 +36,25 @@ def test_groups_equal_brute_force_when_a_third_are_near_copies(spark, cells):
     assert rows(found) == brute_force(matrix, labels)
 
 
+@pytest.mark.parametrize("noise", [0.1, 0.19, 0.25])
+def test_a_huge_group_of_near_copies_is_not_torn_over_cells(spark, noise):
+    chance = np.random.default_rng(1)
+    matrix = unit(chance.normal(size=(4500, 64)))
+    matrix[:1500] = unit(matrix[0] + noise / 8 * chance.normal(size=(1500, 64)))
+    cells = Cells(size=40, block=200)
+    found = embedding_duplicates(frame(spark, matrix, np.zeros(4500, int)), cells=cells)
+    assert column(found, "n_links", "vec_id") == list((matrix @ matrix.T >= 0.93).sum(axis=1) - 1)
+
+
+def test_a_core_is_spread_over_blocks_that_never_meet(spark):
+    members = spark.range(10_000).selectExpr(
+        "id AS node", "0 AS scope", "0 AS cell", "IF(id < 50, -1, 7) AS core"
+    )
+    paired, extra_rows = embedding_dedup._pair_blocks(members, block=100)
+    assert paired.where("core = 7").count() == 9950 and paired.count() <= extra_rows
+    assert max(column(paired.groupBy("low", "high").count(), "count")) < 200
+
+
 def test_recall_is_high_for_pairs_just_above_the_threshold(spark):
     chance = np.random.default_rng(9)
     first, aside = unit(chance.normal(size=(3000, 64))), chance.normal(size=(3000, 64))
