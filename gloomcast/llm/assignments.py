@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-QUOTED, BARE, REFERENCE = "quoted", "bare", "reference"
+QUOTED, BARE, VARIABLE = "quoted", "bare", "variable"
 
 
 class Term(NamedTuple):
@@ -44,7 +44,7 @@ _OPERAND = r"""
       | \(\s*+ )?
     (?: [rbuf]{0,2}(?P<quote>\"\"\"|'''|["'`])
         (?P<quoted>(?:(?<=\"\"\"|''')(?s:.*?)|(?:\\.|[^\\\n])*?))(?P=quote)
-      | \$\{(?P<reference>[\w.-]++)\}
+      | \$\{(?P<variable>[\w.-]++)\}
       | (?P<bare>[^\s"'`,;<>(){}\[\]%s]++)(?![(\[]) )
 """
 _TERM, _EMBEDDED_TERM = (re.compile(_OPERAND % ends, re.VERBOSE) for ends in ("", "&"))
@@ -74,7 +74,7 @@ def _scan(text: str, at: int, end: int, term: re.Pattern) -> Iterator[Assignment
         else:
             terms, at = _expression(text, at, end, term)
         if target["operator"] in ("+=", ".="):
-            terms.insert(0, Term(REFERENCE, *target.span("name")))
+            terms.insert(0, Term(VARIABLE, *target.span("name")))
         yield Assignment(name, terms)
 
 
@@ -97,6 +97,6 @@ def _interpolate(text: str, start: int, end: int) -> list[Term]:
     """The literal stretches of a string, and the names in braces between them."""
     terms = []
     for found in _INTERPOLATION.finditer(text, start, end):
-        terms += [Term(QUOTED, start, found.start()), Term(REFERENCE, *found.span(1))]
+        terms += [Term(QUOTED, start, found.start()), Term(VARIABLE, *found.span(1))]
         start = found.end()
     return [term for term in [*terms, Term(QUOTED, start, end)] if term.start < term.end]

@@ -62,6 +62,7 @@ _FINDINGS = pa.list_(
             "kind": pa.string(),
             "start": pa.int64(),
             "end": pa.int64(),
+            "secret_start": pa.int64(),
             "name": pa.string(),
             "score": pa.float64(),
         }
@@ -73,6 +74,7 @@ class Finding(NamedTuple):
     kind: str
     start: int
     end: int
+    secret_start: int
     name: str | None = None
     score: float = 1.0
 
@@ -80,23 +82,24 @@ class Finding(NamedTuple):
 def scan_secrets(docs: DataFrame, *, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """Add ``secrets``: the findings of each whole text, by start and then as in ``KINDS``.
 
-    A finding has a ``kind`` and the ``start`` and exclusive ``end`` of the secret itself, in code
-    points. A ``literal`` also has the ``name`` it reaches and a ``score`` of at least
-    ``threshold``. Findings of different kinds may overlap. A null or empty text has none.
+    A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points. An ``assign``
+    begins with its keyword, and the secret itself at ``secret_start``. A ``literal`` also has the
+    ``name`` it reaches and a ``score`` of at least ``threshold``. Findings of different kinds may
+    overlap. A null or empty text has none.
     """
     found = _per_suspect(lambda whole: find_secrets(whole, threshold), _FINDINGS)(utf8(text))
     return docs.withColumn("secrets", F.coalesce(found, F.array()))
 
 
 def redact_secrets(docs: DataFrame, *, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """Replace every finding by ``REDACTED``. All rows stay, and other texts and nulls unchanged."""
+    """Replace every secret by ``REDACTED``. All rows stay, and other texts and nulls unchanged."""
 
     def redacted(whole: str) -> bytes | None:
         parts, at = [], 0
-        for finding in find_secrets(whole, threshold):
-            if finding.start >= at:
-                parts += [whole[at : finding.start], REDACTED]
-            at = max(at, finding.end)
+        for start, end in sorted((f.secret_start, f.end) for f in find_secrets(whole, threshold)):
+            if start >= at:
+                parts += [whole[at:start], REDACTED]
+            at = max(at, end)
         return "".join([*parts, whole[at:]]).encode(errors="surrogateescape") if parts else None
 
     changed = _per_suspect(redacted, pa.binary())(utf8(text)).cast("string")
@@ -106,7 +109,7 @@ def redact_secrets(docs: DataFrame, *, text: str = "text", threshold: float = 0.
 def find_secrets(text: str, threshold: float = 0.5) -> list[Finding]:
     """The findings of one text."""
     findings = [
-        Finding(kind, *found.span(found.lastindex))
+        Finding(kind, *found.span(), found.start(found.lastindex))
         for kind, (pattern, shortest) in PATTERNS.items()
         for found in re.finditer(pattern, text)
         if len(found[found.lastindex]) >= shortest
@@ -152,7 +155,8 @@ def _scored_literals(text: str) -> Iterator[Finding]:
         score, name = constant.verdict = max(constant.verdict, (own, constant.name))
         for used in constant.uses:
             used.verdict = max(used.verdict, constant.verdict)
-        yield from (Finding("literal", *span, name, score) for span in constant.literals)
+        for start, end in constant.literals:
+            yield Finding("literal", start, end, start, name, score)
 
 
 def _constants(text: str) -> list[_Constant]:
