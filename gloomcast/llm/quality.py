@@ -2,12 +2,14 @@
 
 One dictionary is built from good text and one from bad. The bytes that the good one saves over the
 bad one, per byte of text, are the text's margin, and a logistic fit on examples that neither
-dictionary has seen turns the margin into a probability.
+dictionary has seen turns the margin into log-odds. The examples are halved, each half builds a pair
+of dictionaries and calibrates the other's, and a text's score averages the two pairs' log-odds.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,46 +20,52 @@ from pyspark.sql import functions as F
 from gloomcast.llm.arrays import blockwise, utf8
 from gloomcast.llm.frames import hash_sample, text_or_empty
 from gloomcast.operators.relational import first_per_group, union_by_name
-from gloomcast.runtime import materialize
+from gloomcast.runtime import materialize, run_together
 
 # Texts are compressed in short frames. In a long frame the text becomes its own dictionary, and the
 # margin would fade with length.
-FRAME_BYTES = 256
+FRAME_BYTES = 128
 LEVEL = 3
 # A text of this many bytes counts as half evidence; shorter ones lean on the share of good labels.
-HALF_EVIDENCE_BYTES = 64
+HALF_EVIDENCE_BYTES = 256
 PASSAGES_PER_EXAMPLE = 16
-_RIDGE = np.array([0.02, 0.02, 0.0002])
+# The weights are expected within about 1, 70 and 700, since a margin is only some hundredths.
+_RIDGE = np.array([1, 2e-4, 2e-6])
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """The two dictionaries, and the weights of a constant, the evidence and the margin."""
+class DictionaryPair:
+    """Two dictionaries, and the weights of a constant, the evidence and the margin."""
 
     good: bytes
     bad: bytes
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
-    def terms(self, text: Column | str) -> list[Column]:
-        """What the weights multiply."""
-        data = utf8(text)
-        padded_size = F.length(data) + HALF_EVIDENCE_BYTES
-        saved = blockwise(self._byte_counter, "long")(data)
-        return [F.lit(1.0), F.length(data) / padded_size, saved / padded_size]
+    def terms(self, texts: pa.Array) -> np.ndarray:
+        """For each text, what the weights multiply."""
+        with_good, with_bad = _compressor(self.good).compress, _compressor(self.bad).compress
+        terms = np.ones((len(texts), 3))
+        for row, data in zip(terms, texts.to_pylist(), strict=True):
+            frames = [data[at : at + FRAME_BYTES] for at in range(0, len(data), FRAME_BYTES)]
+            saved = sum(map(len, map(with_bad, frames))) - sum(map(len, map(with_good, frames)))
+            padded_size = len(data) + HALF_EVIDENCE_BYTES
+            row[1:] = len(data) / padded_size, saved / padded_size
+        return terms
 
-    def probability(self, text: Column | str) -> Column:
-        """The probability that a text is good."""
-        logit = sum(term * w for term, w in zip(self.terms(text), self.weights, strict=True))
-        return 1 / (1 + F.exp(-logit))
 
-    def _byte_counter(self):
-        with_good, with_bad = _compressor(self.good).compress, _compressor(self.bad).compress
+@dataclass(frozen=True)
+class QualityModel:
+    """Calibrated pairs of dictionaries."""
 
-        def saved(data: bytes) -> int:
-            frames = [data[at : at + FRAME_BYTES] for at in range(0, len(data), FRAME_BYTES)]
-            return sum(map(len, map(with_bad, frames))) - sum(map(len, map(with_good, frames)))
+    pairs: tuple[DictionaryPair, ...]
 
-        return lambda texts: pa.array(map(saved, texts.to_pylist()), pa.int64())
+    def probability(self, text: Column | str) -> Column:
+        """The probability that a text is good."""
+        return blockwise(lambda: self._probabilities, "double")(utf8(text))
+
+    def _probabilities(self, texts: pa.Array) -> pa.Array:
+        log_odds = [(pair.terms(texts) * pair.weights).sum(axis=1) for pair in self.pairs]
+        return pa.array(_sigmoid(np.mean(log_odds, axis=0)))
 
 
 def train_quality_model(
@@ -72,9 +80,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad).
 
-    At most ``max_examples`` documents of each class are used, chosen by a hash of the key. Half of
-    them give ``PASSAGES_PER_EXAMPLE`` evenly spaced passages each to the dictionaries. The others
-    calibrate on their whole texts, weighted back to the true share of their class.
+    At most ``max_examples`` documents of each class are used, chosen by a hash of the key. Each
+    gives up to ``PASSAGES_PER_EXAMPLE`` evenly spaced passages to a dictionary, and calibrates the
+    other pair on its whole text, weighted back to the true share of its class.
 
     Null keys, other labels, and keys labelled both ways are ignored; a repeated key counts once.
     Without examples every score is 0.5, and with one class every score leans to that class.
@@ -91,21 +99,16 @@ def train_quality_model(
     )
     examples = first_per_group(texts.join(F.broadcast(chosen), "key"), ["key"], ["text"], 1)
     # Splitting by the text keeps copies on one side, where they cannot flatter the calibration.
-    examples = materialize(examples.withColumn("calibrates", F.xxhash64("text") > 0))
+    examples = materialize(examples.withColumn("half", F.xxhash64("text") > 0))
 
-    passages = examples.where(~F.col("calibrates")).select(
-        "label", F.explode(_passages(F.col("text"))).alias("passage")
-    )
-    passages = sorted(passages.select(F.xxhash64("passage"), "label", utf8("passage")).collect())
-    good, bad = (
-        _dictionary([bytes(data) for _, of, data in passages if of == wanted], dictionary_bytes)
-        for wanted in (1, 0)
-    )
-    model = QualityModel(good, bad) if good and bad else QualityModel(b"", b"")
+    def fitted(half: bool) -> DictionaryPair:
+        pair = _build_pair(examples.where(F.col("half") == half), dictionary_bytes)
+        unseen = examples.where(F.col("half") != half).select("label", _terms(pair, "text"))
+        observed = np.array([[of, *terms] for of, terms in sorted(unseen.collect())]).reshape(-1, 4)
+        return replace(pair, weights=_calibrate(observed[:, 1:], observed[:, 0], class_sizes))
 
-    unseen = examples.where("calibrates").select("label", *model.terms("text"))
-    observed = np.array(sorted(unseen.collect()), float).reshape(-1, 4)
-    return replace(model, weights=_calibrate(observed[:, 1:], observed[:, 0], class_sizes))
+    halves = partial(fitted, False), partial(fitted, True)
+    return QualityModel(tuple(run_together(docs.sparkSession, *halves)))
 
 
 def score_quality(
@@ -126,6 +129,24 @@ def keep_good(
     return docs.where(model.probability(text) >= threshold)
 
 
+def _build_pair(examples: DataFrame, size: int) -> DictionaryPair:
+    """Without text of both classes neither gets a dictionary, and every margin is zero."""
+    passages = examples.select("label", F.explode(_passages(F.col("text"))).alias("passage"))
+    shuffled = sorted(passages.select(F.xxhash64("passage"), "label", utf8("passage")).collect())
+    good, bad = (
+        _dictionary([bytes(data) for _, label, data in shuffled if label == wanted], size)
+        for wanted in (1, 0)
+    )
+    return DictionaryPair(good, bad) if good and bad else DictionaryPair(b"", b"")
+
+
+def _terms(pair: DictionaryPair, text: str) -> Column:
+    def on_block(texts: pa.Array) -> pa.Array:
+        return pa.array(pair.terms(texts).tolist())
+
+    return blockwise(lambda: on_block, "array<double>")(utf8(text))
+
+
 def _passages(text: Column) -> Column:
     length = F.greatest(F.length(text), F.lit(1))
     step = F.greatest(F.ceil(length / PASSAGES_PER_EXAMPLE).cast("int"), F.lit(FRAME_BYTES))
@@ -136,7 +157,7 @@ def _passages(text: Column) -> Column:
 def _dictionary(passages: list[bytes], size: int) -> bytes:
     passages = [passage for passage in passages if passage]
     try:
-        return zstandard.train_dictionary(size, passages, k=64, d=6, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, passages, k=32, d=6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         # There is too little text to choose from, and so the text itself serves.
         return b"".join(passages)[:size]
@@ -147,21 +168,29 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(LEVEL, loaded, write_dict_id=False, write_content_size=False)
 
 
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _calibrate(terms: np.ndarray, labels: np.ndarray, class_sizes: dict) -> tuple[float, ...]:
-    """Weighted logistic regression. The ridge makes the optimum finite for separable classes."""
+    """Weighted logistic regression, drawn towards the plain odds of the two labels.
+
+    That also makes the optimum finite where the classes are separable.
+    """
+    plain = np.array([np.log((class_sizes.get(1, 0) + 1) / (class_sizes.get(0, 0) + 1)), 0, 0])
     importance = np.ones(len(labels))
     for label in np.unique(labels):
         importance[labels == label] = class_sizes[label] / np.sum(labels == label)
     importance *= len(labels) / max(importance.sum(), 1)
 
     def loss(weights: np.ndarray) -> float:
-        logits = terms @ weights
-        return importance @ (np.logaddexp(0, logits) - labels * logits) + _RIDGE @ weights**2 / 2
+        logits, penalty = terms @ weights, _RIDGE @ (weights - plain) ** 2 / 2
+        return importance @ (np.logaddexp(0, logits) - labels * logits) + penalty
 
-    weights = np.zeros(3)
+    weights = plain.copy()
     while True:
-        fitted = np.exp(-np.logaddexp(0, -terms @ weights))
-        gradient = terms.T @ (importance * (fitted - labels)) + _RIDGE * weights
+        fitted = _sigmoid(terms @ weights)
+        gradient = terms.T @ (importance * (fitted - labels)) + _RIDGE * (weights - plain)
         curvature = (terms.T * (importance * fitted * (1 - fitted))) @ terms + np.diag(_RIDGE)
         step = np.linalg.solve(curvature, gradient)
         while gradient @ step > 1e-9 and loss(weights - step) >= loss(weights):
