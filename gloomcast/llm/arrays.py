@@ -38,11 +38,17 @@ def blockwise(
             sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
             for rows in bounded_slices(sizes, BLOCK_BYTES):
                 yield work(*(column[rows] for column in columns))
+            release_memory()
 
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
     return arrow_udf(run, returns).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Hand freed buffers back. Workers outlive their tasks, and idle ones would hold their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to at most ``limit``; a larger item gets its own."""
     edges, first = offsets_of(sizes), 0

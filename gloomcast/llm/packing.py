@@ -23,6 +23,7 @@ from gloomcast.llm.arrays import (
     expand_ranges,
     from_binary,
     offsets_of,
+    release_memory,
     to_binary,
     utf8,
 )
@@ -88,13 +89,13 @@ def pack_mixture(
     runs = materialize(runs.withColumn("earlier", so_far - F.col("tokens")))
     sizes = dict(runs.groupBy("queue").sum("tokens").collect())
     named = dict(enumerate(proportions.values(), start=1))
-    rounds = RoundRobin.of(sizes, _targets(sizes, named), window)
+    schedule = RoundRobin.of(sizes, _targets(sizes, named), window)
 
     queued = encoded.join(broadcast_if_small(runs), ["queue", "part"]).select(
         "key", "source", "queue", "ids", (F.col("earlier") + F.col("before")).alias("position")
     )
     place = ", ".join(f"`{name}` long" for name in _PLACE)
-    pieces = queued.mapInArrow(partial(_cut, rounds, id_type), f"{identity}, {place}, ids binary")
+    pieces = queued.mapInArrow(partial(_cut, schedule, id_type), f"{identity}, {place}, ids binary")
     return pieces.toDF(key, source, *_PLACE, "ids")
 
 
@@ -134,6 +135,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch[column]).to_numpy(), BLOCK_BYTES):
             yield batch[rows]
+        release_memory()
 
 
 def _encode(
@@ -155,7 +157,7 @@ def _encode(
 
 
 def _cut(
-    rounds: RoundRobin, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    schedule: RoundRobin, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Cut each document where the turns of its queue end."""
     for block in _blocks(batches, "ids"):
@@ -166,9 +168,9 @@ def _cut(
             begin = docs["position"].to_numpy()
             end = begin + tokens
 
-            first, last = np.split(rounds.window_of(number, np.concatenate([begin, end - 1])), 2)
+            first, last = np.split(schedule.window_of(number, np.concatenate([begin, end - 1])), 2)
             doc, windows = expand_ranges(first, last - first + 1)
-            turn_begin, turn_end, turn_offset = rounds.turns(number, windows)
+            turn_begin, turn_end, turn_offset = schedule.turns(number, windows)
             piece_begin = np.maximum(turn_begin, begin[doc])
             length = np.minimum(turn_end, end[doc]) - piece_begin
             pieces = {

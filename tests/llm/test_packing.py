@@ -14,12 +14,12 @@ from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, ids_of, plan, prose, with_clashes
 
 
-def turns_in_one_pass(rounds: RoundRobin) -> dict[int, list[tuple[int, int, int]]]:
+def turns_in_one_pass(schedule: RoundRobin) -> dict[int, list[tuple[int, int, int]]]:
     """Deficit round-robin as it is usually written, from the first window to the last."""
     deficits, sent, turns = defaultdict(Fraction), Counter(), defaultdict(list)
-    while size := min(rounds.window, rounds.tokens - sent.total()):
+    while size := min(schedule.window, schedule.tokens - sent.total()):
         free = size
-        for number, tokens, share in rounds.queues:
+        for number, tokens, share in schedule.queues:
             deficits[number] += free * Fraction(share, 2**SHARE_BITS)
             taken = min(int(deficits[number]), tokens - sent[number])
             turns[number].append((sent[number], sent[number] + taken, size - free))
@@ -46,17 +46,17 @@ def assert_full_and_gapless(pieces: list, window: int) -> None:
 )
 def test_any_window_has_the_deficits_of_one_pass(queues, window):
     sizes, targets = (dict(enumerate(values)) for values in zip(*queues, strict=True))
-    rounds = RoundRobin.of(sizes, targets, window)
-    for number, turns in turns_in_one_pass(rounds).items():
-        assert list(zip(*rounds.turns(number, np.arange(len(turns))), strict=True)) == turns
+    schedule = RoundRobin.of(sizes, targets, window)
+    for number, turns in turns_in_one_pass(schedule).items():
+        assert list(zip(*schedule.turns(number, np.arange(len(turns))), strict=True)) == turns
         windows = [n for n, (start, end, _) in enumerate(turns) for _ in range(start, end)]
-        assert rounds.window_of(number, np.arange(sizes[number])).tolist() == windows
+        assert schedule.window_of(number, np.arange(sizes[number])).tolist() == windows
 
 
 def test_proportions_hold_among_trillions_of_tokens():
     sizes = {0: 6 * 10**13, 1: 3 * 10**13 + 7, 2: 10**13}
-    rounds, late = RoundRobin.of(sizes, sizes, 2048), 4 * 10**10 + np.arange(100)
-    taken = [rounds.turns(number, late)[1] - rounds.turns(number, late)[0] for number in sizes]
+    schedule, late = RoundRobin.of(sizes, sizes, 2048), 4 * 10**10 + np.arange(100)
+    taken = [end - start for start, end, _ in (schedule.turns(number, late) for number in sizes)]
     assert (sum(taken) == 2048).all()
     assert np.abs(np.array(taken).T - [1228.8, 614.4, 204.8]).max() < 2
 
