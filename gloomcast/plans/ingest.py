@@ -9,17 +9,18 @@ Snapshots are merged into their dates, so a place that fails today keeps what it
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gloomcast.functions.dates import on_dates
+from gloomcast.functions.dates import on_dates, utc_day
 from gloomcast.operators import chart_building, weather
 from gloomcast.operators.charts import CHART_KEY
-from gloomcast.operators.relational import distinct_dates, lookup_join, union_by_name
+from gloomcast.operators.relational import distinct_dates, union_by_name
 from gloomcast.runtime import broadcast_if_small, cached, materialize, run_together
 from gloomcast.schemas import CATALOG_SOURCE, LISTENER_SOURCE, PLAYLIST_SOURCE
 from gloomcast.sources import decoders, payloads
@@ -46,7 +47,6 @@ def ingest_weather(
     """Write one snapshot per city and date, from its newest usable forecast and observation."""
     live = responses.where(F.col("endpoint").isin(FORECAST.name, CURRENT.name))
     responses, dates = _on_dates(live, dates)
-    responses = _mark_strangers(responses, sites, "city")
     with (
         cached(weather.with_daily_forecast(_check(responses, FORECAST))) as checked_forecasts,
         cached(_check(responses, CURRENT)) as checked_readings,
@@ -56,16 +56,20 @@ def ingest_weather(
         observations = decoders.decode_current_weather(readings)
         snapshots = weather.nest_weather_snapshot(forecasts, observations, sites)
         write = partial(merge_snapshots, lake.raw_weather, snapshots, _WEATHER_KEY, dates)
-        return _write(lake, write, [bad_forecasts, bad_readings], [FORECAST, CURRENT], dates)
+        feeds = [FORECAST, CURRENT]
+        rejected = chain([bad_forecasts, bad_readings], _of_strangers(responses, sites, feeds))
+        return _write(lake, write, rejected, feeds, dates)
 
 
 def same_day_forecasts(responses: DataFrame) -> DataFrame:
     """The weather that charts are tagged with, straight from responses instead of the raw layer."""
     forecasts, _ = payloads.quarantine(payloads.validate(responses, FORECAST), FORECAST)
-    own_days = weather.with_daily_forecast(forecasts).selectExpr(
+    own_slots = F.filter("body.list", lambda slot: utc_day(slot["dt"]) == F.col("fetch_date"))
+    worst = F.array_min(F.transform(own_slots, lambda slot: F.get(slot["weather"], 0)["id"]))
+    own_days = forecasts.select(
         *weather.SNAPSHOT_KEY,
-        "response_id AS snapshot_id",
-        "get(filter(forecast_daily, day -> day.date = fetch_date), 0).is_rainy AS is_rainy",
+        F.col("response_id").alias("snapshot_id"),
+        (worst < weather.CLEAR_SKY_CODE).alias("is_rainy"),
     )
     return weather.latest_weather(own_days).dropna(subset="is_rainy")
 
@@ -78,13 +82,13 @@ def ingest_archive_weather(
     wind_divisor: float = 1.0,
 ) -> IngestReport:
     """Write each day that the archive responses cover as a snapshot under its own date."""
-    responses = _mark_strangers(ARCHIVE.select(responses), sites, "city")
     with cached(_check(responses, ARCHIVE)) as checked:
         accepted, rejected = payloads.quarantine(checked, ARCHIVE)
         days = decoders.decode_archive_daily(accepted, zero_is_missing, wind_divisor)
         snapshots = weather.archive_snapshots(days, sites)
         write = partial(merge_snapshots, lake.raw_weather, snapshots, _WEATHER_KEY)
-        return _write(lake, write, [rejected], [ARCHIVE])
+        strangers = _of_strangers(ARCHIVE.select(responses), sites, [ARCHIVE])
+        return _write(lake, write, chain([rejected], strangers), [ARCHIVE])
 
 
 def ingest_listener_charts(
@@ -97,19 +101,21 @@ def ingest_listener_charts(
 ) -> IngestReport:
     """Write each tracked region's top chart, with measured features and that day's weather tag."""
     responses, dates = _on_dates(responses, dates)
-    with cached(_check(_mark_strangers(responses, sites, "region"), CHART)) as checked:
+    with cached(_check(responses, CHART)) as checked:
         accepted, rejected = payloads.quarantine(checked, CHART)
         snapshots = chart_building.listener_snapshots(accepted, sites, song_features, city_weather)
         write = _chart_writer(lake, snapshots, LISTENER_SOURCE, dates)
-        return _write(lake, write, [rejected], [CHART], dates)
+        strangers = _of_strangers(responses, sites, [CHART])
+        return _write(lake, write, chain([rejected], strangers), [CHART], dates)
 
 
 def ingest_playlist_charts(
     lake: Lake, pages: DataFrame, batches: DataFrame, dates: Dates = None
 ) -> IngestReport:
     """Write a snapshot for each region and date whose pages and features have all landed."""
-    pages, page_dates = _on_dates(pages, dates)
-    batches, batch_dates = _on_dates(batches, dates)
+    (pages, page_dates), (batches, batch_dates) = run_together(
+        lake.spark, partial(_on_dates, pages, dates), partial(_on_dates, batches, dates)
+    )
     dates = {*page_dates, *batch_dates}
     with (
         cached(_check(pages, PLAYLIST)) as checked_pages,
@@ -157,24 +163,30 @@ def _on_dates(responses: DataFrame, dates: Dates) -> tuple[DataFrame, Dates]:
     return responses.where(on_dates("fetch_date", dates)), dates
 
 
-def _mark_strangers(responses: DataFrame, sites: DataFrame, place: str) -> DataFrame:
-    """Give an ``objection`` to the responses whose city or region is that of no site.
-
-    Such places are few and are found from that column alone, so no payload need be shuffled.
-    """
-    strangers = responses.select(place).distinct().join(sites, place, "left_anti")
-    strangers = materialize(strangers.withColumn("objection", F.lit(f"unknown_{place}")))
-    return lookup_join(responses, broadcast_if_small(strangers), [place], "left")
-
-
 def _check(responses: DataFrame, feed: Feed) -> DataFrame:
     """Validated responses, small enough to cache: only rejected ones keep their payload."""
     checked = payloads.validate(responses, feed)
-    if "objection" in responses.columns:
-        checked = checked.withColumn("reason", F.coalesce("reason", "objection")).drop("objection")
     return checked.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
 
+def _of_strangers(
+    responses: DataFrame, sites: DataFrame, feeds: Sequence[Feed]
+) -> Iterator[DataFrame]:
+    """Quarantine records of the valid responses whose city or region is that of no site.
+
+    Such places are few and are found from that column alone, so no other payload is shuffled. The
+    search starts only when the records are asked for, and so runs beside the snapshots' job.
+    """
+    place = feeds[0].request_key
+    strangers = materialize(responses.select(place).distinct().join(sites, place, "left_anti"))
+    if strangers.isEmpty():
+        return
+    theirs = responses.join(broadcast_if_small(strangers), place, "left_semi")
+    for feed in feeds:
+        valid = payloads.validate(theirs, feed).where("reason IS NULL")
+        yield payloads.verdicts(valid.withColumn("reason", F.lit(f"unknown_{place}")), feed)
+
+
 def _chart_writer(lake: Lake, snapshots: DataFrame, source: str, dates: Dates) -> Callable[[], int]:
     return partial(merge_snapshots, lake.raw_charts, snapshots, CHART_KEY, dates, source=[source])
 
@@ -182,15 +194,17 @@ def _chart_writer(lake: Lake, snapshots: DataFrame, source: str, dates: Dates) -
 def _write(
     lake: Lake,
     write_snapshots: Callable[[], int],
-    rejected: Sequence[DataFrame],
+    rejected: Iterable[DataFrame],
     feeds: Sequence[Feed],
     dates: Dates = None,
 ) -> IngestReport:
     names = [feed.name for feed in feeds]
-    records = union_by_name(rejected).dropDuplicates(["feed", "response_id"])
-    quarantine = lake.quarantine.for_dates(dates)
-    earlier = quarantine.partitions(dates or (), feed=names)
-    counts = run_together(lake.spark, write_snapshots, lambda: quarantine.replace(records, earlier))
-    report = IngestReport(*counts)
+
+    def write_rejected() -> int:
+        records = union_by_name(rejected).dropDuplicates(["feed", "response_id"])
+        quarantine = lake.quarantine.for_dates(dates)
+        return quarantine.replace(records, quarantine.partitions(dates or (), feed=names))
+
+    report = IngestReport(*run_together(lake.spark, write_snapshots, write_rejected))
     logger.info("ingested %s: %s", " and ".join(names), report)
     return report
