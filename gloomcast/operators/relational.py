@@ -60,14 +60,12 @@ def lookup_join(
 
     Spark broadcasts the lookup if it proves small, and otherwise splits the hot keys over many
     tasks. It can split them only if both sides are shuffled for the join itself, and not when one
-    reuses the partitioning of the aggregate that produced it. Joining on the keys' hash as well
-    rules that reuse out.
+    reuses the partitioning of the aggregate that produced it. A further key rules that reuse out:
+    it is always 0, whatever the types of the others, in a way that the optimizer does not see.
     """
-    # Equal values of different types hash differently, so both sides hash the common type.
-    common = facts.select(*keys).union(lookup.select(*keys)).schema
-    hashed = F.hash(*[F.col(key.name).cast(key.dataType) for key in common])
-    facts, lookup = facts.withColumn("_hash", hashed), lookup.withColumn("_hash", hashed)
-    return facts.join(lookup, ["_hash", *keys], how).drop("_hash")
+    zero = F.hash(*keys).bitwiseAND(0)
+    facts, lookup = facts.withColumn("_zero", zero), lookup.withColumn("_zero", zero)
+    return facts.join(lookup, [*keys, "_zero"], how).drop("_zero")
 
 
 def top_keys(
