@@ -31,8 +31,6 @@ CHART_SIZE = 50
 CATALOG_DAYS = 7
 FALLBACK_CATALOG_KEY = "us"
 
-_MOST_LISTS_TO_BROADCAST = 10_000
-
 
 def chart_top_n(entries: DataFrame, n: int = CHART_SIZE) -> DataFrame:
     """The first ``n`` entries of each chart."""
@@ -256,7 +254,7 @@ def catalog_snapshots(
     )
     week = F.array(*[F.date_add("week_start", day) for day in range(CATALOG_DAYS)])
     grid = spread(site_date_grid(weeks, week, "fetch_date"), "fetch_date", "region")
-    filled = broadcast_if_small(lists.where("size(songs) > 0"), _MOST_LISTS_TO_BROADCAST)
+    filled = broadcast_if_small(lists.where("size(songs) > 0"), weight=F.size("songs"))
     days = lookup_join(grid, filled, list_key)
 
     def track(drawn: Column, pos: Column) -> Column:

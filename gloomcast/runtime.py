@@ -10,13 +10,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import gloomcast
-from gloomcast.sources.paths import StorePath
+from gloomcast.sources.paths import OwnedPath, StorePath
 
 # The few functions that run inside tasks travel with the task, so executors need only NumPy,
 # pandas and Arrow, and no copy of this package.
@@ -53,6 +53,7 @@ def shared_folder(spark: SparkSession) -> StorePath:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gloomcast-")
+        OwnedPath(spark, folder).remove_on_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return StorePath(spark, folder)
@@ -71,12 +72,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, limit: int = 500_000, weight: Column | None = None
+) -> DataFrame:
     """Materialized rows, marked for broadcast only if they number at most ``limit``.
 
-    Adaptive execution would notice as well, but only after shuffling the join's large side.
+    A row that holds a list counts as its ``weight``. Adaptive execution would notice as well, but
+    only after shuffling the join's large side.
     """
-    return broadcast(rows) if rows.count() <= limit else rows
+    size = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(rows) if size <= limit else rows
 
 
 @contextmanager

@@ -177,7 +177,7 @@ class Dataset:
     def _replace(self, rows: DataFrame, recomputed: Collection[Partition] = ()) -> int:
         scope = {name: {key[n] for key in recomputed} for n, name in enumerate(self.partition_by)}
         stored = self.partitions(**scope) if recomputed else {}
-        stale = stored.keys() & recomputed
+        stale = {key for key in stored.keys() & recomputed if not stored[key].is_empty()}
         written = self._save(rows, "dynamic", track_partitions=bool(stale))
         for key in stale - set(written.get("partitions", ())):
             # A dynamic overwrite skips a partition without rows, so it gets its empty result here.
