@@ -22,7 +22,10 @@ _BLOCKS_AT_ONCE = 1 << 14
 def close_pairs(
     fingerprints: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions ``i < j < ends[i]`` at most ``radius`` bits apart, in bounded batches."""
+    """The positions ``i < j`` of one bucket at most ``radius`` bits apart, in bounded batches.
+
+    Buckets are consecutive runs, and ``ends[i]`` is where that of ``i`` ends.
+    """
     fingerprints = fingerprints.view(np.uint64)
     planes = _bit_planes(fingerprints)
     askers = np.flatnonzero(np.arange(len(ends)) + 1 < ends)
@@ -34,7 +37,9 @@ def close_pairs(
         skipped = np.maximum(queries + 1 - 64 * blocks, 0).astype(np.uint64)
         unused = np.maximum(64 * (blocks + 1) - ends[queries], 0).astype(np.uint64)
         lanes = (_ALL << skipped) & (_ALL >> unused)
-        alive, lanes = _within(planes, blocks, fingerprints[queries], lanes, radius)
+        involved = askers[some.start : np.searchsorted(askers, ends[queries[-1]])]
+        order = _telling_bits(fingerprints[involved] ^ fingerprints[ends[involved] - 1])
+        alive, lanes = _within(planes, order, blocks, fingerprints[queries], lanes, radius)
         hits, lane = np.nonzero(_bits(lanes))
         yield queries[alive[hits]], 64 * blocks[alive[hits]] + lane
 
@@ -49,23 +54,35 @@ def _bit_planes(fingerprints: np.ndarray) -> np.ndarray:
     return np.packbits(_bits(padded).T.copy(), axis=1, bitorder="little").view("<u8")
 
 
+def _telling_bits(differences: np.ndarray) -> list[list[int]]:
+    """The bits that vary within the buckets, two by two, and those that vary most evenly first."""
+    counts = _bits(differences).sum(axis=0).astype(np.int64)
+    order = np.argsort(-counts * (len(differences) + 1 - counts)).reshape(-1, 2)
+    return order[counts[order[:, 0]] > 0].tolist()
+
+
 def _within(
-    planes: np.ndarray, blocks: np.ndarray, queries: np.ndarray, lanes: np.ndarray, radius: int
+    planes: np.ndarray,
+    order: list[list[int]],
+    blocks: np.ndarray,
+    queries: np.ndarray,
+    lanes: np.ndarray,
+    radius: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which comparisons of a query with a block's ``lanes`` find any within reach, and those."""
     digits = max(1, radius.bit_length())
     head_start = 2**digits - 1 - radius
     counters = [np.full_like(lanes, _ALL * (head_start >> digit & 1)) for digit in range(digits)]
     alive = np.arange(len(blocks))
-    for plane in range(0, 64, 2):
-        one, other = (planes[k, blocks] ^ (queries >> k & 1) * _ALL for k in (plane, plane + 1))
+    for step, bits in enumerate(order, start=1):
+        one, other = (planes[k, blocks] ^ (queries >> k & 1) * _ALL for k in bits)
         # A carry-save adder takes in two planes at once, and its carry ripples upwards.
         partial = counters[0] ^ one
         counters[0], carry = partial ^ other, counters[0] & one | partial & other
         for digit in range(1, digits):
             counters[digit], carry = counters[digit] ^ carry, counters[digit] & carry
         lanes = lanes & ~carry
-        if (plane + 2) % _PLANES_BETWEEN_CHECKS == 0:
+        if 2 * step % _PLANES_BETWEEN_CHECKS == 0:
             going_on = np.flatnonzero(lanes)
             alive, blocks, queries, lanes = (a[going_on] for a in (alive, blocks, queries, lanes))
             counters = [counter[going_on] for counter in counters]

@@ -154,7 +154,10 @@ def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     fingerprints, masks, values = (rows[name].to_numpy() for name in ("node", "mask", "value"))
     changes = (masks[1:] != masks[:-1]) | (values[1:] != values[:-1])
     edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+    starts, ends = (np.repeat(side, np.diff(edges)) for side in (edges[:-1], edges[1:]))
     roots = np.arange(len(rows))
-    for left, right in close_pairs(fingerprints, np.repeat(edges[1:], np.diff(edges)), radius):
-        roots = unite(roots, left, right)
+    for left, right in close_pairs(fingerprints, ends, radius):
+        if len(left):
+            low, high = starts[left[0]], ends[left[-1]]
+            roots[low:high] = low + unite(roots[low:high] - low, left - low, right - low)
     yield forest_links(fingerprints, roots)
