@@ -79,7 +79,7 @@ def sync_files(source: Lake, target: Lake, dates: Dates = None) -> int:
     if example := blocked.first():
         raise SupersededFiles(
             f"{blocked.count()} folders hold older files and were not copied, "
-            f"such as {target.root / example.folder}"
+            f"such as {target.root / example.folder}; replicate the layers, or sync to a new root"
         )
     return written
 
