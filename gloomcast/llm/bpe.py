@@ -7,6 +7,7 @@ unsigned 32-bit integers.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from gloomcast.llm.arrays import blockwise, concatenate_groups, from_binary, to_binary, utf8
 from gloomcast.llm.merge_tree import Merger
@@ -60,7 +63,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, id_type: np.dtype = ID_TYPE):
         self._merger, self._id_type = Merger(vocabulary), id_type
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._split = _splitter(vocabulary.pattern)
         self._usual_pattern = vocabulary.pattern == SPLIT_PATTERN
         shortcuts = vocabulary.tokens if vocabulary.whole_pieces else []
         self._shortcuts = pa.array(shortcuts, pa.binary())
@@ -101,23 +104,48 @@ class Encoder:
         starts[offsets] = True
         spelled = words.take(compound).to_pylist()
         for word, at in zip(spelled, offsets[compound].tolist(), strict=True):
-            for piece in self._pattern.findall(word.decode(errors="surrogateescape"))[:-1]:
-                at += len(piece.encode(errors="surrogateescape"))
+            # A byte that is not UTF-8 is split as a question mark would be.
+            legible = word.decode(errors="surrogateescape").encode(errors="replace").decode()
+            for piece in self._split(legible)[:-1]:
+                at += len(piece.encode())
                 starts[at] = True
         return np.flatnonzero(starts)
 
 
-# What a byte can be: an ASCII letter, other visible ASCII, ASCII white space, or anything else.
-_LETTER, _VISIBLE, _BLANK, _OTHER = 1, 2, 4, 0
-_BYTE_KINDS = bytes(
-    _LETTER
-    if chr(byte) in string.ascii_letters
-    else _BLANK
-    if chr(byte) in string.whitespace
-    else _VISIBLE
-    if chr(byte) in string.printable
-    else _OTHER
-    for byte in range(256)
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that lists a text's matches of the pattern.
+
+    ``regex`` reads any pattern, but knows letters that are too new for the tokenizer libraries. The
+    usual pattern therefore goes to their own engine, whose syntax is narrower.
+    """
+    if pattern != SPLIT_PATTERN:
+        return regex.compile(pattern).findall
+    engine = Split(Regex(pattern), "isolated")
+    return lambda text: [piece for piece, _ in engine.pre_tokenize_str(text)]
+
+
+def _byte_table(values: dict[str, int]) -> bytes:
+    by_character = {character: value for group, value in values.items() for character in group}
+    return bytes(by_character.get(chr(byte), 0) for byte in range(256))
+
+
+# The kind of each ASCII byte, and the kinds that always begin a new piece after it.
+_LETTER, _DIGIT, _SYMBOL, _BLANK = 1, 2, 4, 8
+_BYTE_KINDS = _byte_table(
+    {
+        string.ascii_letters: _LETTER,
+        string.digits: _DIGIT,
+        string.punctuation: _SYMBOL,
+        string.whitespace: _BLANK,
+    }
+)
+_ENDED_BY = _byte_table(
+    {
+        string.ascii_letters: _DIGIT | _SYMBOL | _BLANK,
+        string.digits: _LETTER | _SYMBOL | _BLANK,
+        string.punctuation: _LETTER | _DIGIT | _BLANK,
+        "'": _DIGIT | _BLANK,
+    }
 )
 # The bytes with which white space can begin in UTF-8.
 _BLANK_STARTS = bytes(byte in b" \t\n\r\v\f\xc2\xe1\xe2\xe3" for byte in range(256))
@@ -126,14 +154,15 @@ _BLANK_STARTS = bytes(byte in b" \t\n\r\v\f\xc2\xe1\xe2\xe3" for byte in range(2
 def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of texts, and of places in them where ``SPLIT_PATTERN`` always starts anew.
 
-    Those are where ASCII letters give way to other ASCII, where white space follows visible ASCII,
-    and before a space that is the last of its run.
+    Those are where visible ASCII gives way to ASCII of another kind, unless that could be in a
+    contraction, and before a space that is the last of its run.
     """
     raw = data.tobytes()
     kinds = np.frombuffer(raw.translate(_BYTE_KINDS), np.uint8)
+    ended_by = np.frombuffer(raw.translate(_ENDED_BY), np.uint8)
     blank_starts = np.frombuffer(raw.translate(_BLANK_STARTS), bool)
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (kinds[:-1] != _OTHER) & (kinds[:-1] < kinds[1:])
+    starts[1:-1] = ended_by[:-1] & kinds[1:]
     starts[:-2] |= (data[:-1] == ord(" ")) & ~blank_starts[1:]
     starts[offsets] = True
     return np.flatnonzero(starts)

@@ -45,6 +45,17 @@ def test_ids_equal_both_libraries_on_tricky_text(multilingual, vocabulary, token
     check()
 
 
+def test_all_planes_with_characters_are_split_as_the_library_splits_them(multilingual):
+    vocabulary, expected = multilingual
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    # A contraction is a piece of its own after a letter or a digit, but not after a symbol.
+    texts = [
+        "".join(f" {chr(point)}'s" for point in points[at : at + 512])
+        for at in range(0, len(points), 512)
+    ]
+    assert encoded(bpe.Encoder(vocabulary), texts) == expected.encode_ordinary_batch(texts)
+
+
 @pytest.mark.parametrize("count", [3, 600])
 def test_ties_go_to_the_leftmost_pair_in_single_and_grouped_trees(count, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
