@@ -11,11 +11,14 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-QUOTED, BARE, VARIABLE = "quoted", "bare", "variable"
+QUOTED, BARE, VARIABLE, CALL = "quoted", "bare", "variable", "call"
 
 
 class Term(NamedTuple):
-    """Part of a value. A bare word is a literal unless it is the name of a constant."""
+    """Part of a value. A bare word is a literal unless it is the name of a constant.
+
+    A call or a subscript runs up to its opening bracket, and its value is unknown.
+    """
 
     kind: str
     start: int
@@ -45,7 +48,7 @@ _OPERAND = r"""
     (?: [rbuf]{0,2}(?P<quote>\"\"\"|'''|["'`])
         (?P<quoted>(?:(?<=\"\"\"|''')(?s:.*?)|(?:\\.|[^\\\n])*?))(?P=quote)
       | \$\{(?P<variable>[\w.-]++)\}
-      | (?P<bare>[^\s"'`,;<>(){}\[\]%s]++)(?![(\[]) )
+      | (?P<bare>[^\s"'`,;<>(){}\[\]%s]++)(?P<call>[(\[])? )
 """
 _TERM, _EMBEDDED_TERM = (re.compile(_OPERAND % ends, re.VERBOSE) for ends in ("", "&"))
 _CONNECTOR = re.compile(
@@ -82,6 +85,8 @@ def _expression(text: str, at: int, end: int, term: re.Pattern) -> tuple[list[Te
     """The operands of a concatenation or of a chain of fallbacks, and where it ends."""
     terms = []
     while operand := term.match(text, at, end):
+        if operand[CALL]:
+            return [*terms, Term(CALL, operand.start(BARE), operand.end())], operand.end()
         if operand["quote"]:
             terms += _interpolate(text, *operand.span(QUOTED))
         else:
