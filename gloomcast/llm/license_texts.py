@@ -105,6 +105,17 @@ TEXTS = {
     **{spdx: _GNU_HEADER.format(name=name, version=v) for spdx, (name, v) in _GNU.items()},
 }
 
+# A telling sentence of each licence whose full text need not include the header above.
+EXCERPTS = {
+    "Apache-2.0": """Subject to the terms and conditions of this License, each Contributor hereby
+grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright
+license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense,
+and distribute the Work and such Derivative Works in Source or Object form.""",
+    "LGPL-3.0": """This version of the GNU Lesser General Public License incorporates the terms and
+conditions of version 3 of the GNU General Public License, supplemented by the additional
+permissions listed below.""",
+}
+
 # What a one-line notice calls each licence, and the ways in which such a notice begins.
 _NAMES = (
     ("MIT", "the MIT License"),
@@ -126,6 +137,7 @@ _OPENINGS = ("Licensed under", "This work is licensed under")
 # A licence's first paragraph, which is its grant, also stands for it where it is quoted alone.
 TEMPLATES = (
     *TEXTS.items(),
+    *EXCERPTS.items(),
     *((spdx, text.partition("\n\n")[0]) for spdx, text in TEXTS.items() if "\n\n" in text),
     *((spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),

@@ -2,7 +2,8 @@
 
 A passage matches a template if the Dice coefficient of their sets of bigrams reaches the threshold:
 2|P ∩ T| / (|P| + |T|). The passages of a document are its whole text and each paragraph, line and
-sentence, so a short notice is found inside a long text.
+sentence, so a short notice is found inside a long text. A long template is also compared with each
+stretch of licence wording, so it is found however its paragraphs and lines were broken.
 
 An intersection is no larger than either set. Sizes alone therefore rule out most templates, first
 for the document and then for each passage, and no match is lost by it. Nothing is shuffled.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ _WORD = r"[\p{L}\p{N}]++(?:\.\p{N}++)?"
 # A copyright statement differs in every copy. It runs from the year to the end of the sentence.
 _COPYRIGHT = r"copyright (?:\(c\) |© )?\d{4}[^.\n]{0,80}?(?=\.|\n|$| all rights)"
 _PASSAGE_BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s|\n")
+# A stretch of licence wording may skip this many bigrams, such as those of a holder's name.
+LONGEST_GAP = 10
+# A stretch has no edges of its own, and so would pass for any short notice that it begins like.
+LONG_TEMPLATE_BIGRAMS = 20
 _TEMPLATES = "array<struct<license: string, bigrams: array<long>>>"
 
 
@@ -82,22 +88,33 @@ def scan_licenses(
         )
         return F.array_min(F.transform(fitting, comparison))
 
-    def matches(whole: Column, candidates: Column) -> Column:
-        passages = F.concat(F.array(whole), *(F.split(whole, at) for at in _PASSAGE_BREAKS))
-        best = F.transform(
-            F.when(F.size(candidates) > 0, F.array_distinct(passages)).otherwise(F.array()),
-            lambda passage: let(
-                F.array_distinct(_bigrams(passage)), lambda own: best_match(own, candidates)
-            ),
+    def matches(whole: Column, bigrams: Column, hits: Column, candidates: Column) -> Column:
+        def best_matches(passages: Column, among: Column) -> Column:
+            return F.transform(
+                F.when(F.size(among) > 0, passages).otherwise(F.array()),
+                lambda listed: let(F.array_distinct(listed), lambda own: best_match(own, among)),
+            )
+
+        parts = F.array_distinct(F.concat(*(F.split(whole, at) for at in _PASSAGE_BREAKS)))
+        delimited = F.array_append(F.transform(F.array_remove(parts, whole), _bigrams), bigrams)
+        long = F.filter(candidates, lambda one: F.size(one["bigrams"]) >= LONG_TEMPLATE_BIGRAMS)
+        best = F.concat(
+            best_matches(delimited, candidates),
+            let(long, partial(best_matches, _stretches(bigrams, hits))),
         )
         return F.sort_array(F.filter(best, lambda match: -match["order"] >= threshold))
 
-    def licenses(whole: Column) -> Column:
-        known = F.filter(_bigrams(whole), lambda bigram: bigram.isin(licence_bigrams))
-        candidates = let(F.array_distinct(known), possible)
-        return let(let(candidates, lambda few: matches(whole, few)), _best_of_each_license)
+    def licenses(whole: Column, bigrams: Column) -> Column:
+        def found(hits: Column) -> Column:
+            known = F.array_distinct(F.transform(hits, lambda at: F.get(bigrams, at)))
+            return let(let(known, possible), partial(matches, whole, bigrams, hits))
 
-    return docs.withColumn("licenses", let(_normalise(text), licenses))
+        places = F.sequence(F.lit(0), F.size(bigrams))
+        hits = F.filter(places, lambda at: F.get(bigrams, at).isin(licence_bigrams))
+        return let(let(hits, found), _best_of_each_license)
+
+    listed = let(_normalise(text), lambda whole: let(_bigrams(whole), partial(licenses, whole)))
+    return docs.withColumn("licenses", listed)
 
 
 def _normalise(text: Column | str) -> Column:
@@ -120,6 +137,21 @@ def _bigrams(normalised: Column) -> Column:
     return let(words, pairs)
 
 
+def _stretches(bigrams: Column, hits: Column) -> Column:
+    """The runs of bigrams that begin and end at ``hits``, with no long gap between any two."""
+
+    def edges(side: int) -> Column:
+        def at_edge(at: Column, number: Column) -> Column:
+            gap = F.abs(F.get(hits, number + side) - at) - 1
+            return F.coalesce(gap > LONGEST_GAP, F.lit(True))
+
+        return F.filter(hits, at_edge)
+
+    return F.zip_with(
+        edges(-1), edges(1), lambda first, last: F.slice(bigrams, first + 1, last - first + 1)
+    )
+
+
 def _dice(shared: Column, size: Column, template: Column) -> Column:
     return 2 * shared / (size + F.size(template["bigrams"]))
 

@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from gloomcast.llm import queries
-from gloomcast.llm.license_texts import TEMPLATES, TEXTS
+from gloomcast.llm.license_texts import EXCERPTS, TEMPLATES, TEXTS
 from gloomcast.llm.licenses import scan_licenses
 from tests.comparing import column, rows
 from tests.llm.corpora import ODD_TEXTS, documents, plan, prose, with_clashes
@@ -65,6 +65,25 @@ def test_licences_are_found_inside_other_text(spark):
     assert names(spark, list(cases)) == list(cases.values())
 
 
+@pytest.mark.parametrize("line_break", ["\n\n", "\n# ", " "])
+def test_a_long_licence_is_found_however_its_lines_are_broken(spark, line_break):
+    long = [(name, text) for name, text in [*TEXTS.items(), *EXCERPTS.items()] if len(text) > 100]
+    # The copyright holder is made up for the test.
+    bodies = [text.replace("THE COPYRIGHT HOLDERS", "ANN EXAMPLE AND SONS") for _, text in long]
+    texts = [
+        " ".join([prose(n, 700), body.replace("\n", line_break), prose(n + 1, 700)])
+        for n, body in enumerate(bodies)
+    ]
+    assert [found[:1] for found in names(spark, texts)] == [[name] for name, _ in long]
+
+
+def test_licence_words_in_another_order_are_no_licence(spark):
+    words = TEXTS["BSD-3-Clause"].split()
+    shuffled = " ".join(random.Random(3).sample(words, len(words)))
+    scattered = " ".join(f"{a} {b} {prose(n, 12)}" for n, (a, b) in enumerate(pairwise(words)))
+    assert names(spark, [shuffled, scattered]) == [[], []]
+
+
 def test_odd_rows_have_no_licence(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS)).selectExpr("*", "1 AS licenses")
     assert column(scan_licenses(docs), "licenses", "doc_id") == [[]] * len(ODD_TEXTS)
