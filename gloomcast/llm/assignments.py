@@ -1,13 +1,15 @@
 """A lexer that finds what names are set to in source code and configuration files.
 
 It need not know the language. It reads ``name = value`` and its relatives in Python, JavaScript,
-Java, Go, C, PHP, Ruby and shells, the keys of JSON, YAML, TOML and INI files, XML elements, command
-line flags, connection strings and URLs, also in the midst of prose. Time is linear in the text.
+Java, Go, C, PHP, R, Ruby and shells, also chained or in parallel; setter calls; the keys of JSON,
+YAML, TOML and INI files; XML elements, Dockerfiles, command line flags, connection strings and
+URLs, all of them also in the midst of prose. Time is linear in the text.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,23 +32,34 @@ class Assignment(NamedTuple):
     terms: list[Term]
 
 
+_NAME_CHARACTERS = f"{string.ascii_letters}{string.digits}_"
 _TARGET = re.compile(
     r"""
-      \b(?:key|name)="(?P<attribute>[\w.:-]++)"[ ]+value=
+      (?<![\w.:-])(?:key|name)["']?[=:][ ]?["']?(?P<attribute>[\w.:-]++)["']?
+      [,\s]++["']?value["']?[=:][ ]?
     | <(?P<element>[\w.:-]++)>(?=[^<>\n]++</)
-    | \#define[ \t]++(?P<macro>\w++)[ \t]++
+    | (?:\#define|\bENV)[ \t]++(?P<macro>\w++)[ \t]++(?!=)
+    | \b(?:config|define|option|put|[sS]et(?:default|env|Header|Property)?)
+      \(\s*+["'](?P<entry>[\w.-]++)["'],\s*+
+    | \b(?:set|with)(?P<setter>[A-Z_]\w*+)\((?![\w.]++[ ]?[=:])
+    | (?<![\w.-])--(?P<flag>\w[\w.-]*+)[ ](?![-=:])
+    | (?m:^)[ \t]*+(?P<names>[\w.]++(?:,[ ]?[\w.]++)++)[ ]:?=[ ]
     | ://[^\s/:@]*+:(?P<userinfo>[^\s/@]++)(?=@)
-    | (?<![\w.-])(?P<name>[\w.-]++)["']?\]?
-      (?: [ \t]*+:[ \t]*+[A-Za-z_&][\w.\[\]]*+[ ](?==) | [ ]string[ ](?==) )?    # a declared type
-      [ \t]*+(?P<operator> :=|=>|[+.]=|=(?!=)|:(?!:|//) )[ \t]*+
+    | (?<![\w.-])(?P<name>[\w.-]++)(?:\[\d*+\]|["']?\]?)
+      (?: [ \t]*+:[ \t]*+[A-Za-z_&][\w.\[\]]*+(?:[ ]\|[ ]\w++)*+[ ](?==)         # a declared type
+        | [ ]string[ ](?==) )?
+      [ \t]*+(?P<operator> :=|=>|[+.]=|=(?!=)|:(?!:|//)|<-(?=[ ]) )[ \t]*+
+      (?: \\?\r?\n[ \t]++(?=["'][^"'\n]*+["'](?![ ]?[:=])) )?          # a string on the next line
     """,
     re.VERBOSE,
 )
 _OPERAND = r"""
     (?: [\w.]*(?:get|getenv|getProperty|fetch)\(\s*+["'][\w.-]++["'],\s*+      # a lookup's default
-      | \(\s*+ )?
+      | (?P<parenthesis>\(\s*+)
+      | (?:Basic|Bearer)[ ] )?
     (?: [rbuf]{0,2}(?P<quote>\"\"\"|'''|["'`])
         (?P<quoted>(?:(?<=\"\"\"|''')(?s:.*?)|(?:\\.|[^\\\n])*?))(?P=quote)
+      | [|>][+-]?(?P<block>(?:\r?\n[ ]++(?:-----[A-Z ]++-----|[^\s:]++)(?=\r?\n|$))++)
       | \$\{(?P<variable>[\w.-]++)\}
       | (?P<bare>[^\s"'`,;<>(){}\[\]%s]++)(?P<call>[(\[])? )
 """
@@ -54,7 +67,14 @@ _TERM, _EMBEDDED_TERM = (re.compile(_OPERAND % ends, re.VERBOSE) for ends in (""
 _CONNECTOR = re.compile(
     r"""[ \t]*+(?:\+|\|\||\?\?|(?<=[ ])(?:or|\.)(?=[ ]))\s*+ | [ ](?=["'])""", re.VERBOSE
 )
-_INTERPOLATION = re.compile(r"[$#]?\{([\w.-]++)\}")
+_NEXT_STRING = re.compile(r"""\s*+\+?\s*+(?=[rbuf]{0,2}["'])""")
+_NEXT_VALUE = re.compile(r",[ ]?")
+# A further name for the same value: a link in a chain of assignments, or a YAML anchor.
+_ALIAS = re.compile(r"([\w.]++)[ ]=[ ]|&([\w-]++)[ ]")
+# Within a string: a name in braces, or the mere framing of a key or of an HTTP credential.
+_NOT_LITERAL = re.compile(
+    r"""[$#]?\{([\w.-]++)\}|-----[A-Z ]++-----|\r?\n\s*+|(?<=["'`])(?:Basic|Bearer)[ ]"""
+)
 
 
 def assignments(text: str) -> Iterator[Assignment]:
@@ -67,32 +87,61 @@ def assignments(text: str) -> Iterator[Assignment]:
 
 def _scan(text: str, at: int, end: int, term: re.Pattern) -> Iterator[Assignment]:
     while target := _TARGET.search(text, at, end):
-        name = target["name"] or target["attribute"] or target["element"] or target["macro"]
-        at = target.end()
+        name, at = target["name"] or target[target.lastgroup], target.end()
         if target["userinfo"]:
-            name, terms = "password", _interpolate(text, *target.span("userinfo"))
+            yield Assignment("password", _interpolate(text, *target.span("userinfo")))
         elif target["element"]:
             start, at = at, text.index("<", at)
-            terms = _interpolate(text, start, at)
+            yield Assignment(name, _interpolate(text, start, at))
+        elif target["names"]:
+            found, at = _parallel(_NEXT_VALUE.split(name), text, at, end, term)
+            yield from found
         else:
-            terms, at = _expression(text, at, end, term)
-        if target["operator"] in ("+=", ".="):
-            terms.insert(0, Term(VARIABLE, *target.span("name")))
-        yield Assignment(name, terms)
+            found, at = _chained(name, text, at, end, term)
+            if target["operator"] in ("+=", ".="):
+                found[-1].terms.insert(0, Term(VARIABLE, *target.span("name")))
+            yield from found
+
+
+def _parallel(
+    names: list[str], text: str, at: int, end: int, term: re.Pattern
+) -> tuple[list[Assignment], int]:
+    """``a, b = 1, 2``. Fewer values go to the last names, as in a list of declarations."""
+    terms, at = _expression(text, at, end, term)
+    values = [terms]
+    while len(values) < len(names) and (comma := _NEXT_VALUE.match(text, at, end)):
+        terms, at = _expression(text, comma.end(), end, term)
+        values.append(terms)
+    return list(map(Assignment, names[-len(values) :], values)), at
+
+
+def _chained(
+    name: str, text: str, at: int, end: int, term: re.Pattern
+) -> tuple[list[Assignment], int]:
+    """``a = b = 1``, as the assignments ``b = 1`` and then ``a = b``."""
+    links = []
+    while alias := _ALIAS.match(text, at, end):
+        links.append(Assignment(name, [Term(VARIABLE, *alias.span(alias.lastindex))]))
+        name, at = alias[alias.lastindex], alias.end()
+    terms, at = _expression(text, at, end, term)
+    return [Assignment(name, terms), *reversed(links)], at
 
 
 def _expression(text: str, at: int, end: int, term: re.Pattern) -> tuple[list[Term], int]:
     """The operands of a concatenation or of a chain of fallbacks, and where it ends."""
-    terms = []
+    terms, enclosed = [], False
     while operand := term.match(text, at, end):
         if operand[CALL]:
-            return [*terms, Term(CALL, operand.start(BARE), operand.end())], operand.end()
-        if operand["quote"]:
-            terms += _interpolate(text, *operand.span(QUOTED))
+            # The scan goes on at the function's own name, which may be that of a setter.
+            start, qualifier = operand.start(BARE), operand[BARE].rstrip(_NAME_CHARACTERS)
+            return [*terms, Term(CALL, start, operand.end())], start + len(qualifier)
+        if operand["quote"] or operand["block"]:
+            terms += _interpolate(text, *operand.span(operand.lastgroup))
         else:
             terms.append(Term(operand.lastgroup, *operand.span(operand.lastgroup)))
-        at = operand.end()
-        if not (connector := _CONNECTOR.match(text, at, end)):
+        at, enclosed = operand.end(), enclosed or bool(operand["parenthesis"])
+        next_string = enclosed and _NEXT_STRING.match(text, at, end)
+        if not (connector := next_string or _CONNECTOR.match(text, at, end)):
             break
         at = connector.end()
     return terms, at
@@ -101,7 +150,7 @@ def _expression(text: str, at: int, end: int, term: re.Pattern) -> tuple[list[Te
 def _interpolate(text: str, start: int, end: int) -> list[Term]:
     """The literal stretches of a string, and the names in braces between them."""
     terms = []
-    for found in _INTERPOLATION.finditer(text, start, end):
+    for found in _NOT_LITERAL.finditer(text, start, end):
         terms += [Term(QUOTED, start, found.start()), Term(VARIABLE, *found.span(1))]
         start = found.end()
     return [term for term in [*terms, Term(QUOTED, start, end)] if term.start < term.end]

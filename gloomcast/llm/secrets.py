@@ -171,8 +171,8 @@ def _constants(text: str) -> list[_Constant]:
     for constant, terms in parsed:
         for kind, start, end in terms:
             value = text[start:end]
-            if kind != QUOTED and value.lstrip("$") in current:
-                constant.uses.append(current[value.lstrip("$")])
+            if kind != QUOTED and (used := _referent(value, current)):
+                constant.uses.append(used)
             elif _is_literal(kind, value):
                 constant.literals.append((start, end))
                 present = (n for n, alphabet in enumerate(_ALPHABETS) if alphabet.search(value))
@@ -181,6 +181,12 @@ def _constants(text: str) -> list[_Constant]:
     return sorted((constant for constant, _ in parsed), key=lambda constant: bool(constant.uses))
 
 
+def _referent(word: str, current: dict[str, _Constant]) -> _Constant | None:
+    """The constant that a word names, as in ``KEY``, ``$KEY``, ``*KEY`` or ``settings.KEY``."""
+    member = word.rpartition(".")[2] if _EXPRESSION.fullmatch(word) else word
+    return current.get(word.lstrip("$*")) or current.get(member)
+
+
 def _is_literal(kind: str, value: str) -> bool:
     """Without quotes, mere letters are taken for a variable or for a word of a sentence."""
     spelled_out = kind == QUOTED or (kind == BARE and not _EXPRESSION.fullmatch(value))
