@@ -89,18 +89,21 @@ def scan_licenses(
         return F.array_min(F.transform(fitting, comparison))
 
     def matches(whole: Column, bigrams: Column, hits: Column, candidates: Column) -> Column:
-        def best_matches(passages: Column, among: Column) -> Column:
-            return F.transform(
-                F.when(F.size(among) > 0, passages).otherwise(F.array()),
-                lambda listed: let(F.array_distinct(listed), lambda own: best_match(own, among)),
-            )
+        def best_of(listed: Column, among: Column) -> Column:
+            return let(F.array_distinct(listed), lambda own: best_match(own, among))
+
+        def of_stretches(long: Column) -> Column:
+            stretches = _if_any(long, _stretches(bigrams, hits))
+            return F.transform(stretches, lambda stretch: best_of(stretch, long))
 
         parts = F.array_distinct(F.concat(*(F.split(whole, at) for at in _PASSAGE_BREAKS)))
-        delimited = F.array_append(F.transform(F.array_remove(parts, whole), _bigrams), bigrams)
+        of_parts = F.transform(
+            F.array_remove(parts, whole), lambda part: best_of(_bigrams(part), candidates)
+        )
         long = F.filter(candidates, lambda one: F.size(one["bigrams"]) >= LONG_TEMPLATE_BIGRAMS)
         best = F.concat(
-            best_matches(delimited, candidates),
-            let(long, partial(best_matches, _stretches(bigrams, hits))),
+            _if_any(candidates, F.array_append(of_parts, best_of(bigrams, candidates))),
+            let(long, of_stretches),
         )
         return F.sort_array(F.filter(best, lambda match: -match["order"] >= threshold))
 
@@ -152,6 +155,11 @@ def _stretches(bigrams: Column, hits: Column) -> Column:
     )
 
 
+def _if_any(templates: Column, items: Column) -> Column:
+    """The items, which are not even computed if there is no template to compare them with."""
+    return F.when(F.size(templates) > 0, items).otherwise(F.array())
+
+
 def _dice(shared: Column, size: Column, template: Column) -> Column:
     return 2 * shared / (size + F.size(template["bigrams"]))
 
