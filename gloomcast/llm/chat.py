@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gloomcast.llm.arrays import blockwise, concatenate_groups, from_binary, offsets_of, to_binary
@@ -15,7 +15,7 @@ from gloomcast.llm.bpe import ID_TYPE, Encoder
 from gloomcast.llm.frames import let, spare_name, text_or_empty
 from gloomcast.llm.vocabulary import Vocabulary
 from gloomcast.operators.relational import lookup_join
-from gloomcast.runtime import broadcast_if_small, materialize
+from gloomcast.runtime import broadcast_if_small, materialize, spread
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -54,7 +54,7 @@ def rotate_perspectives(
 
     So that no task holds an endless dialogue, every ``max_turns`` turn numbers begin a new part,
     which is rendered for those who speak in it. Should ties crowd more rows than that into a part,
-    it is dealt into shards of about that size, each in order. Usually both numbers are 0.
+    it is split into consecutive shards of that size. Usually both numbers are 0.
 
     Equal rows count once. Ties in the turn are ordered by speaker and text, and null turns come
     last in part 0. A null text is empty. A turn without a speaker is a user named ``unknown`` and
@@ -123,10 +123,29 @@ def _with_shards(rows: DataFrame, max_turns: int) -> DataFrame:
     crowded = materialize(rows.groupBy("stretch").count().where(F.col("count") > max_turns))
     if crowded.isEmpty():
         return rows.withColumn("shard", F.lit(0).cast("long"))
-    shards = F.ceil(F.count_distinct(F.xxhash64("said")) / max_turns).alias("shards")
-    sizes = rows.join(broadcast_if_small(crowded), "stretch").groupBy("stretch").agg(shards)
-    rows = lookup_join(rows, broadcast_if_small(materialize(sizes)), ["stretch"], "left")
-    return rows.withColumn("shard", F.pmod(F.xxhash64("said"), F.coalesce("shards", F.lit(1))))
+    crowded = broadcast_if_small(crowded)
+    whole = lookup_join(rows, crowded, ["stretch"], "anti").withColumn("shard", F.lit(0))
+    ranked = _ranked(lookup_join(rows, crowded, ["stretch"], "semi"), "stretch")
+    shard = F.floor(F.col("rank") / max_turns).alias("shard")
+    return whole.unionByName(ranked.select("stretch", "said", shard))
+
+
+def _ranked(rows: DataFrame, group: str) -> DataFrame:
+    """The distinct rows, each with its ``rank`` (from 0) in the order of its ``group``.
+
+    A window over the group would put all of it in one task. Instead the rows are sorted into
+    ranges, and only the sizes of the ranges are added up.
+    """
+    ordered = spread(rows.distinct(), group, "said").sortWithinPartitions(group, "said")
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = materialize(ordered.withColumns(places))
+    ranges = ordered.groupBy(group, "range")
+    ranges = ranges.agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    earlier = F.sum("size").over(Window.partitionBy(group).orderBy("range")) - F.col("size")
+    ranges = materialize(ranges.withColumn("earlier", earlier))
+    placed = lookup_join(ordered, broadcast_if_small(ranges), [group, "range"])
+    rank = F.col("earlier") + F.col("place") - F.col("first")
+    return placed.select(group, "said", rank.alias("rank"))
 
 
 def _messages(said: Column, perspective: Column, template: ChatTemplate) -> Column:

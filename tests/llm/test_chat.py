@@ -62,6 +62,18 @@ def test_endless_dialogues_are_divided_and_lose_no_turn(spark):
     assert [len(view.messages) for view in views if view.conv_id == 3] == [2, 2]
 
 
+def test_pieces_of_tied_turns_join_into_the_unsplit_rendering(spark):
+    one_tie = [(1, n, f"s{n % 2}", f"line {n}") for n in range(10)] + [(1, 9, "s0", "tie")]
+    unnumbered = [(None, None, "ann", f"line {n}") for n in range(45)]
+    turns = table(spark, (one_tie + unnumbered) * 2, SCHEMA)
+    views = rotate_perspectives(turns, max_turns=10).where("perspective <> 's0'")
+    joined = defaultdict(str)
+    for view in views.orderBy("part", "shard").collect():
+        joined[view.conv_id, view.perspective] += view.text
+    unsplit = rotate_perspectives(turns).where("perspective <> 's0'").collect()
+    assert joined == {(view.conv_id, view.perspective): view.text for view in unsplit}
+
+
 def test_the_query_masks_exactly_each_speakers_tokens(spark, data_dir, tokenizer):
     expected = defaultdict(str)
     for conversation, _, role, text in rows(queries.read_table(spark, data_dir, "conversations")):
