@@ -48,39 +48,35 @@ def rotate_perspectives(
     """Render each dialogue once for every participant, who is then its assistant.
 
     The other speakers become users with a name, and ``system`` turns stay what they are. A row has
-    the conversation, its ``part`` and ``shard``, the participant as ``perspective``, the
+    the conversation, its ``part`` (from 0) of ``n_parts``, the participant as ``perspective``, the
     ``messages`` (role, name, content), the rendered ``text``, and the ``loss_spans`` to train on:
     the participant's own messages with their end markers, in code points, end exclusive.
 
-    So that no task holds an endless dialogue, every ``max_turns`` turn numbers begin a new part,
-    which is rendered for those who speak in it. Should ties crowd more rows than that into a part,
-    it is split into consecutive shards of that size. Usually both numbers are 0.
+    A view is one row unless the dialogue has more than ``max_turns`` messages. So that no task
+    holds an endless one, it then comes in parts of that many, and every participant gets every
+    part. The parts are pieces of one example, not examples of their own: joined in order, their
+    messages and texts, like their ids and masks from ``mask_tokens``, are the whole view. Spans
+    count from the start of their own part.
 
     Equal rows count once. Ties in the turn are ordered by speaker and text, and null turns come
-    last in part 0. A null text is empty. A turn without a speaker is a user named ``unknown`` and
-    is never trained on, and so a dialogue of only such or system turns gives no row. Rows with a
-    null conversation are one dialogue.
+    last. A null text is empty. A turn without a speaker is a user named ``unknown`` and is never
+    trained on, and so a dialogue of only such or system turns gives no row. Rows with a null
+    conversation are one dialogue.
     """
-    part = F.coalesce(F.floor(F.col(turn) / max_turns), F.lit(0))
     said = F.struct(
         F.isnull(turn).alias("unplaced"),
         F.col(turn).alias("turn"),
         F.col(speaker).cast("string").alias("speaker"),
         template.defused(text_or_empty(text)).alias("content"),
     )
-    stretch = F.struct(F.col(conversation).alias("conversation"), part.alias("part"))
-    rows = turns.select(stretch.alias("stretch"), said.alias("said"))
-
-    in_order = F.sort_array(F.collect_set("said")).alias("said")
-    dialogues = _with_shards(rows, max_turns).groupBy("stretch", "shard").agg(in_order)
-
-    participants = F.array_distinct(F.filter("said.speaker", lambda name: name != SYSTEM))
-    views = dialogues.withColumn("perspective", F.explode(participants))
+    # In a struct, a null conversation joins with itself.
+    dialogue = F.struct(F.col(conversation).alias("id"))
+    views = _views(turns.select(dialogue.alias("dialogue"), said.alias("said")), max_turns)
     views = views.withColumn("messages", _messages(F.col("said"), F.col("perspective"), template))
     return views.select(
-        F.col("stretch.conversation").alias(conversation),
-        "stretch.part",
-        "shard",
+        F.col("dialogue.id").alias(conversation),
+        "part",
+        "n_parts",
         "perspective",
         "messages",
         _render(F.col("messages"), template).alias("text"),
@@ -118,34 +114,52 @@ def mask_tokens(views: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumns({out: F.col(both)[out] for out in ("ids", "loss_mask")}).drop(both)
 
 
-def _with_shards(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each row's ``shard``. Unless some part is crowded, no text is read to find it."""
-    crowded = materialize(rows.groupBy("stretch").count().where(F.col("count") > max_turns))
-    if crowded.isEmpty():
-        return rows.withColumn("shard", F.lit(0).cast("long"))
-    crowded = broadcast_if_small(crowded)
-    whole = lookup_join(rows, crowded, ["stretch"], "anti").withColumn("shard", F.lit(0))
-    ranked = _ranked(lookup_join(rows, crowded, ["stretch"], "semi"), "stretch")
-    shard = F.floor(F.col("rank") / max_turns).alias("shard")
-    return whole.unionByName(ranked.select("stretch", "said", shard))
+def _views(rows: DataFrame, max_turns: int) -> DataFrame:
+    """What is ``said`` in each part of a dialogue, once for each ``perspective`` of the whole."""
+    in_order = F.sort_array(F.collect_set("said")).alias("said")
+
+    def in_one_part(short: DataFrame) -> DataFrame:
+        participants = F.array_distinct(F.filter("said.speaker", lambda name: name != SYSTEM))
+        only = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+        dialogues = short.groupBy("dialogue").agg(in_order).withColumns(only)
+        return dialogues.withColumn("perspective", F.explode(participants))
+
+    long = materialize(rows.groupBy("dialogue").count().where(F.col("count") > max_turns))
+    if long.isEmpty():
+        return in_one_part(rows)
+    long = broadcast_if_small(long)
+    ranked = _ranked(lookup_join(rows, long, ["dialogue"], "semi"))
+    part = F.floor(F.col("rank") / max_turns).alias("part")
+    n_parts = F.ceil(F.col("total") / max_turns).alias("n_parts")
+    parts = ranked.groupBy("dialogue", part, n_parts).agg(in_order)
 
+    speakers = ranked.select("dialogue", F.col("said.speaker").alias("perspective"))
+    speakers = materialize(speakers.where(F.col("perspective") != SYSTEM).distinct())
+    views = lookup_join(parts, broadcast_if_small(speakers), ["dialogue"])
+    return in_one_part(lookup_join(rows, long, ["dialogue"], "anti")).unionByName(views)
 
-def _ranked(rows: DataFrame, group: str) -> DataFrame:
-    """The distinct rows, each with its ``rank`` (from 0) in the order of its ``group``.
 
-    A window over the group would put all of it in one task. Instead the rows are sorted into
+def _ranked(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its ``rank`` (from 0) among the ``total`` of its dialogue.
+
+    A window over a dialogue would put all of it in one task. Instead the rows are sorted into
     ranges, and only the sizes of the ranges are added up.
     """
-    ordered = spread(rows.distinct(), group, "said").sortWithinPartitions(group, "said")
+    ordered = spread(rows.distinct(), "dialogue", "said").sortWithinPartitions("dialogue", "said")
     places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     ordered = materialize(ordered.withColumns(places))
-    ranges = ordered.groupBy(group, "range")
+
+    ranges = ordered.groupBy("dialogue", "range")
     ranges = ranges.agg(F.count("*").alias("size"), F.min("place").alias("first"))
-    earlier = F.sum("size").over(Window.partitionBy(group).orderBy("range")) - F.col("size")
-    ranges = materialize(ranges.withColumn("earlier", earlier))
-    placed = lookup_join(ordered, broadcast_if_small(ranges), [group, "range"])
+    dialogue = Window.partitionBy("dialogue")
+    sums = {
+        "earlier": F.sum("size").over(dialogue.orderBy("range")) - F.col("size"),
+        "total": F.sum("size").over(dialogue),
+    }
+    ranges = materialize(ranges.withColumns(sums))
+    placed = lookup_join(ordered, broadcast_if_small(ranges), ["dialogue", "range"])
     rank = F.col("earlier") + F.col("place") - F.col("first")
-    return placed.select(group, "said", rank.alias("rank"))
+    return placed.select("dialogue", "said", rank.alias("rank"), "total")
 
 
 def _messages(said: Column, perspective: Column, template: ChatTemplate) -> Column:

@@ -66,14 +66,41 @@ def test_pieces_of_tied_turns_join_into_the_unsplit_rendering(spark):
     one_tie = [(1, n, f"s{n % 2}", f"line {n}") for n in range(10)] + [(1, 9, "s0", "tie")]
     unnumbered = [(None, None, "ann", f"line {n}") for n in range(45)]
     turns = table(spark, (one_tie + unnumbered) * 2, SCHEMA)
-    views = rotate_perspectives(turns, max_turns=10).where("perspective <> 's0'")
+    views = rotate_perspectives(turns, max_turns=10)
     joined = defaultdict(str)
-    for view in views.orderBy("part", "shard").collect():
+    for view in views.orderBy("part").collect():
         joined[view.conv_id, view.perspective] += view.text
-    unsplit = rotate_perspectives(turns).where("perspective <> 's0'").collect()
+    unsplit = rotate_perspectives(turns).collect()
     assert joined == {(view.conv_id, view.perspective): view.text for view in unsplit}
 
 
+def test_a_short_dialogue_is_whole_however_its_turns_are_numbered(spark):
+    numbers = {1: range(510, 516), 2: [-1, 0, 1000, 2000]}
+    given = [(key, n, "ann", f"line {n}") for key, own in numbers.items() for n in own]
+    views = rotate_perspectives(table(spark, given, SCHEMA)).orderBy("conv_id").collect()
+    expected = [[f"line {n}" for n in own] for own in numbers.values()]
+    assert [trained(view) for view in views] == expected
+
+
+def test_every_participant_gets_the_whole_of_a_long_dialogue(spark, vocabulary):
+    speakers = ["system", "early", *["ann", "bo"] * 16, None]
+    given = [(1, 7 * n, speaker, f"line {n} ") for n, speaker in enumerate(speakers)]
+    turns = table(spark, [*given, (1, None, "late", "Bye"), (2, 0, "cy", "Hi")], SCHEMA)
+    pieces = defaultdict(list)
+    for view in mask_tokens(rotate_perspectives(turns, max_turns=10), vocabulary).collect():
+        pieces[view.perspective].append(view)
+    counts = {name: len(own) for name, own in pieces.items()}
+    assert counts == {"early": 4, "ann": 4, "bo": 4, "late": 4, "cy": 1}
+
+    for whole in mask_tokens(rotate_perspectives(turns), vocabulary).collect():
+        own = sorted(pieces.pop(whole.perspective), key=lambda view: view.part)
+        assert [(view.part, view.n_parts) for view in own] == list(enumerate([len(own)] * len(own)))
+        assert "".join(view.text for view in own) == whole.text
+        assert b"".join(view.ids for view in own) == whole.ids
+        assert b"".join(view.loss_mask for view in own) == whole.loss_mask
+    assert not pieces
+
+
 def test_the_query_masks_exactly_each_speakers_tokens(spark, data_dir, tokenizer):
     expected = defaultdict(str)
     for conversation, _, role, text in rows(queries.read_table(spark, data_dir, "conversations")):
