@@ -1,8 +1,8 @@
 """Packing documents into training sequences that each hold the sources in target proportions.
 
 Each source is a queue of tokens, and deficit round-robin fills the sequences from the queues.
-Texts are encoded once and stored. Only the token counts of each partition and queue are exchanged;
-they tell every document its place in its queue, and from that a task cuts it where it lies.
+Texts are encoded once and stored. Only the token counts of each partition and source are exchanged;
+they tell every document its place in its source, and from that a task cuts it where it lies.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ from gloomcast.llm.arrays import (
 )
 from gloomcast.llm.bpe import ID_TYPE, Encoder
 from gloomcast.llm.frames import stored
-from gloomcast.llm.round_robin import RoundRobin
+from gloomcast.llm.round_robin import Members, RoundRobin
 from gloomcast.llm.vocabulary import Vocabulary
 from gloomcast.runtime import broadcast_if_small, materialize
 
 _PLACE = ("start", "length", "doc_tokens", "sequence_id", "offset")
+_SHARED = 0
 
 
 def pack_mixture(
@@ -57,9 +58,11 @@ def pack_mixture(
     ``proportions`` gives sources their fraction of a sequence, and the others divide the rest by
     their sizes. So by default every sequence has the mixture of the whole corpus. Nothing is
     dropped or repeated: when a source runs out, the others take its room. The named sources and
-    the ``max_queues`` most frequent have a queue each; rarer ones and a null source share one.
+    the ``max_queues`` others with the most tokens have a queue each, which sends at least a token
+    per sequence. The rest share one, whose turns a second round-robin divides among them. So every
+    source has its own target and deficit, however many there are, and so has a null source.
 
-    A queue keeps the order of the input. Every row is packed, also a repeated one or one with a
+    A source keeps the order of the input. Every row is packed, also a repeated one or one with a
     null key, and a null or empty text is just ``end_id``.
     """
     proportions = dict(proportions or {})
@@ -70,32 +73,28 @@ def pack_mixture(
         F.col(source).cast("string").alias("source"),
         utf8(text).alias("text"),
     )
-    frequent = rows.dropna(subset="source").groupBy("source").count()
-    frequent = frequent.orderBy(F.desc("count"), "source").limit(max_queues).collect()
-    sources = list(dict.fromkeys([*proportions, *(row.source for row in frequent)]))
-    queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    rows = rows.withColumn("queue", F.coalesce(queue, F.lit(0)))
 
     id_type = np.min_scalar_type(max(len(vocabulary.tokens) - 1, end_id))
     identity = f"key {rows.schema['key'].dataType.simpleString()}, source string"
     encoded = rows.mapInArrow(
         partial(_encode, vocabulary, end_id, id_type),
-        f"{identity}, queue long, part int, ids binary, doc_tokens long, before long",
+        f"{identity}, part int, ids binary, doc_tokens long, before long",
     )
     encoded = stored(encoded, "tokens")
 
-    runs = encoded.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part"))
-    runs = materialize(runs.withColumn("earlier", so_far - F.col("tokens")))
-    sizes = dict(runs.groupBy("queue").sum("tokens").collect())
-    named = dict(enumerate(proportions.values(), start=1))
-    schedule = RoundRobin.of(sizes, _targets(sizes, named), window)
-
-    queued = encoded.join(broadcast_if_small(runs), ["queue", "part"]).select(
-        "key", "source", "queue", "ids", (F.col("earlier") + F.col("before")).alias("position")
-    )
+    # In a struct, a null source joins with itself.
+    encoded = encoded.withColumn("origin", F.struct("source"))
+    runs = encoded.groupBy("origin", "part").agg(F.sum("doc_tokens").alias("tokens"))
+    so_far = F.sum("tokens").over(Window.partitionBy("origin").orderBy("part"))
+    seats = _seats(runs, list(proportions), max_queues)
+    runs = materialize(runs.withColumn("earlier", so_far - F.col("tokens")).join(seats, "origin"))
+    queues = _queues(runs, dict(enumerate(proportions.values(), start=1)), window)
+
+    position = (F.col("earlier") + F.col("before")).alias("position")
+    queued = encoded.join(broadcast_if_small(runs), ["origin", "part"])
+    queued = queued.select("key", "source", "queue", "member", "ids", position)
     place = ", ".join(f"`{name}` long" for name in _PLACE)
-    pieces = queued.mapInArrow(partial(_cut, schedule, id_type), f"{identity}, {place}, ids binary")
+    pieces = queued.mapInArrow(partial(_cut, queues, id_type), f"{identity}, {place}, ids binary")
     return pieces.toDF(key, source, *_PLACE, "ids")
 
 
@@ -122,6 +121,28 @@ def assemble_sequences(
     )
 
 
+def _seats(runs: DataFrame, named: list[str], max_queues: int) -> DataFrame:
+    """Each source's ``queue``, and which ``member`` (from 0) of that queue it is."""
+    listed = F.array_position(F.lit(named).cast("array<string>"), F.col("origin.source"))
+    totals = runs.groupBy("origin").agg(F.sum("tokens").alias("tokens"))
+    totals = totals.withColumn("listed", F.zeroifnull(listed))
+    rank = F.row_number().over(Window.partitionBy("listed").orderBy(F.desc("tokens"), "origin"))
+    own = F.when(F.col("listed") > 0, F.col("listed")).when(rank <= max_queues, len(named) + rank)
+    member = F.when(own.isNull(), rank - max_queues - 1).otherwise(0).cast("long")
+    return totals.select("origin", own.otherwise(_SHARED).alias("queue"), member.alias("member"))
+
+
+def _queues(runs: DataFrame, named: dict[int, float], window: int) -> dict[int, Members]:
+    """The schedule of each queue's members, which holds one number per source."""
+    totals = runs.groupBy("queue", "member").agg(F.sum("tokens").alias("tokens")).toArrow()
+    totals = totals.sort_by("member")
+    numbers, tokens = totals["queue"].to_numpy(), totals["tokens"].to_numpy()
+    edges = {n: offsets_of(tokens[numbers == n]) for n in np.unique(numbers).tolist()}
+    sizes = {number: int(own[-1]) for number, own in edges.items()}
+    schedule = RoundRobin.of(sizes, _targets(sizes, named), window)
+    return {number: Members(schedule, number, own) for number, own in edges.items()}
+
+
 def _targets(sizes: dict[int, int], named: dict[int, float]) -> dict[int, float]:
     unnamed = sum(tokens for number, tokens in sizes.items() if number not in named)
     rest = max(0.0, 1 - sum(named.values()))
@@ -141,36 +162,35 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
 def _encode(
     vocabulary: Vocabulary, end_id: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each document's ids, its task's ``part``, and its queue's tokens ``before`` it there."""
+    """Add each document's ids, its task's ``part``, and its source's tokens ``before`` it."""
     encoder, end = Encoder(vocabulary, id_type), np.array(end_id, id_type).tobytes()
-    queued: dict[int, int] = {}
+    queued: dict[str | None, int] = {}
     for block in _blocks(batches, "text"):
         ids = pc.binary_join_element_wise(encoder.encode(block["text"]), end, b"")
         tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // id_type.itemsize
         before = []
-        for number, count in zip(block["queue"].to_pylist(), tokens.tolist(), strict=True):
-            before.append(queued.get(number, 0))
-            queued[number] = before[-1] + count
+        for source, count in zip(block["source"].to_pylist(), tokens.tolist(), strict=True):
+            before.append(queued.get(source, 0))
+            queued[source] = before[-1] + count
         part = np.full(len(block), TaskContext.get().partitionId(), np.int32)
         added = {"part": part, "ids": ids, "doc_tokens": tokens, "before": before}
-        yield pa.record_batch({name: block[name] for name in ("key", "source", "queue")} | added)
+        yield pa.record_batch({name: block[name] for name in ("key", "source")} | added)
 
 
 def _cut(
-    schedule: RoundRobin, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    queues: dict[int, Members], id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut each document where the turns of its queue end."""
+    """Cut each document where the turns of its source end."""
     for block in _blocks(batches, "ids"):
         for number in pc.unique(block["queue"]).to_pylist():
             docs = block.filter(pc.equal(block["queue"], number))
             data, offsets = from_binary(docs["ids"])
             tokens = np.diff(offsets).astype(np.int64) // id_type.itemsize
-            begin = docs["position"].to_numpy()
+            members, begin = docs["member"].to_numpy(), docs["position"].to_numpy()
             end = begin + tokens
 
-            first, last = np.split(schedule.window_of(number, np.concatenate([begin, end - 1])), 2)
-            doc, windows = expand_ranges(first, last - first + 1)
-            turn_begin, turn_end, turn_offset = schedule.turns(number, windows)
+            doc, windows = _windows(queues[number], members, begin, tokens)
+            turn_begin, turn_end, turn_offset = queues[number].turns(members[doc], windows)
             piece_begin = np.maximum(turn_begin, begin[doc])
             length = np.minimum(turn_end, end[doc]) - piece_begin
             pieces = {
@@ -184,3 +204,18 @@ def _cut(
                 "ids": to_binary(data.view(id_type).astype(ID_TYPE), offsets_of(length)),
             }
             yield pa.record_batch(pieces).filter(pa.array(length > 0))
+
+
+def _windows(
+    queue: Members, members: np.ndarray, begin: np.ndarray, tokens: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a document and a window that may hold some of it, no more than it has tokens."""
+    first, last = (queue.window_of(members, at) for at in (begin, begin + tokens - 1))
+    spanned = last - first + 1
+    doc, step = expand_ranges(np.zeros_like(first), np.minimum(spanned, tokens))
+    windows = first[doc] + step
+    # A rare source skips most windows, so its documents are followed token by token.
+    thin = (tokens < spanned)[doc]
+    windows[thin] = queue.window_of(members[doc[thin]], begin[doc[thin]] + step[thin])
+    new = (step == 0) | (windows != np.roll(windows, 1))
+    return doc[new], windows[new]

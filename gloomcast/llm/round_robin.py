@@ -13,7 +13,7 @@ pass over all earlier windows would have carried there.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -72,10 +72,70 @@ class RoundRobin:
         """The tokens sent in the first ``windows`` windows by a queue, and by those ahead of it."""
         free = filled = np.minimum(windows * self.window, self.tokens)
         for queue in self.queues:
-            whole, part = free >> SHARE_BITS, free & (2**SHARE_BITS - 1)
-            quanta = whole * queue.share + (part * queue.share >> SHARE_BITS)
-            sent = np.minimum(quanta, queue.tokens)
+            sent = np.minimum(_quanta(free, queue.share), queue.tokens)
             if queue.number == number:
                 return sent, filled - free
             free = free - sent
         raise KeyError(number)
+
+
+@dataclass(frozen=True)
+class Members:
+    """A second deficit round-robin, which divides one queue's turns among its members by size.
+
+    The two halves of the members take turns, then the halves of each half, and so on. So each has
+    its own target and deficit, at a cost that grows with the logarithm of their number. ``edges``
+    are the running totals of their tokens, from 0.
+    """
+
+    schedule: RoundRobin
+    number: int
+    edges: np.ndarray
+
+    def turns(
+        self, members: np.ndarray, windows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each window: where a member's turn starts and ends in its tokens, and its offset."""
+        queue_start, queue_end, offset = self.schedule.turns(self.number, windows)
+        sent = np.stack([queue_start, queue_end])
+        for second, tokens, share in self._halves(members):
+            first = np.minimum(_quanta(sent, share), tokens)
+            offset = offset + np.where(second, first[1] - first[0], 0)
+            sent = np.where(second, sent - first, first)
+        return sent[0], sent[1], offset
+
+    def window_of(self, members: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The window in which each member sends the token at that one of its ``positions``."""
+        for second, tokens, share in self._halves(members, upwards=True):
+            own = np.where(second, 2**SHARE_BITS - share, share)
+            divisor = np.maximum(own, 1)
+            whole, part = np.divmod(positions, divisor)
+            # The first half's quanta are rounded down, and so the second's are rounded up.
+            part = (part << SHARE_BITS) + np.where(second, 0, 2**SHARE_BITS - 1)
+            due = (whole << SHARE_BITS) + part // divisor
+            first_is_dry = second & ((own == 0) | (due > positions + tokens))
+            positions = np.where(first_is_dry, positions + tokens, due)
+        return self.schedule.window_of(self.number, positions)
+
+    def _halves(
+        self, members: np.ndarray, upwards: bool = False
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each halving: if a member is in the second half, and the first's tokens and share."""
+        distinct, at = np.unique(members, return_inverse=True)
+        count, levels = len(self.edges) - 1, []
+        low, high = np.zeros_like(distinct), np.full_like(distinct, count)
+        for _ in range((count - 1).bit_length()):
+            middle = (low + high + 1) // 2
+            second, tokens = distinct >= middle, self.edges[middle] - self.edges[low]
+            fraction = tokens / (self.edges[high] - self.edges[low])
+            share = np.minimum((fraction * 2**SHARE_BITS).astype(np.int64) + 1, 2**SHARE_BITS)
+            levels.append((second, tokens, share))
+            low, high = np.where(second, middle, low), np.where(second, high, middle)
+        for level in reversed(levels) if upwards else levels:
+            yield tuple(values[at] for values in level)
+
+
+def _quanta(free: np.ndarray, share: np.ndarray | int) -> np.ndarray:
+    """The whole tokens that a share of ``free`` tokens comes to."""
+    whole, part = free >> SHARE_BITS, free & (2**SHARE_BITS - 1)
+    return whole * share + (part * share >> SHARE_BITS)

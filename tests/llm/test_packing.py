@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from gloomcast.llm import queries
 from gloomcast.llm.packing import assemble_sequences, pack_mixture
-from gloomcast.llm.round_robin import SHARE_BITS, RoundRobin
+from gloomcast.llm.round_robin import SHARE_BITS, Members, RoundRobin
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, ids_of, plan, prose, with_clashes
 
@@ -93,6 +93,43 @@ def test_every_window_has_the_target_mixture_until_a_source_runs_out(spark, voca
     assert dry > 20 and abs(mixtures[dry + 1]["code"] - 25) <= 1
 
 
+def test_each_of_a_hundred_sources_holds_its_own_share(spark, vocabulary, tokenizer):
+    sources = [f"site{n // 3}" for n in range(300)] + ["books", None, "rare"]
+    texts = [prose(n, 30) for n in range(300)] + [prose(300, 4000), prose(301, 40), "one"]
+    docs = documents(spark, texts, sources=sources).repartition(3)
+    pieces = pack_mixture(docs, vocabulary, end_id=1, window=1000).collect()
+    assert_full_and_gapless(pieces, 1000)
+
+    total = sum(piece.length for piece in pieces)
+    filled = np.minimum(np.arange(1000, total + 1000, 1000), total)
+    sent, ids = defaultdict(lambda: np.zeros(len(filled))), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        sent[piece.source][piece.sequence_id] += piece.length
+        ids[piece.doc_id] += ids_of(piece.ids)
+    assert ids == {n: [*tokenizer.encode(text).ids, 1] for n, text in enumerate(texts)}
+    errors = {name: abs(own.cumsum() - filled * own.sum() / total) for name, own in sent.items()}
+    # The queues ahead each leave less than a token, of which a large one takes up the most.
+    assert errors.pop("books").max() < 64
+    assert max(error.max() for error in errors.values()) < 8
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.lists(st.integers(1, 200), min_size=1, max_size=20), st.integers(1, 40))
+def test_members_fill_the_turns_of_their_queue(sizes, window):
+    totals = {0: sum(sizes), 1: 500}
+    schedule, windows = RoundRobin.of(totals, totals, window), np.arange(4500 // window + 1)
+    queue = Members(schedule, 0, np.cumsum([0, *sizes]))
+    queue_start, queue_end, queue_offset = schedule.turns(0, windows)
+    filled = 0
+    for member, size in enumerate(sizes):
+        start, end, offset = queue.turns(np.full(len(windows), member), windows)
+        assert (offset == queue_offset + filled).all()
+        found = queue.window_of(np.full(size, member), np.arange(size))
+        assert found.tolist() == np.repeat(windows, end - start).tolist()
+        filled += end - start
+    assert (filled == queue_end - queue_start).all()
+
+
 def test_odd_rows_are_all_packed_and_assembled(spark, vocabulary, tokenizer):
     keys, sources = [0, 1, 2, None, 4, 5, 5, 7], ["a", None, "b", "c", "d", "a", "a", None]
     docs = with_clashes(documents(spark, ODD_TEXTS, keys, sources))
