@@ -55,6 +55,14 @@ class Cells:
     passes: int = 10
     block: int = 4096
 
+    def probes_among(self, count: int) -> int:
+        """How many of ``count`` cells a vector enters.
+
+        More cells put more borders between a pair. So that it meets as often, there is one probe
+        more than ``probes`` for every fourfold of the cells beyond 64.
+        """
+        return min(count, self.probes + max(0, math.ceil(math.log2(count / 64) / 2)))
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -130,7 +138,8 @@ def _compare_within_cells(distinct: DataFrame, threshold: float, cells: Cells) -
     """Rows of a ``node``, a ``root`` that it is connected to, and a part of its ``partners``."""
     total = distinct.count()
     centres = _fit_centres(distinct, total, threshold, cells)
-    assign = partial(_assign, centres, threshold, cells.probes)
+    probes = cells.probes_among(len(centres))
+    assign = partial(_assign, centres, threshold, probes)
     members = distinct.select("node", "copies", "scope", "vector")
     schema = extended(members.schema, cells=ArrayType(LONG), core=LONG)
     members = materialize(members.mapInArrow(assign, schema))
@@ -142,7 +151,7 @@ def _compare_within_cells(distinct: DataFrame, threshold: float, cells: Cells) -
 
     paired, extra_rows = _pair_blocks(members.withColumn("cell", F.explode("cells")), cells.block)
     pair = ["scope", "cell", "low", "high"]
-    tasks = task_count(distinct.sparkSession, total * cells.probes + extra_rows, 32 * cells.block)
+    tasks = task_count(distinct.sparkSession, total * probes + extra_rows, 32 * cells.block)
     groups = paired.repartition(tasks, *pair).groupBy(*pair)
     return groups.applyInArrow(lambda rows: _compare(rows, threshold), _FOUND).union(counted)
 

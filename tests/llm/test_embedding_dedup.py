@@ -66,6 +66,17 @@ def test_recall_is_high_for_pairs_just_above_the_threshold(spark):
     assert links.max() == 1 and links[:2500].mean() > 0.95 and not links[2500:3000].any()
 
 
+def test_recall_of_borderline_pairs_holds_among_thousands_of_cells(spark):
+    chance = np.random.default_rng(10)
+    first, aside = unit(chance.normal(size=(12_000, 64))), chance.normal(size=(12_000, 64))
+    aside = unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    matrix = np.vstack([first, 0.9301 * first + math.sqrt(1 - 0.9301**2) * aside])
+    cells = Cells(size=12, sample_per_cell=1, passes=1)
+    found = embedding_duplicates(frame(spark, matrix, np.zeros(24_000, int)), cells=cells)
+    links = np.array(column(found, "n_links", "vec_id"))
+    assert links.max() == 1 and links.mean() > 0.99
+
+
 def test_odd_rows_link_with_nothing_or_as_stated(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     given = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
