@@ -122,8 +122,12 @@ def _per_suspect(work: Callable[[str], object], returns: pa.DataType) -> Callabl
     """A column function that applies ``work`` to the texts with a clue, and is null elsewhere."""
 
     def on_block(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(pc.match_substring_regex(texts, _CLUES), texts, None).to_pylist()
-        results = [data and work(data.decode(errors="surrogateescape")) for data in suspects]
+        # A block is a slice, whose bytes Arrow's ``if_else`` would garble when masking with null.
+        suspects = pc.match_substring_regex(texts, _CLUES).to_pylist()
+        results = [
+            work(data.as_py().decode(errors="surrogateescape")) if suspect else None
+            for data, suspect in zip(texts, suspects, strict=True)
+        ]
         return pa.array(results, returns)
 
     return blockwise(lambda: on_block, from_arrow_type(returns))
