@@ -53,16 +53,20 @@ def rescore_from_neighbours(history: DataFrame, within_km: float = 200.0) -> Dat
 
 def _nearest(seekers: DataFrame, donors: DataFrame, within_km: float) -> DataFrame:
     reaches = F.lit([float(within_km) / _SCALE_RATIO**n for n in range(_SCALES)])
-    cube, distance = ["date", "reach", "cube"], _distance_to(F.col("donor"))
+    cube, distance = ["date", "cube"], _distance_to(F.col("donor"))
     placed = donors.withColumn("reach", F.explode(reaches))
-    placed = placed.select("date", "reach", _cube(0, 0, 0).alias("cube"), "donor")
+    placed = placed.select("date", _cube(0, 0, 0).alias("cube"), "donor")
 
     def with_donors_around(rows: DataFrame, candidates: DataFrame) -> DataFrame:
         # A cube is twice as wide as the reach, so the eight around a point hold all within it.
         around = F.array(*[_cube(*shifts) for shifts in product((-0.5, 0.5), repeat=3)])
+        # Spark's size estimates ignore the copies per scale and cube, and would broadcast a side.
+        candidates = candidates.hint("merge")
         return lookup_join(rows.withColumn("cube", F.explode(around)), candidates, cube)
 
-    one_per_cube = placed.groupBy(*cube).agg(F.min("donor").alias("donor"))
+    # Any donor of the day bounds the distance, so it does not matter which one a cube names.
+    any_place = F.struct(*[F.first(f"donor.{name}").alias(name) for name in ("lat", "lon")])
+    one_per_cube = placed.groupBy(*cube).agg(any_place.alias("donor"))
     bounded = (
         with_donors_around(seekers.withColumn("reach", F.explode(reaches)), one_per_cube)
         .groupBy(*seekers.columns)
@@ -80,11 +84,12 @@ def _nearest(seekers: DataFrame, donors: DataFrame, within_km: float) -> DataFra
 
 
 def _cube(*shifts: float) -> Column:
+    """A hash of the cube's scale and position. Two cubes that share one only add candidates."""
     lat, lon = F.radians("lat"), F.radians("lon")
     point = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
     scale = EARTH_RADIUS_KM / (2 * (F.col("reach") + _SLACK_KM))
-    axes = zip("xyz", point, shifts, strict=True)
-    return F.struct(*[F.floor(value * scale + shift).alias(axis) for axis, value, shift in axes])
+    axes = zip(point, shifts, strict=True)
+    return F.xxhash64("reach", *[F.floor(value * scale + shift) for value, shift in axes])
 
 
 def _distance_to(other: Column) -> Column:

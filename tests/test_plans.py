@@ -188,3 +188,8 @@ def test_a_large_date_is_written_by_many_tasks_and_a_small_one_by_one(crowded, t
     layer.replace(days)
     large, small = (len(files_under(folder)) for _, folder in sorted(layer.partitions().items()))
     assert large >= 4 and small == 1
+
+
+def test_the_cubes_of_the_neighbour_search_are_never_broadcast(spark, tiny_dir, capsys):
+    plan = plan_of(trends.rescore_from_neighbours(spark, tiny_dir), capsys)
+    assert re.findall(r"\) (\w+Join).*\nLeft keys.*cube#", plan) == ["SortMergeJoin"] * 2
