@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gloomcast.functions.mood import STANDARD
-from gloomcast.operators.charts import latest_charts
+from gloomcast.operators.charts import chart_length, latest_charts
 from gloomcast.operators.graph import connected_components
 from gloomcast.operators.relational import lookup_join, union_by_name
 from gloomcast.operators.songs import SONG, track_lists, unnest_tracks
 from gloomcast.runtime import materialize
 from gloomcast.schemas import PLAYLIST_SOURCE
 
+TRACKS_PER_TASK = 200_000
+
 
 def link_song_identities(
     snapshots: DataFrame, playlist_tracks: DataFrame, song_features: DataFrame
@@ -59,7 +63,12 @@ def chart_movements(snapshots: DataFrame) -> DataFrame:
     place = ("source", "region")
     in_turn = Window.partitionBy(*place).orderBy("fetch_date")
     charts = latest_charts(snapshots, *track_lists("name", "artists", "valence"))
-    charts = charts.where("size(name) > 0").select(
+    # Adaptive execution would size the tasks by the packed charts, not by their unpacked tracks.
+    landed = snapshots.agg(F.sum(chart_length())).first()[0] or 0
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(landed / TRACKS_PER_TASK))
+    charts = charts.where("size(name) > 0").repartition(tasks, *place)
+    charts = charts.select(
         *place,
         "fetch_date",
         F.lag("fetch_date").over(in_turn).alias("previous_date"),

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from gloomcast.operators import coverage, dashboard, songs, trends
+from gloomcast.operators import coverage, dashboard, song_histories, songs, trends
 from gloomcast.operators.neighbours import rescore_from_neighbours
 from gloomcast.operators.song_histories import chart_movements, link_song_identities
 from gloomcast.queries import trends as queries
@@ -142,6 +142,15 @@ def test_songs_move_between_the_charts_that_have_tracks(spark):
     ]
 
 
+def test_more_charts_are_followed_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(song_histories, "TRACKS_PER_TASK", 100)
+    tracks = [track("a"), track("b")]
+    landed = [chart(on, tracks, f"r{region}", on) for region in range(1000) for on in (1, 2)]
+    moves = chart_movements(snapshots(spark, *landed)).selectExpr("spark_partition_id() AS task")
+    per_task = column(moves.groupBy("task").count(), "count")
+    assert sum(per_task) == 2000 and max(per_task) <= 100
+
+
 def test_spellings_are_linked_by_case_and_playlist_ids_but_not_by_positions(spark):
     playlist = chart(1, [track("Él", track_id="1"), track("Live", track_id="1")], source="spotify")
     listeners = chart(2, [track(" éL ", track_id="9"), track("El", track_id="1")])
