@@ -174,6 +174,30 @@ def test_any_region_can_name_a_document(spark, lake):
     assert column(scan_raw_charts(lake), "region") == sorted(regions)
 
 
+def test_many_documents_need_no_more_tasks_than_a_few(lake):
+    tasks = []
+    for count in (40, 2000):
+        for n in range(count):
+            drop_document(lake, f"raw/lastfm/{day(1)}/r{n}.json", chart(None, [track()]))
+        charts = scan_raw_charts(lake)
+        assert charts.select("region").distinct().count() == count
+        tasks.append(charts.rdd.getNumPartitions())
+    assert tasks[0] == tasks[1]
+
+
+def test_documents_read_alike_in_batches_and_on_stores_that_only_spark_opens(lake, monkeypatch):
+    for name in ("a b+é.json", "50%25.json", "9%.json", "_b.json", "c.json.tmp", "deeper/d.json"):
+        drop_document(lake, f"raw/lastfm/{day(1)}/{name}", chart(None, [track(AWKWARD_TEXT)]))
+    for n in range(40):
+        drop_document(lake, f"raw/spotify/{day(2)}/r{n}.json", chart(None, [track(f"song {n}")]))
+    monkeypatch.setattr("gloomcast.sources.files._BATCH_BYTES", 500)
+    charts, yields = scan_raw_charts(lake), chart_yields(lake)
+    assert column(charts.where("source = 'lastfm'"), "region") == ["50%", "9%", "a b+é"]
+    monkeypatch.setattr("gloomcast.sources.files._reachable", lambda uri: False)
+    assert_same_rows(charts, scan_raw_charts(lake))
+    assert_same_rows(yields, chart_yields(lake))
+
+
 def test_formatting_touches_only_dates_that_have_raw_files(spark, lake):
     land(lake, 1, 2, 3)
     formatting.format_tracks(lake)
