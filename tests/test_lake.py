@@ -1,3 +1,4 @@
+import gzip
 import json
 from pathlib import Path
 from unittest.mock import Mock
@@ -95,6 +96,20 @@ def test_raw_json_returns_snapshots_exactly(spark, lake):
     assert_same_rows(lake.raw_weather.read(), snapshots)
 
 
+def test_raw_json_is_gzipped_in_bounded_files_and_plain_files_still_read(spark, lake, tmp_path):
+    replica = Lake(spark, tmp_path / "replica")
+    cities = [forecast(n, [daily()], f"C{n}") for n in range(10_001)]
+    lake.raw_weather.replace(frame(spark, "weather_snapshots", cities))
+    upkeep.replicate_partitions(lake, replica)
+    for store in (lake, replica):
+        files = contents(store).values()
+        assert sorted(gzip.decompress(file).count(b"\n") for file in files) == [1, 10_000]
+
+    plain = frame(spark, "weather_snapshots", [forecast(1, [daily()])]).write
+    plain.partitionBy("fetch_date").json(str(lake.raw_weather.path), mode="append")
+    assert column(scan_raw_weather(lake), "city") == ["Alby", *sorted(c["city"] for c in cities)]
+
+
 def test_dropped_documents_are_read_and_their_path_wins(spark, lake):
     land(lake, 1)
     misfiled = chart(None, [track(AWKWARD_TEXT)], "elsewhere", on=20, source="other")
