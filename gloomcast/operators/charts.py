@@ -16,7 +16,7 @@ from gloomcast.functions.dates import utc_day
 from gloomcast.functions.lists import count_non_null
 from gloomcast.functions.mood import NEUTRAL, STANDARD, Policy
 from gloomcast.operators.calendars import site_date_grid
-from gloomcast.operators.relational import latest_per_key, lookup_join
+from gloomcast.operators.relational import latest_by_folder, latest_per_key, lookup_join
 from gloomcast.runtime import spread
 from gloomcast.schemas import AUDIO_FEATURES, AVERAGED_FEATURES, LISTENER_SOURCE, UNIT_FEATURES
 
@@ -33,11 +33,18 @@ def listener_charts(snapshots: DataFrame) -> DataFrame:
     return of_sources(snapshots, [LISTENER_SOURCE])
 
 
-def latest_charts(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
-    """The newest snapshot of each chart: whole, or reduced to ``columns`` beforehand."""
+def latest_charts(
+    snapshots: DataFrame, *columns: Column | str, folders: int | None = None
+) -> DataFrame:
+    """The newest snapshot of each chart: whole, or reduced to ``columns`` beforehand.
+
+    Given the number of ``folders`` that they fill, they come grouped by source and date.
+    """
     if columns:
         snapshots = snapshots.select(*CHART_KEY, "snapshot_id", *columns)
-    return latest_per_key(snapshots, CHART_KEY, ["snapshot_id"])
+    if folders is None:
+        return latest_per_key(snapshots, CHART_KEY, ["snapshot_id"])
+    return latest_by_folder(snapshots, ["source", "fetch_date"], "region", ["snapshot_id"], folders)
 
 
 def chart_length(field: str = "valence") -> Column:

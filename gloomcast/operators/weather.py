@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from gloomcast.functions.dates import SECONDS_PER_DAY
 from gloomcast.functions.numeric import round_to_tenth, tenth_sql
-from gloomcast.operators.relational import first_per_group, latest_per_key, union_by_name
+from gloomcast.operators.relational import (
+    first_per_group,
+    latest_by_folder,
+    latest_per_key,
+    union_by_name,
+)
 from gloomcast.operators.sites import enrich_with_site
 from gloomcast.schemas import DAILY_WEATHER, PLACE, WEATHER_MEASURES
 
@@ -125,9 +130,14 @@ def archive_snapshots(days: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def latest_weather(snapshots: DataFrame) -> DataFrame:
-    """The newest snapshot of each city and fetch date."""
-    return latest_per_key(snapshots, SNAPSHOT_KEY, ["snapshot_id"])
+def latest_weather(snapshots: DataFrame, folders: int | None = None) -> DataFrame:
+    """The newest snapshot of each city and fetch date.
+
+    Given the number of ``folders`` that they fill, they come grouped by date.
+    """
+    if folders is None:
+        return latest_per_key(snapshots, SNAPSHOT_KEY, ["snapshot_id"])
+    return latest_by_folder(snapshots, ["fetch_date"], "city", ["snapshot_id"], folders)
 
 
 def flatten_weather(snapshots: DataFrame) -> DataFrame:

@@ -58,6 +58,13 @@ def test_a_rerun_replaces_only_its_own_date_and_source(spark, lake):
     assert lake.combined.read([day(2), day(9)], source=["a/b c"]).count() == 1
 
 
+def test_only_the_partitions_just_written_are_read_back(spark, lake):
+    lake.combined.replace(history(spark, city_day("Old"), city_day("Old", 2)))
+    days = [city_day("A"), city_day("B", 2, source="a/b c"), city_day("C", source=None)]
+    assert column(lake.combined.replace_and_read(history(spark, *days)), "city") == ["A", "B", "C"]
+    assert lake.combined.replace_and_read(history(spark)).isEmpty()
+
+
 def test_a_date_that_no_longer_has_rows_is_emptied(spark, lake):
     lake.combined.replace(history(spark, *[city_day(on=n) for n in (1, 2, 3)]))
     recomputed = lake.combined.partitions([day(2), day(3)])

@@ -129,6 +129,19 @@ def test_formatting_many_dates_shuffles_the_tracks_once(crowded, tiny_dir, writt
     assert len(shuffled_columns(written_plans["tracks"])) == 1
 
 
+def test_writing_and_copying_a_lake_shuffles_each_table_once(spark, tiny_dir, capsys, monkeypatch):
+    written, save = [], Dataset._save
+
+    def noting(dataset, rows, *arguments, **options):
+        written.append(rows.hint("rebalance", *dataset.partition_by) if dataset.rebalance else rows)
+        return save(dataset, rows, *arguments, **options)
+
+    monkeypatch.setattr(Dataset, "_save", noting)
+    upkeep.replicate_lake(spark, tiny_dir)
+    assert len(written) == 10
+    assert sum(len(shuffled_columns(plan_of(rows, capsys))) for rows in written) == 3
+
+
 def test_a_dashboard_refresh_reads_the_history_once(spark, lake, tiny_dir):
     history, reads = Tables(spark, tiny_dir)["mood_history"], spark.sparkContext.accumulator(0)
 
