@@ -45,8 +45,8 @@ def backfill(
     charts, weather = of_sources(charts, [source]).where(wanted), weather.where(wanted)
     pending = pending_dates([charts, weather], done=lake.combined.dates())
     if pending:
-        tracks = flatten_tracks(latest_charts(charts))
-        days = flatten_weather(latest_weather(weather))
+        tracks = flatten_tracks(latest_charts(charts, folders=len(pending)))
+        days = flatten_weather(latest_weather(weather, folders=len(pending)))
         run_together(
             lake.spark,
             lambda: _bring_up_to_date(lake.tracks, tracks, pending, source=[source]),
@@ -112,7 +112,7 @@ def _bring_up_to_date(target: Dataset, rows: DataFrame, dates: Collection[date],
         current = _digests(fresh, target) & _digests(target.read(stored, **scope), target)
     if stale := set(dates).difference(day for day, _ in current):
         outdated = target.partitions(stale, **scope)
-        target.replace(rows.where(on_dates("fetch_date", stale)), outdated)
+        target.unshuffled().replace(rows.where(on_dates("fetch_date", stale)), outdated)
 
 
 def _digests(rows: DataFrame, target: Dataset) -> set[tuple]:

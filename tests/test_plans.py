@@ -15,6 +15,7 @@ from gloomcast.queries import (
     ingestion,
     layers,
     models,
+    publishing,
     statistics,
     trends,
     upkeep,
@@ -142,6 +143,11 @@ def test_writing_and_copying_a_lake_shuffles_each_table_once(spark, tiny_dir, ca
     assert sum(len(shuffled_columns(plan_of(rows, capsys))) for rows in written) == 3
 
 
+def test_a_backfill_shuffles_the_tracks_and_the_weather_once(crowded, tiny_dir, written_plans):
+    publishing.backfill_from_archive(crowded, tiny_dir)
+    assert [len(shuffled_columns(written_plans[name])) for name in ("tracks", "weather")] == [1, 1]
+
+
 def test_a_dashboard_refresh_reads_the_history_once(spark, lake, tiny_dir):
     history, reads = Tables(spark, tiny_dir)["mood_history"], spark.sparkContext.accumulator(0)
 
