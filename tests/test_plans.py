@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gloomcast.operators.relational import latest_per_key, lookup_join
 from gloomcast.operators.scoring import city_day_index
+from gloomcast.plans import formatting
 from gloomcast.plans.reports import dashboard_refresh
 from gloomcast.queries import (
     charts,
@@ -25,8 +26,8 @@ from gloomcast.sources.dataset import Dataset
 from gloomcast.sources.inventory import lake_files
 from gloomcast.sources.lake import Lake
 from gloomcast.sources.tables import Tables
-from tests.building import city_day, day, frame
-from tests.comparing import files_under
+from tests.building import chart, city_day, day, frame, track
+from tests.comparing import column, files_under
 
 
 def plan_of(rows, capsys) -> str:
@@ -130,6 +131,18 @@ def test_formatting_many_dates_shuffles_the_tracks_once(crowded, tiny_dir, writt
     assert len(shuffled_columns(written_plans["tracks"])) == 1
 
 
+def test_more_rerun_charts_than_can_be_broadcast_are_still_shuffled_once(
+    crowded, tmp_path, written_plans, monkeypatch
+):
+    monkeypatch.setattr(formatting, "_BROADCAST_CHARTS", 2)
+    lake, versions = Lake(crowded, tmp_path), [(1, "old"), (2, "new"), (2, "new")]
+    landed = [chart(n, [track(name)], on=on) for on in range(6) for n, name in versions]
+    lake.raw_charts.replace(frame(crowded, "chart_snapshots", landed))
+    formatting.format_tracks(lake)
+    assert column(lake.tracks.read(), "name") == ["new"] * 6
+    assert len(shuffled_columns(written_plans["tracks"])) == 1
+
+
 def test_writing_and_copying_a_lake_shuffles_each_table_once(spark, tiny_dir, capsys, monkeypatch):
     written, save = [], Dataset._save
 
