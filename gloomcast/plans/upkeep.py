replicate_lake: copy new partitions as files

Symptom: Copying a lake scanned every record of all five datasets, even when the target was empty.
Evidence: At ten times sf0.1 the copy made 5 of the 13 scans and read 3,494,905 of the 8,361,787 rows, only to encode and compress them again.
Fix: Tasks copy the files of partitions that the target lacks, counting records from Parquet footers and gzip lines. Partitions it already holds keep Spark's staged overwrite.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 912 s, shuffle 3.37 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 3.62 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 5827 -> 4084 s, shuffle 21.04 -> 21.04 GB, spill 2.82 -> 0.00 GB, read 37.08 -> 22.08 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 872 -> 673 MB; with hot keys, at 1 GB of input CPU 1269 -> 913 s, shuffle 3.37 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.28 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from gloomcast.runtime import materialize, run_together
 from gloomcast.sources import files, payloads, raw
 from gloomcast.sources.dataset import TEXT_LINES, Dataset, Dates
 from gloomcast.sources.lake import Lake
+from gloomcast.sources.paths import StorePath
 
 logger = logging.getLogger(__name__)
 
@@ -27,33 +28,60 @@ def replicate_partitions(source: Lake, target: Lake, dates: Dates = None) -> int
     """Copy some dates of the raw, formatted and combined layers; return the number of records.
 
     A partition takes the place of the target's, also one that was emptied. Those that the source
-    never had stay as they are, and swapping the lakes restores a copy. Tasks copy without a
-    shuffle. What collectors wrote keeps its path and bytes, and is not counted.
+    never had stay as they are, and swapping the lakes restores a copy. What collectors wrote keeps
+    its path and bytes, and is not counted.
+
+    A partition that is new to the target is copied file by file, without decoding its records. One
+    that the target holds goes through Spark's writer, which keeps the old until the new is whole.
     """
     raw_layers = (source.raw_charts, target.raw_charts), (source.raw_weather, target.raw_weather)
-    copies = [partial(_copy_lines, *pair, dates) for pair in raw_layers]
-    pairs = zip(source.derived_layers, target.derived_layers, strict=True)
-    copies += [partial(_copy, original, replica, dates) for original, replica in pairs]
-    copied = sum(run_together(source.spark, *copies))
-
-    raw_files = files.list_files(source.root, "raw/", dates)
-    collected = raw_files.where(~raw.written_by_spark(F.substring_index("path", "/", -1)))
-    documents = files.copy_files(collected, source.root, target.root)
-    logger.info("copied %d records and %d documents to %s", copied, documents, target.root)
-    return copied
+    pairs = tuple(zip(source.derived_layers, target.derived_layers, strict=True))
+    new = {folder for pair in raw_layers + pairs for folder in _new_folders(*pair, dates)}
+    copies = [partial(_copy_lines, *pair, dates, new) for pair in raw_layers]
+    copies += [partial(_copy, *pair, dates, new) for pair in pairs]
+    rewritten = sum(run_together(source.spark, *copies))
+
+    name = F.substring_index("path", "/", -1)
+    collected = F.col("path").startswith("raw/") & ~raw.written_by_spark(name)
+    documents = files.list_files(source.root, "raw/", dates).where(collected)
+    parts = files.list_folders(source.root, new).where(~collected & (F.col("size_bytes") > 0))
+    copied = files.copy_files(documents.union(parts), source.root, target.root, counted=~collected)
+    records = rewritten + copied.records
+    logger.info("copied %d records to %s, %d files as they are", records, target.root, copied.files)
+    return records
+
+
+def _new_folders(original: Dataset, replica: Dataset, dates: Dates) -> list[StorePath]:
+    """The folders of the partitions that the replica lacks, if all their files can be counted."""
+    if not (partitions := original.partitions(dates)):
+        return []
+    replica.recover()
+    held = replica.partitions(dates)
+    return [
+        folder
+        for key, folder in partitions.items()
+        if key not in held or held[key].is_empty()
+        if all(name.endswith(files.COUNTABLE) for name in folder.child_names())
+    ]
 
 
-def _copy(original: Dataset, replica: Dataset, dates: Dates, wanted: Column | None = None) -> int:
+def _copy(
+    original: Dataset,
+    replica: Dataset,
+    dates: Dates,
+    skipped: Set[StorePath],
+    wanted: Column | None = None,
+) -> int:
     if not (partitions := original.partitions(dates)):
         return 0
-    rows = original.read(dates)
-    return replica.unshuffled().replace(rows if wanted is None else rows.where(wanted), partitions)
+    rest = {key: folder for key, folder in partitions.items() if folder not in skipped}
+    return replica.unshuffled().replace(original.read_folders(rest.values(), wanted), rest)
 
 
-def _copy_lines(original: Dataset, replica: Dataset, dates: Dates) -> int:
+def _copy_lines(original: Dataset, replica: Dataset, dates: Dates, skipped: Set[StorePath]) -> int:
     """Copy JSON Lines as plain text, which is exact and needs no parsing."""
     lines = raw.written_by_spark(F.col("_metadata.file_name"))
-    return _copy(original.as_text(TEXT_LINES), replica.as_text(TEXT_LINES), dates, lines)
+    return _copy(original.as_text(TEXT_LINES), replica.as_text(TEXT_LINES), dates, skipped, lines)
 
 
 def sync_files(source: Lake, target: Lake, dates: Dates = None) -> int:
@@ -74,7 +102,7 @@ def sync_files(source: Lake, target: Lake, dates: Dates = None) -> int:
     blocked = leftovers.select("folder").distinct().join(originals, "folder", "left_semi")
     blocked = materialize(blocked)
     free = originals.join(blocked, "folder", "left_anti")
-    written = files.copy_files(free, source.root, target.root)
+    written = files.copy_files(free, source.root, target.root).files
     logger.info("copied %d files to %s", written, target.root)
     if example := blocked.first():
         raise SupersededFiles(

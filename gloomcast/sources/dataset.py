@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,6 +111,11 @@ class Dataset:
         """The rows in scope. Missing folders are skipped, and missing columns read as null."""
         return self._load(self.partitions(dates, **scope).values())
 
+    def read_folders(self, folders: Collection[StorePath], only: Column | None = None) -> DataFrame:
+        """The rows in some partition folders; ``only`` picks files by their ``_metadata``."""
+        rows = self._load(folders)
+        return rows.where(only) if folders and only is not None else rows
+
     def folders_for(self, rows: DataFrame) -> int:
         """The number of partitions that ``rows`` fall in."""
         return rows.select(*self.partition_by).distinct().count()

@@ -343,6 +343,54 @@ def test_a_copy_includes_dropped_documents(spark, lake, tmp_path):
     assert contents(replica, "east.json") == contents(lake, "east.json")
 
 
+def test_new_partitions_are_copied_as_files_whatever_their_rows(spark, lake, tmp_path):
+    replica = Lake(spark, tmp_path / "a replica")
+    music = [chart(1, [track(AWKWARD_TEXT), None])] * 2
+    music += [chart(2, None, None, source="a/b c%"), chart(None, [], "", fetch_date=None)]
+    lake.raw_charts.replace(frame(spark, "chart_snapshots", music))
+    scores = [city_day(), city_day(), city_day(None, source=None), city_day("", date=None)]
+    lake.combined.replace(history(spark, *scores))
+
+    assert upkeep.replicate_partitions(lake, replica) == 8
+    assert contents(replica) == contents(lake)
+    assert_same_rows(replica.raw_charts.read(), lake.raw_charts.read())
+    assert_same_rows(replica.combined.read(), lake.combined.read())
+
+
+def test_a_copy_rewrites_only_the_partitions_that_the_target_holds(spark, lake, tmp_path):
+    replica = Lake(spark, tmp_path / "replica")
+    replica.combined.replace(history(spark, city_day("Old"), city_day("Old", 2)))
+    replica.combined.replace(history(spark), replica.combined.partitions([day(2)]))
+    lake.combined.replace(history(spark, *[city_day("New", n) for n in (1, 2, 3)]))
+
+    assert upkeep.replicate_partitions(lake, replica) == 3
+    assert column(replica.combined.read(), "city") == ["New"] * 3
+    unchanged = contents(replica).keys() & contents(lake).keys()
+    assert {Path(file).parent.name for file in unchanged} == {f"date={day(n)}" for n in (2, 3)}
+
+
+@pytest.mark.parametrize("compression", ["none", "deflate"])
+def test_raw_files_that_are_not_gzipped_are_copied_and_counted(spark, lake, tmp_path, compression):
+    replica = Lake(spark, tmp_path / "replica")
+    cities = frame(spark, "weather_snapshots", [forecast(n, [daily()], f"C{n}") for n in range(3)])
+    cities.write.partitionBy("fetch_date").json(str(lake.raw_weather.path), compression=compression)
+    assert upkeep.replicate_partitions(lake, replica) == 3
+    assert_same_rows(replica.raw_weather.read(), lake.raw_weather.read())
+
+
+@pytest.mark.parametrize("pattern", ["*.gz", "*.parquet"])
+def test_a_truncated_file_fails_the_copy(spark, lake, tmp_path, pattern):
+    replica = Lake(spark, tmp_path / "replica")
+    lake.raw_charts.replace(frame(spark, "chart_snapshots", [chart(1, [track()])]))
+    lake.combined.replace(history(spark, city_day()))
+    # The file is made up for the test, and cut short on purpose.
+    ((path, content),) = contents(lake, pattern).items()
+    Path(str(lake.root / path)).write_bytes(content[:-20])
+    with pytest.raises(Exception, match=Path(path).name):
+        upkeep.replicate_partitions(lake, replica)
+    assert path not in contents(replica)
+
+
 def test_histories_are_stacked_by_column_name(spark, lake, tmp_path):
     older = Lake(spark, tmp_path / "older").combined
     folder = Path(str(older.path / "source=lastfm/date=2024-05-01"))
