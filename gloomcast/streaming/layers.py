@@ -12,10 +12,13 @@ from gloomcast.operators.weather import current_weather, summarize_weather
 from gloomcast.plans.combine import superseded_partitions
 from gloomcast.runtime import cached
 from gloomcast.schemas import LONG, extended
-from gloomcast.sources.dataset import Dataset, Dates
+from gloomcast.sources.dataset import Dataset, Dates, FileFormat
 from gloomcast.sources.lake import Lake
 from gloomcast.streaming.sinks import Newest, drain, job_folder, keep_newest
 
+# A filter skips only whole pages, and by default one holds 20,000 rows.
+_SMALL_PAGES = FileFormat("parquet", write_options={"parquet.page.row.count.limit": "2000"})
+
 
 def incremental_refresh(lake: Lake, charts: DataFrame, weather: DataFrame) -> Dataset:
     """Keep the combined layer current as the two kinds of snapshot land, in any order.
@@ -44,11 +47,13 @@ def log_tracks(lake: Lake, snapshots: DataFrame) -> Dataset:
     """Append the cleaned tracks of every landed snapshot to a log, exactly once.
 
     Copies of a snapshot share its date, so only the batch's dates are searched for earlier ones.
-    A replayed batch overwrites its own partitions.
+    The search needs just first tracks, so these lead each file and the pages of the others are
+    skipped. A replayed batch overwrites its own partitions.
     """
     folder, identity = job_folder(lake, "track_log"), [*CHART_KEY, "snapshot_id"]
     schema = extended(flatten_tracks(snapshots).schema, batch=LONG)
-    log = Dataset(folder / "table", schema, ("source", "fetch_date", "batch"))
+    by_batch = "source", "fetch_date", "batch"
+    log = Dataset(folder / "table", schema, by_batch, _SMALL_PAGES, sort_by=("pos > 0",))
 
     def append(batch: DataFrame, number: int) -> None:
         with cached(batch):

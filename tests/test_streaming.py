@@ -115,6 +115,31 @@ def test_the_track_log_takes_each_snapshot_once(lake, inbox, monkeypatch):
     assert rows(log.read(), "snapshot_id", "pos") == [(1, 0), (1, 1), (2, 0)]
 
 
+@pytest.mark.parametrize("dates", [1, 4])
+def test_finding_logged_snapshots_skips_most_of_their_tracks(lake, inbox, dates):
+    landed = [chart(n, [track()] * 50, on=n % dates) for n in range(200 * dates)]
+    log = layers.log_tracks(lake, inbox("chart_snapshots").land(*landed)).read()
+    firsts = log.where("pos = 0").select("snapshot_id")
+    assert len(firsts.collect()) == len(landed) and log.count() == 50 * len(landed)
+    scan = firsts._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < log.count() / 4
+
+
+def test_the_track_log_keeps_odd_snapshots_and_never_matches_a_null_key(lake, inbox):
+    music, pair = inbox("chart_snapshots"), [None, track(None)]
+    odd = [chart(1, pair, ""), chart(2, []), chart(3, None), chart(4, [track("a")], None)]
+    music.land(*odd, *odd)
+    log = layers.log_tracks(lake, music.land(*odd, chart(1, [track("b")]), chart(None, pair)))
+    assert rows(log.read(), "snapshot_id", "region", "pos", "name") == [
+        (1, "", 0, None),
+        (1, "", 1, None),
+        (1, "north", 0, "b"),
+        *[(4, None, 0, "a")] * 2,
+        (None, "north", 0, None),
+        (None, "north", 1, None),
+    ]
+
+
 def test_newer_forecasts_revise_single_slots(lake, inbox, monkeypatch):
     landed = inbox("weather_responses")
     newer = [slot(3, temp=50.0), slot(3, temp=0.1), slot(6, wind={})]
